@@ -4,12 +4,15 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from types import SimpleNamespace
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from modelmill.models.histograms import filled_cells
 from modelmill.operators.quantiles import value_ranks
 from modelmill.operators.ranking import top_per_group
 from modelmill.operators.reshape import stacked, stacked_numbers
@@ -23,12 +26,19 @@ TIE_TOLERANCE = 1e-9
 
 
 class Splits(NamedTuple):
-    """The best split of each of several leaves. ``left`` holds the left side's row counts and residual sums."""
+    """The best split of each of several leaves.
 
-    worth: np.ndarray
+    ``totals`` and ``left`` hold the row counts and residual sums of the whole leaf and of its left side.
+    """
+
+    totals: np.ndarray
+    left: np.ndarray
+    gain: np.ndarray
     cell: np.ndarray
     null_left: np.ndarray
-    left: np.ndarray
+
+    def of_leaves(self, start: int, stop: int) -> Splits:
+        return Splits(*(values[..., start:stop] for values in self))
 
 
 def leaf_worth(totals: np.ndarray, penalty: float) -> np.ndarray:
@@ -49,15 +59,19 @@ class Bins:
         self.edges += [np.arange(len(values) + 1.0) for values in categories.values()]
         sizes = [len(edges) + 1 for edges in self.edges]
         self.offsets = np.cumsum([0, *sizes])
-        self.width = int(self.offsets[-1])
 
         tests = [(value, None) for values in thresholds.values() for value in (*values, None)]
         tests += [(None, value) for values in categories.values() for value in (None, None, *values)]
-        self.threshold, self.category = zip(*tests)
-        self.feature = np.repeat(np.arange(len(sizes)), sizes)
-        self.null_cell = self.offsets[self.feature]
-        self.low = np.where([value is None for value in self.category], self.null_cell, np.arange(self.width) - 1)
+        threshold, category = zip(*tests)
+        feature = np.repeat(np.arange(len(sizes)), sizes)
+        # What a stored node says for each cell's split: its feature, threshold and category.
+        self.tests = [pa.array(self.names).take(feature), pa.array(threshold, "double"), pa.array(category, "string")]
         self._is_candidate = np.array([test != (None, None) for test in tests])
+        self._is_category = np.array([value is not None for value in category])
+
+        null_cell = self.offsets[feature]
+        first_left = np.where(self._is_category, np.arange(len(tests)), null_cell + 1)
+        self.layout = SimpleNamespace(width=len(tests), feature=feature, null_cell=null_cell, first_left=first_left)
 
     @classmethod
     def fit(cls, rows: DataFrame, numeric: Sequence[str], text: Sequence[str]) -> Bins:
@@ -83,39 +97,60 @@ class Bins:
         }
         return [ranks.get(name, F.col(name)).cast("double").alias(name) for name in self.names]
 
-    def leaf_totals(self, histograms: np.ndarray) -> np.ndarray:
-        """Each leaf's row count and residual sum. Every row lies in exactly one cell of the first input."""
-        return histograms[:, :, : self.offsets[1]].sum(axis=2)
-
-    def best_splits(self, histograms: np.ndarray, penalty: float) -> Splits:
-        """Try every candidate with nulls on either side (Chen and Guestrin, 2016).
+    def best_splits(self, histogram: tuple, leaves: int, penalty: float) -> Splits:
+        """Try every filled cell's split with nulls on either side (Chen and Guestrin, 2016).
 
-        ``histograms`` has the shape (count or sum, leaf, cell). A leaf that cannot be split gets the worth -1.
+        A leaf that cannot be split gets no gain. Of equal splits, the first input and the lowest threshold win.
         """
-        _, leaves, width = histograms.shape
-        totals = self.leaf_totals(histograms)
-        # An empty cell repeats the split of the cell before it.
-        at = np.flatnonzero((histograms[0] > 0) & self._is_candidate & (totals[0] > 1)[:, None])
-        leaf, cell = np.divmod(at, width)
-        running = histograms.cumsum(axis=2).reshape(2, -1)
-        present = running.take(at, axis=1) - running.take(at - cell + self.low.take(cell), axis=1)
-        nulls = histograms.reshape(2, -1).take(at - cell + self.null_cell.take(cell), axis=1)
-
-        # Candidates that have nulls come twice, the second time with the nulls on the left.
-        origin = np.repeat(np.arange(len(at)), 1 + (nulls[0] > 0))
-        with_nulls = np.diff(origin, prepend=-1) == 0
-        leaf = leaf.take(origin)
-        left = present.take(origin, axis=1) + nulls.take(origin, axis=1) * with_nulls
-        right = totals.take(leaf, axis=1) - left
-        with np.errstate(divide="ignore", invalid="ignore"):
-            worth = np.where(right[0] > 0, leaf_worth(left, penalty) + leaf_worth(right, penalty), -1.0)
-
-        best = Splits(np.full(leaves, -1.0), np.zeros(leaves, np.intp), np.zeros(leaves, bool), np.zeros((2, leaves)))
-        np.maximum.at(best.worth, leaf, worth)
-        tied = np.flatnonzero(worth >= best.worth.take(leaf) * (1 - TIE_TOLERANCE))
-        pick = tied[np.diff(leaf[tied], prepend=-1) > 0]
-        owner = leaf[pick]
-        best.worth[owner], best.cell[owner], best.left[:, owner] = worth[pick], cell[origin[pick]], left[:, pick]
+        best = Splits(*np.zeros((2, 2, leaves)), np.zeros(leaves), np.zeros(leaves, np.intp), np.zeros(leaves, bool))
+        position, count, total = filled_cells(histogram[0]), histogram[1].astype(float), histogram[2]
+        if not position.size:
+            return best
+
+        # The entries come in runs, one for each input of each leaf that has rows, and every run holds all its rows.
+        inputs, width = len(self.names), self.layout.width
+        run_cell = (np.arange(leaves)[:, None] * width + self.offsets[:-1]).ravel()
+        run_size = np.diff(np.searchsorted(position, run_cell), append=len(position))
+        run_cell, run_size = run_cell[run_size > 0], run_size[run_size > 0]
+        run_start = np.cumsum(run_size) - run_size
+        leaf, leaf_size = run_cell[::inputs] // width, run_size.reshape(-1, inputs).sum(axis=1)
+        cell = position - np.repeat(leaf * width, leaf_size)
+        has_nulls = position[run_start] == run_cell
+        nulls = np.array([count[run_start], total[run_start]]) * has_nulls
+        totals = np.array([np.add.reduceat(values, run_start)[::inputs] for values in (count, total)])
+
+        left, categories = np.array([count, total]), np.flatnonzero(self._is_category.take(cell))
+        # Taking each run's total off again keeps the one running sum small, and so precise.
+        left[:, run_start[1:]] -= np.repeat(totals, inputs, axis=1)[:, :-1]
+        np.cumsum(left, axis=1, out=left)
+        left -= np.repeat(left[:, run_start] - [count[run_start], total[run_start]] + nulls, run_size, axis=1)
+        left[:, categories] = count[categories], total[categories]
+        right = np.repeat(totals, leaf_size, axis=1) - left
+
+        worth = _split_worth(left, right, penalty)
+        movable = np.flatnonzero(np.repeat(has_nulls, run_size))
+        moved = np.repeat(nulls, run_size * has_nulls, axis=1)
+        worth_moved = _split_worth(left.take(movable, axis=1) + moved, right.take(movable, axis=1) - moved, penalty)
+        either = worth.copy()
+        either[movable] = np.maximum(worth.take(movable), worth_moved)
+        either *= self._is_candidate.take(cell)
+
+        leaf_start = run_start[::inputs]
+        enough = np.maximum.reduceat(either, leaf_start) * (1 - TIE_TOLERANCE)
+        tied = np.flatnonzero(either >= np.repeat(enough, leaf_size))
+        pick = tied[np.searchsorted(tied, leaf_start)]
+        run = np.searchsorted(run_start, pick, "right") - 1
         # Where training saw no null, a later one follows the majority.
-        best.null_left[owner] = np.where(nulls[0, origin[pick]] > 0, with_nulls[pick], left[0, pick] > right[0, pick])
+        null_left = np.where(has_nulls[run], worth[pick] < enough, left[0, pick] > right[0, pick])
+        best.totals[:, leaf], best.left[:, leaf] = totals, left[:, pick] + nulls[:, run] * null_left
+        best.gain[leaf], best.cell[leaf] = enough - leaf_worth(totals, penalty), cell[pick]
+        best.null_left[leaf] = null_left
         return best
+
+
+def _split_worth(left: np.ndarray, right: np.ndarray, penalty: float) -> np.ndarray:
+    """The worth of both sides together, or 0 if one is empty."""
+    with np.errstate(divide="ignore", invalid="ignore"):
+        worth = leaf_worth(left, penalty) + leaf_worth(right, penalty)
+    worth[(left[0] == 0) | (right[0] == 0)] = 0
+    return worth

@@ -4,10 +4,11 @@ MLlib's boosted trees offer neither. Here the training rows are binned once and
 pass over them is one Spark job that sums residuals per leaf and bin and merges the sums in a tree of reducers; only
 that histogram comes back, and its size does not depend on the number of rows.
 
-A pass deepens a tree by one level, so trees grown one after another need ``trees * depth`` passes. After the first
-few trees, which change the residuals most, a new tree therefore starts in every pass while the earlier ones are
-still growing, which takes about one pass per tree. The upper splits of such a tree are chosen on residuals that are
-at most ``depth - 1`` trees old; its last splits and all its leaf values always use the exact residuals.
+A pass deepens a tree by one level, so trees grown one after another need ``trees * depth`` passes: 5,000 for 500
+trees of depth 10. In a long fit a new tree therefore starts in every pass while the earlier ones are still growing,
+which takes one pass per tree. The upper splits of such a tree are chosen on residuals that are at most ``depth - 1``
+trees old; its last splits and all its leaf values always use the exact residuals. Fits of fewer than twenty trees
+grow them strictly one after another.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from collections import deque
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import accumulate, pairwise
 from types import SimpleNamespace
 
 import numpy as np
@@ -27,17 +29,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from modelmill.models import histograms
-from modelmill.models.binning import TIE_TOLERANCE, Bins, leaf_worth
+from modelmill.models.binning import TIE_TOLERANCE, Bins, Splits
 from modelmill.models.forest import NODE_TYPE, Forest
-from modelmill.session import checkpoint_folder
+from modelmill.session import SerializedOnce, checkpoint_folder
 
 SQUARED_ERROR, LOGISTIC = "squared_error", "logistic"
 
-SEQUENTIAL_TREES = 10
-
-_MIN_ROWS_PER_TASK, _MAX_ROWS_PER_TASK = 8_000, 2_000_000
-# Tasks replay finished trees until this many are added to the cached scores; every few such caches is checkpointed.
-_TREES_PER_CACHE, _CACHES_PER_CHECKPOINT = 12, 6
+_MIN_ROWS_PER_TASK, _MAX_ROWS_PER_TASK = 10_000, 2_000_000
+# Tasks replay finished trees until their levels add up to this, and then the scores are cached anew.
+_LEVELS_PER_CACHE = 50
+_CACHES_PER_CHECKPOINT = 12
 
 
 @dataclass(frozen=True)
@@ -80,8 +81,8 @@ class Booster:
         self.row_count, mean, variance = rows.agg(F.count("*"), F.avg(target), F.var_pop(target)).first()
         if not self.row_count or not math.isfinite(variance):
             raise ValueError(f"training needs at least one row, and finite values of {label}")
-        self._logistic = objective == LOGISTIC
-        self._base_score = _log_odds(mean) if self._logistic else mean
+        logistic = objective == LOGISTIC
+        self._base_score = _log_odds(mean) if logistic else mean
         self._least_gain = variance * TIE_TOLERANCE
         self._bins = Bins.fit(rows, numeric, text)
 
@@ -99,6 +100,8 @@ class Booster:
         self._blocks = packed.rdd.map(histograms.unpack_block).persist(StorageLevel.MEMORY_AND_DISK)
         self._blocks.checkpoint()
         self._blocks.count()
+        self._count = SerializedOnce(partial(histograms.leaf_histograms, layout=self._bins.layout, logistic=logistic))
+        self._merge = SerializedOnce(histograms.add_histograms)
 
     def __enter__(self) -> Booster:
         return self
@@ -106,45 +109,41 @@ class Booster:
     def __exit__(self, *_) -> None:
         self._blocks.unpersist()
 
-    def fit(self, params: BoostParams, sequential_trees: int = SEQUENTIAL_TREES) -> Forest:
-        """Tree 0 is the base score; the first ``sequential_trees`` after it are grown strictly one after another."""
+    def fit(self, params: BoostParams, overlap: int | None = None) -> Forest:
+        """Fit the trees; tree 0 is the base score. At most ``overlap`` trees grow at once, by default a tenth."""
+        overlap = overlap or max(1, params.n_estimators // 10)
         seeds = random.Random(params.random_state)
-        finished: list[_Tree] = []
+        waiting = deque(_Tree(params, seeds.getrandbits(64) | 1) for _ in range(params.n_estimators))
         growing: deque[_Tree] = deque()
-        with _ScoredBlocks(self._blocks) as scored:
-            while len(finished) < params.n_estimators:
-                may_start = not growing or len(finished) >= sequential_trees
-                if may_start and len(finished) + len(growing) < params.n_estimators:
-                    growing.append(_Tree(self._bins, params, seeds.getrandbits(64) | 1))
-                for tree, histogram in zip(growing, self._one_pass(scored, growing, params.subsample)):
-                    tree.deepen(histogram, self._least_gain)
+        trees = [pa.array([{"leaf_value": self._base_score, "cover": self.row_count}], NODE_TYPE)]
+        with _ScoredBlocks(self._blocks, self._bins.layout) as scored:
+            while waiting or growing:
+                if waiting and len(growing) < overlap:
+                    growing.append(waiting.popleft())
+                self._deepen(growing, scored, params)
                 if growing[0].passes == params.max_depth:
-                    finished.append(growing.popleft())
-                    scored.add(finished[-1].for_tasks())
-        base = pa.array([{"leaf_value": self._base_score, "cover": self.row_count}], NODE_TYPE)
-        trees = [base, *(tree.stored_nodes() for tree in finished)]
+                    done = growing.popleft()
+                    scored.add(done.for_tasks(value=done.values()))
+                    trees.append(done.stored_nodes(self._bins))
         nodes = pa.ListArray.from_arrays(np.cumsum([0, *map(len, trees)], dtype=np.int32), pa.concat_arrays(trees))
         return Forest(pa.table({"tree_index": np.arange(len(trees), dtype=np.int32), "nodes": nodes}))
 
-    def _one_pass(self, scored: _ScoredBlocks, growing: Sequence[_Tree], subsample: float) -> list[np.ndarray]:
-        task = partial(
-            histograms.leaf_histograms,
-            finished=scored.pending,
-            growing=[tree.for_tasks() for tree in growing],
-            width=self._bins.width,
-            subsample=subsample,
-            logistic=self._logistic,
-        )
-        merged = scored.blocks.mapPartitions(task).treeReduce(histograms.add_histograms, self._reduce_depth)
-        by_leaf = histograms.expand(merged).reshape(2, -1, self._bins.width)
-        return np.split(by_leaf, np.cumsum([len(tree.leaves) for tree in growing])[:-1], axis=1)
+    def _deepen(self, growing: Sequence[_Tree], scored: _ScoredBlocks, params: BoostParams) -> None:
+        """Add a level to every growing tree, with one pass over the rows."""
+        trees = [tree.for_tasks() for tree in growing]
+        count = partial(self._count, finished=scored.pending, growing=trees, subsample=params.subsample)
+        histogram = scored.blocks.mapPartitions(count).treeReduce(self._merge, self._reduce_depth)
+        borders = list(accumulate((len(tree.leaves) for tree in growing), initial=0))
+        best = self._bins.best_splits(histogram, borders[-1], params.reg_lambda)
+        for tree, (start, stop) in zip(growing, pairwise(borders)):
+            tree.split(best.of_leaves(start, stop), self._least_gain)
 
 
 class _ScoredBlocks:
     """The cached blocks of one fit, and the finished trees that their scores do not include yet."""
 
-    def __init__(self, blocks: RDD):
-        self.blocks = blocks
+    def __init__(self, blocks: RDD, layout: SimpleNamespace):
+        self.blocks, self._layout = blocks, layout
         self.pending: list[SimpleNamespace] = []
         self._caches: deque[RDD] = deque()
         self._generation = 0
@@ -158,12 +157,15 @@ class _ScoredBlocks:
     def add(self, tree: SimpleNamespace) -> None:
         self._release(keep=1)
         self.pending = [*self.pending, tree]
-        if len(self.pending) == _TREES_PER_CACHE:
-            self.blocks = self.blocks.map(partial(histograms.with_trees, trees=self.pending))
-            self._caches.append(self.blocks.persist(StorageLevel.MEMORY_AND_DISK))
-            self.pending, self._generation = [], self._generation + 1
-            if self._generation % _CACHES_PER_CHECKPOINT == 0:
-                self.blocks.checkpoint()
+        if sum(max(tree.depth, 1) for tree in self.pending) < _LEVELS_PER_CACHE:
+            return
+        # As a broadcast, the trees stay out of the lineage that every later task carries.
+        trees, layout, with_trees = self.blocks.context.broadcast(self.pending), self._layout, histograms.with_trees
+        self.blocks = self.blocks.map(lambda block: with_trees(block, trees.value, layout))
+        self._caches.append(self.blocks.persist(StorageLevel.MEMORY_AND_DISK))
+        self.pending, self._generation = [], self._generation + 1
+        if self._generation % _CACHES_PER_CHECKPOINT == 0:
+            self.blocks.checkpoint()
 
     def _release(self, keep: int) -> None:
         while len(self._caches) > keep:
@@ -171,10 +173,10 @@ class _ScoredBlocks:
 
 
 class _Tree:
-    """A tree that grows level by level. A node's ``cell`` names its split and is -1 for a leaf."""
+    """A tree that grows level by level, in the layout that ``histograms`` describes."""
 
-    def __init__(self, bins: Bins, params: BoostParams, seed: int):
-        self._bins, self._params, self._seed = bins, params, seed
+    def __init__(self, params: BoostParams, seed: int):
+        self._params, self._seed = params, seed
         self.passes = self._depth = 0
         self._cell, self._left, self._null_left = np.full(1, -1), np.zeros(1, np.intp), np.zeros(1, bool)
         self._totals = np.zeros((2, 1))
@@ -183,60 +185,42 @@ class _Tree:
     def leaves(self) -> np.ndarray:
         return np.flatnonzero(self._cell < 0)
 
-    def deepen(self, histogram: np.ndarray, least_gain: float) -> None:
+    def split(self, best: Splits, least_gain: float) -> None:
         """Bring the leaves' sums up to date, and split those that gain from it."""
-        leaves, penalty = self.leaves, self._params.reg_lambda
-        totals = self._totals[:, leaves] = self._bins.leaf_totals(histogram)
-        best = self._bins.best_splits(histogram, penalty)
-        possible = np.flatnonzero(best.worth >= 0)
-        gain = best.worth[possible] - leaf_worth(totals[:, possible], penalty) * (1 + TIE_TOLERANCE)
-        chosen = possible[gain > least_gain]
-
+        leaves, chosen = self.leaves, np.flatnonzero(best.gain > least_gain)
+        self._totals[:, leaves] = best.totals
         parents, children = leaves[chosen], len(self._cell) + np.arange(2 * len(chosen))
         self._cell[parents], self._null_left[parents] = best.cell[chosen], best.null_left[chosen]
         self._left[parents] = children[::2]
-        sides = np.stack([best.left[:, chosen], totals[:, chosen] - best.left[:, chosen]], axis=2)
+        sides = np.stack([best.left, best.totals - best.left], axis=2)[:, chosen]
         self._totals = np.concatenate([self._totals, sides.reshape(2, -1)], axis=1)
-        self._cell = np.append(self._cell, np.full(len(children), -1))
-        self._null_left = np.append(self._null_left, np.zeros(len(children), bool))
-        self._left = np.append(self._left, children)
+        self._cell = np.concatenate([self._cell, np.full(len(children), -1)])
+        self._null_left = np.concatenate([self._null_left, np.zeros(len(children), bool)])
+        self._left = np.concatenate([self._left, children])
         self.passes += 1
         self._depth += bool(len(chosen))
 
-    def for_tasks(self) -> SimpleNamespace:
-        """The layout that ``histograms`` reads. A leaf sends every row left, to itself."""
-        bins, cell, is_leaf = self._bins, self._cell, self._cell < 0
-        return SimpleNamespace(
-            feature=bins.feature[cell].astype(np.int32),
-            low=np.where(is_leaf, -1, bins.low[cell]).astype(np.int32),
-            high=np.where(is_leaf, bins.width, cell).astype(np.int32),
-            null_cell=np.where(self._null_left, bins.null_cell[cell], -1).astype(np.int32),
-            left=self._left,
-            value=self._values(),
-            leaves=self.leaves,
-            depth=self._depth,
-            seed=self._seed,
-        )
+    def values(self) -> np.ndarray:
+        count, total = self._totals
+        return self._params.eta * total / (np.maximum(count, 1) + self._params.reg_lambda)
+
+    def for_tasks(self, **more: np.ndarray) -> SimpleNamespace:
+        cell, left = self._cell.astype(np.int32), self._left.astype(np.min_scalar_type(len(self._left)))
+        return SimpleNamespace(cell=cell, left=left, null_left=self._null_left, depth=self._depth, seed=self._seed, **more)
 
-    def stored_nodes(self) -> pa.StructArray:
+    def stored_nodes(self, bins: Bins) -> pa.StructArray:
         is_leaf = self._cell < 0
         cell = pa.array(self._cell, mask=is_leaf)
         fields = [
-            pa.array(self._bins.names).take(self._bins.feature).take(cell),
-            pa.array(self._bins.threshold, pa.float64()).take(cell),
-            pa.array(self._bins.category, pa.string()).take(cell),
+            *(test.take(cell) for test in bins.tests),
             pa.array(self._null_left, mask=is_leaf),
             pa.array(self._left, pa.int32(), mask=is_leaf),
             pa.array(self._left + 1, pa.int32(), mask=is_leaf),
-            pa.array(self._values(), mask=~is_leaf),
+            pa.array(self.values(), mask=~is_leaf),
             pa.array(self._totals[0].astype(np.int64)),
         ]
         return pa.StructArray.from_arrays(fields, fields=list(NODE_TYPE))
 
-    def _values(self) -> np.ndarray:
-        count, total = self._totals
-        return self._params.eta * total / (np.maximum(count, 1) + self._params.reg_lambda)
-
 
 def _log_odds(share: float) -> float:
     share = min(max(share, 1e-6), 1 - 1e-6)

@@ -33,7 +33,7 @@ def approximate_cuts(rows: DataFrame, columns: Sequence[str], parts: int) -> Dat
 
     Returns ``feature``, ``cut_index`` from 1, ``cut_value`` and ``n_values``. A column of nulls gives no rows.
     """
-    shares = [index / parts for index in range(1, parts)]
+    shares = F.expr(f"array({', '.join(f'{index} / {parts}' for index in range(1, parts))})")
     sketches = rows.agg(
         *(
             F.struct(

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import pickle
 import sys
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
@@ -63,3 +64,16 @@ def scratch_folder(spark: SparkSession, label: str) -> Folder:
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions along with the tasks that call them, so executors need not install this package."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
+class SerializedOnce:
+    """Wraps a function that hundreds of jobs send to their tasks, so that its code is not pickled anew for each."""
+
+    def __init__(self, function: Callable):
+        self._function, self._pickled = function, cloudpickle.dumps(function)
+
+    def __call__(self, *arguments, **options):
+        return self._function(*arguments, **options)
+
+    def __reduce__(self):
+        return pickle.loads, (self._pickled,)
