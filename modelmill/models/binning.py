@@ -13,9 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modelmill.models.histograms import filled_cells
-from modelmill.operators.quantiles import value_ranks
+from modelmill.operators.ordered import running_totals
+from modelmill.operators.quantiles import value_counts
 from modelmill.operators.ranking import top_per_group
-from modelmill.operators.reshape import stacked, stacked_numbers
+from modelmill.operators.reshape import stacked
 
 NUMERIC_BINS = 32
 # Rarer categories of a text input share one further bin.
@@ -78,9 +79,9 @@ class Bins:
         """Cut numbers at exact quantiles; a sketch would let the partitioning of the rows change the model."""
         found = defaultdict(list)
         if numeric:
-            ranks = value_ranks(stacked_numbers(rows, numeric, "input"), ["input"], "value")
-            middle = (F.col("n_running") - F.col("n") / 2) / F.col("n_total")
-            for name, _, low in sorted(ranks.groupBy("input", F.floor(middle * NUMERIC_BINS)).min("value").collect()):
+            ranks = running_totals(value_counts(rows, numeric).dropna(), ["column_name"], ["value"], ["n"])
+            part = F.floor((F.col("n_running") - F.col("n") / 2) / F.col("n_total") * NUMERIC_BINS)
+            for name, _, low in sorted(ranks.groupBy("column_name", part).min("value").collect()):
                 found[name].append(low)
         if text:
             counts = stacked(rows, [], {name: F.col(name) for name in text}, "input").dropna().groupBy("input", "value")

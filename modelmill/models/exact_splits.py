@@ -7,9 +7,10 @@ also bound what any split inside a bucket can gain. Only buckets whose bound rea
 
 from __future__ import annotations
 
+import json
 import math
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from itertools import product
 from typing import NamedTuple
 
@@ -20,15 +21,15 @@ from pyspark.sql import functions as F
 
 from modelmill.models.binning import TIE_TOLERANCE, leaf_worth
 from modelmill.operators.quantiles import approximate_cuts
-from modelmill.operators.reshape import stacked
 from modelmill.session import checkpointed
 from modelmill.sources.frames import literal_frame
 
 _MIN_BUCKETS, _MAX_BUCKETS = 128, 2048
 _BOUND_SLACK = 1e-6
 
+_STUMPS = "array<struct<input: int, threshold: double, null_left: boolean, left_leaf: double, right_leaf: double>>"
 _CONTENDERS = (
-    "feature string, bucket int, n_before bigint, sum_before double, "
+    "input int, bucket int, n_before bigint, sum_before double, "
     "n_null bigint, sum_null double, n_all bigint, sum_all double"
 )
 
@@ -63,15 +64,11 @@ class ExactSplitter:
 
     def __init__(self, rows: DataFrame, features: Sequence[str], label: str, penalty: float = 1.0):
         self._features, self._penalty = list(features), penalty
-        numbers = {name: F.col(name).cast("double") for name in (label, *features)}
-        rows = rows.select(*numbers).withColumns(numbers).where(F.col(label).isNotNull())
-        self._rows = checkpointed(_with_buckets(rows, self._features))
-        self._count, mean, self._variance = self._rows.agg(F.count("*"), F.avg(label), F.var_pop(label)).first()
-        self._centred = F.col(label) - F.lit(mean)
-        self._entries = {
-            name: F.struct(F.col(name).alias("value"), F.col(f"_{name}_bucket").cast("int").alias("bucket"))
-            for name in features
-        }
+        # Adding zero turns -0.0 into 0.0, so that equal values share a bucket.
+        numbers = ((F.col(name).cast("double") + 0.0).alias(name) for name in (label, *features))
+        labelled = checkpointed(rows.select(*numbers).where(F.col(label).isNotNull()))
+        self._count, self._mean, self._variance = labelled.agg(F.count("*"), F.avg(label), F.var_pop(label)).first()
+        self._rows = checkpointed(_bucketed(labelled, self._features, label))
 
     def leaves(self, split: Split, shrinkage: float = 1.0) -> tuple[float, float]:
         return (
@@ -82,42 +79,49 @@ class ExactSplitter:
     def best_per_feature(self) -> list[Split]:
         """For the label less its mean, the best split of each input that has at least two values."""
         found = defaultdict(list)
-        for split in self._search(self._centred, per_feature=True):
+        for split in self._search([], per_feature=True):
             found[split.feature].append(split)
         return [self._pick(found[name]) for name in self._features if name in found]
 
-    def boost(self, count: int, shrinkage: float) -> Iterator[Stump]:
-        """Starting from the mean label, yield up to ``count`` stumps, each the best for what the earlier ones left."""
-        residual, mean_square = self._centred, self._variance
-        for _ in range(count):
-            candidates = self._search(residual, per_feature=False)
-            if not candidates:
-                return
+    def boost(self, count: int, shrinkage: float) -> list[Stump]:
+        """Starting from the mean label, fit up to ``count`` stumps, each the best for what the earlier ones left."""
+        stumps, mean_square = [], self._variance
+        while len(stumps) < count and (candidates := self._search(stumps, per_feature=False)):
             split = self._pick(candidates)
             left, right = self.leaves(split, shrinkage)
             removed = left * (2 * split.sum_left - left * split.n_left)
             removed += right * (2 * split.sum_right - right * split.n_right)
             mean_square = max(mean_square - removed / self._count, 0.0)
-            goes_left = F.coalesce(F.col(split.feature) < split.threshold, F.lit(split.null_left))
-            residual = residual - F.when(goes_left, left).otherwise(right)
-            yield Stump(split.feature, split.threshold, split.null_left, left, right, math.sqrt(mean_square))
+            stumps.append(Stump(split.feature, split.threshold, split.null_left, left, right, math.sqrt(mean_square)))
+        return stumps
 
     def _pick(self, splits: Sequence[Split]) -> Split:
         enough = max(split.gain for split in splits) * (1 - TIE_TOLERANCE)
         tied = (split for split in splits if split.gain >= enough)
         return min(tied, key=lambda split: (self._features.index(split.feature), split.threshold, split.null_left))
 
-    def _search(self, residual: Column, per_feature: bool) -> list[Split]:
-        """A few splits among which is the best, overall or of each input."""
-        entries = stacked(self._rows.withColumn("residual", residual), ["residual"], self._entries, "feature", "entry")
-        values = entries.select("feature", "entry.*", "residual")
-        sums = values.groupBy("feature", "bucket").agg(
+    def _residual(self, stumps: Sequence[Stump]) -> Column:
+        """The stumps enter as one array value, so that every search reuses the same compiled code."""
+        described = [{"input": self._features.index(stump.feature), **stump._asdict()} for stump in stumps]
+
+        def less_one(residual: Column, stump: Column) -> Column:
+            goes_left = F.coalesce(F.get("values", stump.input) < stump.threshold, stump.null_left)
+            return residual - F.when(goes_left, stump.left_leaf).otherwise(stump.right_leaf)
+
+        return F.aggregate(F.from_json(F.lit(json.dumps(described)), _STUMPS), F.col("label") - self._mean, less_one)
+
+    def _search(self, stumps: Sequence[Stump], per_feature: bool) -> list[Split]:
+        """A few splits among which is the best for the stumps' residuals, overall or of each input."""
+        entries = self._rows.withColumn("residual", self._residual(stumps)).select(
+            "residual", "values", F.posexplode("buckets").alias("input", "bucket")
+        )
+        sums = entries.groupBy("input", "bucket").agg(
             F.count("*"), F.sum("residual"), F.sum(F.greatest("residual", F.lit(0.0)))
         )
-        by_feature = defaultdict(dict)
-        for feature, bucket, *totals in sums.collect():
-            by_feature[feature][bucket] = totals
-        outlooks = [self._outlook(feature, buckets) for feature, buckets in by_feature.items()]
+        by_input = defaultdict(dict)
+        for index, bucket, *totals in sums.collect():
+            by_input[index][bucket] = totals
+        outlooks = [self._outlook(index, buckets) for index, buckets in by_input.items()]
         best_border = max((border for border, _ in outlooks), default=0.0)
         contenders = [
             bucket
@@ -127,11 +131,11 @@ class ExactSplitter:
         ]
         if not contenders:
             return []
-        wanted = F.broadcast(literal_frame(values.sparkSession, contenders, _CONTENDERS))
-        return [Split(*row) for row in self._leading_splits(values, wanted).collect()]
+        wanted = F.broadcast(literal_frame(entries.sparkSession, contenders, _CONTENDERS))
+        return [Split(self._features[index], *rest) for index, *rest in self._leading_splits(entries, wanted).collect()]
 
-    def _outlook(self, feature: str, buckets: dict) -> tuple[float, list[tuple[float, tuple]]]:
-        """The best gain at a border between the input's buckets, and each bucket with a bound on its own gains."""
+    def _outlook(self, index: int, buckets: dict) -> tuple[float, list[tuple[float, tuple]]]:
+        """The best gain at a border between an input's buckets, and each bucket with a bound on its own gains."""
         nulls = np.array(buckets.pop(None, [0, 0.0])[:2], float)[:, None]
         if not buckets:
             return 0.0, []
@@ -140,27 +144,27 @@ class ExactSplitter:
         reached = np.cumsum([count, total], axis=1)
         before, whole = np.pad(reached[:, :-1], [(0, 0), (1, 0)]), reached[:, -1:] + nulls
 
-        def gain(left: np.ndarray) -> np.ndarray:
+        def gain(below: np.ndarray) -> np.ndarray:
+            left = np.stack([below, below + nulls], axis=1)
             with np.errstate(divide="ignore", invalid="ignore"):
-                sides = [leaf_worth(side, self._penalty) + leaf_worth(whole - side, self._penalty)
-                         for side in (left, left + nulls)]
-            return np.nan_to_num(np.maximum(*sides), nan=np.inf)
+                either = leaf_worth(left, self._penalty) + leaf_worth(whole[:, None] - left, self._penalty)
+            return np.nan_to_num(either, nan=np.inf).max(axis=0)
 
         # The gain is convex in the left side's count and sum, so within their ranges it peaks at a corner.
         corners = product((np.zeros_like(count), count - 1), (total - rise, rise))
         bounds = np.max([gain(before + corner) for corner in corners], axis=0)
         shared = (int(nulls[0, 0]), nulls[1, 0], int(whole[0, 0]), whole[1, 0])
-        rows = [(feature, name, int(n), residuals, *shared) for name, (n, residuals) in zip(names, before.T)]
+        rows = [(index, name, int(n), residuals, *shared) for name, (n, residuals) in zip(names, before.T)]
         return gain(before)[1:].max(initial=0.0), list(zip(bounds, rows))
 
-    def _leading_splits(self, values: DataFrame, contenders: DataFrame) -> DataFrame:
+    def _leading_splits(self, entries: DataFrame, contenders: DataFrame) -> DataFrame:
         """Per contending bucket, the splits that tie with its best and beat all that come before them."""
-        keys = ["feature", "bucket"]
+        keys = ["input", "bucket"]
         bucket = Window.partitionBy(keys)
         below = bucket.orderBy("threshold").rowsBetween(Window.unboundedPreceding, -1)
         distinct = (
-            values.join(contenders, keys, "left_semi")
-            .groupBy(*keys, F.col("value").alias("threshold"))
+            entries.join(contenders, keys, "left_semi")
+            .groupBy(*keys, F.get("values", "input").alias("threshold"))
             .agg(F.count("*").alias("n"), F.sum("residual").alias("sum"))
             .withColumns({"n_below": F.sum("n").over(below), "sum_below": F.sum("sum").over(below)})
             .join(contenders, keys)
@@ -183,19 +187,22 @@ class ExactSplitter:
         }
         ranked = candidates.withColumn("gain", left + right).withColumns(rivals)
         tied = ranked.where(F.col("gain") >= F.col("best") * (1 - TIE_TOLERANCE))
-        return tied.where("earlier is null or gain > earlier").select(*Split._fields)
+        return tied.where("earlier is null or gain > earlier").select("input", *Split._fields[1:])
+
 
+def _bucketed(rows: DataFrame, features: list[str], label: str) -> DataFrame:
+    """The ``label``, and arrays of the inputs' ``values`` and quantile ``buckets``.
 
-def _with_buckets(rows: DataFrame, features: list[str]) -> DataFrame:
-    """Add each input's quantile bucket. The borders only steer the work; any others would give the same splits."""
+    The borders only steer the work; any others would give the same splits.
+    """
     parts = min(max(rows.sparkSession.sparkContext.defaultParallelism, _MIN_BUCKETS), _MAX_BUCKETS)
     borders = {name: {-math.inf, 0.0, math.inf} for name in features}
     for cut in approximate_cuts(rows, features, parts).collect():
         borders[cut.feature].add(cut.cut_value)
-    bucketizer = Bucketizer(
-        splitsArray=[sorted(borders[name]) for name in features],
-        inputCols=features,
-        outputCols=[f"_{name}_bucket" for name in features],
+    buckets = [f"_{name}_bucket" for name in features]
+    bucketizer = Bucketizer(splitsArray=list(map(sorted, borders.values())), inputCols=features, outputCols=buckets)
+    return bucketizer.transform(rows).select(
+        F.col(label).alias("label"),
+        F.array(*features).alias("values"),
+        F.array(*buckets).cast("array<int>").alias("buckets"),
     )
-    # Adding zero turns -0.0 into 0.0, so that equal values share a bucket.
-    return bucketizer.transform(rows.withColumns({name: F.col(name) + 0.0 for name in features}))

@@ -7,12 +7,27 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from modelmill.session import checkpointed
 
-def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """An equi-join in which null matches null. The key columns are those of ``left``."""
+MAX_BROADCAST_ROWS = 100_000
+
+
+def broadcast_if_few(rows: DataFrame) -> DataFrame:
+    """Compute narrow ``rows`` and mark them for broadcast if they prove to be few; otherwise a join shuffles them.
+
+    Adaptive execution would find the size too, but only after it has begun to shuffle the large side.
+    """
+    rows = checkpointed(rows)
+    return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else rows
+
+
+def join_null_safe(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", also: Sequence[Column] = ()
+) -> DataFrame:
+    """An equi-join in which null matches null, with any further conditions. The key columns are those of ``left``."""
     renamed = {key: f"_right_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
+    return left.join(right.withColumnsRenamed(renamed), [*matches, *also], how).drop(*renamed.values())
 
 
 def left_join_many(parents: DataFrame, children: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -9,26 +9,31 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from modelmill.functions.dates import seconds_between
-from modelmill.operators.quantiles import median_of_ranks, value_ranks
-from modelmill.operators.reshape import stacked, stacked_numbers
+from modelmill.operators.ordered import running_totals
+from modelmill.operators.quantiles import median_of_ranks, value_counts
+from modelmill.operators.reshape import stacked
 
 
 def profile_numbers(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Gaps, exact distinct count, range, mean, population deviation and exact median of each column."""
-    values = stacked_numbers(rows, columns, "column_name")
-    moments = values.groupBy("column_name").agg(
-        F.count("*").alias("n_rows"),
-        F.count_if(F.col("value").isNull()).alias("n_null"),
-        F.min("value").alias("min_value"),
-        F.max("value").alias("max_value"),
-        F.avg("value").alias("mean_value"),
-        F.stddev_pop("value").alias("stddev_value"),
+    value, weight = F.col("value"), F.col("n")
+    counts = value_counts(rows, columns).selectExpr(
+        "column_name", "value", "n as n_rows", "if(value is null, 0, n) as n", "coalesce(n * value, 0) as mass"
     )
-    ranked = value_ranks(values, ["column_name"], "value").groupBy("column_name")
-    ranks = ranked.agg(F.count("*").alias("n_distinct"), median_of_ranks("value").alias("median_value"))
-    counts = ["n_rows", "n_null", F.coalesce("n_distinct", F.lit(0)).alias("n_distinct")]
-    return moments.join(ranks, "column_name", "left").select(
-        "column_name", *counts, "min_value", "max_value", "mean_value", "stddev_value", "median_value"
+    mean = F.try_divide("mass_total", "n_total")
+    return (
+        running_totals(counts, ["column_name"], ["value"], ["n", "mass"])
+        .groupBy("column_name")
+        .agg(
+            F.sum("n_rows").alias("n_rows"),
+            F.sum(F.col("n_rows") - weight).alias("n_null"),
+            F.count(value).alias("n_distinct"),
+            F.min(value).alias("min_value"),
+            F.max(value).alias("max_value"),
+            F.max(mean).alias("mean_value"),
+            F.sqrt(F.try_divide(F.sum(weight * F.pow(value - mean, 2)), F.sum(weight))).alias("stddev_value"),
+            median_of_ranks("value").alias("median_value"),
+        )
     )
 
 

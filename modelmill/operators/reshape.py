@@ -19,11 +19,6 @@ def stacked(
     return rows.select(*keep, F.inline(F.array(*entries)))
 
 
-def stacked_numbers(rows: DataFrame, columns: Sequence[str], name: str, keep: Sequence[str] = ()) -> DataFrame:
-    """``stacked`` for numeric columns of any type, as doubles."""
-    return stacked(rows, keep, {column: F.col(column).cast("double") for column in columns}, name)
-
-
 def by_segment(rows: DataFrame, segments: Sequence[str]) -> DataFrame:
     """Repeat each row once for the total and once for each segment column; the columns are not crossed."""
     values = {TOTAL_SEGMENT: F.lit(None)} | {segment: F.col(segment) for segment in segments}

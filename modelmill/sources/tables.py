@@ -8,8 +8,10 @@ midway leaves the table as it was, and a frame that was read earlier stays valid
 from __future__ import annotations
 
 import uuid
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass, field, replace
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -20,7 +22,7 @@ from modelmill.operators.joins import join_null_safe
 from modelmill.sources.files import Folder
 from modelmill.sources.frames import SchemaError, literal_frame
 
-# Each pending upsert costs readers an anti-join, so the table is rewritten once this many have piled up.
+# Readers skip the rows that upserts have replaced, so the table is rewritten once this many have piled up.
 MAX_PENDING_UPSERTS = 12
 
 
@@ -133,20 +135,21 @@ class Table:
         return [self._locate(name) for name in (self.folder / "data").names() if name not in live]
 
     def _rows(self, commit: _Commit) -> DataFrame:
-        runs: list[list[_Part]] = []
+        """Each upsert opens a generation, and a row is live unless a later generation retracts its keys."""
+        generation, stored, retractions = 0, defaultdict(list), defaultdict(list)
         for part in commit.parts:
-            if part.keys or not runs:
-                runs.append([])
-            runs[-1].append(part)
-        if not runs:
-            return literal_frame(self.spark, [], commit.schema)
-        rows = self._scan(commit.schema, [part.rows for part in runs[0]])
-        for run in runs[1:]:
-            _, keys, retracted = run[0]
-            removed = self._scan(StructType([commit.schema[key] for key in keys]), [retracted])
-            added = self._scan(commit.schema, [part.rows for part in run])
-            rows = join_null_safe(rows, removed, keys, "left_anti").unionByName(added)
-        return rows
+            if part.keys:
+                generation += 1
+                removed = self._scan(StructType([commit.schema[key] for key in part.keys]), [part.retracted])
+                retractions[tuple(part.keys)].append(removed.withColumn("_retracted_in", F.lit(generation)))
+            stored[generation].append(part.rows)
+        if not retractions:
+            return self._scan(commit.schema, stored[0]) if stored else literal_frame(self.spark, [], commit.schema)
+        scans = (self._scan(commit.schema, names).withColumn("_added_in", F.lit(n)) for n, names in stored.items())
+        rows, is_older = reduce(DataFrame.union, scans), F.col("_added_in") < F.col("_retracted_in")
+        for keys, removed in retractions.items():
+            rows = join_null_safe(rows, reduce(DataFrame.union, removed), keys, "left_anti", [is_older])
+        return rows.drop("_added_in")
 
     def _conform(self, rows: DataFrame) -> tuple[_Commit, DataFrame]:
         head = self._head()

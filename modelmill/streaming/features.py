@@ -25,7 +25,8 @@ def follow_activity(
     def apply(arrived: DataFrame, batch: Batch) -> None:
         # Repeated source rows are kept, so only the batch number tells a replayed batch from new rows.
         if not table.has_applied(batch):
-            empty_rows = arrived.select(*view.keys, F.lit(False).alias(HAS_ACTIVITY))
+            touched = arrived.select(*view.keys).distinct()
+            empty_rows = table.read().where(~F.col(HAS_ACTIVITY)).join(touched, list(view.keys), "left_semi")
             table.upsert(view.active_rows(profiles, arrived), [*view.keys, HAS_ACTIVITY], empty_rows, batch)
 
     return for_each_batch(activity, apply, refresh)
