@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, is_dataclass
 from datetime import datetime
 from functools import cache
 from importlib import resources
 from pathlib import Path
-from typing import Any, get_type_hints
+from typing import Any, get_origin, get_type_hints
 
 import yaml
 
@@ -57,6 +58,8 @@ def parse_config(text: str) -> Config:
 
 
 def _build(kind: type, settings: Any, section: str) -> Any:
+    if get_origin(kind) is Sequence and not isinstance(settings, list):
+        raise ValueError(f"{section} must be a list")
     if not is_dataclass(kind):
         return settings
     if not isinstance(settings, dict):

@@ -14,7 +14,7 @@ from modelmill.functions.numbers import finite
 from modelmill.functions.rules import first_match
 from modelmill.models.boosting import LOGISTIC, SQUARED_ERROR
 from modelmill.operators.encoding import MinMaxScaler, OneHotEncoder, ordinal_code
-from modelmill.operators.split import SPLIT, TRAIN, VALIDATION, on_side, stable_side
+from modelmill.operators.split import SPLIT, TRAIN, VALIDATION, check_share, on_side, stable_side
 from modelmill.sources.files import Folder
 from modelmill.sources.frames import SchemaError, require_columns
 
@@ -72,6 +72,11 @@ class ModelSpec:
     metric: str = METRIC_NAMES["mape"]
     mode: str = "min"
 
+    def __post_init__(self):
+        check_share(self.validation_share)
+        if self.mode not in ("min", "max"):
+            raise ValueError(f"a metric's mode is min or max, not {self.mode}")
+
     def side(self, keys: Sequence[str]) -> Column:
         return stable_side(keys, self.validation_share, self.seed)
 

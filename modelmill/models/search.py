@@ -29,6 +29,9 @@ class SearchSpace:
             raise ValueError(f"unknown parameters {', '.join(unknown)}; known are {', '.join(PARAMETER_TYPES)}")
         if self.trials < 1 or self.concurrency < 1 or not all(self.choices.values()):
             raise ValueError("a search needs at least one trial, one thread and one value for each parameter")
+        for name, values in self.choices.items():
+            for value in values:
+                BoostParams(**{name: value})
 
     def draw(self, models: DataFrame, seed: int) -> DataFrame:
         """Each trial's parameters for every ``model_name``. They depend only on the seed, the name and the trial."""

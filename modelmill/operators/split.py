@@ -19,20 +19,20 @@ def _side(is_validation: Column) -> Column:
     return F.when(is_validation, VALIDATION).otherwise(TRAIN)
 
 
-def _check_share(share: float) -> None:
+def check_share(share: float) -> None:
     if not 0 < share < 1:
         raise ValueError(f"the validation share must lie between 0 and 1, not {share}")
 
 
 def stable_side(keys: Sequence[str], share: float, seed: int) -> Column:
     """A row's side, decided by its key alone, so that an entity never crosses over between dataset versions."""
-    _check_share(share)
+    check_share(share)
     return _side(shuffle_key(seed, keys) < f"{min(math.ceil(share * 2**32), 2**32 - 1):08x}")
 
 
 def sized_split(rows: DataFrame, keys: Sequence[str], share: float, seed: int) -> DataFrame:
     """Add ``split`` with exactly ``ceil(share * rows)`` random validation rows, and that number as ``n_validation``."""
-    _check_share(share)
+    check_share(share)
     shuffled = numbered(rows, [F.xxhash64(F.lit(seed), *keys), *keys], "_position", "_total")
     wanted = F.ceil(F.col("_total") * F.lit(Decimal(str(share)))).cast("bigint")
     side = _side(F.col("_position") <= wanted)

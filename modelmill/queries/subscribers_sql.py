@@ -15,6 +15,15 @@ LOAD_SUMMARY = f"""
     select 'usage_behavior', count(*), (select count(*) from usage_behavior) - count(*), {_RATE}
     from usage_behavior join fitting using (subscriber_id)"""
 
+# The part of the rule's labels that does not depend on the drawn noise.
+RULE_SCORES = """
+    select subscriber_id, u.updated_at as usage_updated_at,
+        if(satisfaction_score <= 3, 40, 0) + if(support_tickets >= 5, 25, 0) + if(avg_monthly_sessions < 5, 20, 0)
+            + if(contract_type = 'month-to-month', 30, 0) + if(tenure_months < 6, 15, 0)
+            + if(plan_type = 'basic', 10, 0) as rule_score,
+        len(list_filter(range(31), lambda noise: rule_score + noise > 70)) / 31 as label_chance
+    from usage_behavior u join subscribers using (subscriber_id)"""
+
 CHURN_RATES = f"""
     with joined as (select * from usage_behavior join subscribers using (subscriber_id))
     select 'all' as segment_column, null::varchar as segment_value, count(*) as n_rows, count(churned) as n_labelled,
