@@ -35,7 +35,7 @@ from modelmill.session import SerializedOnce, checkpoint_folder
 
 SQUARED_ERROR, LOGISTIC = "squared_error", "logistic"
 
-_MIN_ROWS_PER_TASK, _MAX_ROWS_PER_TASK = 10_000, 2_000_000
+_MIN_ROWS_PER_TASK, _MAX_ROWS_PER_TASK = 60_000, 2_000_000
 # Tasks replay finished trees until their levels add up to this, and then the scores are cached anew.
 _LEVELS_PER_CACHE = 50
 _CACHES_PER_CHECKPOINT = 12
@@ -206,7 +206,8 @@ class _Tree:
 
     def for_tasks(self, **more: np.ndarray) -> SimpleNamespace:
         cell, left = self._cell.astype(np.int32), self._left.astype(np.min_scalar_type(len(self._left)))
-        return SimpleNamespace(cell=cell, left=left, null_left=self._null_left, depth=self._depth, seed=self._seed, **more)
+        shape = {"cell": cell, "left": left, "null_left": self._null_left, "depth": self._depth}
+        return SimpleNamespace(**shape, seed=self._seed, **more)
 
     def stored_nodes(self, bins: Bins) -> pa.StructArray:
         is_leaf = self._cell < 0

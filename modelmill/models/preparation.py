@@ -154,7 +154,8 @@ class TrainingData:
 
         faults = [(F.col(time_column).isNull(), "no_features"), (~spec.is_labelled(), "no_label")]
         if spec.strict:
-            faults += [(ordinal_code(F.col(name), order).isNull(), f"bad_{name}") for name, order in roles.ordinal.items()]
+            for name, order in roles.ordinal.items():
+                faults.append((ordinal_code(F.col(name), order).isNull(), f"bad_{name}"))
         self.rows = dataset.withColumns({SPLIT: spec.side(keys), STATUS: first_match(faults, OK)})
         self.training = on_side(self.accepted, TRAIN)
         self.transform = ColumnTransform.fit(self.training, roles)

@@ -113,8 +113,9 @@ class FeatureView:
             for index, (version, asof) in enumerate(moments.items())
         }
         profiles = self._profiles(profiles)
-        joined = stacked(profiles.join(latest, list(self.keys), "left"), profiles.columns, states, VERSION_COLUMN, "_at")
-        flat = joined.select(VERSION_COLUMN, *profiles.columns, f"_at.{ASOF_COLUMN}", "_at.row.*")
+        joined = profiles.join(latest, list(self.keys), "left")
+        dated = stacked(joined, profiles.columns, states, VERSION_COLUMN, "_at")
+        flat = dated.select(VERSION_COLUMN, *profiles.columns, f"_at.{ASOF_COLUMN}", "_at.row.*")
         return self._snapshot_layout(flat, [VERSION_COLUMN, *self.keys, ASOF_COLUMN])
 
     @property

@@ -38,9 +38,10 @@ def numbered(rows: DataFrame, order: Sequence[str | Column], position: str, tota
 
 def equal_groups(rows: DataFrame, order: Sequence[str | Column], count: int, group: str) -> DataFrame:
     """Cut the ordered rows into ``count`` groups whose sizes differ by at most one, larger groups first."""
-    # The first `_total % count` groups have one more row, and whichever of the two readings is larger applies.
-    size = f"(_total div {count})"
-    index = F.expr(f"greatest((_position - 1) div ({size} + 1), (_position - 1 - _total % {count}) div nullif({size}, 0))")
+    # A row's group is worked out as if it were among the larger groups and among the smaller; the higher is right.
+    size, spare = f"(_total div {count})", f"(_total % {count})"
+    as_larger, as_smaller = f"(_position - 1) div ({size} + 1)", f"(_position - 1 - {spare}) div nullif({size}, 0)"
+    index = F.expr(f"greatest({as_larger}, {as_smaller})")
     return numbered(rows, order, "_position", "_total").select(*rows.columns, (index + 1).cast("int").alias(group))
 
 

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
@@ -12,12 +12,14 @@ from modelmill.functions.dates import seconds_between
 from modelmill.operators.ordered import running_totals
 from modelmill.operators.quantiles import median_of_ranks, value_counts
 from modelmill.operators.reshape import stacked
+from modelmill.sources.frames import literal_frame
 
 
 def profile_numbers(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Gaps, exact distinct count, range, mean, population deviation and exact median of each column."""
     value, weight = F.col("value"), F.col("n")
-    counts = value_counts(rows, columns).selectExpr(
+    no_rows = literal_frame(rows.sparkSession, [(name, None, 0) for name in columns], "name string, x double, n bigint")
+    counts = value_counts(rows, columns).union(no_rows).selectExpr(
         "column_name", "value", "n as n_rows", "if(value is null, 0, n) as n", "coalesce(n * value, 0) as mass"
     )
     mean = F.try_divide("mass_total", "n_total")
@@ -37,6 +39,21 @@ def profile_numbers(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
+def describe_columns(rows: DataFrame) -> DataFrame:
+    """Each column's position, type and stored description, with how many of the rows have a value in it."""
+    entries = {
+        column.name: F.struct(
+            F.lit(position).alias("position"),
+            F.lit(column.dataType.simpleString()).alias("data_type"),
+            F.lit(column.metadata.get("comment")).cast("string").alias("description"),
+            F.count("*").alias("n_rows"),
+            F.count(column.name).alias("n_filled"),
+        )
+        for position, column in enumerate(rows.schema, 1)
+    }
+    return _summary_per_column(rows, entries)
+
+
 def column_changes(old: DataFrame, new: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Count per column the entities whose value stayed, changed, appeared or vanished between two snapshots.
 
@@ -46,23 +63,19 @@ def column_changes(old: DataFrame, new: DataFrame, keys: Sequence[str], columns:
         rows.select(*keys, *(F.col(name).alias(f"{side}_{name}") for name in columns))
         for side, rows in (("old", old), ("new", new))
     ]
-    comparisons = {}
+    tallies = {}
     for name in columns:
         before, after = F.col(f"old_{name}"), F.col(f"new_{name}")
         is_number = isinstance(new.schema[name].dataType, NumericType)
         distance = F.abs(after.cast("double") - before) if is_number else F.lit(None).cast("double")
-        comparisons[name] = F.struct(
-            before.eqNullSafe(after).alias("same"),
-            (before != after).alias("changed"),
-            (before.isNull() & after.isNotNull()).alias("filled"),
-            (before.isNotNull() & after.isNull()).alias("cleared"),
-            F.when(before != after, distance).alias("distance"),
+        tallies[name] = F.struct(
+            F.count_if(before.eqNullSafe(after)).alias("n_same"),
+            F.count_if(before != after).alias("n_changed"),
+            F.count_if(before.isNull() & after.isNotNull()).alias("n_filled"),
+            F.count_if(before.isNotNull() & after.isNull()).alias("n_cleared"),
+            F.avg(F.when(before != after, distance)).alias("mean_abs_change"),
         )
-    outcomes = stacked(sides[0].join(sides[1], list(keys), "full"), [], comparisons, "column_name")
-    return outcomes.groupBy("column_name").agg(
-        *(F.count_if(f"value.{kind}").alias(f"n_{kind}") for kind in ("same", "changed", "filled", "cleared")),
-        F.avg("value.distance").alias("mean_abs_change"),
-    )
+    return _summary_per_column(sides[0].join(sides[1], list(keys), "full"), tallies)
 
 
 def lookup_freshness(lookups: DataFrame, request_time: str, feature_time: str, fresh_minutes: int) -> DataFrame:
@@ -77,3 +90,10 @@ def lookup_freshness(lookups: DataFrame, request_time: str, feature_time: str, f
         (F.avg("seconds") / 3600).alias("mean_age_hours"),
         (F.max("seconds") / 3600).alias("max_age_hours"),
     )
+
+
+def _summary_per_column(rows: DataFrame, summaries: Mapping[str, Column]) -> DataFrame:
+    """Aggregate all rows once to a struct per column, and lay the structs out as one row each."""
+    summary = rows.agg(*(struct.alias(name) for name, struct in summaries.items()))
+    entries = {name: F.col(name) for name in summaries}
+    return stacked(summary, [], entries, "column_name").select("column_name", "value.*")

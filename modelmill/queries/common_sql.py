@@ -56,10 +56,10 @@ SPLIT = f"select customer_id, {SIDE} as split, {', '.join(INPUTS)}, {LABEL} from
 TRAIN = f"select * from ({SPLIT}) where split = 'train'"
 
 
-def long_form(table: str, columns: tuple[str, ...], name: str, kind: str = "double", keep: str = "") -> str:
+def long_form(table: str, columns: tuple[str, ...], name: str, kind: str = "double", keep: str = "customer_id") -> str:
     """One row per row of ``table`` and column, with the column's ``name`` and its ``value``."""
     return " union all ".join(
-        f"select '{column}' as {name}, {column}::{kind} as value{keep and ', ' + keep} from {table}" for column in columns
+        f"select '{column}' as {name}, {column}::{kind} as value, {keep} from {table}" for column in columns
     )
 
 
@@ -131,7 +131,7 @@ METRICS = f"""
         else 1 - avg(pow({ERROR}, 2)) / var_pop({_ACTUAL}) end as r2"""
 ACCURACY = f"count(*) as n_rows, count({ERROR}) as n_scored, {METRICS}"
 
-DATED_LOG = "select *, behavior_updated_at::date as window_date from prediction_log where behavior_updated_at is not null"
+DATED_LOG = "select *, behavior_updated_at::date as window_date from prediction_log where window_date is not null"
 BASELINE = "select * from prediction_log where scored_at = (select min(scored_at) from prediction_log)"
 
 # Aggregates over bins with the shares p and q.

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from modelmill.operators.asof import History, asof_join
 from modelmill.operators.changes import ChangeFeed
 from modelmill.operators.feature_view import ASOF_COLUMN
-from modelmill.operators.profiling import column_changes, lookup_freshness, profile_numbers
+from modelmill.operators.profiling import column_changes, describe_columns, lookup_freshness, profile_numbers
 from modelmill.operators.ranking import top_per_group
-from modelmill.plans.feature import backfill
+from modelmill.plans.feature import backfill, materialize_view
 from modelmill.queries.common import KEYS, ROLES, TARGET, VIEW, dataset_rows, new_project, view_rows, view_sources
 from modelmill.sources.datasets import VERSION_COLUMN, Dataset, version_name
 from modelmill.sources.inputs import read_source
@@ -30,6 +30,13 @@ def customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return view_rows(spark, data_dir)
 
 
+def feature_view_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the feature view and list its columns as stored: type, description, and how many rows fill each."""
+    project = new_project(spark, data_dir)
+    materialize_view(project)
+    return describe_columns(VIEW.features(project.view_table.read()))
+
+
 def behavior_at_request(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each requested customer and moment, the behaviour snapshot that was known then."""
     requests = read_source(spark, data_dir, "spine_requests")

@@ -43,7 +43,7 @@ DATASET_VERSION_DIFF = f"with o as ({dataset_at('2024-06-01')}), n as ({DATASET}
         count(*) filter (o.{name} <> n.{name}) as n_changed,
         count(*) filter (o.{name} is null and n.{name} is not null) as n_filled,
         count(*) filter (o.{name} is not null and n.{name} is null) as n_cleared,
-        avg({"null::double" if name in TEXT_INPUTS else f"abs(o.{name} - n.{name})"})
+        avg({"null::double" if name in TEXT_INPUTS else f"abs(o.{name}::double - n.{name})"})
             filter (o.{name} <> n.{name}) as mean_abs_change
     from o join n using (customer_id)"""
     for name in (*INPUTS, LABEL)

@@ -32,7 +32,8 @@ def _total_and_gender(rows: str) -> str:
         union all select false, * from ({rows})"""
 
 
-ACCURACY_BY_GENDER = f"select window_date, is_total, gender, {ACCURACY} from ({_total_and_gender(DATED_LOG)}) group by all"
+ACCURACY_BY_GENDER = f"""
+    select window_date, is_total, gender, {ACCURACY} from ({_total_and_gender(DATED_LOG)}) group by all"""
 
 MONITOR_METRICS = f"""
     with binned as (

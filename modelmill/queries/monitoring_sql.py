@@ -81,7 +81,9 @@ NUMERIC_DRIFT = f"""
 
 CATEGORICAL_DRIFT = f"""
     with logged as ({_BOTH}),
-    binned as (select *, value as bin from ({long_form("logged", TEXT_INPUTS, "column_name", "varchar", "window_date")})),
+    binned as (
+        select *, value as bin from ({long_form("logged", TEXT_INPUTS, "column_name", "varchar", "window_date")})
+    ),
     {_SHARES}
     select window_date, column_name, sum(n)::bigint as n_rows, sum(if(m = 0, n, 0))::bigint as n_unseen, {DIVERGENCES}
     from shares group by all"""
@@ -108,7 +110,8 @@ DRIFT_DISTANCES = f"""
 DAILY_VOLUME = f"""
     with dated as ({DATED_LOG}),
     calendar as (
-        select unnest(generate_series(min(window_date), max(window_date), interval 1 day))::date as window_date from dated
+        select unnest(generate_series(min(window_date), max(window_date), interval 1 day))::date as window_date
+        from dated
     )
     select window_date, count(prediction_id) as n_rows, n_rows - count(distinct prediction_id) as n_repeats,
         count(distinct customer_id) as n_customers, n_rows - count(customer_id) as n_no_customer,

@@ -6,8 +6,8 @@ TRAIN_VAL_SPLIT = SPLIT
 
 _TIER_CODE = "case loyalty_tier when 'low' then 0 when 'medium' then 1 when 'high' then 2 end"
 _SCALED = ", ".join(
-    f"""({name} - (select min({name}) from train))
-        / (select if(max({name}) = min({name}), 1, max({name}) - min({name})) from train) as {name}"""
+    f"""({name}::double - (select min({name}) from train))
+        / (select if(max({name}) = min({name}), 1, max({name})::double - min({name})) from train) as {name}"""
     for name in NUMERIC_INPUTS
 )
 

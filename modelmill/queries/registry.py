@@ -29,7 +29,8 @@ def best_version(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def experiment_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each experiment's ten best trials by percentage error, with their parameters."""
-    best = runs.leaderboard(read_source(spark, data_dir, "model_runs"), MODEL.metric, TUNED_PARAMETERS, LEADERBOARD_SIZE)
+    all_runs = read_source(spark, data_dir, "model_runs")
+    best = runs.leaderboard(all_runs, MODEL.metric, TUNED_PARAMETERS, LEADERBOARD_SIZE)
     return best.withColumnRenamed("score", "mape")
 
 

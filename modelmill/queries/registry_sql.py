@@ -12,7 +12,8 @@ RUN_ENTRIES = """
     from model_runs"""
 
 BEST_VERSIONS = " union all ".join(
-    f"select model_name, '{metric}' as metric, '{mode}' as mode, * exclude (model_name) from ({best_runs(metric, mode)})"
+    f"""select model_name, '{metric}' as metric, '{mode}' as mode, * exclude (model_name)
+    from ({best_runs(metric, mode)})"""
     for metric, mode in (("mean_absolute_error", "min"), ("mean_absolute_percentage_error", "min"), ("r2_score", "max"))
 )
 
@@ -64,7 +65,8 @@ LISTED_VERSIONS = rf"""
         where regexp_full_match(versions, ' *\[ *({_ITEM} *(, *{_ITEM} *)*)?\] *')
     )
     select object_name, string_split(object_name, '.')[-1] as short_name, item_index, item[2:-2] as version_name,
-        if(regexp_matches(version_name, '_[0-9]{{1,18}}$'), regexp_replace(version_name, '_[0-9]+$', ''), null) as prefix,
+        if(regexp_matches(version_name, '_[0-9]{{1,18}}$'), regexp_replace(version_name, '_[0-9]+$', ''), null)
+            as prefix,
         if(prefix is null, null, string_split(version_name, '_')[-1])::bigint as version_number
     from (select *, unnest(items) as item, (generate_subscripts(items, 1) - 1)::int as item_index from parsed)"""
 

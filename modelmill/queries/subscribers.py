@@ -14,11 +14,13 @@ from modelmill.functions.numbers import percent
 from modelmill.functions.rules import decode
 from modelmill.functions.subscriptions import MAX_NOISE, churn_rule, price_band
 from modelmill.models.boosting import BoostParams
+from modelmill.monitoring.spec import VERSION, WINDOW
 from modelmill.operators.ordered import numbered
 from modelmill.operators.reshape import SEGMENT_KEYS, TOTAL_SEGMENT, by_segment
 from modelmill.operators.split import SPLIT
 from modelmill.plans import feature, training
 from modelmill.plans.loading import TableDefinition, load_table
+from modelmill.plans.runner import run_stages
 from modelmill.queries.common import new_project
 from modelmill.sources.datasets import VERSION_COLUMN
 from modelmill.sources.frames import literal_frame
@@ -138,6 +140,14 @@ def churn_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def churn_stages_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run every stage with the churn configuration, and return predicted against actual churn by day and segment."""
+    project = new_project(spark, data_dir, CHURN)
+    run_stages(project)
+    rates = [F.col("mean_actual").alias("churn_rate"), F.col("mean_prediction").alias("mean_probability")]
+    return project.metrics.read().select(WINDOW, VERSION, *SEGMENT_KEYS, "n_rows", "n_labelled", *rates, "psi", "js")
+
+
 def _usage_with_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     subscribers, usage = (read_source(spark, data_dir, table.name) for table in (SUBSCRIBERS, USAGE))
     return CHURN.view.active_rows(subscribers, usage)

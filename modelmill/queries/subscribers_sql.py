@@ -40,8 +40,10 @@ SIGNUP_SEQUENCE = """
 
 PRICE_BANDS = """
     select subscriber_id, plan_type, monthly_charge,
-        (case plan_type when 'basic' then '19.99' when 'standard' then '39.99' else '69.99' end)::double as lowest_charge,
-        (case plan_type when 'basic' then '29.99' when 'standard' then '59.99' else '99.99' end)::double as highest_charge,
+        (case plan_type when 'basic' then '19.99' when 'standard' then '39.99' else '69.99' end)::double
+            as lowest_charge,
+        (case plan_type when 'basic' then '29.99' when 'standard' then '59.99' else '99.99' end)::double
+            as highest_charge,
         monthly_charge - lowest_charge as surcharge,
         case when monthly_charge is null then 'unknown' when monthly_charge < lowest_charge then 'below'
             when monthly_charge = lowest_charge then 'base' when monthly_charge <= highest_charge then 'within'

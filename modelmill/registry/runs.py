@@ -25,7 +25,9 @@ def best_run(metric: str, mode: str) -> Column:
     value = F.col("metrics")[metric]
     loss = value if mode == "min" else -value
     qualifies, run_id = loss < math.inf, F.col("run_id")
-    rank = F.struct(F.when(qualifies, loss).otherwise(math.inf), F.when(qualifies, run_id).otherwise(F.bitwise_not(run_id)))
+    rank = F.when(qualifies, F.struct(loss.alias("loss"), run_id)).otherwise(
+        F.struct(F.lit(math.inf).alias("loss"), F.bitwise_not(run_id).alias("run_id"))
+    )
     best = F.min_by(F.struct(run_id, "version_name", F.when(qualifies, value).alias("score")), rank)
     return best.withField("n_qualified", F.count_if(qualifies))
 

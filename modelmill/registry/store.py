@@ -116,7 +116,8 @@ class Registry:
         )
 
     def promote_version(self, model_name: str, version: str) -> None:
-        self.promote(literal_frame(self.folder.spark, [(model_name, version)], "model_name string, version_name string"))
+        choice = literal_frame(self.folder.spark, [(model_name, version)], "model_name string, version_name string")
+        self.promote(choice)
 
     def _table(self, name: str) -> Table:
         return Table(self.folder / name)

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 from typing import Any
@@ -49,6 +51,16 @@ class Folder:
     def make(self) -> None:
         self._file_system.mkdirs(self._location)
 
+    @contextmanager
+    def temporary(self, label: str) -> Iterator[Folder]:
+        """Make a new child folder with a unique name, and remove that folder again after the ``with`` block."""
+        made = self / f"{label}-{uuid.uuid4().hex}"
+        made.make()
+        try:
+            yield made
+        finally:
+            self._file_system.delete(made._location, True)
+
     def read_json(self, name: str) -> Any:
         stream = self._file_system.open((self / name)._location)
         try:

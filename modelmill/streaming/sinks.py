@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from modelmill.sources.frames import literal_frame
@@ -37,10 +38,26 @@ def for_each_batch(
 
     trigger = {"processingTime": refresh.every} if refresh.every else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", refresh.checkpoint)
-    return writer.trigger(**trigger).foreachBatch(deliver).start()
+    with _one_state_store_per_core(stream.sparkSession):
+        return writer.trigger(**trigger).foreachBatch(deliver).start()
 
 
 def upsert_groups(aggregate: DataFrame, table: Table, keys: Sequence[str], refresh: Refresh) -> StreamingQuery:
     """Mirror a streaming aggregation in ``table``, writing only the groups that each batch changed."""
     table.create_empty(aggregate.schema)
     return for_each_batch(aggregate, lambda changed, _: table.upsert(changed, keys), refresh, "update")
+
+
+@contextmanager
+def _one_state_store_per_core(spark: SparkSession) -> Iterator[None]:
+    """A query keeps a state store for each shuffle partition that it starts with, and commits all in every batch.
+
+    The states here are small summaries, so a partition count meant for large batch joins would only add commits.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, min(int(usual), spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, usual)

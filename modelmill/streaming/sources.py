@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from modelmill.functions.dates import moment, seconds_between
-from modelmill.session import scratch_folder
+from modelmill.session import checkpoint_folder
 from modelmill.streaming.sinks import Refresh
 
 
@@ -25,18 +25,18 @@ def replay(
 ) -> None:
     """Backfill a streaming job from stored history: feed it all rows, a batch per ``arrival`` number, and stop it."""
     spark = history.sparkSession
-    folder = scratch_folder(spark, "replay")
-    waiting, landing = folder / "waiting", folder / "landing"
-    history.withColumn("arrival", arrival).write.partitionBy("arrival").parquet(waiting.path)
-    numbers = sorted(int(name.partition("=")[2]) for name in waiting.names() if name.startswith("arrival="))
-    landing.make()
-    query = start(file_stream(spark, landing.path, schema), Refresh((folder / "progress").path, every="0 seconds"))
-    try:
-        for number in numbers:
-            (waiting / f"arrival={number}").move_to(landing / f"batch-{number}")
-            query.processAllAvailable()
-    finally:
-        query.stop()
+    with checkpoint_folder(spark).temporary("replay") as folder:
+        waiting, landing = folder / "waiting", folder / "landing"
+        history.withColumn("arrival", arrival).write.partitionBy("arrival").parquet(waiting.path)
+        numbers = sorted(int(name.partition("=")[2]) for name in waiting.names() if name.startswith("arrival="))
+        landing.make()
+        query = start(file_stream(spark, landing.path, schema), Refresh((folder / "progress").path, "0 seconds"))
+        try:
+            for number in numbers:
+                (waiting / f"arrival={number}").move_to(landing / f"batch-{number}")
+                query.processAllAvailable()
+        finally:
+            query.stop()
 
 
 def in_any_order(key: str, batches: int) -> Column:

@@ -188,7 +188,8 @@ def test_the_churn_model_ranks_held_out_subscribers(spark, medium):
     rows = subscribers.churn_classifier(spark, medium).collect()
     assert all(0 < row.churn_probability < 1 and row.predicted_churn == (row.churn_probability > 0.5) for row in rows)
     assert all((row.split == "unlabelled") == (row.churned not in (0, 1)) for row in rows)
-    assert brute_force.roc_auc([(row.churned, row.churn_probability) for row in rows if row.split == "validation"]) > 0.7
+    held_out = [(row.churned, row.churn_probability) for row in rows if row.split == "validation"]
+    assert brute_force.roc_auc(held_out) > 0.7
 
 
 def test_classification_metrics_count_ties_as_half(scattered):

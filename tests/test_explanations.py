@@ -27,7 +27,8 @@ def random_tree(generator, depth):
             node |= {"leaf_value": generator.uniform(-9, 9), "cover": generator.randint(1, 50)}
         else:
             name, right, left = generator.choice(FEATURES[:4]), grow(levels - 1), grow(levels - 1)
-            node |= {"category": generator.choice("xyz")} if name == "colour" else {"threshold": generator.randint(1, 3)}
+            test, options = ("category", "xyz") if name == "colour" else ("threshold", [1, 2, 3])
+            node[test] = generator.choice(options)
             node |= {"feature": name, "null_left": generator.random() < 0.5, "left_child": left, "right_child": right}
             node["cover"] = nodes[left]["cover"] + nodes[right]["cover"]
         return position
@@ -75,7 +76,7 @@ def test_predictions_and_shapley_values_equal_their_definitions(spark, count, on
 
 def test_oversized_and_circular_trees_are_refused(spark, small, monkeypatch):
     with pytest.raises(ValueError, match="leads back"):
-        as_forest([[{"feature": "a", "threshold": 1, "null_left": True, "left_child": 0, "right_child": 0, "cover": 1}]])
+        as_forest([[{"feature": "a", "threshold": 1, "left_child": 0, "right_child": 0, "cover": 1}]])
     monkeypatch.setattr(forests, "MAX_NODES", 10)
     with pytest.raises(ValueError, match="too many"):
         forests.load_forests(read_source(spark, small, "model_trees"))
@@ -88,7 +89,8 @@ def explained(spark, awkward):
 
 def test_every_customer_is_explained_by_the_best_version(explained, sql):
     trees, customers = stored_trees(sql, common_sql.BEST_VERSION), sql(common_sql.DATASET).to_pylist()
-    values, predictions = by_customer(explained), {row["customer_id"]: brute_force.predict(trees, row) for row in customers}
+    values = by_customer(explained)
+    predictions = {row["customer_id"]: brute_force.predict(trees, row) for row in customers}
     assert len(explained) == 14 * len(customers)
     for row in explained:
         assert row.prediction == pytest.approx(predictions[row.customer_id])

@@ -98,7 +98,8 @@ def test_version_names(spark):
 )
 def test_regression_metrics(spark, pairs, expected):
     errors = Errors("y", "p")
-    assert evaluate(spark, "y double, p double", pairs, *errors.counts(), *errors.metrics()) == [pytest.approx(expected)]
+    found = evaluate(spark, "y double, p double", pairs, *errors.counts(), *errors.metrics())
+    assert found == [pytest.approx(expected)]
 
 
 def test_range_bins(spark):

@@ -62,7 +62,8 @@ def test_distances_equal_a_walk_along_both_distributions(scattered):
     rows = literal_frame(scattered, pairs, "day int, value double")
     found = distribution_distances(rows, rows.where("day = 0"), "day", "value")
     assert tuples(found) == list(map(pytest.approx, in_order(expected)))
-    assert tuples(distribution_distances(rows.where("day = 2"), rows.limit(0), "day", "value")) == [(2, 7, 0, None, None)]
+    alone = distribution_distances(rows.where("day = 2"), rows.limit(0), "day", "value")
+    assert tuples(alone) == [(2, 7, 0, None, None)]
 
 
 def test_volumes_show_empty_days_and_days_without_entities(spark):
@@ -98,5 +99,6 @@ def test_customer_estimates_are_within_five_percent(spark, medium):
     assert {row.run_date for row in found} == set(customers)
     for day, _, *estimates in found:
         for span, estimate in zip((1, 30, math.inf), estimates):
-            exact = len(set().union(*(ids for other, ids in customers.items() if 0 <= (day - other).days < span)) - {None})
+            recent = (ids for other, ids in customers.items() if 0 <= (day - other).days < span)
+            exact = len(set().union(*recent) - {None})
             assert abs(estimate - exact) <= max(2, 0.05 * exact)

@@ -121,6 +121,7 @@ def test_profile_of_even_odd_and_empty_columns(scattered):
         pytest.approx(("even", 4, 0, 4, 1, 9, 4, 9.5**0.5, 3)),
         pytest.approx(("odd", 4, 1, 2, -1, 5, 3, 8**0.5, 5)),
     ]
+    assert tuples(profile_numbers(frame.limit(0), ["odd"])) == [("odd", 0, 0, 0, None, None, None, None, None)]
 
 
 def test_column_changes_count_entities_that_come_and_go(spark):

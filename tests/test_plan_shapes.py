@@ -49,10 +49,13 @@ def test_the_views_hot_customer_is_split_over_tasks(scattered, folder, small, pl
 )
 def test_top_lists_are_cut_before_every_shuffle(scattered, small, plan_of, query):
     plan = plan_of(query(scattered, small))
-    assert len(re.findall(r"WindowGroupLimit .* Partial", plan)) == len(re.findall(r"WindowGroupLimit .* Final", plan)) > 0
+    before, after = (len(re.findall(f"WindowGroupLimit .* {step}", plan)) for step in ("Partial", "Final"))
+    assert before == after > 0
 
 
-@pytest.mark.parametrize("query", [monitoring.monitor_segments, monitoring.monitor_drift_numeric, registry.best_version])
+@pytest.mark.parametrize(
+    "query", [monitoring.monitor_segments, monitoring.monitor_drift_numeric, registry.best_version]
+)
 def test_summaries_take_one_shuffle_and_stay_in_the_jvm(scattered, small, plan_of, query):
     plan = plan_of(query(scattered, small))
     assert plan.count("Exchange hashpartitioning") == plan.count("FileScan") == 1 and "Python" not in plan

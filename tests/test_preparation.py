@@ -51,7 +51,8 @@ def test_sized_split_of_the_customers(spark, awkward, sql):
 
 def test_scaling_neither_clips_nor_divides_by_zero(spark):
     schema = "wide int, constant double, empty double"
-    scaler = MinMaxScaler.fit(literal_frame(spark, [(10, 5, None), (20, 5, None)], schema), ["wide", "constant", "empty"])
+    training = literal_frame(spark, [(10, 5, None), (20, 5, None)], schema)
+    scaler = MinMaxScaler.fit(training, training.columns)
     scaled = scaler.transform(literal_frame(spark, [(25, 7, 1), (None, 5, None)], schema))
     assert tuples(scaled) == in_order([(1.5, 2.0, None), (None, 0.0, None)])
 

@@ -23,7 +23,8 @@ from tests.support import tuples
 )
 def test_best_run(spark, scores, mode, expected):
     rows = [(index, "m", f"v{index}", {"score": score}) for index, score in enumerate(scores)]
-    table = literal_frame(spark, rows, "run_id bigint, model_name string, version_name string, metrics map<string, double>")
+    schema = "run_id bigint, model_name string, version_name string, metrics map<string, double>"
+    table = literal_frame(spark, rows, schema)
     assert tuples(runs.best_versions(table, "score", mode).select("run_id", "score", "n_qualified")) == [expected]
 
 

@@ -15,6 +15,7 @@ from modelmill.plans.project import Project
 from modelmill.plans.runner import run_stages
 from modelmill.queries import common_sql, jobs, jobs_sql, preparation_sql
 from modelmill.queries.common import MODEL, MONITOR, SHOP, TARGET, VIEW
+from modelmill.queries.features import feature_view_catalog
 from modelmill.queries.subscribers import CHURN
 from modelmill.queries.training import retrain_and_promote
 from modelmill.registry.promotions import default_versions
@@ -39,10 +40,11 @@ def registered(project):
 
 
 def test_the_feature_stage_adds_a_version_on_every_run(project, sql):
-    later = replace(project, config=replace(SHOP, dataset=replace(SHOP.dataset, asof=None)), run_at=datetime(2024, 3, 1))
+    undated = replace(SHOP, dataset=replace(SHOP.dataset, asof=None))
+    later = replace(project, config=undated, run_at=datetime(2024, 3, 1))
     outcomes = [feature.run(project).details, feature.run(later).details]
     customers = sql("select * from customers").num_rows
-    assert [(details["dataset_version"], details["n_rows"]) for details in outcomes] == [("V_1", customers), ("V_2", customers)]
+    assert [(run["dataset_version"], run["n_rows"]) for run in outcomes] == [("V_1", customers), ("V_2", customers)]
     assert_same_rows(project.dataset.read("V_1").toArrow(), sql(jobs_sql.FIRST_DATASET_VERSION))
     assert_same_rows(project.dataset.read().drop("dataset_version").toArrow(), sql(common_sql.dataset_at("2024-03-01")))
     schema = project.view_table.read().schema
@@ -51,6 +53,13 @@ def test_the_feature_stage_adds_a_version_on_every_run(project, sql):
     assert feature.backfill(project, {"V_2": datetime(2024, 1, 1), "V_3": datetime(2024, 2, 1)}) == ["V_3"]
 
 
+def test_the_catalog_lists_the_stored_view(spark, awkward, sql):
+    view, entries = sql(common_sql.VIEW), feature_view_catalog(spark, awkward).orderBy("position").collect()
+    filled = {name: len(view[name].drop_null()) for name in view.schema.names}
+    expected = [(name, VIEW.descriptions.get(name), len(view), count) for name, count in filled.items()]
+    assert [(row.column_name, row.description, row.n_rows, row.n_filled) for row in entries] == expected
+
+
 def test_a_missing_source_column_stops_the_run_before_anything_is_stored(project):
     view = replace(VIEW, profile=replace(VIEW.profile, columns=["age", "shoe_size"]))
     with pytest.raises(SchemaError, match="customers lacks the columns shoe_size"):
@@ -98,7 +107,8 @@ def test_promotion_keeps_history_tags_and_explains(registered):
     assert promotion.run(registered, all_models=True).details["n_changed"] == 0
 
     after = tuples(registry.promotions())
-    assert set(before) <= set(after) and len({row[0] for row in after}) == len(after) == len(before) + first["n_changed"]
+    assert set(before) <= set(after)
+    assert len({row[0] for row in after}) == len(after) == len(before) + first["n_changed"]
     assert tuples(default_versions(registry.promotions()).select("model_name", "version_name")) == chosen
     assert tuples(registry.tags().where("tag_name = 'live_model_version'").drop("tag_name")) == chosen
     assert registered.model_table(promotion.EXPLANATIONS_TABLE).read().count() == 100 * 14

@@ -16,7 +16,7 @@ from tests.support import in_order, tuples
 
 def failing_rows(spark):
     """Rows whose last partition fails after the others have been written."""
-    return spark.range(0, 40, 1, 4).select(F.when(F.col("id") < 39, F.col("id")).otherwise(F.raise_error("stop")).alias("id"))
+    return spark.range(0, 40, 1, 4).selectExpr("if(id < 39, id, raise_error('stop')) as id")
 
 
 def test_a_failed_write_changes_nothing(spark, store):

@@ -58,7 +58,8 @@ def halves(rows):
 
 def test_a_replayed_batch_adds_no_view_rows(project, deliver_with_crash, sql):
     profiles, activity = project.view_sources()
-    deliver_with_crash(partial(features.follow_activity, view=VIEW, profiles=profiles, table=project.view_table), activity)
+    job = partial(features.follow_activity, view=VIEW, profiles=profiles, table=project.view_table)
+    deliver_with_crash(job, activity)
     assert_same_rows(VIEW.features(project.view_table.read()).toArrow(), sql(streams_sql.VIEW_AFTER_ACTIVITY))
 
 
@@ -66,15 +67,18 @@ def test_a_crash_between_the_profile_and_the_view_loses_no_change(project, deliv
     (profiles, activity), state, table = project.view_sources(), project.store.table("profiles"), project.view_table
     state.create(PROFILE_CHANGES.initial_state(profiles))
     table.create(VIEW.rows(profiles, activity))
-    job = partial(features.follow_profiles, view=VIEW, feed=PROFILE_CHANGES, state=state, activity=activity, table=table)
+    job = partial(
+        features.follow_profiles, view=VIEW, feed=PROFILE_CHANGES, state=state, activity=activity, table=table
+    )
     deliver_with_crash(job, project.source("customer_updates"))
     assert_same_rows(VIEW.features(table.read()).toArrow(), sql(streams_sql.VIEW_AFTER_PROFILE_CHANGES))
 
 
 def test_a_crash_between_the_two_ingest_tables_neither_loses_nor_doubles(project, deliver_with_crash):
-    log, tables = project.source("prediction_log"), {name: project.store.table(name) for name in ("accepted", "quarantine")}
-    deliver_with_crash(partial(predictions.ingest_predictions, spec=MONITOR, entity="customer", row_id="prediction_id", **tables), log)
-    assert_same_rows(tables["accepted"].read().union(tables["quarantine"].read().drop("status")).toArrow(), log.distinct().toArrow())
+    log, accepted, quarantine = project.source("prediction_log"), *map(project.store.table, ("accepted", "quarantine"))
+    job = partial(predictions.ingest_predictions, spec=MONITOR, entity="customer", row_id="prediction_id")
+    deliver_with_crash(partial(job, accepted=accepted, quarantine=quarantine), log)
+    assert_same_rows(accepted.read().union(quarantine.read().drop("status")).toArrow(), log.distinct().toArrow())
 
 
 def test_a_replayed_batch_is_counted_once_by_the_monitor(project, deliver_with_crash, sql):
@@ -113,7 +117,8 @@ def test_a_window_closes_once_after_its_grace_and_late_rows_are_counted(spark, s
 
 
 def test_closed_days_account_for_all_their_rows(spark, awkward, sql):
-    days = {row.window_date: row.n_rows + row.n_late for row in streams.monitor_closed_windows_stream(spark, awkward).collect()}
+    closed = streams.monitor_closed_windows_stream(spark, awkward).collect()
+    days = {row.window_date: row.n_rows + row.n_late for row in closed}
     expected = """
         select behavior_updated_at::date as day, count(*) as n from prediction_log
         where day + 2 <= (select max(behavior_updated_at) from prediction_log) group by all"""

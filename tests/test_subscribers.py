@@ -1,8 +1,10 @@
 import math
 from collections import Counter
 
+import pytest
+
 from modelmill.queries import subscribers, subscribers_sql
-from tests.support import assert_same_rows, tuples
+from tests.support import assert_same_rows, duckdb_tables, tuples
 
 
 def test_rule_labels_follow_from_the_score_and_repeatable_noise(spark, awkward, sql):
@@ -18,3 +20,12 @@ def test_groups_and_folds_are_evenly_crossed(spark, medium):
     groups = [(1, "control"), (2, "offer"), (3, "holdout")]
     assert set(counts) == {(*group, fold) for group in groups for fold in range(1, 11)}
     assert all(abs(count - expected) <= 4 * math.sqrt(expected) for count in counts.values())
+
+
+def test_the_churn_stages_predict_about_the_actual_rate(spark, medium):
+    totals = subscribers.churn_stages_job(spark, medium).where("segment_column = 'all'")
+    found = totals.selectExpr("sum(n_rows)", "sum(n_rows * mean_probability) / sum(n_rows)").first()
+    statement = """
+        select count(*), avg(churned) from usage_behavior u join subscribers using (subscriber_id)
+        where u.updated_at is not null"""
+    assert tuple(found) == pytest.approx(duckdb_tables(medium).sql(statement).fetchall()[0], abs=0.03)
