@@ -59,7 +59,7 @@ class Model:
         Unnest the array with an outer generator: for any other, Spark adds a filter that computes it a second time.
         """
         spread = self.scorable(rows).select(*dict.fromkeys([*keep, *features, *self.inputs]))
-        encoded, inputs, _ = self._encode(spread.repartition(rows.sparkSession.sparkContext.defaultParallelism))
+        encoded, inputs, _ = self._encode(spread.hint("rebalance"))
         ordered = {name: inputs.get(name, F.col(name)) for name in features}
         values = self.forest.contributions(ordered, self.transform.roles.nominal if self.transform else ())
         named = F.arrays_zip(F.lit(list(features)).alias("feature"), values.alias("shap_value"))

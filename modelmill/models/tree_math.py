@@ -5,6 +5,8 @@ A tree is a namespace of arrays with one entry per node (``slot``, ``threshold``
 one column per input row, with NaN for null.
 """
 
+from functools import cache
+
 import numpy as np
 
 from modelmill.session import ship_with_tasks
@@ -26,8 +28,7 @@ def leaf_values(trees, matrix):
     values = np.concatenate([matrix, np.where(np.isnan(matrix), np.inf, matrix)]).ravel()
     rows = np.arange(count)
     for tree in trees:
-        start = (tree.slot + slots * ~tree.null_left) * count
-        node = 0
+        start, node = (tree.slot + slots * ~tree.null_left) * count, 0
         for _ in range(tree.depth):
             goes_right = values.take(start.take(node) + rows) >= tree.threshold.take(node)
             node = tree.children.take(2 * node + goes_right)
@@ -40,15 +41,35 @@ def predict(trees, matrix):
 
 def shapley_values(trees, matrix, player_of_slot, players):
     """Exact path-dependent Shapley values, one row per player (Lundberg, Erion and Lee, 2018)."""
-    # The spare last row takes the zeros of the padding player, -1.
-    result = np.zeros((players + 1, matrix.shape[1]))
+    result = np.zeros((players, matrix.shape[1]))
+    quadrature = cache(np.polynomial.legendre.leggauss)
     for tree in trees:
+        distinct, position = _distinct_rows(tree, matrix)
+        # The spare last row takes the zeros of the padding player, -1.
+        values = np.zeros((players + 1, distinct.shape[1]))
         step = max(1, _MAX_NODE_ROWS // len(tree.value))
-        for start in range(0, matrix.shape[1], step):
+        for start in range(0, distinct.shape[1], step):
             part = slice(start, start + step)
-            for value, on_path, shares, missed in _paths(tree, matrix[:, part], player_of_slot):
-                _credit_leaves(result[:, part], value, on_path, shares, missed)
-    return result[:-1]
+            for leaves in _paths(tree, distinct[:, part], player_of_slot):
+                _credit_leaves(values[:, part], *leaves, quadrature)
+        for player in np.unique(player_of_slot[tree.slot[~tree.is_leaf]]):
+            result[player] += values[player].take(position)
+    return result
+
+
+def _goes_right(tree, nodes, matrix):
+    tested = matrix[tree.slot[nodes]]
+    return (tested >= tree.threshold[nodes, None]) | (np.isnan(tested) & ~tree.null_left[nodes, None])
+
+
+def _distinct_rows(tree, matrix):
+    """One row for each combination of test results, if the tree has few tests, and each row's position among them."""
+    tests = np.flatnonzero(~tree.is_leaf)
+    if len(tests) > 16:
+        return matrix, np.arange(matrix.shape[1])
+    bits = _goes_right(tree, tests, matrix) * (1 << np.arange(len(tests), dtype=np.uint16))[:, None]
+    _, first, position = np.unique(bits.sum(axis=0, dtype=np.uint16), return_index=True, return_inverse=True)
+    return matrix[:, first], position
 
 
 def _paths(tree, matrix, player_of_slot):
@@ -64,8 +85,7 @@ def _paths(tree, matrix, player_of_slot):
         player = player_of_slot[tree.slot[node]]
         position = np.argmax((on_path == player[:, None]) | (on_path < 0), axis=1)
         on_path[np.arange(len(node)), position] = player
-        tested = matrix[tree.slot[node]]
-        goes_right = (tested >= tree.threshold[node, None]) | (np.isnan(tested) & ~tree.null_left[node, None])
+        goes_right = _goes_right(tree, node, matrix)
         bit = (1 << position).astype(missed.dtype)[:, None]
         missed = np.concatenate([missed | goes_right * bit, missed | ~goes_right * bit])
         parent, node = np.tile(node, 2), tree.children[node].T.ravel()
@@ -78,7 +98,7 @@ def _paths(tree, matrix, player_of_slot):
         node, on_path, shares, missed = node[~done], on_path[~done], shares[~done], missed[~done]
 
 
-def _credit_leaves(result, value, on_path, shares, missed):
+def _credit_leaves(result, value, on_path, shares, missed, quadrature):
     """Add each leaf's contribution to its players.
 
     Weighted over all coalitions, the other players contribute the integral over t in [0, 1] of the product of
@@ -91,7 +111,7 @@ def _credit_leaves(result, value, on_path, shares, missed):
     passes = 1.0 - ((patterns[:, None, :] >> np.arange(width, dtype=patterns.dtype)[:, None]) & 1)
     shares = shares[:, :, None]
     integral = 0.0
-    for point, weight in zip(*np.polynomial.legendre.leggauss((width + 1) // 2)):
+    for point, weight in zip(*quadrature((width + 1) // 2)):
         factors = shares * ((1 - point) / 2) + passes * ((1 + point) / 2)
         integral = integral + factors.prod(axis=1, keepdims=True) * (weight / 2) / factors
     credits = value[:, None, None] * (passes - shares) * integral

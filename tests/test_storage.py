@@ -4,7 +4,6 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
-from pyspark.sql import functions as F
 
 from modelmill.operators.changes import ChangeFeed
 from modelmill.session import checkpoint_folder
