@@ -2,7 +2,7 @@
 
 MLlib's boosted trees offer neither. Here the training rows are binned once and stay cached on the executors. Each
 pass over them is one Spark job that sums residuals per leaf and bin and merges the sums in a tree of reducers; only
-that histogram comes back, and its size does not depend on the number of rows.
+that histogram comes back, and its size does not depend on the number of rows. Several models can share the passes.
 
 A pass deepens a tree by one level, so trees grown one after another need ``trees * depth`` passes: 5,000 for 500
 trees of depth 10. In a long fit a new tree therefore starts in every pass while the earlier ones are still growing,
@@ -16,7 +16,7 @@ from __future__ import annotations
 import math
 import random
 from collections import deque
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import accumulate, pairwise
@@ -37,7 +37,7 @@ SQUARED_ERROR, LOGISTIC = "squared_error", "logistic"
 
 _MIN_ROWS_PER_TASK, _MAX_ROWS_PER_TASK = 60_000, 2_000_000
 # Tasks replay finished trees until their levels add up to this, and then the scores are cached anew.
-_LEVELS_PER_CACHE = 50
+_LEVELS_PER_CACHE = 80
 _CACHES_PER_CHECKPOINT = 12
 
 
@@ -110,41 +110,35 @@ class Booster:
         self._blocks.unpersist()
 
     def fit(self, params: BoostParams, overlap: int | None = None) -> Forest:
-        """Fit the trees; tree 0 is the base score. At most ``overlap`` trees grow at once, by default a tenth."""
-        overlap = overlap or max(1, params.n_estimators // 10)
-        seeds = random.Random(params.random_state)
-        waiting = deque(_Tree(params, seeds.getrandbits(64) | 1) for _ in range(params.n_estimators))
-        growing: deque[_Tree] = deque()
-        trees = [pa.array([{"leaf_value": self._base_score, "cover": self.row_count}], NODE_TYPE)]
-        with _ScoredBlocks(self._blocks, self._bins.layout) as scored:
-            while waiting or growing:
-                if waiting and len(growing) < overlap:
-                    growing.append(waiting.popleft())
-                self._deepen(growing, scored, params)
-                if growing[0].passes == params.max_depth:
-                    done = growing.popleft()
-                    scored.add(done.for_tasks(value=done.values()))
-                    trees.append(done.stored_nodes(self._bins))
-        nodes = pa.ListArray.from_arrays(np.cumsum([0, *map(len, trees)], dtype=np.int32), pa.concat_arrays(trees))
-        return Forest(pa.table({"tree_index": np.arange(len(trees), dtype=np.int32), "nodes": nodes}))
-
-    def _deepen(self, growing: Sequence[_Tree], scored: _ScoredBlocks, params: BoostParams) -> None:
-        """Add a level to every growing tree, with one pass over the rows."""
-        trees = [tree.for_tasks() for tree in growing]
-        count = partial(self._count, finished=scored.pending, growing=trees, subsample=params.subsample)
-        histogram = scored.blocks.mapPartitions(count).treeReduce(self._merge, self._reduce_depth)
-        borders = list(accumulate((len(tree.leaves) for tree in growing), initial=0))
-        best = self._bins.best_splits(histogram, borders[-1], params.reg_lambda)
-        for tree, (start, stop) in zip(growing, pairwise(borders)):
-            tree.split(best.of_leaves(start, stop), self._least_gain)
+        """Fit one model; tree 0 is the base score. At most ``overlap`` trees grow at once, by default a tenth."""
+        ((_, forest),) = self.fit_together({"only": params}, overlap)
+        return forest
+
+    def fit_together(
+        self, models: Mapping[str, BoostParams], overlap: int | None = None
+    ) -> Iterator[tuple[str, Forest]]:
+        """Fit several named models in the same passes over the rows, and yield each as soon as it is complete."""
+        base = pa.array([{"leaf_value": self._base_score, "cover": self.row_count}], NODE_TYPE)
+        fits = {name: _Fit(params, self._bins, base, overlap) for name, params in models.items()}
+        with _ScoredBlocks(self._blocks, self._bins.layout, fits) as scored:
+            while True:
+                for name in [name for name, fit in fits.items() if fit.is_complete]:
+                    del scored.pending[name]
+                    yield name, fits.pop(name).forest()
+                if not fits:
+                    return
+                growing = {name: fit.trees_for_next_pass() for name, fit in fits.items()}
+                count = partial(self._count, finished=scored.pending, growing=growing)
+                found = scored.blocks.mapPartitions(count).treeReduce(self._merge, self._reduce_depth)
+                scored.add({name: fit.deepen(found[name], self._least_gain) for name, fit in fits.items()})
 
 
 class _ScoredBlocks:
-    """The cached blocks of one fit, and the finished trees that their scores do not include yet."""
+    """The cached blocks, and each model's ``pending`` trees: finished, but not yet part of the cached scores."""
 
-    def __init__(self, blocks: RDD, layout: SimpleNamespace):
+    def __init__(self, blocks: RDD, layout: SimpleNamespace, models: Iterable[str]):
         self.blocks, self._layout = blocks, layout
-        self.pending: list[SimpleNamespace] = []
+        self.pending: dict[str, list[SimpleNamespace]] = {name: [] for name in models}
         self._caches: deque[RDD] = deque()
         self._generation = 0
 
@@ -154,16 +148,17 @@ class _ScoredBlocks:
     def __exit__(self, *_) -> None:
         self._release(keep=0)
 
-    def add(self, tree: SimpleNamespace) -> None:
+    def add(self, finished: Mapping[str, list[SimpleNamespace]]) -> None:
+        """Take the trees that a pass finished. That pass has filled the newest cache, so older ones can go."""
         self._release(keep=1)
-        self.pending = [*self.pending, tree]
-        if sum(max(tree.depth, 1) for tree in self.pending) < _LEVELS_PER_CACHE:
+        self.pending = {name: trees + finished[name] for name, trees in self.pending.items()}
+        if sum(max(tree.depth, 1) for trees in self.pending.values() for tree in trees) < _LEVELS_PER_CACHE:
             return
         # As a broadcast, the trees stay out of the lineage that every later task carries.
         trees, layout, with_trees = self.blocks.context.broadcast(self.pending), self._layout, histograms.with_trees
         self.blocks = self.blocks.map(lambda block: with_trees(block, trees.value, layout))
         self._caches.append(self.blocks.persist(StorageLevel.MEMORY_AND_DISK))
-        self.pending, self._generation = [], self._generation + 1
+        self.pending, self._generation = {name: [] for name in self.pending}, self._generation + 1
         if self._generation % _CACHES_PER_CHECKPOINT == 0:
             self.blocks.checkpoint()
 
@@ -172,6 +167,44 @@ class _ScoredBlocks:
             self._caches.popleft().unpersist()
 
 
+class _Fit:
+    """One model's trees: those waiting to start, those growing, and the finished ones."""
+
+    def __init__(self, params: BoostParams, bins: Bins, base: pa.StructArray, overlap: int | None):
+        self._params, self._bins = params, bins
+        self._overlap = overlap or max(1, params.n_estimators // 10)
+        seeds = random.Random(params.random_state)
+        self._waiting = deque(_Tree(params, seeds.getrandbits(64) | 1) for _ in range(params.n_estimators))
+        self._growing: deque[_Tree] = deque()
+        self._finished = [base]
+
+    @property
+    def is_complete(self) -> bool:
+        return not (self._waiting or self._growing)
+
+    def trees_for_next_pass(self) -> list[SimpleNamespace]:
+        if self._waiting and len(self._growing) < self._overlap:
+            self._growing.append(self._waiting.popleft())
+        return [tree.for_tasks() for tree in self._growing]
+
+    def deepen(self, histogram: tuple, least_gain: float) -> list[SimpleNamespace]:
+        """Add a level to every growing tree, and return the one that this finishes, if any."""
+        borders = list(accumulate((len(tree.leaves) for tree in self._growing), initial=0))
+        best = self._bins.best_splits(histogram, borders[-1], self._params.reg_lambda)
+        for tree, (start, stop) in zip(self._growing, pairwise(borders)):
+            tree.split(best.of_leaves(start, stop), least_gain)
+        if self._growing[0].passes < self._params.max_depth:
+            return []
+        done = self._growing.popleft()
+        self._finished.append(done.stored_nodes(self._bins))
+        return [done.for_tasks(value=done.values())]
+
+    def forest(self) -> Forest:
+        starts = np.cumsum([0, *map(len, self._finished)], dtype=np.int32)
+        nodes = pa.ListArray.from_arrays(starts, pa.concat_arrays(self._finished))
+        return Forest(pa.table({"tree_index": np.arange(len(nodes), dtype=np.int32), "nodes": nodes}))
+
+
 class _Tree:
     """A tree that grows level by level, in the layout that ``histograms`` describes."""
 
@@ -207,7 +240,7 @@ class _Tree:
     def for_tasks(self, **more: np.ndarray) -> SimpleNamespace:
         cell, left = self._cell.astype(np.int32), self._left.astype(np.min_scalar_type(len(self._left)))
         shape = {"cell": cell, "left": left, "null_left": self._null_left, "depth": self._depth}
-        return SimpleNamespace(**shape, seed=self._seed, **more)
+        return SimpleNamespace(**shape, seed=self._seed, subsample=self._params.subsample, **more)
 
     def stored_nodes(self, bins: Bins) -> pa.StructArray:
         is_leaf = self._cell < 0

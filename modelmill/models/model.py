@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -126,14 +126,17 @@ class Trainer:
     def __exit__(self, *failure) -> None:
         self._booster.__exit__(*failure)
 
-    def fit(self, params: BoostParams) -> Model:
+    def fit(self, models: Mapping[str, BoostParams]) -> Iterator[tuple[str, Model]]:
+        """Fit the named models in the same passes over the rows, and yield each as soon as it is complete."""
         spec = self._data.spec
-        return Model(self._booster.fit(params), self._data.transform, self._input_types, spec.objective, spec.strict)
+        for name, forest in self._booster.fit_together(models):
+            yield name, Model(forest, self._data.transform, self._input_types, spec.objective, spec.strict)
 
 
 def fit_model(data: TrainingData, params: BoostParams) -> Model:
     with Trainer(data) as trainer:
-        return trainer.fit(params)
+        ((_, model),) = trainer.fit({data.spec.name: params})
+    return model
 
 
 def _tree_inputs(transform: ColumnTransform, rows: DataFrame) -> tuple[DataFrame, dict[str, Column]]:

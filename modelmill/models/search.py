@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from typing import get_type_hints
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelmill.functions.draws import choice
 from modelmill.models.boosting import BoostParams
+from modelmill.models.model import Model, Trainer
+from modelmill.models.preparation import TrainingData
 from modelmill.sources.frames import literal_frame
 
 PARAMETER_TYPES = get_type_hints(BoostParams)
@@ -18,10 +22,14 @@ PARAMETER_TYPES = get_type_hints(BoostParams)
 
 @dataclass(frozen=True)
 class SearchSpace:
-    """The values to draw each parameter from; any other keeps its default. ``concurrency`` trials run at once."""
+    """The values to draw each parameter from; any other keeps its default.
+
+    The trials are dealt into ``concurrency`` groups, and those of a group share their passes over the rows. One group
+    reads the least; a few keep the executors busy while one of them chooses its splits.
+    """
 
     trials: int = 10
-    concurrency: int = 4
+    concurrency: int = 3
     choices: Mapping[str, Sequence[float]] = field(default_factory=dict)
 
     def __post_init__(self):
@@ -47,3 +55,25 @@ class SearchSpace:
         """One model's parameters by trial number."""
         drawn = self.draw(literal_frame(spark, [(model_name,)], "model_name string"), seed).collect()
         return {row.trial: BoostParams(**{name: row[name] for name in self.choices}) for row in sorted(drawn)}
+
+
+def fit_concurrently(
+    data: TrainingData, trials: Mapping[str, BoostParams], groups: int, keep: Callable[[str, Model], None]
+) -> None:
+    """Fit the named trials in concurrent groups, and call ``keep`` on each model as soon as it is complete.
+
+    If a group fails, the others still run to their end before the error is raised.
+    """
+    if not trials:
+        return
+    by_cost = sorted(trials, key=lambda name: -trials[name].n_estimators * trials[name].max_depth)
+
+    def fit_group(index: int) -> None:
+        for name, model in trainer.fit({name: trials[name] for name in by_cost[index::groups]}):
+            keep(name, model)
+
+    in_callers_context = inheritable_thread_target(data.rows.sparkSession)
+    with Trainer(data) as trainer, ThreadPoolExecutor(groups) as pool:
+        outcomes = [pool.submit(in_callers_context(fit_group), index) for index in range(groups)]
+    for outcome in outcomes:
+        outcome.result()

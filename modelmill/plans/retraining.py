@@ -11,6 +11,7 @@ from modelmill.models.model import fit_model
 from modelmill.models.preparation import TrainingData
 from modelmill.plans.project import DONE, Outcome, Project
 from modelmill.registry.runs import best_versions
+from modelmill.registry.store import Run
 from modelmill.session import checkpointed
 from modelmill.sources.frames import literal_frame
 
@@ -35,11 +36,11 @@ def retrain(project: Project, dataset_versions: Sequence[str], params: BoostPara
     shared = checkpointed(shared)
 
     metrics = {version: run_metrics(model, shared, spec.columns.target) for version, model in models.items()}
-    for version in dataset_versions:
-        registry.record_run(spec.experiment, spec.name, version, asdict(params), metrics[version])
+    runs = [Run(version, asdict(params), metrics[version]) for version in dataset_versions]
+    registry.record_versions(spec.experiment, spec.name, runs)
     contest = literal_frame(
         project.spark,
-        [(index, spec.name, version, metrics[version]) for index, version in enumerate(dataset_versions)],
+        [(index, spec.name, run.version, run.metrics) for index, run in enumerate(runs)],
         "run_id bigint, model_name string, version_name string, metrics map<string, double>",
     )
     winner = best_versions(contest, spec.metric, spec.mode).first().version_name

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import datetime
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +28,12 @@ _RUNS, _PROMOTIONS, _TREES, _TAGS = "model_runs", "model_promotions", "model_tre
 _SCHEMAS = SCHEMAS | {_TAGS: "model_name string, tag_name string, version_name string"}
 
 
+class Run(NamedTuple):
+    version: str
+    params: Mapping[str, Any]
+    metrics: dict[str, float | None]
+
+
 class Registry:
     """A version's model is either stored here with its preprocessing, or imported as plain trees."""
 
@@ -57,14 +64,21 @@ class Registry:
         """Add the runs whose ``run_id`` is not recorded yet."""
         self._table(_RUNS).append_new(runs, "run_id")
 
-    def record_run(self, experiment: str, model_name: str, version: str, params: Mapping, metrics: Mapping) -> None:
-        """Add one run under the next id, unless that version is recorded already."""
-        is_same = (F.col("model_name") == model_name) & (F.col("version_name") == version)
-        last_id, recorded = self.runs().agg(F.max("run_id"), F.count_if(is_same)).first()
-        if not recorded:
-            as_text = {name: str(value) for name, value in params.items()}
-            run = ((last_id or 0) + 1, experiment, model_name, version, utc_now(), as_text, dict(metrics))
-            self._table(_RUNS).append(literal_frame(self.folder.spark, [run], _SCHEMAS[_RUNS]))
+    def recorded_versions(self, model_name: str, among: Sequence[str]) -> set[str]:
+        """Those of the given versions that have a run."""
+        runs = self.runs(model_name).where(F.col("version_name").isin(list(among)))
+        return {run.version_name for run in runs.select("version_name").collect()}
+
+    def record_versions(self, experiment: str, model_name: str, runs: Sequence[Run]) -> None:
+        """Add, in order and under the next ids, the runs whose version is not recorded yet."""
+        recorded = self.recorded_versions(model_name, [run.version for run in runs])
+        if new := [run for run in runs if run.version not in recorded]:
+            first_id, now = (self.runs().agg(F.max("run_id")).first()[0] or 0) + 1, utc_now()
+            rows = [
+                (run_id, experiment, model_name, version, now, {name: str(params[name]) for name in params}, metrics)
+                for run_id, (version, params, metrics) in enumerate(new, first_id)
+            ]
+            self._table(_RUNS).append(literal_frame(self.folder.spark, rows, _SCHEMAS[_RUNS]).coalesce(1))
 
     def save_model(self, model_name: str, version: str, model: Model) -> None:
         model.save(self._model_folder(model_name, version))

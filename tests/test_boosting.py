@@ -107,6 +107,17 @@ def test_overlapping_trees_have_exact_leaves_and_learn_as_well(booster, rows, mo
     assert errors[0] < 1.15 * errors[1]
 
 
+def test_models_that_share_passes_equal_those_fitted_alone(booster, monkeypatch):
+    monkeypatch.setattr(boosting, "_LEVELS_PER_CACHE", 4)
+    models = {
+        "long": BoostParams(max_depth=2, n_estimators=20, subsample=0.7),
+        "short": BoostParams(max_depth=3, n_estimators=2, reg_lambda=10),
+        "none": BoostParams(n_estimators=0),
+    }
+    together = [(name, trees_of(forest)) for name, forest in booster.fit_together(models)]
+    assert together == [(name, trees_of(booster.fit(models[name]))) for name in ("none", "short", "long")]
+
+
 def test_subsamples_follow_the_seed(booster):
     params = BoostParams(max_depth=1, n_estimators=8, subsample=0.5)
     trees = trees_of(booster.fit(params))

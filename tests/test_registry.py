@@ -5,7 +5,7 @@ from datetime import datetime
 import pytest
 
 from modelmill.registry import catalog, runs
-from modelmill.registry.store import Registry
+from modelmill.registry.store import Registry, Run
 from modelmill.sources.frames import literal_frame
 from modelmill.sources.schemas import SCHEMAS
 from tests.support import tuples
@@ -58,5 +58,5 @@ def test_a_promotion_takes_effect_even_after_one_stamped_in_the_future(spark, fo
 def test_a_version_is_recorded_once(folder):
     registry = Registry(folder)
     for score in (1.0, 2.0):
-        registry.record_run("e", "m", "v", {"eta": 0.1}, {"score": score, "r2": None})
+        registry.record_versions("e", "m", [Run("v", {"eta": 0.1}, {"score": score, "r2": None})])
     assert tuples(registry.runs().select("params", "metrics")) == [({"eta": "0.1"}, {"score": 1.0, "r2": None})]

@@ -19,6 +19,7 @@ from modelmill.queries.features import feature_view_catalog
 from modelmill.queries.subscribers import CHURN
 from modelmill.queries.training import retrain_and_promote
 from modelmill.registry.promotions import default_versions
+from modelmill.registry.store import Registry
 from modelmill.sources.files import Folder
 from modelmill.sources.frames import SchemaError, literal_frame
 from modelmill.sources.tables import Table
@@ -75,22 +76,27 @@ def test_later_stages_skip_while_their_input_is_missing(project):
 
 def test_a_stopped_search_keeps_its_finished_trials_and_repeats_none(project, monkeypatch):
     feature.run(project)
-    fit, started = Trainer.fit, []
+    fit, fitted = Trainer.fit, []
 
-    def first_fit_fails(trainer, params):
-        started.append(params)
-        if started[0] is params:
-            raise OSError("made-up failure")
-        return fit(trainer, params)
+    def first_trial_fails_once(trainer, models):
+        for name, model in fit(trainer, models):
+            fitted.append(name)
+            if "trial_1" in name and fitted.count(name) == 1:
+                raise OSError("made-up failure")
+            yield name, model
 
-    monkeypatch.setattr(Trainer, "fit", first_fit_fails)
-    with pytest.raises(training.SearchFailed):
+    monkeypatch.setattr(Trainer, "fit", first_trial_fails_once)
+    with pytest.raises(training.SearchFailed, match="trial_1"):
         run_stages(project, "training")
     assert (project.registry.runs().count(), project.registry.promotions().count()) == (2, 0)
+    # The next attempt stores the missing model, but dies before it can record the run.
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(Registry, "record_versions", lambda *_: 1 / 0)
+        training.run(project)
     training.run(project)
     training.run(project)
     runs = project.registry.runs().collect()
-    assert (len(started), sorted(run.run_id for run in runs)) == (4, [1, 2, 3])
+    assert (len(fitted), sorted(run.run_id for run in runs)) == (4, [1, 2, 3])
 
     validation = training.prepare(project, project.dataset.read()).validation
     for run in runs:
