@@ -1,18 +1,15 @@
-"""The histogram cells of a training set, and the best split that a histogram allows."""
+"""The histogram cells of a training set, each of which stands for one candidate split."""
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from types import SimpleNamespace
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from modelmill.models.histograms import filled_cells
 from modelmill.operators.ordered import running_totals
 from modelmill.operators.quantiles import value_counts
 from modelmill.operators.ranking import top_per_group
@@ -22,136 +19,65 @@ NUMERIC_BINS = 32
 # Rarer categories of a text input share one further bin.
 CATEGORY_BINS = 255
 
-# Splits whose worth differs by less than this share are equal, so that summation order never decides between them.
-TIE_TOLERANCE = 1e-9
-
-
-class Splits(NamedTuple):
-    """The best split of each of several leaves.
-
-    ``totals`` and ``left`` hold the row counts and residual sums of the whole leaf and of its left side.
-    """
-
-    totals: np.ndarray
-    left: np.ndarray
-    gain: np.ndarray
-    cell: np.ndarray
-    null_left: np.ndarray
-
-    def of_leaves(self, start: int, stop: int) -> Splits:
-        return Splits(*(values[..., start:stop] for values in self))
-
-
-def leaf_worth(totals: np.ndarray, penalty: float) -> np.ndarray:
-    """How much squared error the best leaf value removes, for (row count, residual sum) and an L2 penalty."""
-    return np.square(totals[1]) / (totals[0] + penalty)
-
 
 class Bins:
     """Lays all inputs' bins side by side as cells. Each input has a cell for null and then its bins in order.
 
-    Every cell stands for one candidate split: for a number, the bins up to it go left; for text, that bin alone.
+    A number's cell stands for the split that sends the bins up to it left; a category's, for sending it left alone.
     """
 
-    def __init__(self, thresholds: Mapping[str, Sequence[float]], categories: Mapping[str, Sequence[str]]):
-        self.categories = categories
-        self.names = [*thresholds, *categories]
-        self.edges = [np.array(values) for values in thresholds.values()]
+    def __init__(self, lower_edges: Mapping[str, Sequence[float]], categories: Mapping[str, Sequence[str]]):
+        self._categories = categories
+        self._names = [*lower_edges, *categories]
+        self.edges = [np.array(values) for values in lower_edges.values()]
         self.edges += [np.arange(len(values) + 1.0) for values in categories.values()]
         sizes = [len(edges) + 1 for edges in self.edges]
         self.offsets = np.cumsum([0, *sizes])
 
-        tests = [(value, None) for values in thresholds.values() for value in (*values, None)]
+        tests = [(value, None) for values in lower_edges.values() for value in (*values, None)]
         tests += [(None, value) for values in categories.values() for value in (None, None, *values)]
         threshold, category = zip(*tests)
         feature = np.repeat(np.arange(len(sizes)), sizes)
         # What a stored node says for each cell's split: its feature, threshold and category.
-        self.tests = [pa.array(self.names).take(feature), pa.array(threshold, "double"), pa.array(category, "string")]
-        self._is_candidate = np.array([test != (None, None) for test in tests])
-        self._is_category = np.array([value is not None for value in category])
+        self.tests = [pa.array(self._names).take(feature), pa.array(threshold, "double"), pa.array(category, "string")]
+        self.is_candidate = np.array([test != (None, None) for test in tests])
+        self.is_category = np.array([value is not None for value in category])
 
         null_cell = self.offsets[feature]
-        first_left = np.where(self._is_category, np.arange(len(tests)), null_cell + 1)
+        first_left = np.where(self.is_category, np.arange(len(tests)), null_cell + 1)
         self.layout = SimpleNamespace(width=len(tests), feature=feature, null_cell=null_cell, first_left=first_left)
 
     @classmethod
     def fit(cls, rows: DataFrame, numeric: Sequence[str], text: Sequence[str]) -> Bins:
-        """Cut numbers at exact quantiles; a sketch would let the partitioning of the rows change the model."""
-        found = defaultdict(list)
-        if numeric:
-            ranks = running_totals(value_counts(rows, numeric).dropna(), ["column_name"], ["value"], ["n"])
-            part = F.floor((F.col("n_running") - F.col("n") / 2) / F.col("n_total") * NUMERIC_BINS)
-            for name, _, low in sorted(ranks.groupBy("column_name", part).min("value").collect()):
-                found[name].append(low)
-        if text:
-            counts = stacked(rows, [], {name: F.col(name) for name in text}, "input").dropna().groupBy("input", "value")
-            commonest = top_per_group(counts.count(), ["input"], [F.desc("count"), "value"], CATEGORY_BINS)
-            for name, _, category in sorted(commonest.select("input", "place", "value").collect()):
-                found[name].append(category)
-        return cls({name: found[name] for name in numeric}, {name: found[name] for name in text})
+        return cls(_lower_edges(rows, numeric) if numeric else {}, _common_categories(rows, text) if text else {})
 
     def columns(self) -> list[Column]:
         """The inputs as doubles to look up in ``edges``; text becomes its rank from 1, or 0 if it is rare."""
         ranks = {
             name: F.array_position(F.lit(values).cast("array<string>"), F.col(name))
-            for name, values in self.categories.items()
+            for name, values in self._categories.items()
         }
-        return [ranks.get(name, F.col(name)).cast("double").alias(name) for name in self.names]
-
-    def best_splits(self, histogram: tuple, leaves: int, penalty: float) -> Splits:
-        """Try every filled cell's split with nulls on either side (Chen and Guestrin, 2016).
-
-        A leaf that cannot be split gets no gain. Of equal splits, the first input and the lowest threshold win.
-        """
-        best = Splits(*np.zeros((2, 2, leaves)), np.zeros(leaves), np.zeros(leaves, np.intp), np.zeros(leaves, bool))
-        position, count, total = filled_cells(histogram[0]), histogram[1].astype(float), histogram[2]
-        if not position.size:
-            return best
-
-        # The entries come in runs, one for each input of each leaf that has rows, and every run holds all its rows.
-        inputs, width = len(self.names), self.layout.width
-        run_cell = (np.arange(leaves)[:, None] * width + self.offsets[:-1]).ravel()
-        run_size = np.diff(np.searchsorted(position, run_cell), append=len(position))
-        run_cell, run_size = run_cell[run_size > 0], run_size[run_size > 0]
-        run_start = np.cumsum(run_size) - run_size
-        leaf, leaf_size = run_cell[::inputs] // width, run_size.reshape(-1, inputs).sum(axis=1)
-        cell = position - np.repeat(leaf * width, leaf_size)
-        has_nulls = position[run_start] == run_cell
-        nulls = np.array([count[run_start], total[run_start]]) * has_nulls
-        totals = np.array([np.add.reduceat(values, run_start)[::inputs] for values in (count, total)])
-
-        left, categories = np.array([count, total]), np.flatnonzero(self._is_category.take(cell))
-        # Taking each run's total off again keeps the one running sum small, and so precise.
-        left[:, run_start[1:]] -= np.repeat(totals, inputs, axis=1)[:, :-1]
-        np.cumsum(left, axis=1, out=left)
-        left -= np.repeat(left[:, run_start] - [count[run_start], total[run_start]] + nulls, run_size, axis=1)
-        left[:, categories] = count[categories], total[categories]
-        right = np.repeat(totals, leaf_size, axis=1) - left
-
-        worth = _split_worth(left, right, penalty)
-        movable = np.flatnonzero(np.repeat(has_nulls, run_size))
-        moved = np.repeat(nulls, run_size * has_nulls, axis=1)
-        worth_moved = _split_worth(left.take(movable, axis=1) + moved, right.take(movable, axis=1) - moved, penalty)
-        either = worth.copy()
-        either[movable] = np.maximum(worth.take(movable), worth_moved)
-        either *= self._is_candidate.take(cell)
-
-        leaf_start = run_start[::inputs]
-        enough = np.maximum.reduceat(either, leaf_start) * (1 - TIE_TOLERANCE)
-        tied = np.flatnonzero(either >= np.repeat(enough, leaf_size))
-        pick = tied[np.searchsorted(tied, leaf_start)]
-        run = np.searchsorted(run_start, pick, "right") - 1
-        # Where training saw no null, a later one follows the majority.
-        null_left = np.where(has_nulls[run], worth[pick] < enough, left[0, pick] > right[0, pick])
-        best.totals[:, leaf], best.left[:, leaf] = totals, left[:, pick] + nulls[:, run] * null_left
-        best.gain[leaf], best.cell[leaf] = enough - leaf_worth(totals, penalty), cell[pick]
-        best.null_left[leaf] = null_left
-        return best
-
-
-def _split_worth(left: np.ndarray, right: np.ndarray, penalty: float) -> np.ndarray:
-    """The worth of both sides together, or 0 if one is empty."""
-    with np.errstate(divide="ignore", invalid="ignore"):
-        worth = leaf_worth(left, penalty) + leaf_worth(right, penalty)
-    worth[(left[0] == 0) | (right[0] == 0)] = 0
-    return worth
+        return [ranks.get(name, F.col(name)).cast("double").alias(name) for name in self._names]
+
+
+def _lower_edges(rows: DataFrame, columns: Sequence[str]) -> dict[str, list[float]]:
+    """Cut numbers at exact quantiles; with a sketch, the partitioning of the rows could change the model."""
+    ranks = running_totals(value_counts(rows, columns).dropna(), ["column_name"], ["value"], ["n"])
+    # Binning a value by its middle rank gives a frequent one a bin of its own.
+    part = F.floor((F.col("n_running") - F.col("n") / 2) / F.col("n_total") * NUMERIC_BINS)
+    return _ordered_by_column(ranks.groupBy("column_name", part).min("value"), columns)
+
+
+def _common_categories(rows: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
+    values = stacked(rows, [], {name: F.col(name) for name in columns}, "column_name").dropna()
+    counts = values.groupBy("column_name", "value").count()
+    commonest = top_per_group(counts, ["column_name"], [F.desc("count"), "value"], CATEGORY_BINS)
+    return _ordered_by_column(commonest.select("column_name", "place", "value"), columns)
+
+
+def _ordered_by_column(bins: DataFrame, columns: Sequence[str]) -> dict[str, list]:
+    """Gather rows of (column, position, value), one per bin, into a list for each column."""
+    found = {name: [] for name in columns}
+    for name, _, value in sorted(bins.collect()):
+        found[name].append(value)
+    return found

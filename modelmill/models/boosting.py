@@ -29,13 +29,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from modelmill.models import histograms
-from modelmill.models.binning import TIE_TOLERANCE, Bins, Splits
+from modelmill.models.binning import Bins
 from modelmill.models.forest import NODE_TYPE, Forest
+from modelmill.models.splits import TIE_TOLERANCE, Splits, best_splits
 from modelmill.session import SerializedOnce, checkpoint_folder
 
 SQUARED_ERROR, LOGISTIC = "squared_error", "logistic"
 
 _MIN_ROWS_PER_TASK, _MAX_ROWS_PER_TASK = 60_000, 2_000_000
+_HISTOGRAMS_PER_MERGE = 12
 # Tasks replay finished trees until their levels add up to this, and then the scores are cached anew.
 _LEVELS_PER_CACHE = 80
 _CACHES_PER_CHECKPOINT = 12
@@ -90,7 +92,7 @@ class Booster:
         checkpoint_folder(spark)
         busy = min(spark.sparkContext.defaultParallelism, math.ceil(self.row_count / _MIN_ROWS_PER_TASK))
         tasks = max(2, busy, math.ceil(self.row_count / _MAX_ROWS_PER_TASK))
-        self._reduce_depth = math.ceil(math.log(tasks, 32))
+        self._reduce_depth = math.ceil(math.log(tasks, _HISTOGRAMS_PER_MERGE))
         numbers = rows.select(F.xxhash64(*keys).alias("_draw"), target.alias(label), *self._bins.columns())
         pack = partial(
             histograms.pack_blocks, edges=self._bins.edges, offsets=self._bins.offsets, base_score=self._base_score
@@ -190,7 +192,7 @@ class _Fit:
     def deepen(self, histogram: tuple, least_gain: float) -> list[SimpleNamespace]:
         """Add a level to every growing tree, and return the one that this finishes, if any."""
         borders = list(accumulate((len(tree.leaves) for tree in self._growing), initial=0))
-        best = self._bins.best_splits(histogram, borders[-1], self._params.reg_lambda)
+        best = best_splits(histogram, self._bins, borders[-1], self._params.reg_lambda)
         for tree, (start, stop) in zip(self._growing, pairwise(borders)):
             tree.split(best.of_leaves(start, stop), least_gain)
         if self._growing[0].passes < self._params.max_depth:

@@ -19,7 +19,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from modelmill.models.binning import TIE_TOLERANCE, leaf_worth
+from modelmill.models.splits import TIE_TOLERANCE, leaf_worth
 from modelmill.operators.quantiles import approximate_cuts
 from modelmill.session import checkpointed
 from modelmill.sources.frames import literal_frame

@@ -7,6 +7,7 @@ of thousands of nodes, far more than code generation can take.
 from __future__ import annotations
 
 from collections.abc import Collection, Iterator, Mapping, Sequence
+from functools import reduce
 from types import SimpleNamespace
 
 import numpy as np
@@ -19,9 +20,10 @@ from modelmill.models import tree_math
 from modelmill.sources.frames import SchemaError
 from modelmill.sources.schemas import TREE_NODES
 
-# Trees are broadcast to every task. Their size is set by the model's parameters, not by the data; this bound, about
-# half a gigabyte, is ten times the largest model of the default search.
+# Trees are broadcast to every task. Their size is bounded by the model's parameters, whatever the number of rows;
+# this limit, about half a gigabyte, is ten times the largest model of the default search.
 MAX_NODES = 10_000_000
+_NODES_PER_PARTITION = 200_000
 
 NODE_TYPE = pa.struct(
     {
@@ -60,7 +62,13 @@ class Forest:
         return float(sum(means))
 
     def frame(self, spark: SparkSession) -> DataFrame:
-        return spark.createDataFrame(self.table, f"tree_index int, nodes {TREE_NODES}").coalesce(1)
+        """The trees as a DataFrame, in partitions small enough to be sent with a task."""
+        step = max(1, _NODES_PER_PARTITION // max(len(tree.value) for tree in self._trees))
+        parts = (
+            spark.createDataFrame(self.table.slice(start, step), f"tree_index int, nodes {TREE_NODES}").coalesce(1)
+            for start in range(0, len(self._trees), step)
+        )
+        return reduce(DataFrame.union, parts)
 
     def prediction(self, inputs: Mapping[str, Column] | None = None) -> Column:
         """The sum of the leaves that a row reaches. By default each input is the column of its name."""

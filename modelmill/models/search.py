@@ -3,11 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from typing import get_type_hints
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +13,7 @@ from modelmill.functions.draws import choice
 from modelmill.models.boosting import BoostParams
 from modelmill.models.model import Model, Trainer
 from modelmill.models.preparation import TrainingData
+from modelmill.session import run_concurrently
 from modelmill.sources.frames import literal_frame
 
 PARAMETER_TYPES = get_type_hints(BoostParams)
@@ -36,7 +35,7 @@ class SearchSpace:
         if unknown := [name for name in self.choices if name not in PARAMETER_TYPES]:
             raise ValueError(f"unknown parameters {', '.join(unknown)}; known are {', '.join(PARAMETER_TYPES)}")
         if self.trials < 1 or self.concurrency < 1 or not all(self.choices.values()):
-            raise ValueError("a search needs at least one trial, one thread and one value for each parameter")
+            raise ValueError("a search needs at least one trial, one group and one value for each parameter")
         for name, values in self.choices.items():
             for value in values:
                 BoostParams(**{name: value})
@@ -60,20 +59,14 @@ class SearchSpace:
 def fit_concurrently(
     data: TrainingData, trials: Mapping[str, BoostParams], groups: int, keep: Callable[[str, Model], None]
 ) -> None:
-    """Fit the named trials in concurrent groups, and call ``keep`` on each model as soon as it is complete.
-
-    If a group fails, the others still run to their end before the error is raised.
-    """
+    """Fit the named trials in concurrent groups, and call ``keep`` on each model as soon as it is complete."""
     if not trials:
         return
-    by_cost = sorted(trials, key=lambda name: -trials[name].n_estimators * trials[name].max_depth)
+    by_cost = sorted(trials, key=lambda name: trials[name].n_estimators * trials[name].max_depth, reverse=True)
 
-    def fit_group(index: int) -> None:
-        for name, model in trainer.fit({name: trials[name] for name in by_cost[index::groups]}):
+    def fit_group(names: Sequence[str]) -> None:
+        for name, model in trainer.fit({name: trials[name] for name in names}):
             keep(name, model)
 
-    in_callers_context = inheritable_thread_target(data.rows.sparkSession)
-    with Trainer(data) as trainer, ThreadPoolExecutor(groups) as pool:
-        outcomes = [pool.submit(in_callers_context(fit_group), index) for index in range(groups)]
-    for outcome in outcomes:
-        outcome.result()
+    with Trainer(data) as trainer:
+        run_concurrently(data.rows.sparkSession, fit_group, [by_cost[first::groups] for first in range(groups)])

@@ -7,12 +7,12 @@ from dataclasses import asdict
 
 from modelmill.models.boosting import BoostParams
 from modelmill.models.evaluation import run_metrics
-from modelmill.models.model import fit_model
+from modelmill.models.model import Model, fit_model
 from modelmill.models.preparation import TrainingData
 from modelmill.plans.project import DONE, Outcome, Project
 from modelmill.registry.runs import best_versions
 from modelmill.registry.store import Run
-from modelmill.session import checkpointed
+from modelmill.session import checkpointed, run_concurrently
 from modelmill.sources.frames import literal_frame
 
 
@@ -23,19 +23,23 @@ def retrain(project: Project, dataset_versions: Sequence[str], params: BoostPara
     rows of the last version that every model can score. The earlier version wins a tie.
     """
     view, spec, registry = project.config.view, project.config.model, project.registry
-    models, n_train = {}, {}
-    for version in dataset_versions:
+
+    def train(version: str) -> tuple[TrainingData, Model]:
         data = TrainingData(project.dataset.read(version), spec, view.keys, view.time_column)
         if not registry.has_saved_model(spec.name, version):
             registry.save_model(spec.name, version, fit_model(data, params))
-        models[version], n_train[version] = registry.load_model(spec.name, version), data.training.count()
+        return data, registry.load_model(spec.name, version)
+
+    datasets, models = zip(*run_concurrently(project.spark, train, dataset_versions))
+    n_train = {version: data.training.count() for version, data in zip(dataset_versions, datasets)}
 
-    shared = data.validation
-    for model in models.values():
+    shared = datasets[-1].validation
+    for model in models:
         shared = model.scorable(shared)
     shared = checkpointed(shared)
 
-    metrics = {version: run_metrics(model, shared, spec.columns.target) for version, model in models.items()}
+    target = spec.columns.target
+    metrics = {version: run_metrics(model, shared, target) for version, model in zip(dataset_versions, models)}
     runs = [Run(version, asdict(params), metrics[version]) for version in dataset_versions]
     registry.record_versions(spec.experiment, spec.name, runs)
     contest = literal_frame(

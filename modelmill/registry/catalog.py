@@ -25,7 +25,10 @@ def next_versions(listing: DataFrame) -> DataFrame:
 
 
 def ordered_versions(listing: DataFrame) -> DataFrame:
-    """Each object's distinct numbered versions in numeric order, the last of them, and the name that follows it."""
+    """Each object's distinct numbered versions in numeric order, the last of them, and the name that follows it.
+
+    Repeats are removed first, so a group holds only the versions that its result row lists.
+    """
     version, latest = F.col("version"), F.col("latest_version")
     items = listing.select("object_name", F.explode_outer(parse_list(F.col("versions"))).alias("version")).distinct()
     number = version_number(version)

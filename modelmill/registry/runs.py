@@ -106,7 +106,10 @@ def parameter_effects(runs: DataFrame, metric: str) -> DataFrame:
 
 
 def experiment_models(runs: DataFrame) -> DataFrame:
-    """Each experiment's run count and its distinct model names as a sorted JSON array."""
+    """Each experiment's run count and its distinct model names as a sorted JSON array.
+
+    Runs are reduced to distinct names first, so a group holds only the names that its result row lists.
+    """
     models = runs.groupBy("experiment", "model_name").count()
     return models.groupBy("experiment").agg(
         F.sum("count").alias("n_runs"),

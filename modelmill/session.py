@@ -1,4 +1,4 @@
-"""Session defaults and the shared folder that holds intermediate results."""
+"""Session defaults, the shared folder for intermediate results, and ways of handing work to Spark."""
 
 from __future__ import annotations
 
@@ -6,9 +6,10 @@ import pickle
 import sys
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import cloudpickle
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from modelmill.sources.files import Folder
@@ -61,6 +62,16 @@ def scratch_folder(spark: SparkSession, label: str) -> Folder:
     return checkpoint_folder(spark) / f"{label}-{uuid.uuid4().hex}"
 
 
+def run_concurrently(spark: SparkSession, work: Callable, items: Sequence) -> list:
+    """Call ``work`` on each of a few items in a thread of its own, so that their Spark jobs overlap.
+
+    If one fails, the others still run to their end before its error is raised.
+    """
+    with ThreadPoolExecutor(len(items)) as pool:
+        outcomes = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+    return [outcome.result() for outcome in outcomes]
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions along with the tasks that call them, so executors need not install this package."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

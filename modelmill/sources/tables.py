@@ -56,10 +56,11 @@ class Table:
         self.folder = folder
         self.spark = folder.spark
         self._commits = folder / "commits"
+        self._seen = _Commit()
 
     def exists(self) -> bool:
         """Whether any write has completed. Storage errors are raised, never taken for absence."""
-        return bool(self._commits.names())
+        return self._head().number > 0
 
     def read(self, empty_schema: StructType | str | None = None) -> DataFrame:
         """The committed rows. A missing table is an error, unless ``empty_schema`` says how to read it as empty."""
@@ -120,8 +121,9 @@ class Table:
         if head.parts:
             retracted = written if retract is None else self._write(retract.select(*keys).distinct())
             part = _Part(written, list(keys), retracted)
-        head = replace(head, parts=(*head.parts, part), last_batches=head.last_batches | dict([batch] if batch else []))
-        if sum(1 for part in head.parts if part.keys) > MAX_PENDING_UPSERTS:
+        applied = {batch.stream: batch.number} if batch else {}
+        head = replace(head, parts=(*head.parts, part), last_batches=head.last_batches | applied)
+        if sum(bool(pending.keys) for pending in head.parts) > MAX_PENDING_UPSERTS:
             head = replace(head, parts=(_Part(self._write(self._rows(head))),))
         self._commit(head)
         return self._scan(head.schema, [written])
@@ -175,20 +177,27 @@ class Table:
         return name
 
     def _head(self) -> _Commit:
-        names = self._commits.names()
-        if not names:
-            return _Commit()
-        stored = self._commits.read_json(names[-1])
-        parts = tuple(_Part(**part) for part in stored["parts"])
-        return _Commit(stored["number"], StructType.fromJson(stored["schema"]), parts, stored["last_batches"])
+        """The latest commit. The log is only listed if the last one seen here has a successor."""
+        if self._seen.number and not (self._commits / _commit_name(self._seen.number + 1)).exists():
+            return self._seen
+        if names := self._commits.names():
+            stored = self._commits.read_json(names[-1])
+            parts = tuple(_Part(**part) for part in stored["parts"])
+            self._seen = _Commit(stored["number"], StructType.fromJson(stored["schema"]), parts, stored["last_batches"])
+        return self._seen
 
     def _commit(self, changed: _Commit) -> None:
         """Publish the successor of the commit that ``changed`` was derived from; fails if another writer has."""
-        number = changed.number + 1
+        commit = replace(changed, number=changed.number + 1, schema=changed.schema.toNullable())
         document = {
-            "number": number,
-            "schema": changed.schema.toNullable().jsonValue(),
-            "parts": [part._asdict() for part in changed.parts],
-            "last_batches": changed.last_batches,
+            "number": commit.number,
+            "schema": commit.schema.jsonValue(),
+            "parts": [part._asdict() for part in commit.parts],
+            "last_batches": commit.last_batches,
         }
-        self._commits.create_json(f"{number:012d}.json", document)
+        self._commits.create_json(_commit_name(commit.number), document)
+        self._seen = commit
+
+
+def _commit_name(number: int) -> str:
+    return f"{number:012d}.json"

@@ -18,7 +18,8 @@ class Refresh:
     """Where a stream records its progress, and how often it runs.
 
     With ``every``, such as ``"60 minutes"``, it keeps running. Without, it takes what has arrived and stops, which
-    suits a scheduler. Either way, a restart from the same ``checkpoint`` carries on where the last run ended.
+    suits a scheduler. Either way, a restart from the same ``checkpoint`` carries on where the last run ended. The
+    path also identifies the stream to its tables, so a stream that starts afresh needs a new one.
     """
 
     checkpoint: str
