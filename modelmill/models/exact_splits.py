@@ -197,7 +197,7 @@ def _bucketed(rows: DataFrame, features: list[str], label: str) -> DataFrame:
     """
     parts = min(max(rows.sparkSession.sparkContext.defaultParallelism, _MIN_BUCKETS), _MAX_BUCKETS)
     borders = {name: {-math.inf, 0.0, math.inf} for name in features}
-    for cut in approximate_cuts(rows, features, parts).collect():
+    for cut in approximate_cuts(rows, features, parts, accuracy=2 * parts).collect():
         borders[cut.feature].add(cut.cut_value)
     buckets = [f"_{name}_bucket" for name in features]
     bucketizer = Bucketizer(splitsArray=list(map(sorted, borders.values())), inputCols=features, outputCols=buckets)

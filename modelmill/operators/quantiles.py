@@ -29,7 +29,7 @@ def median_of_ranks(value: str) -> Column:
     return F.when(lower == upper, lower).otherwise(lower / 2 + upper / 2)
 
 
-def approximate_cuts(rows: DataFrame, columns: Sequence[str], parts: int) -> DataFrame:
+def approximate_cuts(rows: DataFrame, columns: Sequence[str], parts: int, accuracy: int = SKETCH_ACCURACY) -> DataFrame:
     """Values that cut each column into ``parts`` about equally full parts, from one pass with mergeable sketches.
 
     Returns ``feature``, ``cut_index`` from 1, ``cut_value`` and ``n_values``. A column of nulls gives no rows.
@@ -38,7 +38,7 @@ def approximate_cuts(rows: DataFrame, columns: Sequence[str], parts: int) -> Dat
     sketches = rows.agg(
         *(
             F.struct(
-                F.percentile_approx(F.col(name).cast("double"), shares, SKETCH_ACCURACY).alias("cuts"),
+                F.percentile_approx(F.col(name).cast("double"), shares, accuracy).alias("cuts"),
                 F.count(name).alias("n_values"),
             ).alias(name)
             for name in columns

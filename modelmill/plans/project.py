@@ -30,7 +30,8 @@ class Outcome:
 class Project:
     """A configuration, the location of its source tables, and the store of its results.
 
-    ``run_at`` is the time that a scheduler assigns to this run; by default, the current time.
+    ``run_at`` is the time that a scheduler assigns to this run; by default, the current time. Snapshots are taken,
+    promotions stamped and scheduled scorings looked up at that time.
     """
 
     config: Config

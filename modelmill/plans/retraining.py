@@ -48,5 +48,5 @@ def retrain(project: Project, dataset_versions: Sequence[str], params: BoostPara
         "run_id bigint, model_name string, version_name string, metrics map<string, double>",
     )
     winner = best_versions(contest, spec.metric, spec.mode).first().version_name
-    registry.promote_version(spec.name, winner)
+    registry.promote_version(spec.name, winner, project.run_at)
     return Outcome(DONE, {"promoted": winner, "n_train": n_train, "n_validation": shared.count(), "metrics": metrics})

@@ -15,8 +15,10 @@ CUSTOMER_FEATURES = VIEW
 
 BEHAVIOR_AT_REQUEST = """
     select s.*, b.* exclude (customer_id, updated_at), b.updated_at as behavior_updated_at
-    from spine_requests s left join purchase_behavior b on s.customer_id = b.customer_id and b.updated_at <= s.asof_date
-    qualify row_number() over (partition by request_id order by b.updated_at desc, behavior_id desc) = 1"""
+    from spine_requests s asof left join (
+        select * from purchase_behavior
+        qualify row_number() over (partition by customer_id, updated_at order by behavior_id desc) = 1
+    ) b on s.customer_id = b.customer_id and s.asof_date >= b.updated_at"""
 
 _PROFILE_STATES = """
     select *, null::bigint as change_id, false as is_deleted from customers
@@ -25,8 +27,10 @@ _PROFILE_STATES = """
 MULTI_VIEW_DATASET = f"""
     with profiles as (
         select request_id, h.* exclude (customer_id, change_id, updated_at), h.updated_at as customer_updated_at
-        from spine_requests s join ({_PROFILE_STATES}) h on s.customer_id = h.customer_id and h.updated_at <= asof_date
-        qualify row_number() over (partition by request_id order by h.updated_at desc, change_id desc nulls last) = 1
+        from spine_requests s asof join (
+            select * from ({_PROFILE_STATES})
+            qualify row_number() over (partition by customer_id, updated_at order by change_id desc nulls last) = 1
+        ) h on s.customer_id = h.customer_id and asof_date >= h.updated_at
     )
     select b.request_id, customer_id, asof_date, p.* exclude (request_id, is_deleted),
         b.* exclude (request_id, customer_id, asof_date, behavior_id)

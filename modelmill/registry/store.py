@@ -106,8 +106,8 @@ class Registry:
         default = default_versions(self.promotions(model_name), at).collect()
         return default[0].version_name if default else None
 
-    def promote(self, choices: DataFrame) -> None:
-        """Tag each (``model_name``, ``version_name``) live and make it the model's default.
+    def promote(self, choices: DataFrame, at: datetime | None = None) -> None:
+        """Tag each (``model_name``, ``version_name``) live and make it the model's default, now or ``at`` a moment.
 
         Earlier promotions stay in the log, and a version that is the default already is not logged again.
         """
@@ -125,13 +125,14 @@ class Registry:
                 "model_name",
                 "version_name",
                 # A promotion must not sort before the one it replaces, even if another machine's clock ran ahead.
-                F.greatest(moment(utc_now()), "promoted_at").alias("promoted_at"),
+                F.greatest(moment(at or utc_now()), "promoted_at").alias("promoted_at"),
             )
         )
 
-    def promote_version(self, model_name: str, version: str) -> None:
+    def promote_version(self, model_name: str, version: str, at: datetime | None = None) -> None:
+        """Promote one version by name, which is also how a model is rolled back."""
         choice = literal_frame(self.folder.spark, [(model_name, version)], "model_name string, version_name string")
-        self.promote(choice)
+        self.promote(choice, at)
 
     def _table(self, name: str) -> Table:
         return Table(self.folder / name)

@@ -38,7 +38,8 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 def checkpoint_folder(spark: SparkSession) -> Folder:
     """This application's folder under ``spark.checkpoint.dir``.
 
-    Only a local session may leave the setting out; on a cluster the folder must outlive any executor.
+    Spark applies the setting by itself when a context starts. Only a local session may leave it out; on a cluster the
+    folder must outlive any executor.
     """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:

@@ -46,7 +46,8 @@ def follow_profiles(
 
     def apply(arrived: DataFrame, _: Batch) -> None:
         touched = feed.merge(state, arrived)
-        table.upsert(view.rows(feed.live_rows(touched), activity), view.keys, retract=touched)
+        their_activity = activity.join(touched.select(*view.keys), list(view.keys), "left_semi")
+        table.upsert(view.rows(feed.live_rows(touched), their_activity), view.keys, retract=touched)
 
     return for_each_batch(changes, apply, refresh)
 

@@ -1,4 +1,5 @@
 import random
+import shutil
 from collections import defaultdict
 from statistics import fmean
 
@@ -131,3 +132,23 @@ def test_a_trained_model_is_explained_by_its_original_inputs(spark, awkward):
     values = by_customer(rows)
     assert values and all(set(features) == set(common_sql.INPUTS) for features in values.values())
     assert all(row.base_value + sum(values[row.customer_id].values()) == pytest.approx(row.prediction) for row in rows)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        serving.shap_explain,
+        serving.feature_importance,
+        serving.explain_training_head,
+        serving.top_prediction_reasons,
+        serving.champion_challenger,
+        serving.predicted_value_deciles,
+        training.evaluate_stored_versions,
+    ],
+    ids=lambda query: query.__name__,
+)
+def test_without_stored_trees_a_report_has_its_columns_and_no_rows(spark, small, tmp_path, query):
+    for name in ("customers", "purchase_behavior", "model_runs", "model_promotions"):
+        shutil.copyfile(f"{small}/{name}.parquet", tmp_path / f"{name}.parquet")
+    empty = query(spark, str(tmp_path))
+    assert (empty.dtypes, empty.count()) == (query(spark, small).dtypes, 0)

@@ -4,7 +4,9 @@ import re
 
 import pytest
 
+from modelmill.plans.loading import TableDefinition, load_table
 from modelmill.queries import features, monitoring, preparation, registry, serving
+from modelmill.sources.tables import Table
 from tests.support import settings
 
 
@@ -30,18 +32,47 @@ def test_the_point_in_time_join_is_one_shuffle_and_no_join(scattered, small, pla
     assert plan.count("Exchange") == 1 and "Join" not in plan
 
 
-def test_the_views_hot_customer_is_split_over_tasks(scattered, folder, small, plan_of):
+@pytest.fixture
+def splits_skew(scattered, plan_of):
+    """Runs a frame as if its partitions were huge, and tells whether adaptive execution split a skewed join."""
+
+    def run(rows):
+        sensitive = {
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1",
+            "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.1",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1",
+        }
+        with settings(scattered, sensitive):
+            rows.collect()
+            return "SortMergeJoin(skew=true)" in plan_of(rows)
+
+    return run
+
+
+def a_third_with_one_key(spark):
+    return spark.range(0, 9000, 1, 4).selectExpr("if(id % 3 = 0, 0, id) as key", "xxhash64(id) as value")
+
+
+def test_the_views_hot_customer_is_split_over_tasks(spark, folder, small, splits_skew):
     for name in ("customers", "purchase_behavior"):
-        scattered.read.parquet(f"{small}/{name}.parquet").repartition(4).write.parquet(f"{folder.path}/{name}.parquet")
-    sensitive = {
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1",
-        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.1",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1",
-    }
-    with settings(scattered, sensitive):
-        view = features.customer_features(scattered, folder.path)
-        view.collect()
-        assert "SortMergeJoin(skew=true)" in plan_of(view)
+        spark.read.parquet(f"{small}/{name}.parquet").repartition(4).write.parquet(f"{folder.path}/{name}.parquet")
+    assert splits_skew(features.customer_features(spark, folder.path))
+
+
+def test_a_loads_hot_parent_is_split_over_tasks(spark, store, splits_skew, monkeypatch):
+    written = []
+    store.table("parents").create(spark.range(100).toDF("key"))
+    monkeypatch.setattr(Table, "replace", lambda _, rows: written.append(rows))
+    children = TableDefinition("children", "key bigint, value bigint", parents={"key": "parents"})
+    load_table(store, children, a_third_with_one_key(spark))
+    assert list(map(splits_skew, written)) == [True, True]
+
+
+def test_an_upserted_tables_hot_key_is_split_over_tasks(spark, store, splits_skew):
+    table = store.table("rows")
+    table.create(a_third_with_one_key(spark))
+    table.upsert(a_third_with_one_key(spark).where("key = 1"), ["key"])
+    assert splits_skew(table.read())
 
 
 @pytest.mark.parametrize(

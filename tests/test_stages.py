@@ -120,6 +120,12 @@ def test_promotion_keeps_history_tags_and_explains(registered):
     assert registered.model_table(promotion.EXPLANATIONS_TABLE).read().count() == 100 * 14
 
 
+def test_a_scheduled_run_scores_with_the_version_that_it_promoted(registered, sql):
+    outcomes = run_stages(replace(registered, run_at=datetime(2024, 8, 1, 6)), "promotion")
+    (best,) = sql(common_sql.BEST_VERSION)["version_name"].to_pylist()
+    assert outcomes["inference"].details["version"] == outcomes["scheduling"].details["version"] == best
+
+
 def test_only_the_first_complete_inference_becomes_the_baseline(registered, monkeypatch):
     def versions(table):
         return {row.version_name for row in table.read().select("version_name").distinct().collect()}

@@ -14,7 +14,7 @@ from modelmill.queries.features import PROFILE_CHANGES
 from modelmill.sources.frames import literal_frame
 from modelmill.sources.tables import Table
 from modelmill.streaming import features, monitors, predictions
-from modelmill.streaming.sinks import Refresh
+from modelmill.streaming.sinks import Refresh, for_each_batch
 from modelmill.streaming.sources import file_stream
 from tests.support import assert_same_rows, tuples
 
@@ -56,6 +56,16 @@ def halves(rows):
     return [rows.where(F.col("_metadata.row_index") % 2 == half).select(rows.columns) for half in (0, 1)]
 
 
+def test_batches_of_a_stateful_stream_run_with_adaptive_execution(spark, deliver, capsys):
+    def explain_a_shuffle(rows, _):
+        shuffled = rows.repartition(2)
+        shuffled.collect()
+        shuffled.explain()
+
+    deliver(lambda stream, refresh: for_each_batch(stream.distinct(), explain_a_shuffle, refresh), spark.range(3))
+    assert "AdaptiveSparkPlan" in capsys.readouterr().out
+
+
 def test_a_replayed_batch_adds_no_view_rows(project, deliver_with_crash, sql):
     profiles, activity = project.view_sources()
     job = partial(features.follow_activity, view=VIEW, profiles=profiles, table=project.view_table)
