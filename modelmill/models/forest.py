@@ -6,8 +6,9 @@ of thousands of nodes, far more than code generation can take.
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping
 from functools import reduce
+from itertools import accumulate, pairwise
 from types import SimpleNamespace
 
 import numpy as np
@@ -152,36 +153,48 @@ def _check_size(nodes: int) -> None:
         raise ValueError(f"{nodes} tree nodes are too many to broadcast; the limit is {MAX_NODES}")
 
 
-def _compile(trees: pa.ListArray) -> tuple[list[tuple[str, str | None]], Sequence[SimpleNamespace]]:
-    """The distinct (input, category) pairs that are tested, called slots, and the trees as numeric arrays."""
+def _compile(trees: pa.ListArray) -> tuple[list[tuple[str, str | None]], list[SimpleNamespace]]:
+    """The slots that the trees test, and the trees as numeric arrays."""
     nodes = trees.flatten()
     _check_size(len(nodes))
 
-    def column(name, default):
-        return nodes.field(name).fill_null(default).to_numpy(zero_copy_only=False)
+    def filled(name: str, default: object) -> np.ndarray:
+        return np.array(nodes.field(name).fill_null(default))
 
-    slots: dict[tuple[str, str | None], int] = {}
-    tests = zip(nodes.field("feature").to_pylist(), nodes.field("category").to_pylist())
-    is_leaf = nodes.field("feature").is_null().to_numpy(zero_copy_only=False)
-    is_text = nodes.field("category").is_valid().to_numpy(zero_copy_only=False)
+    is_leaf, is_text = np.array(nodes.field("feature").is_null()), np.array(nodes.field("category").is_valid())
+    slot = np.zeros(len(nodes), np.intp)
+    slots, slot[~is_leaf] = _slots_of(nodes.filter(~is_leaf))
     arrays = {
-        "slot": np.array([0 if test[0] is None else slots.setdefault(test, len(slots)) for test in tests], np.intp),
-        "threshold": np.where(is_text, 0.5, column("threshold", 0.0)),
-        "null_left": column("null_left", False),
-        "children": np.stack([column("left_child", 0), column("right_child", 0)], axis=1).astype(np.intp),
-        "value": np.where(is_leaf, column("leaf_value", 0.0), 0.0),
-        "cover": column("cover", 0).astype(float),
+        "slot": slot,
+        "threshold": np.where(is_text, 0.5, filled("threshold", 0.0)),
+        "null_left": filled("null_left", False),
+        "children": np.stack([filled("left_child", 0), filled("right_child", 0)], axis=1, dtype=np.intp),
+        "value": np.where(is_leaf, filled("leaf_value", 0.0), 0.0),
+        "cover": filled("cover", 0),
         "is_leaf": is_leaf,
     }
-    compiled, start = [], 0
-    for size in trees.value_lengths().to_pylist():
-        tree = SimpleNamespace(**{name: array[start : start + size] for name, array in arrays.items()}, depth=0)
+    compiled = []
+    for start, stop in pairwise(accumulate(trees.value_lengths().to_pylist(), initial=0)):
+        tree = SimpleNamespace(**{name: array[start:stop] for name, array in arrays.items()})
         tree.children[tree.is_leaf] = np.flatnonzero(tree.is_leaf)[:, None]
-        level = np.zeros(1, np.intp)
-        while (level := np.unique(tree.children[level[~tree.is_leaf[level]]])).size:
-            tree.depth += 1
-            if tree.depth > size:
-                raise ValueError("a stored tree leads back to one of its own nodes")
+        tree.depth = _depth(tree)
         compiled.append(tree)
-        start += size
-    return list(slots), compiled
+    return slots, compiled
+
+
+def _slots_of(tests: pa.StructArray) -> tuple[list[tuple[str, str | None]], np.ndarray]:
+    """The distinct (input, category) pairs among the tests, called slots, and each test's position in that list."""
+    features, categories = (pc.dictionary_encode(tests.field(name), "encode") for name in ("feature", "category"))
+    names, values = features.dictionary.to_pylist(), categories.dictionary.to_pylist()
+    pairs = np.array(features.indices, np.intp) * len(values) + np.array(categories.indices)
+    distinct, position = np.unique(pairs, return_inverse=True)
+    return [(names[pair // len(values)], values[pair % len(values)]) for pair in distinct], position
+
+
+def _depth(tree: SimpleNamespace) -> int:
+    level, depth, reached = np.zeros(1, np.intp), 0, 1
+    while (level := tree.children[level[~tree.is_leaf[level]]].ravel()).size:
+        depth, reached = depth + 1, reached + level.size
+        if reached > len(tree.is_leaf):
+            raise ValueError("a stored tree leads back to one of its own nodes")
+    return depth

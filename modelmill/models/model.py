@@ -50,25 +50,30 @@ class Model:
         encoded, _, is_usable = self._encode(rows)
         return encoded.where(is_usable).select(rows.columns)
 
-    def contributions(self, rows: DataFrame, keep: Sequence[str], features: Sequence[str]) -> DataFrame:
+    def contributions(
+        self, rows: DataFrame, keep: Sequence[str], features: Sequence[str], tasks: int | None = None
+    ) -> DataFrame:
         """The kept columns, an array of ``contributions`` (``feature``, ``shap_value``) and the ``prediction``.
 
         For a logistic model both are in log-odds. Features that no tree tests contribute 0, and rows that get no
-        prediction are left out. Explaining costs far more than moving a row, so rows are first spread evenly.
+        prediction are left out. Explaining costs far more than moving a row, so rows are first spread evenly: over
+        ``tasks`` partitions, or as many as adaptive execution chooses.
 
         Unnest the array with an outer generator: for any other, Spark adds a filter that computes it a second time.
         """
         spread = self.scorable(rows).select(*dict.fromkeys([*keep, *features, *self.inputs]))
-        encoded, inputs, _ = self._encode(spread.hint("rebalance"))
+        encoded, inputs, _ = self._encode(spread.repartition(tasks) if tasks else spread.hint("rebalance"))
         ordered = {name: inputs.get(name, F.col(name)) for name in features}
         values = self.forest.contributions(ordered, self.transform.roles.nominal if self.transform else ())
         named = F.arrays_zip(F.lit(list(features)).alias("feature"), values.alias("shap_value"))
         return encoded.select(*keep, named.alias("contributions"), self.forest.prediction(inputs).alias(PREDICTION))
 
-    def explain(self, rows: DataFrame, keep: Sequence[str], features: Sequence[str]) -> DataFrame:
+    def explain(
+        self, rows: DataFrame, keep: Sequence[str], features: Sequence[str], tasks: int | None = None
+    ) -> DataFrame:
         """One row per input row and feature, where ``base_value`` plus a row's ``shap_value``s is its prediction."""
         values, base_value = F.inline_outer("contributions"), F.lit(self.forest.base_value).alias("base_value")
-        return self.contributions(rows, keep, features).select(*keep, values, base_value, PREDICTION)
+        return self.contributions(rows, keep, features, tasks).select(*keep, values, base_value, PREDICTION)
 
     def save(self, folder: Folder) -> None:
         """Store the model. It exists only once its description, written last, names the complete parts."""

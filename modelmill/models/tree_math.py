@@ -99,21 +99,32 @@ def _paths(tree, matrix, player_of_slot):
 
 
 def _credit_leaves(result, value, on_path, shares, missed, quadrature):
-    """Add each leaf's contribution to its players.
-
-    Weighted over all coalitions, the other players contribute the integral over t in [0, 1] of the product of
-    ``share * (1 - t) + passes * t``. That is a polynomial, so Gauss-Legendre quadrature is exact. It depends on a
-    row only through its bits, and is worked out per bit pattern when those are fewer than the rows.
-    """
+    """Add each leaf's contribution to its players, working it out per bit pattern if those are fewer than the rows."""
     width = shares.shape[1]
-    by_pattern = 1 << width <= missed.shape[1]
+    by_pattern = 1 << width <= missed.shape[1] // 4
     patterns = np.arange(1 << width)[None, :] if by_pattern else missed
-    passes = 1.0 - ((patterns[:, None, :] >> np.arange(width, dtype=patterns.dtype)[:, None]) & 1)
-    shares = shares[:, :, None]
-    integral = 0.0
-    for point, weight in zip(*quadrature((width + 1) // 2)):
-        factors = shares * ((1 - point) / 2) + passes * ((1 + point) / 2)
-        integral = integral + factors.prod(axis=1, keepdims=True) * (weight / 2) / factors
-    credits = value[:, None, None] * (passes - shares) * integral
-    for players, credit, bits in zip(on_path, credits, missed):
-        result[players] += credit.take(bits, axis=1) if by_pattern else credit
+    passes = patterns[:, None, :] & (1 << np.arange(width, dtype=patterns.dtype))[:, None] == 0
+    credits = _leaf_credits(value, shares, passes, *quadrature((width + 1) // 2))
+    if by_pattern:
+        for players, credit, bits in zip(on_path, credits, missed):
+            result[players] += credit.take(bits, axis=1)
+    else:
+        belongs = np.arange(len(result))[:, None] == on_path.ravel()
+        result += belongs.astype(float) @ credits.reshape(on_path.size, -1)
+
+
+def _leaf_credits(value, shares, passes, points, weights):
+    """The Shapley values within single leaves, indexed by leaf, player on the path and row.
+
+    Weighted over all coalitions, the other players contribute the integral over t in [0, 1] of the product of their
+    ``share * (1 - t) + passes * t``. That is a polynomial, so Gauss-Legendre quadrature is exact.
+    """
+    t, weight = (points[:, None] + 1) / 2, weights[:, None] / 2
+    if_failed = shares[:, None, :] * (1 - t)
+    if_passed = if_failed + t
+    everyone = np.exp(np.log(if_failed).sum(axis=2, keepdims=True) + np.log(if_passed / if_failed) @ (passes * 1.0))
+    # A player's own factor is divided out again, and joining changes it by 1 - share or by -share.
+    scale = value[:, None, None] * weight
+    when_passed = (scale * (1 - shares[:, None, :]) / if_passed).mT @ everyone
+    when_failed = (scale / (t - 1)).mT @ everyone
+    return np.where(passes, when_passed, when_failed)

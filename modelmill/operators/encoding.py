@@ -46,7 +46,7 @@ class MinMaxScaler:
         low, high = self.ranges[column]
         if low is None:
             return F.lit(None).cast("double")
-        return (F.col(column).cast("double") - low) / (high - low or 1.0)
+        return F.expr(f"(double(`{column}`) - double('{low}')) / double('{high - low or 1.0}')")
 
     def transform(self, rows: DataFrame) -> DataFrame:
         return rows.withColumns({name: self.scaled(name) for name in self.ranges})
