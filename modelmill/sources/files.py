@@ -41,6 +41,10 @@ class Folder:
         found = (unquote(status.getPath().getName()) for status in self._file_system.listStatus(self._location))
         return sorted(name for name in found if not name.startswith("."))
 
+    def size(self) -> int:
+        """The bytes in all files at or under this location."""
+        return self._file_system.getContentSummary(self._location).getLength()
+
     def move_to(self, target: Folder) -> None:
         """Rename this file or folder; the target must not exist."""
         if target.exists():

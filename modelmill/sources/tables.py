@@ -7,10 +7,11 @@ midway leaves the table as it was, and a frame that was read earlier stays valid
 
 from __future__ import annotations
 
+import dataclasses
 import uuid
 from collections import defaultdict
 from collections.abc import Sequence
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, field
 from functools import reduce
 from typing import NamedTuple
 
@@ -22,8 +23,10 @@ from modelmill.operators.joins import join_null_safe
 from modelmill.sources.files import Folder
 from modelmill.sources.frames import SchemaError, literal_frame
 
-# Readers skip the rows that upserts have replaced, so the table is rewritten once this many have piled up.
+# Readers skip the rows that upserts have replaced, so upserts are merged once more than this many have piled up.
 MAX_PENDING_UPSERTS = 12
+# They are merged only with each other until they reach this share of the table's size; then the table is rewritten.
+REWRITE_SHARE = 0.2
 
 
 class Batch(NamedTuple):
@@ -48,6 +51,9 @@ class _Commit:
     parts: tuple[_Part, ...] = ()
     last_batches: dict[str, int] = field(default_factory=dict)
 
+    def but(self, **changes) -> _Commit:
+        return dataclasses.replace(self, **changes)
+
 
 class Table:
     """A stored table with one writer at a time and any number of readers."""
@@ -73,7 +79,7 @@ class Table:
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table. They may be derived from the table itself."""
-        self._commit(replace(self._head(), schema=rows.schema, parts=(_Part(self._write(rows)),)))
+        self._commit(self._head().but(schema=rows.schema, parts=(_Part(self._write(rows)),)))
 
     def create(self, rows: DataFrame) -> None:
         """Write the table for the first time. Raises ``FileExistsError`` if it is already complete."""
@@ -91,8 +97,9 @@ class Table:
             self.adopt(schema)
 
     def append(self, rows: DataFrame) -> None:
+        """Add ``rows``, whose columns must match the stored ones by name and type."""
         head, rows = self._conform(rows)
-        self._commit(replace(head, parts=(*head.parts, _Part(self._write(rows)))))
+        self._commit(head.but(parts=(*head.parts, _Part(self._write(rows)))))
 
     def unseen(self, rows: DataFrame, key: str) -> DataFrame:
         """One of ``rows`` for each ``key`` that is not stored yet. Rows with the same key must be copies."""
@@ -122,13 +129,14 @@ class Table:
             retracted = written if retract is None else self._write(retract.select(*keys).distinct())
             part = _Part(written, list(keys), retracted)
         applied = {batch.stream: batch.number} if batch else {}
-        head = replace(head, parts=(*head.parts, part), last_batches=head.last_batches | applied)
+        head = head.but(parts=(*head.parts, part), last_batches=head.last_batches | applied)
         if sum(bool(pending.keys) for pending in head.parts) > MAX_PENDING_UPSERTS:
-            head = replace(head, parts=(_Part(self._write(self._rows(head))),))
+            head = head.but(parts=self._compacted(head))
         self._commit(head)
         return self._scan(head.schema, [written])
 
     def has_applied(self, batch: Batch) -> bool:
+        """Whether an upsert has recorded this batch or a later one of its stream."""
         return self._head().last_batches.get(batch.stream, -1) >= batch.number
 
     def superseded(self) -> list[str]:
@@ -142,8 +150,8 @@ class Table:
         for part in commit.parts:
             if part.keys:
                 generation += 1
-                removed = self._scan(StructType([commit.schema[key] for key in part.keys]), [part.retracted])
-                retractions[tuple(part.keys)].append(removed.withColumn("_retracted_in", F.lit(generation)))
+                removed = self._retracted_keys(commit, [part]).withColumn("_retracted_in", F.lit(generation))
+                retractions[tuple(part.keys)].append(removed)
             stored[generation].append(part.rows)
         if not retractions:
             return self._scan(commit.schema, stored[0]) if stored else literal_frame(self.spark, [], commit.schema)
@@ -153,10 +161,28 @@ class Table:
             rows = join_null_safe(rows, reduce(DataFrame.union, removed), keys, "left_anti", [is_older])
         return rows.drop("_added_in")
 
+    def _retracted_keys(self, commit: _Commit, upserts: Sequence[_Part]) -> DataFrame:
+        schema = StructType([commit.schema[key] for key in upserts[0].keys])
+        return self._scan(schema, [part.retracted for part in upserts])
+
+    def _compacted(self, commit: _Commit) -> tuple[_Part, ...]:
+        """Fewer parts with the same live rows. Small changes never cause a large table to be written again."""
+        upserts = [part for part in commit.parts if part.keys]
+        first = commit.parts.index(upserts[0])
+        base, recent = commit.parts[:first], commit.parts[first:]
+        same_keys = all(part.keys == upserts[0].keys for part in upserts)
+        if not same_keys or self._size(recent) >= REWRITE_SHARE * self._size(base):
+            return (_Part(self._write(self._rows(commit))),)
+        added, removed = self._rows(commit.but(parts=recent)), self._retracted_keys(commit, upserts).distinct()
+        return (*base, _Part(self._write(added), upserts[0].keys, self._write(removed)))
+
+    def _size(self, parts: Sequence[_Part]) -> int:
+        return sum(Folder(self.spark, self._locate(part.rows)).size() for part in parts)
+
     def _conform(self, rows: DataFrame) -> tuple[_Commit, DataFrame]:
         head = self._head()
         if head.schema is None:
-            return replace(head, schema=rows.schema), rows
+            return head.but(schema=rows.schema), rows
         if dict(rows.dtypes) != {column.name: column.dataType.simpleString() for column in head.schema}:
             raise SchemaError(f"{rows.schema.simpleString()} does not fit the stored {head.schema.simpleString()}")
         return head, rows.select(head.schema.names)
@@ -188,7 +214,7 @@ class Table:
 
     def _commit(self, changed: _Commit) -> None:
         """Publish the successor of the commit that ``changed`` was derived from; fails if another writer has."""
-        commit = replace(changed, number=changed.number + 1, schema=changed.schema.toNullable())
+        commit = changed.but(number=changed.number + 1, schema=changed.schema.toNullable())
         document = {
             "number": commit.number,
             "schema": commit.schema.jsonValue(),

@@ -18,7 +18,10 @@ from modelmill.streaming.sinks import Refresh, for_each_batch
 def follow_activity(
     activity: DataFrame, refresh: Refresh, *, view: FeatureView, profiles: DataFrame, table: Table
 ) -> StreamingQuery:
-    """Add a view row for each arriving activity row; an entity's empty row goes with its first activity."""
+    """Add a view row for each arriving activity row; an entity's empty row goes with its first activity.
+
+    ``profiles`` are fixed while the query runs, and activity of entities that they lack is left out.
+    """
     if not table.exists():
         table.create(view.rows(profiles, literal_frame(table.spark, [], activity.schema)))
 

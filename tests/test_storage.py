@@ -54,6 +54,20 @@ def test_upserts_match_a_dictionary_through_compactions(spark, store, monkeypatc
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 3
 
 
+def test_small_upserts_never_rewrite_a_large_table(spark, store, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_PENDING_UPSERTS", 1)
+    table, size = store.table("values"), 100_000
+    table.create(spark.range(size).selectExpr("id", "abs(hash(id)) + 0.5d as value"))
+    original = set(table.read().inputFiles())
+    for added, removed in [([(1, -1), (2, -1)], [1, 2, 3]), ([(2, -2)], [1, 2]), ([(3, -3), (4, -3)], [3, 4])]:
+        rows = literal_frame(spark, added, "id bigint, value double")
+        store.table("values").upsert(rows, ["id"], retract=literal_frame(spark, zip(removed), "id bigint"))
+    assert tuples(table.read().where("id between 1 and 4")) == [(2, -2), (3, -3), (4, -3)]
+    assert table.read().count() == size - 1
+    files = set(table.read().inputFiles())
+    assert original <= files and len({Path(file).parent for file in files}) == 3
+
+
 def test_appends_check_the_schema_and_can_skip_known_ids(spark, store):
     table = store.table("log")
     table.append_new(literal_frame(spark, [(1, "a"), (1, "a"), (3, "c")], "id int, value string"), "id")
