@@ -30,6 +30,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser.add_argument("--store", required=True, help="the folder for all results, on shared storage")
     parser.add_argument("--config", default=PRESETS[0], help=f"a YAML file, or one of {', '.join(PRESETS)}")
     parser.add_argument("--run-at", type=as_utc, help="the scheduled time of this run, in ISO format; by default now")
+    parser.add_argument("--master", help="the Spark master, such as local[8]; leave it out under spark-submit")
     options = parser.parse_args(arguments)
 
     first, is_range, last = options.stages.partition(":")
@@ -41,6 +42,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("modelmill").setLevel(logging.INFO)
-    project = Project(config, options.sources, Store(Folder(build_session(), options.store)), options.run_at)
+    store = Store(Folder(build_session(options.master), options.store))
+    project = Project(config, options.sources, store, options.run_at)
     for stage, outcome in run_stages(project, stages[0], stages[-1]).items():
         print(json.dumps({"stage": stage, **asdict(outcome)}, default=str))

@@ -38,6 +38,8 @@ SQUARED_ERROR, LOGISTIC = "squared_error", "logistic"
 
 _MIN_ROWS_PER_TASK, _MAX_ROWS_PER_TASK = 60_000, 2_000_000
 _HISTOGRAMS_PER_MERGE = 12
+# A task holds a histogram of leaves times cells for each model; this many take half a gigabyte.
+_MAX_HISTOGRAM_CELLS = 1 << 25
 # Tasks replay finished trees until their levels add up to this, and then the scores are cached anew.
 _LEVELS_PER_CACHE = 80
 _CACHES_PER_CHECKPOINT = 12
@@ -64,7 +66,7 @@ class BoostParams:
 class Booster:
     """A training set, binned and cached, on which any number of models can be fitted, also from several threads.
 
-    Use it in a ``with`` block to release the cache. ``keys`` identify a row for subsampling and are no inputs.
+    Use it in a ``with`` block to release the cache. ``keys`` must be unique; they spread and subsample the rows.
     """
 
     def __init__(
@@ -120,6 +122,9 @@ class Booster:
         self, models: Mapping[str, BoostParams], overlap: int | None = None
     ) -> Iterator[tuple[str, Forest]]:
         """Fit several named models in the same passes over the rows, and yield each as soon as it is complete."""
+        depth = max((params.max_depth for params in models.values()), default=0)
+        if min(2**depth, self.row_count * depth) * self._bins.layout.width > _MAX_HISTOGRAM_CELLS:
+            raise ValueError(f"trees of depth {depth} over these inputs need a histogram too large for a task")
         base = pa.array([{"leaf_value": self._base_score, "cover": self.row_count}], NODE_TYPE)
         fits = {name: _Fit(params, self._bins, base, overlap) for name, params in models.items()}
         with _ScoredBlocks(self._blocks, self._bins.layout, fits) as scored:

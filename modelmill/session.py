@@ -23,15 +23,17 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Boosting runs hundreds of short Python tasks, and over TCP each waits for a delayed acknowledgement.
-    "spark.python.unix.domain.socket.enabled": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# On small tables boosting runs hundreds of very short Python tasks, and over TCP each waits for a delayed
+# acknowledgement. Socket paths must be short, which a cluster's container folders often are not.
+LOCAL_SETTINGS = {"spark.python.unix.domain.socket.enabled": "true", "spark.python.unix.domain.socket.dir": "/tmp"}
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings. Without ``master``, spark-submit's choice applies."""
-    builder = SparkSession.builder.appName("modelmill").config(map={**DEFAULT_SETTINGS, **(settings or {})})
+    local = LOCAL_SETTINGS if master and _is_local(master) else {}
+    builder = SparkSession.builder.appName("modelmill").config(map={**DEFAULT_SETTINGS, **local, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
@@ -45,7 +47,7 @@ def checkpoint_folder(spark: SparkSession) -> Folder:
     if context.getCheckpointDir() is None:
         location = spark.conf.get(CHECKPOINT_SETTING, None)
         if not location:
-            if context.master.split("[")[0] != "local":
+            if not _is_local(context.master):
                 raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
             location = tempfile.mkdtemp(prefix="modelmill-")
         context.setCheckpointDir(location)
@@ -89,3 +91,7 @@ class SerializedOnce:
 
     def __reduce__(self):
         return pickle.loads, (self._pickled,)
+
+
+def _is_local(master: str) -> bool:
+    return master.partition("[")[0] == "local"

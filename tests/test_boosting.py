@@ -151,6 +151,12 @@ def test_rows_with_nothing_to_learn(spark, count):
     assert tuples(explained) == [pytest.approx(("a", 0, 0.1, 0.1))] * count
 
 
+def test_a_histogram_too_large_for_a_task_is_refused_before_any_pass(booster, monkeypatch):
+    monkeypatch.setattr(booster, "row_count", 10**10)
+    with pytest.raises(ValueError, match="depth 25"):
+        booster.fit(BoostParams(max_depth=25))
+
+
 def test_training_needs_labels(spark):
     with pytest.raises(ValueError, match="at least one row"):
         Booster(frame(spark, [made_up_rows(1)[0] | {"y": None}]), ["id"], "y", NUMERIC)
