@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from modelmill.functions.rules import first_match
 from modelmill.operators.asof import History, asof_join
-from modelmill.operators.joins import broadcast_if_few
 from modelmill.operators.reshape import stacked
+from modelmill.operators.sizing import broadcast_if_small
 
 
 def version_audit(log: DataFrame, promotions: DataFrame, model_name: str, entity: str) -> DataFrame:
@@ -24,7 +24,7 @@ def version_audit(log: DataFrame, promotions: DataFrame, model_name: str, entity
     served, due = F.col("version_name"), F.col("expected_version")
     cases = [(due.isNull(), "no_default"), (served.isNull(), "unknown"), (served == due, "ok")]
     return (
-        log.join(broadcast_if_few(expected.select("scored_at", "expected_version")), "scored_at")
+        log.join(broadcast_if_small(expected.select("scored_at", "expected_version")), "scored_at")
         .groupBy(F.col("scored_at").cast("date").alias("run_date"), served, due)
         .agg(
             first_match(cases, "mismatch").alias("status"),

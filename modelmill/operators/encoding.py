@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -12,13 +11,14 @@ from pyspark.sql import functions as F
 from modelmill.functions.rules import decode
 from modelmill.operators.ordered import running_totals
 from modelmill.operators.reshape import stacked
+from modelmill.operators.sizing import fits_broadcast
 from modelmill.session import checkpointed
 from modelmill.sources.files import Folder
 from modelmill.sources.frames import literal_frame
 from modelmill.sources.tables import Table
 
-# Up to this many categories are sorted locally and broadcast; more are numbered and joined by shuffles.
-MAX_BROADCAST_CATEGORIES = 10_000
+# Up to this many categories of up to this many bytes are numbered locally; any other list, by a range shuffle.
+MAX_LOCAL_CATEGORIES, MAX_LOCAL_CATEGORY_BYTES = 10_000, 4096
 
 _VOCABULARY = "column_name string, category string, category_index int"
 
@@ -61,31 +61,40 @@ class MinMaxScaler:
 
 @dataclass(frozen=True)
 class OneHotEncoder:
-    """Numbers each column's training categories by code point, null last, and turns them into 0/1 indicators."""
+    """Numbers each column's training categories by code point, null last, and turns them into 0/1 indicators.
+
+    ``sizes`` and ``text_bytes`` measure each column's categories. They are broadcast if they fit, and else joined.
+    """
 
     vocabulary: DataFrame
     sizes: Mapping[str, int]
+    text_bytes: Mapping[str, int]
 
     @classmethod
     def fit(cls, rows: DataFrame, columns: Sequence[str]) -> OneHotEncoder:
         if not columns:
-            return cls(literal_frame(rows.sparkSession, [], _VOCABULARY), {})
+            return cls(literal_frame(rows.sparkSession, [], _VOCABULARY), {}, {})
         values = {name: F.col(name).cast("string") for name in columns}
         categories = stacked(rows, [], values, "column_name", "category").distinct()
-        found = categories.limit(MAX_BROADCAST_CATEGORIES + 1).collect()
-        if len(found) <= MAX_BROADCAST_CATEGORIES:
-            sizes, entries = Counter(), []
-            for name, category in sorted(found, key=lambda entry: (entry.category is None, entry.category or "")):
+        length = F.coalesce(F.octet_length("category"), F.lit(0))
+        if_short = F.when(length <= MAX_LOCAL_CATEGORY_BYTES, F.col("category")).alias("category")
+        found = categories.select("column_name", if_short, length.alias("size")).take(MAX_LOCAL_CATEGORIES + 1)
+        sizes, text_bytes = dict.fromkeys(columns, 0), dict.fromkeys(columns, 0)
+        if len(found) <= MAX_LOCAL_CATEGORIES and all(entry.size <= MAX_LOCAL_CATEGORY_BYTES for entry in found):
+            entries = []
+            for name, category, size in sorted(found, key=lambda entry: (entry.category is None, entry.category or "")):
                 entries.append((name, category, sizes[name]))
                 sizes[name] += 1
+                text_bytes[name] += size
             vocabulary = literal_frame(rows.sparkSession, entries, _VOCABULARY).coalesce(1)
         else:
             counted = categories.withColumn("n", F.lit(1))
             ranked = running_totals(counted, ["column_name"], [F.asc_nulls_last("category")], ["n"])
             index = (F.col("n_running") - 1).cast("int").alias("category_index")
             vocabulary = checkpointed(ranked.select("column_name", "category", index))
-            sizes = Counter(dict(vocabulary.groupBy("column_name").count().collect()))
-        return cls(vocabulary, {name: sizes[name] for name in columns})
+            for name, count, size in vocabulary.groupBy("column_name").agg(F.count("*"), F.sum(length)).collect():
+                sizes[name], text_bytes[name] = count, size
+        return cls(vocabulary, sizes, text_bytes)
 
     def indexed(self, rows: DataFrame) -> DataFrame:
         """Look every encoded column up, so that ``index`` and ``indicators`` can be selected from the result."""
@@ -93,7 +102,7 @@ class OneHotEncoder:
             known = self.vocabulary.where(F.col("column_name") == name).select(
                 F.col("category").alias("_category"), F.col("category_index").alias(f"_{name}_index")
             )
-            known = F.broadcast(known) if size <= MAX_BROADCAST_CATEGORIES else known
+            known = F.broadcast(known) if fits_broadcast(size, self.text_bytes[name]) else known
             rows = rows.join(known, F.col(name).cast("string").eqNullSafe(F.col("_category")), "left").drop("_category")
         return rows
 
@@ -109,8 +118,8 @@ class OneHotEncoder:
 
     def save(self, folder: Folder) -> None:
         Table(folder / "categories").create(self.vocabulary)
-        folder.create_json("category_counts.json", self.sizes)
+        folder.create_json("category_sizes.json", {"sizes": self.sizes, "text_bytes": self.text_bytes})
 
     @classmethod
     def load(cls, folder: Folder) -> OneHotEncoder:
-        return cls(Table(folder / "categories").read(), folder.read_json("category_counts.json"))
+        return cls(Table(folder / "categories").read(), **folder.read_json("category_sizes.json"))

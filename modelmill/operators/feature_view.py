@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from modelmill.functions.dates import moment
-from modelmill.operators.joins import left_join_many
+from modelmill.operators.joins import join_many, left_join_many
 from modelmill.operators.ranking import latest_per_key
 from modelmill.operators.reshape import stacked
 from modelmill.sources.datasets import VERSION_COLUMN
@@ -76,7 +76,7 @@ class FeatureView:
 
     def active_rows(self, profiles: DataFrame, activity: DataFrame) -> DataFrame:
         """Only the stored rows that stem from ``activity``."""
-        return self._stored_layout(self._profiles(profiles).join(self._flagged(activity), list(self.keys)))
+        return self._stored_layout(join_many(self._profiles(profiles), self._flagged(activity), self.keys))
 
     def features(self, stored: DataFrame) -> DataFrame:
         """Stored rows without the columns that only serve to maintain and snapshot the view."""

@@ -2,23 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from modelmill.session import checkpointed
-
-MAX_BROADCAST_ROWS = 100_000
-
-
-def broadcast_if_few(rows: DataFrame) -> DataFrame:
-    """Compute narrow ``rows`` and mark them for broadcast if they prove to be few; otherwise a join shuffles them.
-
-    Adaptive execution would find the size too, but only after it has begun to shuffle the large side.
-    """
-    rows = checkpointed(rows)
-    return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else rows
+from modelmill.operators.sizing import broadcast_if_small, hot_key_test, is_auto_broadcast
 
 
 def join_null_safe(
@@ -30,12 +19,37 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(renamed), [*matches, *also], how).drop(*renamed.values())
 
 
-def left_join_many(parents: DataFrame, children: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """A left outer join in which one parent may own a large share of the children.
+def lookup_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    join: Callable[[DataFrame, DataFrame, list[str], str], DataFrame] = DataFrame.join,
+) -> DataFrame:
+    """Join ``rows``, of which one key may hold a large share, to a ``lookup`` with few rows per key.
 
-    Adaptive execution cannot split a skewed partition on the right of a left join, but can in an inner join. So
-    this is the inner join plus the childless parents, found against child keys that are reduced before the shuffle.
+    The rows of hot keys are not shuffled at all: they stay in their input partitions, and only their part of
+    ``lookup`` is broadcast. All other rows take an ordinary join.
     """
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        raise ValueError(f"a lookup is an inner, left, left_semi or left_anti join, not {how}")
     keys = list(keys)
-    childless = parents.join(children.select(keys).distinct(), keys, "left_anti")
-    return parents.join(children, keys).unionByName(childless, allowMissingColumns=True)
+    is_hot = None if is_auto_broadcast(lookup) else hot_key_test(rows, keys)
+    if is_hot is None:
+        return join(rows, lookup, keys, how)
+    in_place = join(rows.where(is_hot), broadcast_if_small(lookup.where(is_hot)), keys, how)
+    return join(rows.where(~is_hot), lookup, keys, how).unionByName(in_place)
+
+
+def join_many(parents: DataFrame, children: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join in which one parent may own a large share of the children. The parent's columns come first."""
+    return lookup_join(children, parents, keys).select(*parents.columns, *children.drop(*keys).columns)
+
+
+def left_join_many(parents: DataFrame, children: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``join_many`` plus the childless parents, found against child keys that are reduced before the shuffle.
+
+    In a plain left join Spark could neither broadcast the parents nor split a skewed partition of the children.
+    """
+    childless = parents.join(children.select(*keys).distinct(), list(keys), "left_anti")
+    return join_many(parents, children, keys).unionByName(childless, allowMissingColumns=True)

@@ -9,17 +9,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
-from statistics import median_low
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from modelmill.operators.sizing import hot_key_test
 from modelmill.session import checkpointed
 
-# A key with more rows than this is spread over several tasks.
-MAX_ROWS_PER_KEY = 250_000
-_KEY_BUCKETS = 1 << 15
-
 _GROUP, _SLICE = "_group", "_slice"
 
 
@@ -85,13 +81,13 @@ def preceding(
     keys: Sequence[str],
     order: Sequence[str | Column],
     values: Mapping[str, str],
-    max_rows_per_key: int = MAX_ROWS_PER_KEY,
+    max_rows_per_key: int | None = None,
 ) -> DataFrame:
     """For each ``new name: column`` in ``values``, add the column's last non-null value in the key's earlier rows.
 
-    A count over the key columns finds the hot keys. Those are sliced; all others take one ordinary window.
+    The rows of hot keys are sliced; all others take one ordinary window.
     """
-    is_hot = _hot_key_test(rows, keys, max_rows_per_key)
+    is_hot = hot_key_test(rows, keys, max_rows_per_key)
     if is_hot is None:
         return rows.withColumns(_last_before(values, keys, order))
 
@@ -129,12 +125,3 @@ def _sliced(rows: DataFrame, groups: Sequence[str], order: Sequence[str | Column
         "_id": F.monotonically_increasing_id(),
     }
     return checkpointed(ranged.drop("_origin").withColumns(labels))
-
-
-def _hot_key_test(rows: DataFrame, keys: Sequence[str], max_rows: int) -> Column | None:
-    """A condition that holds for all rows of the hot keys, and of the few keys that share a hash bucket with them."""
-    bucket = F.pmod(F.xxhash64(*keys), F.lit(_KEY_BUCKETS))
-    sizes = dict(rows.groupBy(bucket).count().where(F.col("count") > max_rows).collect())
-    usual = median_low(sizes.get(index, 0) for index in range(_KEY_BUCKETS))
-    hot = [index for index, size in sizes.items() if size > usual + max_rows]
-    return bucket.isin(hot) if hot else None

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from modelmill.functions.rules import first_match
+from modelmill.operators.joins import lookup_join
 from modelmill.sources.frames import SchemaError
 from modelmill.sources.store import Store
 
@@ -50,9 +51,10 @@ def load_table(store: Store, definition: TableDefinition, rows: DataFrame) -> No
         faults.append((F.length(name) > limit, f"{name} is longer than {limit}"))
     for name, parent in definition.parents.items():
         known = f"_known_{name}"
-        parent_keys = store.table(parent).read().select(F.col(name).alias(known)).distinct()
-        # A shuffle of its own after the aggregation lets adaptive execution split a skewed join partition.
-        rows = rows.join(parent_keys.hint("rebalance"), typed[name] == F.col(known), "left")
+        parent_keys = store.table(parent).read().select(F.col(name).alias("_parent")).distinct()
+        # A shuffle of its own after the aggregation lets adaptive execution even out what skew is left.
+        lookup = parent_keys.hint("rebalance").withColumn(known, F.lit(True))
+        rows = lookup_join(rows.withColumn("_parent", typed[name]), lookup, ["_parent"], "left")
         faults.append((F.col(known).isNull(), f"{name} is not in {parent}"))
     checked = rows.select(*schema.names, first_match(faults).cast("string").alias(REASON))
 

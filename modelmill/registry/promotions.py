@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from modelmill.functions.dates import moment
-from modelmill.operators.ordered import MAX_ROWS_PER_KEY, preceding
+from modelmill.operators.ordered import preceding
 from modelmill.operators.ranking import latest_per_key
 from modelmill.session import checkpointed
 
@@ -20,7 +20,7 @@ def default_versions(promotions: DataFrame, at: datetime | None = None) -> DataF
     return latest_per_key(promotions, ["model_name"], ["promoted_at", "promotion_id"])
 
 
-def default_periods(promotions: DataFrame, max_rows_per_key: int = MAX_ROWS_PER_KEY) -> DataFrame:
+def default_periods(promotions: DataFrame, max_rows_per_key: int | None = None) -> DataFrame:
     """The gap-free periods in which each version was its model's default; ``valid_to`` is exclusive."""
     model = ["model_name"]
     effective = checkpointed(latest_per_key(promotions, [*model, "promoted_at"], ["promotion_id"]))

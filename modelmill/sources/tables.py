@@ -12,14 +12,14 @@ import uuid
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass, field
-from functools import reduce
+from functools import partial, reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from modelmill.operators.joins import join_null_safe
+from modelmill.operators.joins import join_null_safe, lookup_join
 from modelmill.sources.files import Folder
 from modelmill.sources.frames import SchemaError, literal_frame
 
@@ -68,11 +68,14 @@ class Table:
         """Whether any write has completed. Storage errors are raised, never taken for absence."""
         return self._head().number > 0
 
-    def read(self, empty_schema: StructType | str | None = None) -> DataFrame:
-        """The committed rows. A missing table is an error, unless ``empty_schema`` says how to read it as empty."""
+    def read(self, empty_schema: StructType | str | None = None, where: Column | None = None) -> DataFrame:
+        """The committed rows, or those of them ``where`` a condition holds.
+
+        A missing table is an error, unless ``empty_schema`` says how to read it as empty.
+        """
         head = self._head()
         if head.schema is not None:
-            return self._rows(head)
+            return self._rows(head, where)
         if empty_schema is None:
             raise FileNotFoundError(f"no complete table at {self.folder.path}")
         return literal_frame(self.spark, [], empty_schema)
@@ -144,7 +147,7 @@ class Table:
         live = {name for part in self._head().parts for name in (part.rows, part.retracted)}
         return [self._locate(name) for name in (self.folder / "data").names() if name not in live]
 
-    def _rows(self, commit: _Commit) -> DataFrame:
+    def _rows(self, commit: _Commit, where: Column | None = None) -> DataFrame:
         """Each upsert opens a generation, and a row is live unless a later generation retracts its keys."""
         generation, stored, retractions = 0, defaultdict(list), defaultdict(list)
         for part in commit.parts:
@@ -153,12 +156,15 @@ class Table:
                 removed = self._retracted_keys(commit, [part]).withColumn("_retracted_in", F.lit(generation))
                 retractions[tuple(part.keys)].append(removed)
             stored[generation].append(part.rows)
+        scans = [self._scan(commit.schema, names) for names in stored.values()]
+        if where is not None:
+            scans = [scan.where(where) for scan in scans]
         if not retractions:
-            return self._scan(commit.schema, stored[0]) if stored else literal_frame(self.spark, [], commit.schema)
-        scans = (self._scan(commit.schema, names).withColumn("_added_in", F.lit(n)) for n, names in stored.items())
-        rows, is_older = reduce(DataFrame.union, scans), F.col("_added_in") < F.col("_retracted_in")
+            return scans[0] if scans else literal_frame(self.spark, [], commit.schema)
+        rows = reduce(DataFrame.union, (scan.withColumn("_added_in", F.lit(n)) for n, scan in zip(stored, scans)))
+        join_later = partial(join_null_safe, also=[F.col("_added_in") < F.col("_retracted_in")])
         for keys, removed in retractions.items():
-            rows = join_null_safe(rows, reduce(DataFrame.union, removed), keys, "left_anti", [is_older])
+            rows = lookup_join(rows, reduce(DataFrame.union, removed), keys, "left_anti", join_later)
         return rows.drop("_added_in")
 
     def _retracted_keys(self, commit: _Commit, upserts: Sequence[_Part]) -> DataFrame:

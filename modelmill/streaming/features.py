@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from modelmill.operators.changes import ChangeFeed, merge_latest
 from modelmill.operators.feature_view import HAS_ACTIVITY, FeatureView
+from modelmill.operators.sizing import is_auto_broadcast
 from modelmill.sources.frames import literal_frame
 from modelmill.sources.tables import Batch, Table
 from modelmill.streaming.sinks import Refresh, for_each_batch
@@ -29,7 +30,7 @@ def follow_activity(
         # Repeated source rows are kept, so only the batch number tells a replayed batch from new rows.
         if not table.has_applied(batch):
             touched = arrived.select(*view.keys).distinct()
-            empty_rows = table.read().where(~F.col(HAS_ACTIVITY)).join(touched, list(view.keys), "left_semi")
+            empty_rows = table.read(where=~F.col(HAS_ACTIVITY)).join(touched, list(view.keys), "left_semi")
             table.upsert(view.active_rows(profiles, arrived), [*view.keys, HAS_ACTIVITY], empty_rows, batch)
 
     return for_each_batch(activity, apply, refresh)
@@ -49,8 +50,10 @@ def follow_profiles(
 
     def apply(arrived: DataFrame, _: Batch) -> None:
         touched = feed.merge(state, arrived)
-        their_activity = activity.join(touched.select(*view.keys), list(view.keys), "left_semi")
-        table.upsert(view.rows(feed.live_rows(touched), their_activity), view.keys, retract=touched)
+        keys = touched.select(*view.keys)
+        # Narrowing the activity first pays only if it needs no shuffle; otherwise the view's own join does it.
+        relevant = activity.join(keys, list(view.keys), "left_semi") if is_auto_broadcast(keys) else activity
+        table.upsert(view.rows(feed.live_rows(touched), relevant), view.keys, retract=touched)
 
     return for_each_batch(changes, apply, refresh)
 

@@ -7,7 +7,7 @@ from dataclasses import replace
 import pytest
 
 from modelmill.models.preparation import ColumnRoles, ColumnTransform, ModelSpec, TrainingData
-from modelmill.operators import encoding
+from modelmill.operators import encoding, sizing
 from modelmill.operators.encoding import MinMaxScaler, OneHotEncoder
 from modelmill.operators.split import sized_split, stable_side
 from modelmill.queries import common_sql, preparation
@@ -57,11 +57,14 @@ def test_scaling_neither_clips_nor_divides_by_zero(spark):
     assert tuples(scaled) == in_order([(1.5, 2.0, None), (None, 0.0, None)])
 
 
-@pytest.mark.parametrize("limit", [100, 2])
-def test_categories_sort_by_code_point_whether_or_not_they_fit_a_broadcast(scattered, monkeypatch, limit):
-    monkeypatch.setattr(encoding, "MAX_BROADCAST_CATEGORIES", limit)
+@pytest.mark.parametrize(("count", "length", "room"), [(100, 9, 10**6), (2, 9, 0), (100, 2, 10**6)])
+def test_categories_sort_by_code_point_whether_or_not_they_fit_a_broadcast(scattered, monkeypatch, count, length, room):
+    monkeypatch.setattr(encoding, "MAX_LOCAL_CATEGORIES", count)
+    monkeypatch.setattr(encoding, "MAX_LOCAL_CATEGORY_BYTES", length)
+    monkeypatch.setattr(sizing, "MAX_BROADCAST_BYTES", room)
     known = ["", "B", "a", "a ", "￿", "\U0001f600", None]
     encoder = OneHotEncoder.fit(literal_frame(scattered, zip(known[::-1] * 2), "c string"), ["c"])
+    assert (encoder.sizes, encoder.text_bytes) == ({"c": 7}, {"c": 11})
     rows = encoder.indexed(literal_frame(scattered, zip([*known, "new"]), "c string"))
     expected = {value: [int(value == other) for other in known] for value in known} | {"new": None}
     assert dict(rows.select("c", encoder.indicators("c")).collect()) == expected
