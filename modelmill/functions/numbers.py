@@ -22,6 +22,11 @@ def round_half_away(value: Column) -> Column:
     return F.when(F.abs(value - nearest) == 0.5, value + F.signum(value) / 2).otherwise(nearest + 0.0)
 
 
+def whole_sum(column: str) -> Column:
+    """Aggregates whole numbers to their exact sum, which may be more than a bigint holds."""
+    return F.sum(F.col(column).cast("decimal(20, 0)"))
+
+
 def percent(total: Column, count: Column) -> Column:
     """``100 * total / count`` to one decimal, halves away from zero; null when ``count`` is 0.
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from modelmill.config import preset
 from modelmill.functions.dates import moment, shift_days, shift_months
 from modelmill.functions.draws import uniform_int
-from modelmill.functions.numbers import percent
+from modelmill.functions.numbers import percent, whole_sum
 from modelmill.functions.rules import decode
 from modelmill.functions.subscriptions import MAX_NOISE, churn_rule, price_band
 from modelmill.models.boosting import BoostParams
@@ -50,7 +50,7 @@ def churn_tables_load(spark: SparkSession, data_dir: str) -> DataFrame:
     for table in (SUBSCRIBERS, USAGE):
         load_table(project.store, table, project.source(table.name))
         loaded, rejected = (project.store.table(name).read() for name in (table.name, table.rejects))
-        rate = percent(F.sum(LABEL), F.count(LABEL)) if LABEL in loaded.columns else F.lit(None).cast("double")
+        rate = percent(whole_sum(LABEL), F.count(LABEL)) if LABEL in loaded.columns else F.lit(None).cast("double")
         summary = loaded.agg(F.count("*").alias("row_count"), rate.alias("churn_rate_pct"))
         n_rejected = rejected.agg(F.count("*")).scalar().alias("n_rejected")
         checks.append(summary.select(F.lit(table.name).alias("table_name"), "row_count", n_rejected, "churn_rate_pct"))
@@ -67,7 +67,7 @@ def churn_rule_label(spark: SparkSession, data_dir: str) -> DataFrame:
 def label_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The churn rate in percent: overall, which is reported even without rows, and by plan, contract and region."""
     segments = ["plan_type", "contract_type", "region"]
-    tallies = {"n_rows": F.count("*"), "n_labelled": F.count(LABEL), "n_churned": F.sum(LABEL)}
+    tallies = {"n_rows": F.count("*"), "n_labelled": F.count(LABEL), "n_churned": whole_sum(LABEL)}
     usage = _usage_with_profiles(spark, data_dir)
     cells = usage.groupBy(segments).agg(*(tally.alias(name) for name, tally in tallies.items()))
     parts = by_segment(cells, segments).select(*SEGMENT_KEYS, *tallies)

@@ -2,6 +2,7 @@ import math
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from modelmill.queries import subscribers, subscribers_sql
 from tests.support import assert_same_rows, duckdb_tables, tuples
@@ -29,3 +30,12 @@ def test_the_churn_stages_predict_about_the_actual_rate(spark, medium):
         select count(*), avg(churned) from usage_behavior u join subscribers using (subscriber_id)
         where u.updated_at is not null"""
     assert tuple(found) == pytest.approx(duckdb_tables(medium).sql(statement).fetchall()[0], abs=0.03)
+
+
+@pytest.mark.parametrize("query", [subscribers.label_rate, subscribers.churn_tables_load])
+def test_labels_whose_sum_passes_a_bigint_still_give_a_rate(spark, small, folder, query):
+    spark.read.parquet(f"{small}/subscribers.parquet").write.parquet(f"{folder.path}/subscribers.parquet")
+    usage = spark.read.parquet(f"{small}/usage_behavior.parquet")
+    usage.withColumn("churned", F.lit(2**63 - 1)).write.parquet(f"{folder.path}/usage_behavior.parquet")
+    rates = tuples(query(spark, folder.path).select("churn_rate_pct").dropna().distinct())
+    assert rates == [pytest.approx((100.0 * 2**63,))]
