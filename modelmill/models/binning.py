@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from types import SimpleNamespace
 
 import numpy as np
@@ -15,9 +16,20 @@ from modelmill.operators.quantiles import value_counts
 from modelmill.operators.ranking import top_per_group
 from modelmill.operators.reshape import stacked
 
-NUMERIC_BINS = 32
-# Rarer categories of a text input share one further bin.
-CATEGORY_BINS = 255
+
+@dataclass(frozen=True)
+class Resolution:
+    """The quantile bins of a number, and how many categories have a bin of their own; rarer ones share one more."""
+
+    numeric_bins: int = 32
+    category_bins: int = 255
+
+    def __post_init__(self):
+        if self.numeric_bins < 2 or self.category_bins < 1:
+            raise ValueError("a split needs at least two numeric bins, or one category")
+
+
+DEFAULT_RESOLUTION = Resolution()
 
 
 class Bins:
@@ -48,8 +60,11 @@ class Bins:
         self.layout = SimpleNamespace(width=len(tests), feature=feature, null_cell=null_cell, first_left=first_left)
 
     @classmethod
-    def fit(cls, rows: DataFrame, numeric: Sequence[str], text: Sequence[str]) -> Bins:
-        return cls(_lower_edges(rows, numeric) if numeric else {}, _common_categories(rows, text) if text else {})
+    def fit(cls, rows: DataFrame, numeric: Sequence[str], text: Sequence[str], resolution: Resolution) -> Bins:
+        return cls(
+            _lower_edges(rows, numeric, resolution.numeric_bins) if numeric else {},
+            _common_categories(rows, text, resolution.category_bins) if text else {},
+        )
 
     def columns(self) -> list[Column]:
         """The inputs as doubles to look up in ``edges``; text becomes its rank from 1, or 0 if it is rare."""
@@ -60,18 +75,18 @@ class Bins:
         return [ranks.get(name, F.col(name)).cast("double").alias(name) for name in self._names]
 
 
-def _lower_edges(rows: DataFrame, columns: Sequence[str]) -> dict[str, list[float]]:
+def _lower_edges(rows: DataFrame, columns: Sequence[str], count: int) -> dict[str, list[float]]:
     """Cut numbers at exact quantiles; with a sketch, the partitioning of the rows could change the model."""
     ranks = running_totals(value_counts(rows, columns).dropna(), ["column_name"], ["value"], ["n"])
     # Binning a value by its middle rank gives a frequent one a bin of its own.
-    part = F.floor((F.col("n_running") - F.col("n") / 2) / F.col("n_total") * NUMERIC_BINS)
+    part = F.floor((F.col("n_running") - F.col("n") / 2) / F.col("n_total") * count)
     return _ordered_by_column(ranks.groupBy("column_name", part).min("value"), columns)
 
 
-def _common_categories(rows: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
+def _common_categories(rows: DataFrame, columns: Sequence[str], count: int) -> dict[str, list[str]]:
     values = stacked(rows, [], {name: F.col(name) for name in columns}, "column_name").dropna()
     counts = values.groupBy("column_name", "value").count()
-    commonest = top_per_group(counts, ["column_name"], [F.desc("count"), "value"], CATEGORY_BINS)
+    commonest = top_per_group(counts, ["column_name"], [F.desc("count"), "value"], count)
     return _ordered_by_column(commonest.select("column_name", "place", "value"), columns)
 
 

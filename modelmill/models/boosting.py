@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from modelmill.models import histograms
-from modelmill.models.binning import Bins
+from modelmill.models.binning import DEFAULT_RESOLUTION, Bins, Resolution
 from modelmill.models.forest import NODE_TYPE, Forest
 from modelmill.models.splits import TIE_TOLERANCE, Splits, best_splits
 from modelmill.session import SerializedOnce, checkpoint_folder
@@ -77,6 +77,7 @@ class Booster:
         numeric: Sequence[str],
         text: Sequence[str] = (),
         objective: str = SQUARED_ERROR,
+        resolution: Resolution = DEFAULT_RESOLUTION,
     ):
         if objective not in (SQUARED_ERROR, LOGISTIC):
             raise ValueError(f"the objective is {SQUARED_ERROR} or {LOGISTIC}, not {objective}")
@@ -88,7 +89,7 @@ class Booster:
         logistic = objective == LOGISTIC
         self._base_score = _log_odds(mean) if logistic else mean
         self._least_gain = variance * TIE_TOLERANCE
-        self._bins = Bins.fit(rows, numeric, text)
+        self._bins = Bins.fit(rows, numeric, text, resolution)
 
         spark = rows.sparkSession
         checkpoint_folder(spark)

@@ -118,12 +118,14 @@ class Trainer:
 
     def __init__(self, data: TrainingData):
         self._data = data
-        roles, types = data.spec.columns, dict(data.training.dtypes)
+        spec, roles, types = data.spec, data.spec.columns, dict(data.training.dtypes)
         self._input_types = {name: types[name] for name in roles.features}
         encoded, inputs = _tree_inputs(data.transform, data.training)
         matrix = encoded.select(*data.keys, roles.target, *(column.alias(name) for name, column in inputs.items()))
         numeric = [name for name in inputs if name not in roles.nominal]
-        self._booster = Booster(matrix, data.keys, roles.target, numeric, roles.nominal, data.spec.objective)
+        self._booster = Booster(
+            matrix, data.keys, roles.target, numeric, roles.nominal, spec.objective, spec.resolution
+        )
 
     def __enter__(self) -> Trainer:
         return self

@@ -12,6 +12,7 @@ from pyspark.sql.types import BooleanType, NumericType
 from modelmill.functions.metrics import METRIC_NAMES
 from modelmill.functions.numbers import finite
 from modelmill.functions.rules import first_match
+from modelmill.models.binning import DEFAULT_RESOLUTION, Resolution
 from modelmill.models.boosting import LOGISTIC, SQUARED_ERROR
 from modelmill.operators.encoding import MinMaxScaler, OneHotEncoder, ordinal_code
 from modelmill.operators.split import SPLIT, TRAIN, VALIDATION, check_share, on_side, stable_side
@@ -67,6 +68,7 @@ class ModelSpec:
     columns: ColumnRoles
     objective: str = SQUARED_ERROR
     strict: bool = True
+    resolution: Resolution = DEFAULT_RESOLUTION
     validation_share: float = 0.2
     seed: int = 42
     metric: str = METRIC_NAMES["mape"]

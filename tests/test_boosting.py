@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from modelmill.models import boosting
+from modelmill.models.binning import Resolution
 from modelmill.models.boosting import Booster, BoostParams
 from modelmill.models.evaluation import classification_metrics
 from modelmill.models.exact_splits import ExactSplitter
@@ -142,6 +143,13 @@ def test_large_partitions_of_several_narrow_blocks(spark):
     assert (root["feature"], root["threshold"], left["cover"], right["cover"]) == ("a", 3, 30_000, 40_000)
 
 
+@pytest.mark.parametrize(("bins", "threshold"), [(2, 50), (100, 37)])
+def test_finer_bins_find_a_finer_threshold(spark, bins, threshold):
+    rows = spark.range(100).selectExpr("id", "id as a", "double(id >= 37) as y")
+    with Booster(rows, ["id"], "y", ["a"], resolution=Resolution(numeric_bins=bins)) as booster:
+        assert trees_of(booster.fit(BoostParams(max_depth=1, n_estimators=1)))[1][0]["threshold"] == threshold
+
+
 @pytest.mark.parametrize("count", [1, 4])
 def test_rows_with_nothing_to_learn(spark, count):
     constant = [row | {"y": 0.1} for row in made_up_rows(count)]
