@@ -1,48 +1,96 @@
-"""The command line: run one stage, a range of stages or all of them."""
+"""The command line: run stages, keep tables current, or change a model's default version."""
 
 from __future__ import annotations
 
 import argparse
 import json
 import logging
+import sys
 from collections.abc import Sequence
 from dataclasses import asdict
 
-from modelmill.config import PRESETS, load_config, preset
+from modelmill.config import PRESETS, Config, load_config, preset
 from modelmill.functions.dates import as_utc
-from modelmill.plans.project import Project
+from modelmill.plans import promotion
+from modelmill.plans.project import DONE, Outcome, Project
+from modelmill.plans.refresh import FOLLOWERS
 from modelmill.plans.runner import STAGES, run_stages, stage_range
 from modelmill.session import build_session
 from modelmill.sources.files import Folder
 from modelmill.sources.store import Store
 
 
+def run(project: Project, options: argparse.Namespace) -> dict[str, Outcome]:
+    return run_stages(project, options.stages[0], options.stages[-1])
+
+
+def follow(project: Project, options: argparse.Namespace) -> dict[str, Outcome]:
+    FOLLOWERS[options.table](project, options.landing, options.once).awaitTermination()
+    return {"follow": Outcome(DONE, {"table": options.table})}
+
+
+def promote(project: Project, options: argparse.Namespace) -> dict[str, Outcome]:
+    return {"promote": promotion.promote_by_name(project, options.version)}
+
+
+COMMANDS = {"run": run, "follow": follow, "promote": promote}
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the chosen stages and print each one's outcome as a line of JSON."""
+    """Carry out a command, by default ``run``, and print each outcome as a line of JSON."""
+    arguments = list(sys.argv[1:] if arguments is None else arguments)
+    if not arguments or arguments[0] not in (*COMMANDS, "-h", "--help"):
+        arguments.insert(0, "run")
+    options = _parser().parse_args(arguments)
+
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("modelmill").setLevel(logging.INFO)
+    store = Store(Folder(build_session(options.master), options.store))
+    project = Project(options.config, options.sources, store, options.run_at)
+    for stage, outcome in COMMANDS[options.command](project, options).items():
+        print(json.dumps({"stage": stage, **asdict(outcome)}, default=str))
+
+
+def _parser() -> argparse.ArgumentParser:
+    shared = argparse.ArgumentParser(add_help=False)
+    shared.add_argument("--sources", required=True, help="a folder of <table>.parquet, or catalog:<database>")
+    shared.add_argument("--store", required=True, help="the folder for all results, on shared storage")
+    shared.add_argument("--config", type=_config, default=PRESETS[0], help=f"a YAML file, {' or '.join(PRESETS)}")
+    shared.add_argument("--run-at", type=as_utc, help="the scheduled time of this run, in ISO format; by default now")
+    shared.add_argument("--master", help="the Spark master, such as local[8]; leave it out under spark-submit")
+
     parser = argparse.ArgumentParser(prog="modelmill", description="From source tables to monitored predictions.")
-    parser.add_argument(
+    commands = parser.add_subparsers(dest="command", required=True)
+
+    command = commands.add_parser("run", parents=[shared], help="run stages in order; this is the default command")
+    command.add_argument(
         "stages",
         nargs="?",
+        type=_stages,
         default=":",
         help=f"STAGE, or FIRST:LAST with either end optional; by default all of {', '.join(STAGES)}",
     )
-    parser.add_argument("--sources", required=True, help="a folder of <table>.parquet, or catalog:<database>")
-    parser.add_argument("--store", required=True, help="the folder for all results, on shared storage")
-    parser.add_argument("--config", default=PRESETS[0], help=f"a YAML file, or one of {', '.join(PRESETS)}")
-    parser.add_argument("--run-at", type=as_utc, help="the scheduled time of this run, in ISO format; by default now")
-    parser.add_argument("--master", help="the Spark master, such as local[8]; leave it out under spark-submit")
-    options = parser.parse_args(arguments)
-
-    first, is_range, last = options.stages.partition(":")
+
+    command = commands.add_parser("follow", parents=[shared], help="keep a table current as new rows land")
+    command.add_argument("table", choices=FOLLOWERS, help="view and scores follow activity; the others, predictions")
+    command.add_argument("--landing", required=True, help="the folder in which new Parquet files appear")
+    command.add_argument("--once", action="store_true", help="take what has landed and stop, as under a scheduler")
+
+    command = commands.add_parser("promote", parents=[shared], help="make a version the default, as in a rollback")
+    command.add_argument("version", help="the name of a stored version of the configured model")
+    return parser
+
+
+def _stages(text: str) -> list[str]:
+    first, is_range, last = text.partition(":")
     try:
-        stages = stage_range(first, last if is_range else first)
-        config = preset(options.config) if options.config in PRESETS else load_config(options.config)
-    except (ValueError, OSError) as error:
-        parser.error(str(error))
+        return stage_range(first, last if is_range else first)
+    except ValueError as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
 
-    logging.basicConfig(format="%(asctime)s %(message)s")
-    logging.getLogger("modelmill").setLevel(logging.INFO)
-    store = Store(Folder(build_session(options.master), options.store))
-    project = Project(config, options.sources, store, options.run_at)
-    for stage, outcome in run_stages(project, stages[0], stages[-1]).items():
-        print(json.dumps({"stage": stage, **asdict(outcome)}, default=str))
+
+def _config(text: str) -> Config:
+    try:
+        return preset(text) if text in PRESETS else load_config(text)
+    except (ValueError, OSError) as error:
+        raise argparse.ArgumentTypeError(str(error)) from error

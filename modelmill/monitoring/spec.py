@@ -31,6 +31,7 @@ class MonitorSpec:
     prediction: str = "prediction"
     segments: Sequence[str] = ()
     window_days: int = 1
+    refresh_minutes: int = 60
     by_version: bool = True
     prediction_table: str = "predictions"
     baseline_table: str | None = None
@@ -42,6 +43,8 @@ class MonitorSpec:
     def __post_init__(self):
         if self.window_days < 1:
             raise ValueError("a window lasts at least one day")
+        if self.refresh_minutes < 1:
+            raise ValueError("refreshes are at least one minute apart")
 
     @property
     def errors(self) -> Errors:

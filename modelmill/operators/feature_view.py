@@ -63,6 +63,13 @@ class FeatureView:
     tie_breakers: Sequence[str] = ()
     derive: str | None = None
     descriptions: Mapping[str, str] = field(default_factory=dict)
+    refresh_minutes: int = 60
+
+    def __post_init__(self):
+        if self.time_column not in self.activity.output_names:
+            raise ValueError(f"the time column {self.time_column} must be one of the activity's columns")
+        if self.refresh_minutes < 1:
+            raise ValueError("refreshes are at least one minute apart")
 
     @property
     def recency(self) -> list[str]:

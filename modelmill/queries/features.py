@@ -20,8 +20,6 @@ from modelmill.sources.inputs import read_source
 
 PROFILE_CHANGES = ChangeFeed(KEYS)
 BACKFILL_MONTHS = [datetime(2024, month, 1) for month in range(2, 8)]
-# The feature view is refreshed this often, so features no older than this are as fresh as they can be.
-REFRESH_MINUTES = 60
 OVERDUE_PER_STATE = 10
 
 
@@ -77,10 +75,10 @@ def dataset_version_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per day, how many lookups found a behaviour snapshot and how old it was."""
+    """Per day, how many lookups found a behaviour snapshot, how old it was, and whether within one refresh."""
     times = History(read_source(spark, data_dir, VIEW.activity.table).select(*KEYS, "updated_at"), "updated_at")
     lookups = asof_join(read_source(spark, data_dir, "spine_requests"), [times], KEYS, ASOF_COLUMN)
-    return lookup_freshness(lookups, ASOF_COLUMN, times.time, REFRESH_MINUTES)
+    return lookup_freshness(lookups, ASOF_COLUMN, times.time, VIEW.refresh_minutes)
 
 
 def customer_merge(spark: SparkSession, data_dir: str) -> DataFrame:

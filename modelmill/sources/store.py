@@ -26,8 +26,8 @@ class Store:
         return Dataset(self.root / "datasets" / name)
 
     def stream_checkpoint(self, name: str) -> str:
-        """Where the stream called ``name`` records its progress."""
-        return (self.root / "streams" / name).path
+        """Where the stream called ``name`` records its progress, spelled the same however the root was given."""
+        return (self.root / "streams" / name).qualified()
 
     def entities(self) -> dict[str, list[str]]:
         """The join keys of each registered entity."""
