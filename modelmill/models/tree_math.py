@@ -15,6 +15,8 @@ ship_with_tasks(__name__)
 
 # Bounds the working memory of an explanation, counted in pairs of a tree node and an input row.
 _MAX_NODE_ROWS = 1 << 21
+# Walking the rows down one level costs about as much as testing all of them at this many nodes.
+_NODES_PER_WALKED_LEVEL = 24
 
 
 def as_matrix(columns):
@@ -23,16 +25,12 @@ def as_matrix(columns):
 
 def leaf_values(trees, matrix):
     """Yield, tree by tree, the value of the leaf that each row reaches."""
-    slots, count = matrix.shape
     # NaN fails every comparison and so goes left; nodes that send nulls right read a copy that holds infinity.
-    values = np.concatenate([matrix, np.where(np.isnan(matrix), np.inf, matrix)]).ravel()
-    rows = np.arange(count)
+    columns = np.concatenate([matrix, np.where(np.isnan(matrix), np.inf, matrix)])
     for tree in trees:
-        start, node = (tree.slot + slots * ~tree.null_left) * count, 0
-        for _ in range(tree.depth):
-            goes_right = values.take(start.take(node) + rows) >= tree.threshold.take(node)
-            node = tree.children.take(2 * node + goes_right)
-        yield np.broadcast_to(tree.value.take(node), count)
+        is_small = len(tree.value) <= min(_NODES_PER_WALKED_LEVEL * tree.depth, 256)
+        leaf = (_test_every_node if is_small else _walk)(tree, columns, tree.slot + len(matrix) * ~tree.null_left)
+        yield np.broadcast_to(tree.value.take(leaf), matrix.shape[1])
 
 
 def predict(trees, matrix):
@@ -57,6 +55,25 @@ def shapley_values(trees, matrix, player_of_slot, players):
     return result
 
 
+def _walk(tree, columns, tested):
+    """Each row's leaf, found level by level. ``tested`` is the column that each node reads."""
+    count = columns.shape[1]
+    start, rows, node = tested * count, np.arange(count), 0
+    for _ in range(tree.depth):
+        goes_right = columns.take(start.take(node) + rows) >= tree.threshold.take(node)
+        node = tree.children.take(2 * node + goes_right)
+    return node
+
+
+def _test_every_node(tree, columns, tested, node=0):
+    """The same leaves as ``_walk``, from whole columns and so without lookups. Positions must fit a byte."""
+    if tree.is_leaf[node]:
+        return np.uint8(node)
+    left, right = (_test_every_node(tree, columns, tested, child) for child in tree.children[node].tolist())
+    goes_right = columns[tested[node]] >= tree.threshold[node]
+    return left ^ (goes_right.view(np.uint8) * (left ^ right))
+
+
 def _goes_right(tree, nodes, matrix):
     tested = matrix[tree.slot[nodes]]
     return (tested >= tree.threshold[nodes, None]) | (np.isnan(tested) & ~tree.null_left[nodes, None])
