@@ -29,7 +29,8 @@ def lookup_join(
     """Join ``rows``, of which one key may hold a large share, to a ``lookup`` with few rows per key.
 
     The rows of hot keys are not shuffled at all: they stay in their input partitions, and only their part of
-    ``lookup`` is broadcast. All other rows take an ordinary join.
+    ``lookup`` is broadcast. All other rows take an ordinary join. That reads ``rows`` more than once, so they
+    should be stored or checkpointed.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup is an inner, left, left_semi or left_anti join, not {how}")

@@ -72,7 +72,7 @@ def running_totals(
         within |= {running: F.sum(amount).over(so_far), total: F.sum(amount).over(whole)}
         completed[running] = F.col(running) + F.coalesce(F.col("_earlier")[amount], F.lit(0))
         completed[total] = F.coalesce(F.col("_whole")[amount], F.col(total))
-    joined = sliced.withColumns(within).join(F.broadcast(elsewhere), [_GROUP, _SLICE], "left")
+    joined = _task_per_slice(sliced).withColumns(within).join(F.broadcast(elsewhere), [_GROUP, _SLICE], "left")
     return joined.withColumns(completed).select(*rows.columns, *completed)
 
 
@@ -99,7 +99,8 @@ def preceding(
     is_continued = F.row_number().over(Window.partitionBy(_GROUP).orderBy(_SLICE)) > 1
     carry_in = ends.select(_GROUP, _SLICE, carried.alias("_carried"), is_continued.alias("_kept")).where("_kept")
     hot = (
-        sliced.withColumns(_last_before(values, [_GROUP, _SLICE], ["_id"]))
+        _task_per_slice(sliced)
+        .withColumns(_last_before(values, [_GROUP, _SLICE], ["_id"]))
         .join(F.broadcast(carry_in), [_GROUP, _SLICE], "left")
         .select(*rows.columns, *(F.coalesce(name, F.col("_carried")[name]).alias(name) for name in values))
     )
@@ -125,3 +126,8 @@ def _sliced(rows: DataFrame, groups: Sequence[str], order: Sequence[str | Column
         "_id": F.monotonically_increasing_id(),
     }
     return checkpointed(ranged.drop("_origin").withColumns(labels))
+
+
+def _task_per_slice(sliced: DataFrame) -> DataFrame:
+    """Left to a window's own shuffle, several slices could be hashed or coalesced into one task again."""
+    return sliced.repartitionById(max(sliced.rdd.getNumPartitions(), 1), _SLICE)

@@ -29,6 +29,8 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 
     Adaptive execution would find the size too, but only after it has begun to shuffle the large side.
     """
+    if is_auto_broadcast(rows):
+        return rows
     rows = checkpointed(rows)
     count, size = rows.agg(F.count("*"), F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
     return F.broadcast(rows) if fits_broadcast(count, size or 0) else rows

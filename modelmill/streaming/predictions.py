@@ -16,6 +16,7 @@ from modelmill.functions.numbers import finite
 from modelmill.functions.rules import any_null, first_match
 from modelmill.monitoring.spec import VERSION, MonitorSpec
 from modelmill.registry.store import Registry
+from modelmill.session import checkpointed
 from modelmill.sources.tables import Batch, Table
 from modelmill.streaming.sinks import Refresh, for_each_batch
 
@@ -50,7 +51,8 @@ def score_arrivals(
             return
         has_backlog = backlog.exists() and not backlog.read().isEmpty()
         due = arrived.unionByName(backlog.read()) if has_backlog else arrived
-        features = view.active_rows(profiles, log.unseen(due, row_id)).withColumn(VERSION, F.lit(version))
+        unscored = checkpointed(log.unseen(due, row_id))
+        features = view.active_rows(profiles, unscored).withColumn(VERSION, F.lit(version))
         log.append(model.predict(features, prediction).select(*logged, VERSION, prediction))
         if has_backlog:
             backlog.replace(arrived.where(F.lit(False)))

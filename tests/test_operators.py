@@ -47,7 +47,7 @@ def test_asof_join_spreads_a_hot_key_over_tasks(scattered):
     history = History(scattered.range(4000).selectExpr("0 as key", "id as since"), "since")
     joined = asof_join(spine, [history], ["key"], "at", max_rows_per_key=100)
     sizes = Counter(row[0] for row in joined.select(F.spark_partition_id(), "since").collect())
-    assert max(sizes.values()) <= 2100
+    assert max(sizes.values()) <= 700
 
 
 def test_asof_join_looks_histories_up_separately_and_honours_deletions(spark):
