@@ -15,7 +15,9 @@ def stacked(
     rows: DataFrame, keep: Sequence[str], values: Mapping[str, Column], name: str, value: str = "value"
 ) -> DataFrame:
     """One row per input row and entry of ``values``: the kept columns, the entry's name and its value."""
-    return rows.unpivot(list(keep), [column.alias(label) for label, column in values.items()], name, value)
+    # ``unpivot`` takes the first struct's word for which fields can be null, and so loses nulls in the others.
+    entries = (F.struct(F.lit(label).alias(name), column.alias(value)) for label, column in values.items())
+    return rows.select(*keep, F.inline(F.array(*entries)))
 
 
 def by_segment(rows: DataFrame, segments: Sequence[str]) -> DataFrame:

@@ -11,6 +11,7 @@ from modelmill.operators.joins import join_null_safe, left_join_many
 from modelmill.operators.ordered import equal_groups, numbered, running_totals
 from modelmill.operators.profiling import column_changes, profile_numbers
 from modelmill.operators.ranking import latest_per_key, top_distinct_per_group
+from modelmill.operators.reshape import stacked
 from modelmill.registry.promotions import default_periods
 from modelmill.sources.frames import SchemaError, literal_frame
 from tests.support import in_order, tuples
@@ -113,6 +114,12 @@ def test_joins(scattered):
     assert (None, "c", 2) in tuples(join_null_safe(parents, children, ["key"]))
 
 
+def test_stacking_keeps_a_null_field_that_the_first_struct_cannot_have(spark):
+    values = {"always": F.struct(F.col("id").alias("x")), "never": F.struct(F.lit(None).cast("bigint").alias("x"))}
+    counts = stacked(spark.range(2), [], values, "name").groupBy("name").agg(F.count("value.x"))
+    assert tuples(counts) == [("always", 2), ("never", 0)]
+
+
 def test_profile_of_even_odd_and_empty_columns(scattered):
     rows = [(1, 5.0, None), (2, 5.0, None), (4, -1.0, None), (9, None, None)]
     frame = literal_frame(scattered, rows, "even int, odd double, empty double")
