@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modelmill.functions.rules import decode
+from modelmill.operators.joins import join_null_safe, lookup_join
 from modelmill.operators.ordered import running_totals
 from modelmill.operators.reshape import stacked
 from modelmill.operators.sizing import fits_broadcast
@@ -102,9 +103,12 @@ class OneHotEncoder:
             known = self.vocabulary.where(F.col("column_name") == name).select(
                 F.col("category").alias("_category"), F.col("category_index").alias(f"_{name}_index")
             )
-            known = F.broadcast(known) if fits_broadcast(size, self.text_bytes[name]) else known
-            rows = rows.join(known, F.col(name).cast("string").eqNullSafe(F.col("_category")), "left").drop("_category")
-        return rows
+            rows = rows.withColumn("_category", F.col(name).cast("string"))
+            if fits_broadcast(size, self.text_bytes[name]):
+                rows = join_null_safe(rows, F.broadcast(known), ["_category"], "left")
+            else:
+                rows = lookup_join(rows, known, ["_category"], "left", join_null_safe)
+        return rows.drop("_category")
 
     def index(self, column: str) -> Column:
         """The category's position from 0; null for a value that training never saw."""

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from modelmill.operators import sizing
+from modelmill.operators.encoding import OneHotEncoder
 from modelmill.operators.joins import join_null_safe, lookup_join
 from modelmill.operators.ordered import preceding
 from modelmill.queries import features, features_sql, streams, streams_sql, subscribers, subscribers_sql
@@ -63,6 +64,16 @@ def test_a_few_long_rows_are_not_broadcast(scattered, monkeypatch, capsys):
         assert expected in capsys.readouterr().out
 
 
+def test_a_frequent_category_is_spread_when_the_vocabulary_is_too_large_to_broadcast(sensitive, monkeypatch):
+    monkeypatch.setattr(sizing, "MAX_BROADCAST_BYTES", 1000)
+    rows = skewed(sensitive).selectExpr("string(key) as category")
+    encoder = OneHotEncoder.fit(rows, ["category"])
+    found = encoder.indexed(rows).select("category", encoder.index("category"), F.spark_partition_id()).collect()
+    order = [*sorted({category for category, *_ in found} - {None}), None]
+    assert len(found) == 1800 and all(order[index] == category for category, index, _ in found)
+    assert max(Counter(task for *_, task in found).values()) <= 150
+
+
 def test_many_hot_keys_can_share_slices(scattered):
     rows = scattered.range(900).selectExpr("nullif(id % 13, 0) as key", "id", "if(id % 50 = 0, id, null) as value")
     earlier = partial(preceding, rows, ["key"], ["id"], {"earlier": "value"})
