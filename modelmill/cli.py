@@ -1,4 +1,4 @@
-"""The command line: run stages, keep tables current, or change a model's default version."""
+"""The command line: run stages, keep tables current, change a model's default version, or publish views."""
 
 from __future__ import annotations
 
@@ -11,7 +11,7 @@ from dataclasses import asdict
 
 from modelmill.config import PRESETS, Config, load_config, preset
 from modelmill.functions.dates import as_utc
-from modelmill.plans import promotion
+from modelmill.plans import promotion, publishing
 from modelmill.plans.project import DONE, Outcome, Project
 from modelmill.plans.refresh import FOLLOWERS
 from modelmill.plans.runner import STAGES, run_stages, stage_range
@@ -33,7 +33,11 @@ def promote(project: Project, options: argparse.Namespace) -> dict[str, Outcome]
     return {"promote": promotion.promote_by_name(project, options.version)}
 
 
-COMMANDS = {"run": run, "follow": follow, "promote": promote}
+def publish(project: Project, options: argparse.Namespace) -> dict[str, Outcome]:
+    return {"publish": publishing.publish_views(project, options.database)}
+
+
+COMMANDS = {"run": run, "follow": follow, "promote": promote, "publish": publish}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -78,6 +82,9 @@ def _parser() -> argparse.ArgumentParser:
 
     command = commands.add_parser("promote", parents=[shared], help="make a version the default, as in a rollback")
     command.add_argument("version", help="the name of a stored version of the configured model")
+
+    command = commands.add_parser("publish", parents=[shared], help="point catalog views at the current results")
+    command.add_argument("database", help="an existing database of the session's catalog")
     return parser
 
 

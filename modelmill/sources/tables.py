@@ -142,6 +142,14 @@ class Table:
         """Whether an upsert has recorded this batch or a later one of its stream."""
         return self._head().last_batches.get(batch.stream, -1) >= batch.number
 
+    def expose_as(self, view: str) -> None:
+        """Create or replace a catalog view of the current rows. They are copied only if they lie in several folders."""
+        if len(self._head().parts) != 1:
+            self.replace(self.read())
+        location = Folder(self.spark, self._locate(self._head().parts[0].rows)).qualified()
+        name = ".".join(map(_quoted, view.split(".")))
+        self.spark.sql(f"create or replace view {name} as select * from parquet.{_quoted(location)}")
+
     def superseded(self) -> list[str]:
         """Data folders that the current commit does not use, for a retention job to remove while no job runs."""
         live = {name for part in self._head().parts for name in (part.rows, part.retracted)}
@@ -233,3 +241,7 @@ class Table:
 
 def _commit_name(number: int) -> str:
     return f"{number:012d}.json"
+
+
+def _quoted(identifier: str) -> str:
+    return "`" + identifier.replace("`", "``") + "`"
