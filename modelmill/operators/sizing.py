@@ -32,8 +32,13 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     if is_auto_broadcast(rows):
         return rows
     rows = checkpointed(rows)
+    return F.broadcast(rows) if is_small(rows) else rows
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether ``rows`` fit a broadcast, measured by reading them."""
     count, size = rows.agg(F.count("*"), F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
-    return F.broadcast(rows) if fits_broadcast(count, size or 0) else rows
+    return fits_broadcast(count, size or 0)
 
 
 def is_auto_broadcast(rows: DataFrame) -> bool:
