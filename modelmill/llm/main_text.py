@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modelmill.llm.frames import or_empty
-from modelmill.llm.markup import Line, text_lines
+from modelmill.llm.markup import PAGE, Box, Line, text_lines
 from modelmill.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -53,21 +53,23 @@ class LineBlocks:
         if not hills:
             return ""
         main = max(hills, key=lambda hill: hill.mass * (_HEADLINE_ADVANTAGE if _has_headline(lines, hill) else 1))
-        # An article continues after a dive only in its own container, or by a new surge in one of the same kind.
         box = _box(lines[main.first])
-        parts = [
-            hill
-            for hill in hills
-            if _box(lines[hill.first]) == box or (hill.peak >= self.surge and _box(lines[hill.first])[1] == box[1])
-        ]
-        first, last = parts[0].first, parts[-1].last
+        ends = [main.first, main.last]
+        for hill in hills:
+            # An article resumes after a dive within a container of its own, or by a surge in one of the same kind.
+            own = _box(lines[hill.first])
+            if (own == box != PAGE) or (own.kind == box.kind and hill.peak >= self.surge):
+                ends += hill.first, hill.last
+        if lines[main.first].place.rank == 3:
+            ends += (index for index, line in enumerate(lines) if _box(line) == box)
+        first, last = min(ends), max(ends)
         if first and lines[first - 1].place.in_headline:
             first -= 1
         kept = (lines[index] for index in range(first, last + 1) if index not in dived)
         return "\n".join(line.text for line in kept if _length(line) or line.links < _LINKS_IN_A_MENU_BAR)
 
     def _hills(self, lines: list[Line]) -> tuple[list[_Hill], set[int]]:
-        """The stretches between dives, and the lines that lie in a dive."""
+        """The stretches between dives, and the lines that cause a dive by being nothing but links."""
         column = []
         for index, line in enumerate(lines):
             if index and _box(line) != _box(lines[index - 1]):
@@ -83,7 +85,8 @@ class LineBlocks:
             if rise is None and length:
                 rise = row
             elif not total:
-                dived.update(column[row : row + self.window])
+                if None not in column[row : row + self.window]:
+                    dived.update(column[row : row + self.window])
                 if rise is not None:
                     hills.append(_Hill(column[rise], column[row - 1], peak, sum(lengths[rise:row])))
                 rise, peak = None, 0
@@ -117,10 +120,10 @@ def extract_pages(
 
 
 def _length(line: Line) -> int:
-    """A line's weight in the sums. A lone link inside an article is part of it, not a menu."""
+    """A line's weight in the sums."""
     if line.place.in_headline or line.link_chars < _LINK_SHARE_OF_MENUS * sum(map(len, _words(line))):
         return max(len(line.text) - line.link_chars, 1)
-    return int(line.place.rank == 3 and line.links < _LINKS_IN_A_MENU_BAR)
+    return 0
 
 
 def _words(line: Line) -> list[str]:
@@ -128,7 +131,7 @@ def _words(line: Line) -> list[str]:
     return [word for word in line.text.split() if any(map(str.isalnum, word))] if line.links else [line.text]
 
 
-def _box(line: Line) -> tuple:
+def _box(line: Line) -> Box:
     """A container that holds text directly stands for a paragraph of the container around it."""
     return line.place.box if line.place.in_paragraph or line.place.rank > 1 else line.place.outer_box
 

@@ -13,10 +13,10 @@ from modelmill.session import ship_with_tasks
 ship_with_tasks(__name__)
 
 # HTML elements by their role.
-CONTAINERS = frozenset("article body center div main section td".split())
+CONTAINERS = frozenset("article center div main section td".split())
 BLOCKS = CONTAINERS | frozenset(
-    """address aside blockquote br caption dd details dialog dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5
-    h6 header hr html li menu nav ol p pre summary table tbody tfoot th thead tr ul""".split()
+    """address aside blockquote body br caption dd details dialog dl dt fieldset figcaption figure footer form h1 h2 h3
+    h4 h5 h6 header hr html li menu nav ol p pre summary table tbody tfoot th thead tr ul""".split()
 )
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 FURNITURE = frozenset("aside audio button canvas dialog footer label menu nav object select svg template video".split())
@@ -46,16 +46,26 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
+class Box(NamedTuple):
+    """A container: where it opens, and its ``kind``, which is the same for its like-named siblings."""
+
+    position: int
+    kind: tuple
+
+
+PAGE = Box(-1, ())
+
+
 class Place(NamedTuple):
     """What an element and its ancestors say about the text inside it.
 
-    ``box`` and ``outer_box`` are the positions of the two nearest containers, each with its kind. ``rank`` is how
-    clearly the text is declared to be content: 3 in an article, 2 in the main part, 1 by a name, else 0.
+    ``box`` and ``outer_box`` are the two nearest containers. ``rank`` is how clearly the text is declared to be
+    content: 3 in an article, 2 in the main part, 1 by a name, else 0.
     """
 
     name: str = ""
-    box: tuple = (-1, ())
-    outer_box: tuple = (-1, ())
+    box: Box = PAGE
+    outer_box: Box = PAGE
     rank: int = 0
     in_furniture: bool = False
     in_form: bool = False
@@ -133,7 +143,7 @@ def _inside(parent: Place, name: str, description: tuple[frozenset[str], bool],
     is_box = name in CONTAINERS and (parent.rank < 2 or rank > parent.rank)
     return Place(
         name,
-        box=(position, (name, words, depth)) if is_box else parent.box,
+        box=Box(position, (name, words, depth)) if is_box else parent.box,
         outer_box=parent.box if is_box else parent.outer_box,
         rank=max(rank, parent.rank),
         in_furniture=is_furniture or (parent.in_furniture and name != "main"),

@@ -5,13 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from modelmill.llm.addresses import path_of
+from modelmill.llm.addresses import host_of, path_of
 from modelmill.llm.contamination import find_contamination
 from modelmill.llm.exact_copies import copy_groups
 from modelmill.llm.frames import attach, or_empty
 from modelmill.llm.host_reputation import Rule, judge_urls
-from modelmill.llm.main_text import extract_pages
+from modelmill.llm.language_id import TrigramModel, declared_language, identify_languages
+from modelmill.llm.language_model import LanguageModel
+from modelmill.llm.main_text import extract_pages, main_text
 from modelmill.llm.packing import pack
+from modelmill.llm.personal_data import find_personal_data, listed
+from modelmill.llm.repeats import remove_repeats
+from modelmill.llm.similarity_join import similarity_join
+from modelmill.llm.span_examples import planted_examples
+from modelmill.llm.span_model import SpanModel
 from modelmill.llm.tokens import token_pieces, tokenizer_file
 from modelmill.sources.inputs import read_source, spread
 
@@ -26,6 +33,36 @@ URL_RULES = (
 )
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is to a model of six sevenths of them, beside the score by word counts alone."""
+    documents = read_source(spark, data_dir, "documents")
+    is_held_out = (F.crc32(F.col("doc_id").cast("string")) % 7).eqNullSafe(2)
+    model = LanguageModel.fit(documents.where(~is_held_out))
+    return model.score(spread(documents)).select(
+        "doc_id",
+        is_held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        "perplexity",
+    )
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The personal data in every document: all spans, and the counts and checksum of those that their format proves."""
+    documents = read_source(spark, data_dir, "documents")
+    found = find_personal_data(spread(documents), SpanModel.fit(planted_examples(documents)))
+    certain = F.filter("spans", lambda span: span.certain)
+    counts = (
+        (F.size(certain) - F.size(F.array_remove(certain.kind, kind))).cast("long").alias(f"n_{kind}")
+        for kind in ("email", "ip", "card", "phone")
+    )
+    checksum = F.sha2(listed(certain), 256).alias("base_sha256")
+    return found.select("doc_id", *counts, checksum, listed(F.col("spans")).alias("spans"))
+
+
 def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every piece of every document goes in the training sequences."""
     return packing_manifest(read_source(spark, data_dir, "documents"))
@@ -37,18 +74,42 @@ def packing_manifest(documents: DataFrame) -> DataFrame:
     return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
+def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document and every page, by a model of the labelled documents.
+
+    A page brings its markup's declaration and its address. A document has only its source, which stands for the host.
+    """
+    documents, pages = (spread(read_source(spark, data_dir, name)) for name in ("documents", "pages"))
+    of_pages = pages.select("page_id", main_text("html"), host_of("url"), declared_language("html"))
+    texts = documents.select("doc_id", "text", F.col("source").alias("host")).unionByName(
+        of_pages.toDF("page_id", "text", "host", "declared"), allowMissingColumns=True
+    )
+    return identify_languages(texts, TrigramModel.fit(documents), ["doc_id", "page_id"], host="host", declared="declared")
+
+
 def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of every page, and its length."""
     articles = extract_pages(spread(read_source(spark, data_dir, "pages")))
     return articles.withColumn("n_chars", F.length("text").cast("long"))
 
 
+def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's class of near copies, and how many documents it is linked to."""
+    return similarity_join(spread(read_source(spark, data_dir, "documents"))).classes()
+
+
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the one that stays for it: of identical texts, that with the largest id."""
     checksum = F.sha2(or_empty("text"), 256).alias("text_sha256")
     return copy_groups(read_source(spark, data_dir, "documents"), [checksum], keep_largest=True)
 
 
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document lie in repeated passages, and the checksum of what is left."""
+    left = remove_repeats(spread(read_source(spark, data_dir, "documents")))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"), "n_passages")
+
+
 def url_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page, by rule or else by its host's record.
 
