@@ -49,7 +49,12 @@ def load_config(path: str | Path) -> Config:
 @cache
 def preset(name: str) -> Config:
     """One of the configurations that come with the package."""
-    return parse_config((resources.files("modelmill") / "conf" / f"{name}.yml").read_text(encoding="utf-8"))
+    return parse_config(_packaged(name))
+
+
+def search_preset(name: str) -> SearchSpace:
+    """A ``search`` section that comes with the package."""
+    return _build(SearchSpace, yaml.safe_load(_packaged(name)), name)
 
 
 def parse_config(text: str) -> Config:
@@ -57,6 +62,10 @@ def parse_config(text: str) -> Config:
     return _build(Config, yaml.safe_load(text), "configuration")
 
 
+def _packaged(name: str) -> str:
+    return (resources.files("modelmill") / "conf" / f"{name}.yml").read_text(encoding="utf-8")
+
+
 def _build(kind: type, settings: Any, section: str) -> Any:
     if get_origin(kind) is Sequence and not isinstance(settings, list):
         raise ValueError(f"{section} must be a list")

@@ -1,8 +1,8 @@
-"""The histogram cells of a training set, each of which stands for one candidate split."""
+"""The codes that stand for a training set's values, each of which is one candidate split."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from types import SimpleNamespace
 
@@ -15,64 +15,81 @@ from modelmill.operators.ordered import running_totals
 from modelmill.operators.quantiles import value_counts
 from modelmill.operators.ranking import top_per_group
 from modelmill.operators.reshape import stacked
+from modelmill.sources.frames import literal_frame
+
+# An input with more categories is summed by a shuffle instead of in the histogram. The trees are the same either way.
+MAX_HISTOGRAM_CATEGORIES = 512
 
 
 @dataclass(frozen=True)
 class Resolution:
-    """The quantile bins of a number, and how many categories have a bin of their own; rarer ones share one more."""
+    """The quantile bins between which a number can be split. Every category can be split off, however rare."""
 
-    numeric_bins: int = 32
-    category_bins: int = 255
+    numeric_bins: int = 256
 
     def __post_init__(self):
-        if self.numeric_bins < 2 or self.category_bins < 1:
-            raise ValueError("a split needs at least two numeric bins, or one category")
+        if self.numeric_bins < 2:
+            raise ValueError("a split needs at least two numeric bins")
 
 
 DEFAULT_RESOLUTION = Resolution()
 
 
 class Bins:
-    """Lays all inputs' bins side by side as cells. Each input has a cell for null and then its bins in order.
-
-    A number's cell stands for the split that sends the bins up to it left; a category's, for sending it left alone.
-    """
-
-    def __init__(self, lower_edges: Mapping[str, Sequence[float]], categories: Mapping[str, Sequence[str]]):
-        self._categories = categories
-        self._names = [*lower_edges, *categories]
-        self.edges = [np.array(values) for values in lower_edges.values()]
-        self.edges += [np.arange(len(values) + 1.0) for values in categories.values()]
-        sizes = [len(edges) + 1 for edges in self.edges]
-        self.offsets = np.cumsum([0, *sizes])
-
-        tests = [(value, None) for values in lower_edges.values() for value in (*values, None)]
-        tests += [(None, value) for values in categories.values() for value in (None, None, *values)]
-        threshold, category = zip(*tests)
-        feature = np.repeat(np.arange(len(sizes)), sizes)
-        # What a stored node says for each cell's split: its feature, threshold and category.
-        self.tests = [pa.array(self._names).take(feature), pa.array(threshold, "double"), pa.array(category, "string")]
-        self.is_candidate = np.array([test != (None, None) for test in tests])
-        self.is_category = np.array([value is not None for value in category])
-
-        null_cell = self.offsets[feature]
-        first_left = np.where(self.is_category, np.arange(len(tests)), null_cell + 1)
-        self.layout = SimpleNamespace(width=len(tests), feature=feature, null_cell=null_cell, first_left=first_left)
-
-    @classmethod
-    def fit(cls, rows: DataFrame, numeric: Sequence[str], text: Sequence[str], resolution: Resolution) -> Bins:
-        return cls(
-            _lower_edges(rows, numeric, resolution.numeric_bins) if numeric else {},
-            _common_categories(rows, text, resolution.category_bins) if text else {},
+    """Codes a number by its bin, and a category by the rank of its hash or, for a wide input, by that hash itself."""
+
+    def __init__(self, rows: DataFrame, numeric: Sequence[str], text: Sequence[str], resolution: Resolution):
+        self._rows, self._numeric, self._text = rows, list(numeric), list(text)
+        lower_edges = _lower_edges(rows, numeric, resolution.numeric_bins) if numeric else {}
+        first = top_per_group(self._categories(), ["column_name"], ["hash"], MAX_HISTOGRAM_CATEGORIES + 1) if text else None
+        found = sorted(first.select("hash", "column_name", "value").collect()) if text else []
+        self._category_of = {row.hash: row.value for row in found}
+        hashes = [np.array([row.hash for row in found if row.column_name == name], np.int64) for name in text]
+
+        self.edges = [np.array(values, float) for values in lower_edges.values()]
+        self.edges += [known if len(known) <= MAX_HISTOGRAM_CATEGORIES else None for known in hashes]
+        self.layout = SimpleNamespace(
+            is_text=np.arange(len(self.edges)) >= len(numeric),
+            wide=np.array([edges is None for edges in self.edges]),
+            offsets=np.cumsum([0, *(2 if edges is None else len(edges) + 1 for edges in self.edges)]),
         )
 
     def columns(self) -> list[Column]:
-        """The inputs as doubles to look up in ``edges``; text becomes its rank from 1, or 0 if it is rare."""
-        ranks = {
-            name: F.array_position(F.lit(values).cast("array<string>"), F.col(name))
-            for name, values in self._categories.items()
-        }
-        return [ranks.get(name, F.col(name)).cast("double").alias(name) for name in self._names]
+        """The inputs as values to look up in ``edges``: numbers as doubles, and text as its hash."""
+        numbers = (F.col(name).cast("double").alias(name) for name in self._numeric)
+        return [*numbers, *(_hash(F.col(name)).alias(name) for name in self._text)]
+
+    def tests(self, inputs: np.ndarray, codes: np.ndarray) -> list[pa.Array]:
+        """What stored nodes say for these splits: their feature, threshold and category. An input of -1 is a leaf."""
+        thresholds, hashes = np.zeros(len(codes)), np.zeros(len(codes), np.int64)
+        for index, edges in enumerate(self.edges):
+            own = np.flatnonzero(inputs == index)
+            if self.layout.is_text[index]:
+                hashes[own] = codes[own] if edges is None else edges[codes[own] - 1]
+            else:
+                thresholds[own] = edges[codes[own]]
+        tested, places = np.unique(hashes, return_inverse=True)
+        return [
+            pa.array([*self._numeric, *self._text]).take(pa.array(inputs, mask=inputs < 0)),
+            pa.array(thresholds, mask=(inputs < 0) | (hashes > 0)),
+            pa.array(self._categories_with(tested.tolist()), pa.string()).take(places),
+        ]
+
+    def _categories_with(self, hashes: list[int]) -> list[str | None]:
+        """Of a wide input, only the categories that trees test are ever fetched."""
+        if unknown := [(value,) for value in hashes if value and value not in self._category_of]:
+            wanted = F.broadcast(literal_frame(self._rows.sparkSession, unknown, "hash bigint"))
+            self._category_of.update(self._categories().join(wanted, "hash").select("hash", "value").collect())
+        return [self._category_of.get(value) for value in hashes]
+
+    def _categories(self) -> DataFrame:
+        values = stacked(self._rows, [], {name: F.col(name) for name in self._text}, "column_name")
+        return values.dropna().distinct().withColumn("hash", _hash(F.col("value")))
+
+
+def _hash(category: Column) -> Column:
+    """A positive number for a category, and 0 for null."""
+    return F.when(category.isNull(), 0).otherwise(F.shiftrightunsigned(F.xxhash64(category), 2) + 1)
 
 
 def _lower_edges(rows: DataFrame, columns: Sequence[str], count: int) -> dict[str, list[float]]:
@@ -80,19 +97,7 @@ def _lower_edges(rows: DataFrame, columns: Sequence[str], count: int) -> dict[st
     ranks = running_totals(value_counts(rows, columns).dropna(), ["column_name"], ["value"], ["n"])
     # Binning a value by its middle rank gives a frequent one a bin of its own.
     part = F.floor((F.col("n_running") - F.col("n") / 2) / F.col("n_total") * count)
-    return _ordered_by_column(ranks.groupBy("column_name", part).min("value"), columns)
-
-
-def _common_categories(rows: DataFrame, columns: Sequence[str], count: int) -> dict[str, list[str]]:
-    values = stacked(rows, [], {name: F.col(name) for name in columns}, "column_name").dropna()
-    counts = values.groupBy("column_name", "value").count()
-    commonest = top_per_group(counts, ["column_name"], [F.desc("count"), "value"], count)
-    return _ordered_by_column(commonest.select("column_name", "place", "value"), columns)
-
-
-def _ordered_by_column(bins: DataFrame, columns: Sequence[str]) -> dict[str, list]:
-    """Gather rows of (column, position, value), one per bin, into a list for each column."""
     found = {name: [] for name in columns}
-    for name, _, value in sorted(bins.collect()):
+    for name, _, value in sorted(ranks.groupBy("column_name", part).min("value").collect()):
         found[name].append(value)
     return found

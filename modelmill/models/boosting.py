@@ -1,25 +1,25 @@
 """Data-parallel gradient boosting with an L2 leaf penalty and a learned branch for nulls.
 
-MLlib's boosted trees offer neither. Here the training rows are binned once and stay cached on the executors. Each
-pass over them is one Spark job that sums residuals per leaf and bin and merges the sums in a tree of reducers; only
-that histogram comes back, and its size does not depend on the number of rows. Several models can share the passes.
-
-A pass deepens a tree by one level, so trees grown one after another need ``trees * depth`` passes: 5,000 for 500
-trees of depth 10. In a long fit a new tree therefore starts in every pass while the earlier ones are still growing,
-which takes one pass per tree. The upper splits of such a tree are chosen on residuals that are at most ``depth - 1``
-trees old; its last splits and all its leaf values always use the exact residuals. Fits of fewer than twenty trees
-grow them strictly one after another.
+MLlib's boosted trees offer neither. Here the training rows are coded once and stay cached on the executors, and the
+trees of a model grow strictly one after another. Several models can share the work, a tree of each per round:
+
+- A pass over the rows sums residuals by open leaf and code, and merges the sums in a tree of reducers. Only that
+  histogram comes back, and its size does not depend on the number of rows.
+- Inputs with too many categories for a histogram are summed by a shuffle, of which only each leaf's best split returns.
+- Once leaves hold no more than a task's share of the rows, one shuffle by leaf lets tasks finish their subtrees side by
+  side (Panda et al., 2009). That saves a pass for every level that was left.
+
+All three apply the same search to the same sums, so the sizes that choose between them never change a tree.
 """
 
 from __future__ import annotations
 
+import heapq
 import math
 import random
 from collections import deque
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from functools import partial
-from itertools import accumulate, pairwise
 from types import SimpleNamespace
 
 import numpy as np
@@ -31,38 +31,23 @@ from pyspark.sql import functions as F
 from modelmill.models import histograms
 from modelmill.models.binning import DEFAULT_RESOLUTION, Bins, Resolution
 from modelmill.models.forest import NODE_TYPE, Forest
-from modelmill.models.splits import TIE_TOLERANCE, Splits, best_splits
+from modelmill.models.growth import BoostParams, GrowingTree
+from modelmill.models.splits import TIE_TOLERANCE, new_leaves
 from modelmill.session import SerializedOnce, checkpoint_folder
 
 SQUARED_ERROR, LOGISTIC = "squared_error", "logistic"
 
 _MIN_ROWS_PER_TASK, _MAX_ROWS_PER_TASK = 60_000, 2_000_000
 _HISTOGRAMS_PER_MERGE = 12
-# A task holds a histogram of leaves times cells for each model; this many take half a gigabyte.
-_MAX_HISTOGRAM_CELLS = 1 << 25
+# A pass counts as many leaves as fit in this many cells, at 16 bytes each; the others wait for the next.
+_CELLS_PER_PASS = 1 << 22
+# A task that finishes subtrees gets about this many values, of rows times inputs.
+_VALUES_PER_SUBTREE_TASK = 1 << 21
 # Tasks replay finished trees until their levels add up to this, and then the scores are cached anew.
-_LEVELS_PER_CACHE = 80
+_LEVELS_PER_CACHE = 40
 _CACHES_PER_CHECKPOINT = 12
 
 
-@dataclass(frozen=True)
-class BoostParams:
-    """``eta`` shrinks every leaf, ``subsample`` is each tree's share of the rows, ``reg_lambda`` the L2 penalty."""
-
-    max_depth: int = 6
-    eta: float = 0.3
-    n_estimators: int = 100
-    subsample: float = 1.0
-    reg_lambda: float = 1.0
-    random_state: int = 0
-
-    def __post_init__(self):
-        if self.max_depth < 1 or self.n_estimators < 0 or self.reg_lambda < 0:
-            raise ValueError(f"max_depth must be positive, and n_estimators and reg_lambda not negative: {self}")
-        if not (0 < self.eta <= 1 and 0 < self.subsample <= 1):
-            raise ValueError(f"eta and subsample must be above 0 and at most 1: {self}")
-
-
 class Booster:
     """A training set, binned and cached, on which any number of models can be fitted, also from several threads.
 
@@ -89,24 +74,29 @@ class Booster:
         logistic = objective == LOGISTIC
         self._base_score = _log_odds(mean) if logistic else mean
         self._least_gain = variance * TIE_TOLERANCE
-        self._bins = Bins.fit(rows, numeric, text, resolution)
+        self._bins = Bins(rows, numeric, text, resolution)
+        self.passes = 0
 
-        spark = rows.sparkSession
+        spark, layout = rows.sparkSession, self._bins.layout
         checkpoint_folder(spark)
-        busy = min(spark.sparkContext.defaultParallelism, math.ceil(self.row_count / _MIN_ROWS_PER_TASK))
-        tasks = max(2, busy, math.ceil(self.row_count / _MAX_ROWS_PER_TASK))
-        self._reduce_depth = math.ceil(math.log(tasks, _HISTOGRAMS_PER_MERGE))
+        self._cores = spark.sparkContext.defaultParallelism
+        busy = min(self._cores, math.ceil(self.row_count / _MIN_ROWS_PER_TASK))
+        self._tasks = max(2, busy, math.ceil(self.row_count / _MAX_ROWS_PER_TASK))
+        self._rows_per_subtree_task = _VALUES_PER_SUBTREE_TASK / len(layout.is_text)
         numbers = rows.select(F.xxhash64(*keys).alias("_draw"), target.alias(label), *self._bins.columns())
-        pack = partial(
-            histograms.pack_blocks, edges=self._bins.edges, offsets=self._bins.offsets, base_score=self._base_score
-        )
+        pack = partial(histograms.pack_blocks, edges=self._bins.edges, base_score=self._base_score)
         # The passes use the RDD interface: planning a query for each would take longer than many of them run.
-        packed = numbers.repartition(tasks, "_draw").mapInArrow(pack, "block binary")
+        packed = numbers.repartition(self._tasks, "_draw").mapInArrow(pack, "block binary")
         self._blocks = packed.rdd.map(histograms.unpack_block).persist(StorageLevel.MEMORY_AND_DISK)
         self._blocks.checkpoint()
         self._blocks.count()
-        self._count = SerializedOnce(partial(histograms.leaf_histograms, layout=self._bins.layout, logistic=logistic))
-        self._merge = SerializedOnce(histograms.add_histograms)
+
+        self._count = _task(histograms.leaf_histograms, layout=layout, logistic=logistic)
+        self._merge = _task(histograms.add_histograms)
+        self._sum_categories = _task(histograms.category_sums, layout=layout, logistic=logistic, parts=self._tasks)
+        self._search_categories = _task(histograms.best_categories, layout=layout)
+        self._deal_rows = _task(histograms.rows_by_task, logistic=logistic)
+        self._grow_subtrees = _task(histograms.grow_subtrees, layout=layout)
 
     def __enter__(self) -> Booster:
         return self
@@ -114,38 +104,92 @@ class Booster:
     def __exit__(self, *_) -> None:
         self._blocks.unpersist()
 
-    def fit(self, params: BoostParams, overlap: int | None = None) -> Forest:
-        """Fit one model; tree 0 is the base score. At most ``overlap`` trees grow at once, by default a tenth."""
-        ((_, forest),) = self.fit_together({"only": params}, overlap)
+    def fit(self, params: BoostParams) -> Forest:
+        """Fit one model; tree 0 is the base score."""
+        ((_, forest),) = self.fit_together({"only": params})
         return forest
 
-    def fit_together(
-        self, models: Mapping[str, BoostParams], overlap: int | None = None
-    ) -> Iterator[tuple[str, Forest]]:
+    def fit_together(self, models: Mapping[str, BoostParams]) -> Iterator[tuple[str, Forest]]:
         """Fit several named models in the same passes over the rows, and yield each as soon as it is complete."""
-        depth = max((params.max_depth for params in models.values()), default=0)
-        if min(2**depth, self.row_count * depth) * self._bins.layout.width > _MAX_HISTOGRAM_CELLS:
-            raise ValueError(f"trees of depth {depth} over these inputs need a histogram too large for a task")
-        base = pa.array([{"leaf_value": self._base_score, "cover": self.row_count}], NODE_TYPE)
-        fits = {name: _Fit(params, self._bins, base, overlap) for name, params in models.items()}
-        with _ScoredBlocks(self._blocks, self._bins.layout, fits) as scored:
+        layout, base = self._bins.layout, (new_leaves([1], self.row_count, 0), np.array([self._base_score]))
+        small_leaf = min(self.row_count / self._tasks, self._rows_per_subtree_task)
+        seeds = {name: random.Random(params.random_state) for name, params in models.items()}
+        grown = {name: [base] for name in models}
+        with _ScoredBlocks(self._blocks, models) as scored:
             while True:
-                for name in [name for name, fit in fits.items() if fit.is_complete]:
+                for name in [name for name, trees in grown.items() if len(trees) > models[name].n_estimators]:
                     del scored.pending[name]
-                    yield name, fits.pop(name).forest()
-                if not fits:
+                    yield name, self._forest(grown.pop(name))
+                if not grown:
                     return
-                growing = {name: fit.trees_for_next_pass() for name, fit in fits.items()}
-                count = partial(self._count, finished=scored.pending, growing=growing)
-                found = scored.blocks.mapPartitions(count).treeReduce(self._merge, self._reduce_depth)
-                scored.add({name: fit.deepen(found[name], self._least_gain) for name, fit in fits.items()})
+                trees = {
+                    name: GrowingTree(models[name], seeds[name].getrandbits(64) | 1, layout, self._least_gain, small_leaf)
+                    for name in grown
+                }
+                while growing := {name: tree for name, tree in trees.items() if tree.needs_histograms}:
+                    self._split_large_leaves(scored, growing)
+                self._finish_small_leaves(scored, {name: tree for name, tree in trees.items() if len(tree.set_aside)})
+                for name, tree in trees.items():
+                    nodes, values = tree.finished()
+                    grown[name].append((nodes, values))
+                    routes = histograms.routes_of(nodes, layout.is_text)
+                    scored.pending[name].append(SimpleNamespace(**vars(routes), value=values))
+                scored.end_round()
+
+    def _split_large_leaves(self, scored: _ScoredBlocks, trees: Mapping[str, GrowingTree]) -> None:
+        layout, depth = self._bins.layout, math.ceil(math.log(self._tasks, _HISTOGRAMS_PER_MERGE))
+        limit = max(1, _CELLS_PER_PASS // (len(trees) * layout.offsets[-1]))
+        wanted = {name: tree.leaves_to_count(limit) for name, tree in trees.items()}
+        found = self._scan(scored, self._count, wanted).treeReduce(self._merge, depth)
+        counted = {name: tree.take_histograms(found[name]) for name, tree in trees.items()}
+        if layout.wide.any():
+            dealt = self._scan(scored, self._sum_categories, counted).partitionBy(self._tasks, int)
+            for name, splits in dealt.mapPartitions(partial(self._search_categories, growths=counted)).collect():
+                trees[name].propose(splits)
+        for tree in trees.values():
+            tree.split()
+
+    def _finish_small_leaves(self, scored: _ScoredBlocks, trees: Mapping[str, GrowingTree]) -> None:
+        if not trees:
+            return
+        sizes = np.concatenate([tree.set_aside["count"] for tree in trees.values()])
+        # More tasks than it takes to match the largest leaf would not finish any sooner.
+        useful = min(self._cores, math.ceil(sizes.sum() / sizes.max()))
+        count = max(useful, math.ceil(sizes.sum() / self._rows_per_subtree_task))
+        tasks = np.split(_balanced(sizes, count), np.cumsum([len(tree.set_aside) for tree in trees.values()]))
+        wanted = {name: tree.for_tasks(tree.set_aside, tasks=own) for (name, tree), own in zip(trees.items(), tasks)}
+        dealt = self._scan(scored, self._deal_rows, wanted).partitionBy(count, int)
+        subtrees = dealt.mapPartitions(partial(self._grow_subtrees, growths=wanted)).collect()
+        for name, tree in trees.items():
+            tree.graft(*(nodes for model, nodes in subtrees if model == name))
+
+    def _scan(self, scored: _ScoredBlocks, task: Callable, growths: Mapping[str, SimpleNamespace]) -> RDD:
+        self.passes += 1
+        finished = {name: scored.pending[name] for name in growths}
+        return scored.blocks.mapPartitions(partial(task, finished=finished, growths=growths))
+
+    def _forest(self, trees: Sequence[tuple[np.ndarray, np.ndarray]]) -> Forest:
+        nodes, values = (np.concatenate(parts) for parts in zip(*trees))
+        left = np.concatenate([np.searchsorted(tree["id"], 2 * tree["id"]) for tree, _ in trees])
+        is_leaf = nodes["input"] < 0
+        fields = [
+            *self._bins.tests(nodes["input"], nodes["code"]),
+            pa.array(nodes["null_left"], mask=is_leaf),
+            pa.array(left, pa.int32(), mask=is_leaf),
+            pa.array(left + 1, pa.int32(), mask=is_leaf),
+            pa.array(values, mask=~is_leaf),
+            pa.array(nodes["count"].astype(np.int64)),
+        ]
+        starts = np.cumsum([0, *(len(tree) for tree, _ in trees)], dtype=np.int32)
+        stored = pa.ListArray.from_arrays(starts, pa.StructArray.from_arrays(fields, fields=list(NODE_TYPE)))
+        return Forest(pa.table({"tree_index": np.arange(len(trees), dtype=np.int32), "nodes": stored}))
 
 
 class _ScoredBlocks:
     """The cached blocks, and each model's ``pending`` trees: finished, but not yet part of the cached scores."""
 
-    def __init__(self, blocks: RDD, layout: SimpleNamespace, models: Iterable[str]):
-        self.blocks, self._layout = blocks, layout
+    def __init__(self, blocks: RDD, models: Iterable[str]):
+        self.blocks, self._with_trees = blocks, _task(histograms.with_trees)
         self.pending: dict[str, list[SimpleNamespace]] = {name: [] for name in models}
         self._caches: deque[RDD] = deque()
         self._generation = 0
@@ -156,15 +200,14 @@ class _ScoredBlocks:
     def __exit__(self, *_) -> None:
         self._release(keep=0)
 
-    def add(self, finished: Mapping[str, list[SimpleNamespace]]) -> None:
-        """Take the trees that a pass finished. That pass has filled the newest cache, so older ones can go."""
+    def end_round(self) -> None:
+        """The round has filled the newest cache, so older ones can go."""
         self._release(keep=1)
-        self.pending = {name: trees + finished[name] for name, trees in self.pending.items()}
         if sum(max(tree.depth, 1) for trees in self.pending.values() for tree in trees) < _LEVELS_PER_CACHE:
             return
         # As a broadcast, the trees stay out of the lineage that every later task carries.
-        trees, layout, with_trees = self.blocks.context.broadcast(self.pending), self._layout, histograms.with_trees
-        self.blocks = self.blocks.map(lambda block: with_trees(block, trees.value, layout))
+        trees, with_trees = self.blocks.context.broadcast(self.pending), self._with_trees
+        self.blocks = self.blocks.map(lambda block: with_trees(block, trees.value))
         self._caches.append(self.blocks.persist(StorageLevel.MEMORY_AND_DISK))
         self.pending, self._generation = {name: [] for name in self.pending}, self._generation + 1
         if self._generation % _CACHES_PER_CHECKPOINT == 0:
@@ -175,93 +218,17 @@ class _ScoredBlocks:
             self._caches.popleft().unpersist()
 
 
-class _Fit:
-    """One model's trees: those waiting to start, those growing, and the finished ones."""
-
-    def __init__(self, params: BoostParams, bins: Bins, base: pa.StructArray, overlap: int | None):
-        self._params, self._bins = params, bins
-        self._overlap = overlap or max(1, params.n_estimators // 10)
-        seeds = random.Random(params.random_state)
-        self._waiting = deque(_Tree(params, seeds.getrandbits(64) | 1) for _ in range(params.n_estimators))
-        self._growing: deque[_Tree] = deque()
-        self._finished = [base]
-
-    @property
-    def is_complete(self) -> bool:
-        return not (self._waiting or self._growing)
-
-    def trees_for_next_pass(self) -> list[SimpleNamespace]:
-        if self._waiting and len(self._growing) < self._overlap:
-            self._growing.append(self._waiting.popleft())
-        return [tree.for_tasks() for tree in self._growing]
-
-    def deepen(self, histogram: tuple, least_gain: float) -> list[SimpleNamespace]:
-        """Add a level to every growing tree, and return the one that this finishes, if any."""
-        borders = list(accumulate((len(tree.leaves) for tree in self._growing), initial=0))
-        best = best_splits(histogram, self._bins, borders[-1], self._params.reg_lambda)
-        for tree, (start, stop) in zip(self._growing, pairwise(borders)):
-            tree.split(best.of_leaves(start, stop), least_gain)
-        if self._growing[0].passes < self._params.max_depth:
-            return []
-        done = self._growing.popleft()
-        self._finished.append(done.stored_nodes(self._bins))
-        return [done.for_tasks(value=done.values())]
-
-    def forest(self) -> Forest:
-        starts = np.cumsum([0, *map(len, self._finished)], dtype=np.int32)
-        nodes = pa.ListArray.from_arrays(starts, pa.concat_arrays(self._finished))
-        return Forest(pa.table({"tree_index": np.arange(len(nodes), dtype=np.int32), "nodes": nodes}))
-
-
-class _Tree:
-    """A tree that grows level by level, in the layout that ``histograms`` describes."""
-
-    def __init__(self, params: BoostParams, seed: int):
-        self._params, self._seed = params, seed
-        self.passes = self._depth = 0
-        self._cell, self._left, self._null_left = np.full(1, -1), np.zeros(1, np.intp), np.zeros(1, bool)
-        self._totals = np.zeros((2, 1))
-
-    @property
-    def leaves(self) -> np.ndarray:
-        return np.flatnonzero(self._cell < 0)
-
-    def split(self, best: Splits, least_gain: float) -> None:
-        """Bring the leaves' sums up to date, and split those that gain from it."""
-        leaves, chosen = self.leaves, np.flatnonzero(best.gain > least_gain)
-        self._totals[:, leaves] = best.totals
-        parents, children = leaves[chosen], len(self._cell) + np.arange(2 * len(chosen))
-        self._cell[parents], self._null_left[parents] = best.cell[chosen], best.null_left[chosen]
-        self._left[parents] = children[::2]
-        sides = np.stack([best.left, best.totals - best.left], axis=2)[:, chosen]
-        self._totals = np.concatenate([self._totals, sides.reshape(2, -1)], axis=1)
-        self._cell = np.concatenate([self._cell, np.full(len(children), -1)])
-        self._null_left = np.concatenate([self._null_left, np.zeros(len(children), bool)])
-        self._left = np.concatenate([self._left, children])
-        self.passes += 1
-        self._depth += bool(len(chosen))
-
-    def values(self) -> np.ndarray:
-        count, total = self._totals
-        return self._params.eta * total / (np.maximum(count, 1) + self._params.reg_lambda)
+def _task(function: Callable, **settings: object) -> Callable:
+    return SerializedOnce(partial(function, **settings))
 
-    def for_tasks(self, **more: np.ndarray) -> SimpleNamespace:
-        cell, left = self._cell.astype(np.int32), self._left.astype(np.min_scalar_type(len(self._left)))
-        shape = {"cell": cell, "left": left, "null_left": self._null_left, "depth": self._depth}
-        return SimpleNamespace(**shape, seed=self._seed, subsample=self._params.subsample, **more)
 
-    def stored_nodes(self, bins: Bins) -> pa.StructArray:
-        is_leaf = self._cell < 0
-        cell = pa.array(self._cell, mask=is_leaf)
-        fields = [
-            *(test.take(cell) for test in bins.tests),
-            pa.array(self._null_left, mask=is_leaf),
-            pa.array(self._left, pa.int32(), mask=is_leaf),
-            pa.array(self._left + 1, pa.int32(), mask=is_leaf),
-            pa.array(self.values(), mask=~is_leaf),
-            pa.array(self._totals[0].astype(np.int64)),
-        ]
-        return pa.StructArray.from_arrays(fields, fields=list(NODE_TYPE))
+def _balanced(sizes: np.ndarray, count: int) -> np.ndarray:
+    """Deal items to ``count`` tasks, from the largest item down, each to the task with the least so far."""
+    loads, tasks = [(0.0, task) for task in range(count)], np.zeros(len(sizes), int)
+    for item in np.argsort(-sizes, kind="stable"):
+        load, tasks[item] = loads[0]
+        heapq.heapreplace(loads, (load + sizes[item], tasks[item]))
+    return tasks
 
 
 def _log_odds(share: float) -> float:

@@ -29,6 +29,10 @@ class _Settings(HasInputCols, HasLabelCol, HasPredictionCol, DefaultParamsReadab
     subsample = Param(Params._dummy(), "subsample", "each tree's share of the rows", TypeConverters.toFloat)
     reg_lambda = Param(Params._dummy(), "reg_lambda", "the L2 penalty on leaf values", TypeConverters.toFloat)
     random_state = Param(Params._dummy(), "random_state", "the seed of the subsamples", TypeConverters.toInt)
+    min_child_weight = Param(Params._dummy(), "min_child_weight", "the fewest rows in a leaf", TypeConverters.toFloat)
+    gamma = Param(Params._dummy(), "gamma", "the least gain of a split", TypeConverters.toFloat)
+    reg_alpha = Param(Params._dummy(), "reg_alpha", "the L1 penalty on leaf values", TypeConverters.toFloat)
+    colsample_bytree = Param(Params._dummy(), "colsample_bytree", "each tree's share of inputs", TypeConverters.toFloat)
 
     def __init__(self, **settings: Any):
         super().__init__()

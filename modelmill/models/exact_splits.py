@@ -19,12 +19,12 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from modelmill.models.splits import TIE_TOLERANCE, leaf_worth
+from modelmill.models.splits import TIE_TOLERANCE, Penalties
 from modelmill.operators.quantiles import approximate_cuts
 from modelmill.session import checkpointed
 from modelmill.sources.frames import literal_frame
 
-_MIN_BUCKETS, _MAX_BUCKETS = 128, 2048
+_MIN_BUCKETS, _ROWS_PER_BUCKET = 128, 1_000_000
 _BOUND_SLACK = 1e-6
 
 _STUMPS = "array<struct<input: int, threshold: double, null_left: boolean, left_leaf: double, right_leaf: double>>"
@@ -66,9 +66,11 @@ class ExactSplitter:
         self._features, self._penalty = list(features), penalty
         # Adding zero turns -0.0 into 0.0, so that equal values share a bucket.
         numbers = ((F.col(name).cast("double") + 0.0).alias(name) for name in (label, *features))
-        labelled = checkpointed(rows.select(*numbers).where(F.col(label).isNotNull()))
+        labelled = rows.select(*numbers).where(F.col(label).isNotNull()).persist()
         self._count, self._mean, self._variance = labelled.agg(F.count("*"), F.avg(label), F.var_pop(label)).first()
-        self._rows = checkpointed(_bucketed(labelled, self._features, label))
+        buckets = max(_MIN_BUCKETS, math.ceil(self._count / _ROWS_PER_BUCKET))
+        self._rows = checkpointed(_bucketed(labelled, self._features, label, buckets))
+        labelled.unpersist()
 
     def leaves(self, split: Split, shrinkage: float = 1.0) -> tuple[float, float]:
         return (
@@ -147,7 +149,7 @@ class ExactSplitter:
         def gain(below: np.ndarray) -> np.ndarray:
             left = np.stack([below, below + nulls], axis=1)
             with np.errstate(divide="ignore", invalid="ignore"):
-                either = leaf_worth(left, self._penalty) + leaf_worth(whole[:, None] - left, self._penalty)
+                either = sum(Penalties(self._penalty).worth(*side) for side in (left, whole[:, None] - left))
             return np.nan_to_num(either, nan=np.inf).max(axis=0)
 
         # The gain is convex in the left side's count and sum, so within their ranges it peaks at a corner.
@@ -190,12 +192,11 @@ class ExactSplitter:
         return tied.where("earlier is null or gain > earlier").select("input", *Split._fields[1:])
 
 
-def _bucketed(rows: DataFrame, features: list[str], label: str) -> DataFrame:
+def _bucketed(rows: DataFrame, features: list[str], label: str, parts: int) -> DataFrame:
     """The ``label``, and arrays of the inputs' ``values`` and quantile ``buckets``.
 
     The borders only steer the work; any others would give the same splits.
     """
-    parts = min(max(rows.sparkSession.sparkContext.defaultParallelism, _MIN_BUCKETS), _MAX_BUCKETS)
     borders = {name: {-math.inf, 0.0, math.inf} for name in features}
     for cut in approximate_cuts(rows, features, parts, accuracy=2 * parts).collect():
         borders[cut.feature].add(cut.cut_value)

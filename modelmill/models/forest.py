@@ -6,10 +6,11 @@ of thousands of nodes, far more than code generation can take.
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterator, Mapping
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
 from functools import reduce
 from itertools import accumulate, pairwise
 from types import SimpleNamespace
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,7 @@ from modelmill.sources.schemas import TREE_NODES
 # this limit, about half a gigabyte, is ten times the largest model of the default search.
 MAX_NODES = 10_000_000
 _NODES_PER_PARTITION = 200_000
+_VERSIONS_PER_GROUP = 32
 
 NODE_TYPE = pa.struct(
     {
@@ -49,12 +51,17 @@ class Forest:
 
     def __init__(self, table: pa.Table):
         self.table = table.select(["tree_index", "nodes"]).sort_by("tree_index")
-        self._slots, self._trees = _compile(self.table["nodes"].combine_chunks())
+        self._questions, self._vocabularies, self._trees = _compile(self.table["nodes"].combine_chunks())
 
     @property
     def features(self) -> list[str]:
         """The inputs that some node tests."""
-        return list(dict.fromkeys(feature for feature, _ in self._slots))
+        return list(dict.fromkeys(feature for feature, _ in self._questions))
+
+    @property
+    def size(self) -> int:
+        """The number of nodes."""
+        return sum(len(tree.value) for tree in self._trees)
 
     @property
     def base_value(self) -> float:
@@ -73,12 +80,12 @@ class Forest:
 
     def prediction(self, inputs: Mapping[str, Column] | None = None) -> Column:
         """The sum of the leaves that a row reaches. By default each input is the column of its name."""
-        trees = self._trees
+        trees, vocabularies = self._trees, self._slot_vocabularies
         as_matrix, predict = tree_math.as_matrix, tree_math.predict
 
         @F.arrow_udf("double")
         def tree_sum(*columns: pa.Array) -> pa.Array:
-            return pa.array(predict(trees, as_matrix(columns)))
+            return pa.array(predict(trees, as_matrix(columns, vocabularies)))
 
         return tree_sum(*self._slot_columns(inputs))
 
@@ -88,64 +95,80 @@ class Forest:
         Each category of a ``one_hot`` input is a player of its own, and the input gets the sum of their values.
         """
         columns = self._slot_columns(inputs)
-        owners = [(feature, category if feature in one_hot else None) for feature, category in self._slots]
-        players = list(dict.fromkeys(owners))
-        player_of_slot = np.array([players.index(owner) for owner in owners], np.intp)
+        owners = [(feature, category if feature in one_hot else None) for feature, category in self._questions]
+        players = {owner: number for number, owner in enumerate(dict.fromkeys(owners))}
+        player_of_question = np.array([players[owner] for owner in owners], np.intp)
         belongs = np.array([[feature == name for feature, _ in players] for name in inputs], float)
-        trees = self._trees
+        trees, vocabularies = self._trees, self._slot_vocabularies
         as_matrix, shapley_values = tree_math.as_matrix, tree_math.shapley_values
 
         @F.arrow_udf("array<double>")
         def tree_contributions(*columns: pa.Array) -> pa.Array:
-            values = (belongs @ shapley_values(trees, as_matrix(columns), player_of_slot, len(players))).T
+            matrix = as_matrix(columns, vocabularies)
+            values = (belongs @ shapley_values(trees, matrix, player_of_question, belongs.shape[1])).T
             return pa.ListArray.from_arrays(np.arange(0, values.size + 1, len(belongs), np.int32), values.ravel() + 0.0)
 
         return tree_contributions(*columns)
 
-    def staged_errors(self, rows: DataFrame, label: str) -> DataFrame:
+    def staged_errors(self, rows: DataFrame, label: str, inputs: Mapping[str, Column], logistic: bool) -> DataFrame:
         """Per ``tree_index``, partial sums of the errors made by the trees up to it, one row for each partition.
 
         Summing in the task avoids sending a prediction per row and tree back to the JVM.
         """
         trees, indexes = self._trees, self.table["tree_index"].to_numpy()
+        vocabularies = [None, *self._slot_vocabularies]
         as_matrix, leaf_values = tree_math.as_matrix, tree_math.leaf_values
 
         def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             count, absolute, squared = 0, np.zeros(len(trees)), np.zeros(len(trees))
             for batch in batches:
-                matrix = as_matrix(batch.columns)
+                matrix = as_matrix(batch.columns, vocabularies)
                 count, predicted = count + batch.num_rows, 0.0
                 for stage, leaves in enumerate(leaf_values(trees, matrix[1:])):
                     predicted = predicted + leaves
-                    error = np.abs(predicted - matrix[0])
+                    error = np.abs(((1 + np.tanh(predicted / 2)) / 2 if logistic else predicted) - matrix[0])
                     absolute[stage] += error.sum()
                     squared[stage] += np.square(error).sum()
             sums = {"tree_index": indexes, "n": np.full(len(trees), count), "absolute": absolute, "squared": squared}
             yield pa.record_batch(sums)
 
-        columns = [F.col(label).cast("double"), *self._slot_columns(None)]
+        columns = [F.col(label).cast("double"), *self._slot_columns(inputs)]
         named = rows.select(*(column.alias(f"_{index}") for index, column in enumerate(columns)))
         return named.mapInArrow(partial_sums, "tree_index int, n bigint, absolute double, squared double")
 
+    @property
+    def _slot_vocabularies(self) -> list[pa.Array | None]:
+        return [pa.array(known) if is_text else None for (_, is_text), known in self._vocabularies.items()] or [None]
+
     def _slot_columns(self, inputs: Mapping[str, Column] | None) -> list[Column]:
-        """Text is compared in the JVM, so that only doubles cross to Python: 0 for equal and 1 for different."""
+        """One column per tested input, however many of its categories the trees ask for."""
         if inputs is None:
             inputs = {name: F.col(name) for name in self.features}
         if unknown := [name for name in self.features if name not in inputs]:
             raise SchemaError(f"the trees test {', '.join(unknown)}, which the inputs lack")
-        columns = [inputs[name] if category is None else inputs[name] != category for name, category in self._slots]
-        return [column.cast("double") for column in columns or [F.lit(0)]]
+        columns = [inputs[name].cast("string" if is_text else "double") for name, is_text in self._vocabularies]
+        return columns or [F.lit(0.0)]
+
+
+def load_forests(trees: DataFrame) -> Iterator[tuple[str, Forest]]:
+    """Each ``version_name`` in a table of one model's trees with its forest, fetched as many at a time as fit."""
+    sizes = trees.groupBy("version_name").agg(F.sum(F.size("nodes.cover"))).collect()
+    for versions in groups_that_fit(sorted(sizes), lambda size: size):
+        table = trees.where(F.col("version_name").isin(*versions)).select("version_name", "tree_index", "nodes").toArrow()
+        yield from ((version, Forest(table.filter(pc.equal(table["version_name"], version)))) for version in versions)
 
 
-def load_forests(trees: DataFrame) -> dict[str, Forest]:
-    """The forest of each ``version_name`` in a table of one model's trees."""
-    nodes = trees.agg(F.sum(F.size("nodes.cover"))).first()[0]
-    if nodes is None:
-        return {}
-    _check_size(nodes)
-    table = trees.select("version_name", "tree_index", "nodes").toArrow()
-    versions = sorted(table["version_name"].unique().to_pylist())
-    return {version: Forest(table.filter(pc.equal(table["version_name"], version))) for version in versions}
+def groups_that_fit(versions: Iterable[tuple[str, Any]], nodes_of: Callable[[Any], int]) -> Iterator[dict[str, Any]]:
+    """Cut named versions into consecutive groups that can be held, and sent to tasks, together."""
+    group, total = {}, 0
+    for name, version in versions:
+        _check_size(nodes := nodes_of(version))
+        if total + nodes > MAX_NODES or len(group) == _VERSIONS_PER_GROUP:
+            yield group
+            group, total = {}, 0
+        group[name], total = version, total + nodes
+    if group:
+        yield group
 
 
 def _check_size(nodes: int) -> None:
@@ -153,8 +176,8 @@ def _check_size(nodes: int) -> None:
         raise ValueError(f"{nodes} tree nodes are too many to broadcast; the limit is {MAX_NODES}")
 
 
-def _compile(trees: pa.ListArray) -> tuple[list[tuple[str, str | None]], list[SimpleNamespace]]:
-    """The slots that the trees test, and the trees as numeric arrays."""
+def _compile(trees: pa.ListArray) -> tuple[list[tuple[str, str | None]], dict[tuple, list], list[SimpleNamespace]]:
+    """The questions that the trees ask, the categories of each (input, is text) slot, and the trees as arrays."""
     nodes = trees.flatten()
     _check_size(len(nodes))
 
@@ -162,11 +185,19 @@ def _compile(trees: pa.ListArray) -> tuple[list[tuple[str, str | None]], list[Si
         return np.array(nodes.field(name).fill_null(default))
 
     is_leaf, is_text = np.array(nodes.field("feature").is_null()), np.array(nodes.field("category").is_valid())
-    slot = np.zeros(len(nodes), np.intp)
-    slots, slot[~is_leaf] = _slots_of(nodes.filter(~is_leaf))
+    question = np.zeros(len(nodes), np.intp)
+    questions, question[~is_leaf] = _questions_of(nodes.filter(~is_leaf))
+    vocabularies, places = {}, []
+    for feature, category in questions:
+        known = vocabularies.setdefault(key := (feature, category is not None), [])
+        places.append((list(vocabularies).index(key), len(known)))
+        known.append(category)
+    slot, position = np.array(places or [(0, 0)])[question].T
     arrays = {
-        "slot": slot,
-        "threshold": np.where(is_text, 0.5, filled("threshold", 0.0)),
+        "question": question.astype(np.int32),
+        "slot": slot.copy(),
+        "floor": np.where(is_text, position, -np.inf),
+        "threshold": np.where(is_text, position + 1, filled("threshold", 0.0)),
         "null_left": filled("null_left", False),
         "children": np.stack([filled("left_child", 0), filled("right_child", 0)], axis=1, dtype=np.intp),
         "value": np.where(is_leaf, filled("leaf_value", 0.0), 0.0),
@@ -179,11 +210,11 @@ def _compile(trees: pa.ListArray) -> tuple[list[tuple[str, str | None]], list[Si
         tree.children[tree.is_leaf] = np.flatnonzero(tree.is_leaf)[:, None]
         tree.depth = _depth(tree)
         compiled.append(tree)
-    return slots, compiled
+    return questions, vocabularies, compiled
 
 
-def _slots_of(tests: pa.StructArray) -> tuple[list[tuple[str, str | None]], np.ndarray]:
-    """The distinct (input, category) pairs among the tests, called slots, and each test's position in that list."""
+def _questions_of(tests: pa.StructArray) -> tuple[list[tuple[str, str | None]], np.ndarray]:
+    """The distinct (input, category) pairs among the tests, and each test's position in that list."""
     features, categories = (pc.dictionary_encode(tests.field(name), "encode") for name in ("feature", "category"))
     names, values = features.dictionary.to_pylist(), categories.dictionary.to_pylist()
     pairs = np.array(features.indices, np.intp) * len(values) + np.array(categories.indices)

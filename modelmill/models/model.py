@@ -50,6 +50,11 @@ class Model:
         encoded, _, is_usable = self._encode(rows)
         return encoded.where(is_usable).select(rows.columns)
 
+    def staged_errors(self, rows: DataFrame, label: str) -> DataFrame:
+        """Partial sums of the errors after each tree, over the rows that get a prediction."""
+        encoded, inputs, is_usable = self._encode(rows)
+        return self.forest.staged_errors(encoded.where(is_usable), label, inputs, self.objective == LOGISTIC)
+
     def contributions(
         self, rows: DataFrame, keep: Sequence[str], features: Sequence[str], tasks: int | None = None
     ) -> DataFrame:

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from typing import get_type_hints
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,29 +15,25 @@ from modelmill.functions.draws import choice
 from modelmill.models.boosting import BoostParams
 from modelmill.models.model import Model, Trainer
 from modelmill.models.preparation import TrainingData
-from modelmill.session import run_concurrently
 from modelmill.sources.frames import literal_frame
 
 PARAMETER_TYPES = get_type_hints(BoostParams)
 
+_MODELS_KEPT_AT_ONCE = 3
+
 
 @dataclass(frozen=True)
 class SearchSpace:
-    """The values to draw each parameter from; any other keeps its default.
-
-    The trials are dealt into ``concurrency`` groups, and those of a group share their passes over the rows. One group
-    reads the least; a few keep the executors busy while one of them chooses its splits.
-    """
+    """The values to draw each parameter from; any other keeps its default."""
 
     trials: int = 10
-    concurrency: int = 3
     choices: Mapping[str, Sequence[float]] = field(default_factory=dict)
 
     def __post_init__(self):
         if unknown := [name for name in self.choices if name not in PARAMETER_TYPES]:
             raise ValueError(f"unknown parameters {', '.join(unknown)}; known are {', '.join(PARAMETER_TYPES)}")
-        if self.trials < 1 or self.concurrency < 1 or not all(self.choices.values()):
-            raise ValueError("a search needs at least one trial, one group and one value for each parameter")
+        if self.trials < 1 or not all(self.choices.values()):
+            raise ValueError("a search needs at least one trial and one value for each parameter")
         for name, values in self.choices.items():
             for value in values:
                 BoostParams(**{name: value})
@@ -56,17 +54,12 @@ class SearchSpace:
         return {row.trial: BoostParams(**{name: row[name] for name in self.choices}) for row in sorted(drawn)}
 
 
-def fit_concurrently(
-    data: TrainingData, trials: Mapping[str, BoostParams], groups: int, keep: Callable[[str, Model], None]
-) -> None:
-    """Fit the named trials in concurrent groups, and call ``keep`` on each model as soon as it is complete."""
+def fit_trials(data: TrainingData, trials: Mapping[str, BoostParams], keep: Callable[[str, Model], None]) -> None:
+    """Fit all named trials in the same passes, and call ``keep`` on each complete model while the others go on."""
     if not trials:
         return
-    by_cost = sorted(trials, key=lambda name: trials[name].n_estimators * trials[name].max_depth, reverse=True)
-
-    def fit_group(names: Sequence[str]) -> None:
-        for name, model in trainer.fit({name: trials[name] for name in names}):
-            keep(name, model)
-
-    with Trainer(data) as trainer:
-        run_concurrently(data.rows.sparkSession, fit_group, [by_cost[first::groups] for first in range(groups)])
+    in_thread = inheritable_thread_target(data.rows.sparkSession)(keep)
+    with Trainer(data) as trainer, ThreadPoolExecutor(_MODELS_KEPT_AT_ONCE) as pool:
+        outcomes = [pool.submit(in_thread, name, model) for name, model in trainer.fit(trials)]
+    for outcome in outcomes:
+        outcome.result()

@@ -1,13 +1,14 @@
 """Vectorised evaluation of decision trees over one Arrow batch. Runs inside tasks.
 
-A tree is a namespace of arrays with one entry per node (``slot``, ``threshold``, ``null_left``, ``children``,
-``value``, ``cover``, ``is_leaf``) and its ``depth``; a leaf is its own child. ``matrix`` has one row per slot and
-one column per input row, with NaN for null.
+A tree is a namespace of arrays with one entry per node (``slot``, ``floor``, ``threshold``, ``null_left``, ``question``,
+``children``, ``value``, ``cover``, ``is_leaf``) and its ``depth``; a leaf is its own child. A value goes left if it lies
+from ``floor`` to below ``threshold``. ``matrix`` has one row per slot and one column per input row, with NaN for null.
 """
 
 from functools import cache
 
 import numpy as np
+import pyarrow.compute as pc
 
 from modelmill.session import ship_with_tasks
 
@@ -19,8 +20,15 @@ _MAX_NODE_ROWS = 1 << 21
 _NODES_PER_WALKED_LEVEL = 24
 
 
-def as_matrix(columns):
-    return np.stack([column.to_numpy(zero_copy_only=False) for column in columns])
+def as_matrix(columns, vocabularies):
+    """A column that has a vocabulary holds text, which becomes its position there, or -1."""
+
+    def numbers(column, known):
+        if known is not None:
+            column = pc.if_else(column.is_null(), None, pc.index_in(column, known.cast(column.type)).fill_null(-1))
+        return column.to_numpy(zero_copy_only=False)
+
+    return np.stack(list(map(numbers, columns, vocabularies)), dtype=float)
 
 
 def leaf_values(trees, matrix):
@@ -37,7 +45,7 @@ def predict(trees, matrix):
     return sum(leaf_values(trees, matrix), np.zeros(matrix.shape[1]))
 
 
-def shapley_values(trees, matrix, player_of_slot, players):
+def shapley_values(trees, matrix, player_of_question, players):
     """Exact path-dependent Shapley values, one row per player (Lundberg, Erion and Lee, 2018)."""
     result = np.zeros((players, matrix.shape[1]))
     quadrature = cache(np.polynomial.legendre.leggauss)
@@ -48,9 +56,9 @@ def shapley_values(trees, matrix, player_of_slot, players):
         step = max(1, _MAX_NODE_ROWS // len(tree.value))
         for start in range(0, distinct.shape[1], step):
             part = slice(start, start + step)
-            for leaves in _paths(tree, distinct[:, part], player_of_slot):
+            for leaves in _paths(tree, distinct[:, part], player_of_question):
                 _credit_leaves(values[:, part], *leaves, quadrature)
-        for player in np.unique(player_of_slot[tree.slot[~tree.is_leaf]]):
+        for player in np.unique(player_of_question[tree.question[~tree.is_leaf]]):
             result[player] += values[player].take(position)
     return result
 
@@ -60,7 +68,8 @@ def _walk(tree, columns, tested):
     count = columns.shape[1]
     start, rows, node = tested * count, np.arange(count), 0
     for _ in range(tree.depth):
-        goes_right = columns.take(start.take(node) + rows) >= tree.threshold.take(node)
+        values = columns.take(start.take(node) + rows)
+        goes_right = (values >= tree.threshold.take(node)) | (values < tree.floor.take(node))
         node = tree.children.take(2 * node + goes_right)
     return node
 
@@ -71,12 +80,15 @@ def _test_every_node(tree, columns, tested, node=0):
         return np.uint8(node)
     left, right = (_test_every_node(tree, columns, tested, child) for child in tree.children[node].tolist())
     goes_right = columns[tested[node]] >= tree.threshold[node]
+    if tree.floor[node] >= 0:
+        goes_right |= columns[tested[node]] < tree.floor[node]
     return left ^ (goes_right.view(np.uint8) * (left ^ right))
 
 
 def _goes_right(tree, nodes, matrix):
     tested = matrix[tree.slot[nodes]]
-    return (tested >= tree.threshold[nodes, None]) | (np.isnan(tested) & ~tree.null_left[nodes, None])
+    is_outside = (tested >= tree.threshold[nodes, None]) | (tested < tree.floor[nodes, None])
+    return is_outside | (np.isnan(tested) & ~tree.null_left[nodes, None])
 
 
 def _distinct_rows(tree, matrix):
@@ -89,7 +101,7 @@ def _distinct_rows(tree, matrix):
     return matrix[:, first], position
 
 
-def _paths(tree, matrix, player_of_slot):
+def _paths(tree, matrix, player_of_question):
     """Yield the leaves level by level, each with its value and three facts about the players on its path.
 
     They are: who they are, the share of the cover that their tests let through, and per row a bit for each player
@@ -99,7 +111,7 @@ def _paths(tree, matrix, player_of_slot):
     on_path, shares = np.full((1, tree.depth), -1), np.ones((1, tree.depth))
     missed = np.zeros((1, matrix.shape[1]), np.min_scalar_type((1 << min(tree.depth, 64)) - 1))
     for _ in range(tree.depth):
-        player = player_of_slot[tree.slot[node]]
+        player = player_of_question[tree.question[node]]
         position = np.argmax((on_path == player[:, None]) | (on_path < 0), axis=1)
         on_path[np.arange(len(node)), position] = player
         goes_right = _goes_right(tree, node, matrix)

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from dataclasses import asdict
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from modelmill.config import search_preset
 from modelmill.functions.metrics import METRIC_NAMES
+from modelmill.functions.rules import decode
 from modelmill.models.boosting import Booster, BoostParams
-from modelmill.models.evaluation import compare_versions, validation_curves
+from modelmill.models.evaluation import compare_versions, run_metrics, validation_curves
 from modelmill.models.exact_splits import ExactSplitter
 from modelmill.models.model import PREDICTION, Model, fit_model
 from modelmill.models.preparation import TrainingData
@@ -28,12 +32,14 @@ from modelmill.queries.common import (
     registered_project,
     split_rows,
 )
-from modelmill.session import checkpointed, scratch_folder
+from modelmill.registry.store import Run
+from modelmill.session import checkpointed, run_concurrently, scratch_folder
 from modelmill.sources.frames import literal_frame
 from modelmill.sources.inputs import read_source
 
 QUICK_MODEL = BoostParams(max_depth=4, eta=0.8, n_estimators=10, subsample=0.7, random_state=42)
 PENALISED_MODEL = BoostParams(max_depth=4, eta=0.8, n_estimators=10, reg_lambda=10.0)
+BOOSTER_OPTIONS = ("min_child_weight", "gamma", "reg_alpha", "colsample_bytree")
 STUMP_COUNT, STUMP_SHRINKAGE = 10, 0.8
 RETRAINING_MOMENTS = {"V_1": datetime(2024, 5, 1), "V_2": datetime(2024, 7, 1)}
 
@@ -76,8 +82,33 @@ def gbt_regularized(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = checkpointed(on_side(split_rows(spark, data_dir), TRAIN))
     with Booster(rows, KEYS, TARGET, ROLES.numeric, ROLES.text) as booster:
         model = _stored_and_reloaded(spark, Model(booster.fit(PENALISED_MODEL)))
-    nodes = model.forest.frame(spark).select("tree_index", F.posexplode("nodes").alias("node", "fields"))
-    return nodes.select("tree_index", "node", "fields.*")
+    return _nodes(spark, model)
+
+
+def search_booster_options(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Search the leaf size, split gain, L1 penalty and share of inputs; returns the nodes of every stored trial."""
+    registry, rows = new_project(spark, data_dir).registry, checkpointed(split_rows(spark, data_dir))
+    trials = search_preset("booster_options").plan(spark, MODEL.name, MODEL.seed)
+    versions = {f"trial_{trial}": params for trial, params in trials.items()}
+    with Booster(on_side(rows, TRAIN), KEYS, TARGET, ROLES.numeric, ROLES.text) as booster:
+        forests = dict(booster.fit_together(versions))
+
+    def store(version: str) -> tuple[Run, DataFrame]:
+        registry.save_model(MODEL.name, version, Model(forests[version]))
+        model = registry.load_model(MODEL.name, version)
+        run = Run(version, asdict(versions[version]), run_metrics(model, on_side(rows, VALIDATION), TARGET))
+        return run, _nodes(spark, model).withColumn("version_name", F.lit(version))
+
+    runs, trees = zip(*run_concurrently(spark, store, list(versions)))
+    registry.record_versions(MODEL.experiment, MODEL.name, runs)
+    nodes, best = reduce(DataFrame.union, trees), registry.best_version(MODEL.name, MODEL.metric, MODEL.mode)
+    return nodes.join(registry.runs(MODEL.name), "version_name").select(
+        decode(F.col("version_name"), dict(zip(versions, trials))).alias("trial"),
+        *(F.col("params")[name].cast("double").alias(name) for name in BOOSTER_OPTIONS),
+        *nodes.drop("version_name").columns,
+        *(F.col("metrics")[METRIC_NAMES[name]].alias(name) for name in ("mae", "mape")),
+        (F.col("version_name") == best).alias("is_best"),
+    )
 
 
 def search_space_sample(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,14 +138,19 @@ def trained_model_explain(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def staged_validation_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored version's validation error after each of its trees, which shows where it stops improving."""
-    forests = registered_project(spark, data_dir).registry.imported_forests(MODEL.name)
-    return validation_curves(checkpointed(on_side(split_rows(spark, data_dir), VALIDATION)), forests, TARGET)
+    models = registered_project(spark, data_dir).registry.stored_models(MODEL.name)
+    return validation_curves(checkpointed(on_side(split_rows(spark, data_dir), VALIDATION)), models, TARGET)
 
 
 def evaluate_stored_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored version's metrics on today's training and validation rows, so that they can be compared."""
-    forests = registered_project(spark, data_dir).registry.imported_forests(MODEL.name)
-    return compare_versions(split_rows(spark, data_dir), forests, TARGET, [SPLIT])
+    models = registered_project(spark, data_dir).registry.stored_models(MODEL.name)
+    return compare_versions(split_rows(spark, data_dir), models, TARGET, [SPLIT])
+
+
+def _nodes(spark: SparkSession, model: Model) -> DataFrame:
+    nodes = model.forest.frame(spark).select("tree_index", F.posexplode("nodes").alias("node", "fields"))
+    return nodes.select("tree_index", "node", "fields.*")
 
 
 def _exact_splitter(spark: SparkSession, data_dir: str) -> ExactSplitter:

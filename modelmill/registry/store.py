@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from datetime import datetime
 from typing import Any, NamedTuple
 
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from modelmill.functions.dates import moment, utc_now
-from modelmill.models.forest import Forest, load_forests
+from modelmill.models.forest import load_forests
 from modelmill.models.model import Model
 from modelmill.operators.ordered import numbered
 from modelmill.registry.promotions import default_versions
@@ -25,6 +25,7 @@ from modelmill.sources.tables import Table
 LIVE_TAG = "live_model_version"
 
 _RUNS, _PROMOTIONS, _TREES, _TAGS = "model_runs", "model_promotions", "model_trees", "model_tags"
+_VERSION_PREFIX = "version-"
 _SCHEMAS = SCHEMAS | {_TAGS: "model_name string, tag_name string, version_name string"}
 
 
@@ -92,11 +93,17 @@ class Registry:
             return None
         if self.has_saved_model(model_name, version):
             return Model.load(self._model_folder(model_name, version))
-        forests = load_forests(self.imported_trees(model_name).where(F.col("version_name") == version))
+        forests = dict(load_forests(self.imported_trees(model_name).where(F.col("version_name") == version)))
         return Model(forests[version]) if forests else None
 
-    def imported_forests(self, model_name: str) -> dict[str, Forest]:
-        return load_forests(self.imported_trees(model_name))
+    def stored_models(self, model_name: str) -> Iterator[tuple[str, Model]]:
+        """Every version that has a model, trained here or imported, loaded only as it is needed."""
+        folders = self._model_folder(model_name).names()
+        trained = [name.removeprefix(_VERSION_PREFIX) for name in folders]
+        trained = [version for version in trained if self.has_saved_model(model_name, version)]
+        yield from ((version, self.load_model(model_name, version)) for version in trained)
+        imported = self.imported_trees(model_name).where(~F.col("version_name").isin(trained))
+        yield from ((version, Model(forest)) for version, forest in load_forests(imported))
 
     def best_version(self, model_name: str, metric: str, mode: str) -> str | None:
         best = best_versions(self.runs(model_name), metric, mode).collect()
@@ -141,5 +148,6 @@ class Registry:
         rows = self._table(name).read(empty_schema=_SCHEMAS[name])
         return rows if model_name is None else rows.where(F.col("model_name") == model_name)
 
-    def _model_folder(self, model_name: str, version: str) -> Folder:
-        return self.folder / "models" / f"model-{model_name}" / f"version-{version}"
+    def _model_folder(self, model_name: str, version: str | None = None) -> Folder:
+        folder = self.folder / "models" / f"model-{model_name}"
+        return folder if version is None else folder / f"{_VERSION_PREFIX}{version}"

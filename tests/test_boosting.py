@@ -7,7 +7,7 @@ from statistics import fmean
 import pytest
 from pyspark.sql import functions as F
 
-from modelmill.models import boosting
+from modelmill.models import binning, boosting, growth
 from modelmill.models.binning import Resolution
 from modelmill.models.boosting import Booster, BoostParams
 from modelmill.models.evaluation import classification_metrics
@@ -18,7 +18,7 @@ from modelmill.queries import common_sql, subscribers, training
 from modelmill.queries.common import SHOP
 from modelmill.sources.frames import SchemaError, literal_frame
 from tests import brute_force
-from tests.support import tuples
+from tests.support import duckdb_tables, tuples
 
 SCHEMA = "id bigint, a double, b bigint, empty double, colour string, y double"
 NUMERIC = ["a", "b", "empty"]
@@ -43,13 +43,23 @@ def trees_of(forest):
     return forest.table["nodes"].to_pylist()
 
 
-def worth(residuals, penalty):
-    return sum(residuals) ** 2 / (len(residuals) + penalty) if residuals else 0.0
+def pull(residuals, params):
+    return math.copysign(max(abs(sum(residuals)) - params.reg_alpha, 0), sum(residuals))
 
 
-def split_worth(node, members, penalty):
+def worth(residuals, params):
+    return pull(residuals, params) ** 2 / (len(residuals) + params.reg_lambda)
+
+
+def split_worth(node, members, params):
     sides = [[r for row, r in members if brute_force.goes_left(node, row) == side] for side in (True, False)]
-    return sum(worth(side, penalty) for side in sides)
+    return sum(worth(side, params) for side in sides) if min(map(len, sides)) >= params.min_child_weight else 0.0
+
+
+def relative_error(trees, rows, label):
+    """The trees' mean absolute error, as a share of that of tree 0 alone."""
+    errors = [fmean(abs(brute_force.predict(some, row) - row[label]) for row in rows) for some in (trees, trees[:1])]
+    return errors[0] / errors[1]
 
 
 def nodes_with_rows(trees, rows, label):
@@ -63,13 +73,17 @@ def nodes_with_rows(trees, rows, label):
         yield from ((node, members[position]) for position, node in enumerate(nodes))
 
 
-def assert_exact_leaves(trees, rows, label, params):
+def assert_exact_nodes(trees, rows, label, params):
     assert trees[0][0]["leaf_value"] == pytest.approx(fmean(row[label] for row in rows))
     for node, members in nodes_with_rows(trees, rows, label):
         assert node["cover"] == len(members) > 0
         if node["feature"] is None:
-            exact = params.eta * sum(r for _, r in members) / (len(members) + params.reg_lambda)
+            exact = params.eta * pull([r for _, r in members], params) / (len(members) + params.reg_lambda)
             assert node["leaf_value"] == pytest.approx(exact, abs=1e-9)
+        else:
+            chosen = split_worth(node, members, params)
+            assert chosen - worth([residual for _, residual in members], params) > params.gamma
+            assert chosen >= split_worth(node | {"null_left": not node["null_left"]}, members, params) * (1 - 1e-9)
 
 
 @pytest.fixture(scope="module")
@@ -83,29 +97,71 @@ def booster(spark, rows):
         yield prepared
 
 
-@pytest.mark.parametrize("penalty", [0.0, 10.0])
-def test_every_split_is_the_best_possible(booster, rows, penalty):
-    params = BoostParams(max_depth=3, eta=0.8, n_estimators=3, reg_lambda=penalty)
+@pytest.mark.parametrize(
+    "params",
+    [
+        BoostParams(max_depth=3, eta=0.8, n_estimators=3, reg_lambda=0),
+        BoostParams(max_depth=3, eta=0.8, n_estimators=30, reg_lambda=10),
+        BoostParams(max_depth=8, n_estimators=3),
+        BoostParams(max_depth=7, n_estimators=3, min_child_weight=25),
+        BoostParams(max_depth=7, n_estimators=3, gamma=200),
+        BoostParams(max_depth=7, n_estimators=3, reg_alpha=40),
+    ],
+)
+def test_every_split_is_the_best_possible(booster, rows, params, monkeypatch):
+    monkeypatch.setattr(boosting, "_LEVELS_PER_CACHE", 9)
+    monkeypatch.setattr(boosting, "_CACHES_PER_CHECKPOINT", 3)
     trees = trees_of(booster.fit(params))
-    assert_exact_leaves(trees, rows, "y", params)
+    assert_exact_nodes(trees, rows, "y", params)
     tests = [{"feature": name, "threshold": value, "category": None} for name in "ab" for value in range(-4, 6)]
-    tests += [{"feature": "colour", "category": value} for value in ("", "red", "Red")]
+    depths = {id(nodes[at]): depth for nodes in trees for row in rows for depth, at in enumerate(brute_force.path(nodes, row))}
     for node, members in nodes_with_rows(trees, rows, "y"):
+        colours = [{"feature": "colour", "category": value} for value in {row["colour"] for row, _ in members} - {None}]
+        rivals = (test | {"null_left": side} for test in tests + colours for side in (False, True))
+        best = max(split_worth(rival, members, params) for rival in rivals)
         if node["feature"] is not None:
-            rivals = (test | {"null_left": side} for test in tests for side in (False, True))
-            best = max(split_worth(rival, members, penalty) for rival in rivals)
-            assert split_worth(node, members, penalty) == pytest.approx(best)
+            assert split_worth(node, members, params) == pytest.approx(best)
+        elif depths[id(node)] != params.max_depth:
+            assert best - worth([residual for _, residual in members], params) < params.gamma + 1e-4
 
 
-def test_overlapping_trees_have_exact_leaves_and_learn_as_well(booster, rows, monkeypatch):
-    monkeypatch.setattr(boosting, "_LEVELS_PER_CACHE", 9)
-    monkeypatch.setattr(boosting, "_CACHES_PER_CHECKPOINT", 3)
-    params, unseen = BoostParams(max_depth=3, eta=0.3, n_estimators=30), made_up_rows(600)[300:]
-    overlapping, sequential = (trees_of(booster.fit(params, overlap)) for overlap in (3, 1))
-    assert len(overlapping) == 31 and max(map(len, overlapping)) <= 15
-    assert_exact_leaves(overlapping, rows, "y", params)
-    errors = [fmean(abs(brute_force.predict(t, row) - row["y"]) for row in unseen) for t in (overlapping, sequential)]
-    assert errors[0] < 1.15 * errors[1]
+def test_a_longer_fit_starts_with_the_trees_of_a_shorter_one(booster):
+    short, long = (trees_of(booster.fit(BoostParams(max_depth=3, n_estimators=count))) for count in (19, 40))
+    assert long[:20] == short
+
+
+def test_each_tree_tests_only_its_share_of_the_inputs(booster, rows):
+    params = BoostParams(max_depth=6, n_estimators=8, colsample_bytree=0.5)
+    trees = trees_of(booster.fit(params))
+    assert_exact_nodes(trees, rows, "y", params)
+    tested = [frozenset(node["feature"] for node in nodes) - {None} for nodes in trees]
+    assert max(map(len, tested)) == 2 and frozenset.union(*tested) == {"a", "b", "colour"}
+
+
+@pytest.mark.parametrize(
+    ("module", "limit", "value"),
+    [(growth, "LEVELS_WORTH_A_SHUFFLE", 99), (boosting, "_CELLS_PER_PASS", 1), (binning, "MAX_HISTOGRAM_CATEGORIES", 1)],
+)
+def test_the_sizes_that_choose_a_plan_never_change_a_tree(spark, booster, rows, monkeypatch, module, limit, value):
+    models = {depth: BoostParams(max_depth=depth, n_estimators=2, subsample=0.8) for depth in (4, 8)}
+    usual = dict(booster.fit_together(models))
+    monkeypatch.setattr(module, limit, value)
+    with Booster(frame(spark, rows), ["id"], "y", NUMERIC, ["colour"]) as other:
+        for depth, forest in other.fit_together(models):
+            assert trees_of(forest) == [[pytest.approx(node) for node in nodes] for nodes in trees_of(usual[depth])]
+
+
+def test_long_models_share_their_passes_and_need_fewer_than_levels(booster):
+    before = booster.passes
+    list(booster.fit_together({eta: BoostParams(max_depth=25, eta=eta, n_estimators=2) for eta in (0.1, 0.2, 0.3)}))
+    assert booster.passes - before <= 2 * 4
+
+
+def test_the_rarest_of_a_thousand_categories_is_learned(spark):
+    rows = spark.range(3000).selectExpr("id", "string(if(id = 0, -1, id % 999)) as kind", "if(id = 0, 100d, 0d) as y")
+    with Booster(rows, ["id"], "y", [], ["kind"]) as booster:
+        model = Model(booster.fit(BoostParams(max_depth=1, eta=1, n_estimators=1, reg_lambda=0)))
+    assert all(row.prediction == pytest.approx(row.y, abs=1e-9) for row in model.predict(rows).collect())
 
 
 def test_models_that_share_passes_equal_those_fitted_alone(booster, monkeypatch):
@@ -159,12 +215,6 @@ def test_rows_with_nothing_to_learn(spark, count):
     assert tuples(explained) == [pytest.approx(("a", 0, 0.1, 0.1))] * count
 
 
-def test_a_histogram_too_large_for_a_task_is_refused_before_any_pass(booster, monkeypatch):
-    monkeypatch.setattr(booster, "row_count", 10**10)
-    with pytest.raises(ValueError, match="depth 25"):
-        booster.fit(BoostParams(max_depth=25))
-
-
 def test_training_needs_labels(spark):
     with pytest.raises(ValueError, match="at least one row"):
         Booster(frame(spark, [made_up_rows(1)[0] | {"y": None}]), ["id"], "y", NUMERIC)
@@ -188,17 +238,52 @@ def test_a_model_survives_storage_ignores_validation_labels_and_refuses_new_cate
             loaded.predict(wrong)
 
 
-def test_regularized_trees_of_the_customers(spark, awkward, sql):
-    rows, label, trees = sql(common_sql.TRAIN).to_pylist(), common_sql.LABEL, defaultdict(list)
-    for node in training.gbt_regularized(spark, awkward).orderBy("tree_index", "node").collect():
+def listed_trees(nodes):
+    trees = defaultdict(list)
+    for node in sorted(nodes, key=lambda node: (node.tree_index, node.node)):
         trees[node.tree_index].append(node.asDict())
     assert list(trees) == list(range(11))
-    assert_exact_leaves(list(trees.values()), rows, label, BoostParams(eta=0.8, reg_lambda=10))
-    for node, members in nodes_with_rows(list(trees.values()), rows, label):
-        if node["feature"] is not None:
-            chosen = split_worth(node, members, 10)
-            assert chosen > worth([residual for _, residual in members], 10)
-            assert chosen >= split_worth(node | {"null_left": not node["null_left"]}, members, 10)
+    return list(trees.values())
+
+
+@pytest.fixture(scope="module")
+def sides(medium):
+    """The training rows and the validation rows of the customers."""
+    rows = duckdb_tables(medium).sql(common_sql.SPLIT).to_arrow_table().to_pylist()
+    return [[row for row in rows if row["split"] == side] for side in ("train", "validation")]
+
+
+def test_regularized_trees_of_the_customers(spark, awkward, sql):
+    trees = listed_trees(training.gbt_regularized(spark, awkward).collect())
+    assert_exact_nodes(trees, sql(common_sql.TRAIN).to_pylist(), common_sql.LABEL, training.PENALISED_MODEL)
+
+
+def test_regularized_trees_beat_the_mean_on_held_out_customers(spark, medium, sides):
+    trees = listed_trees(training.gbt_regularized(spark, medium).collect())
+    assert relative_error(trees, sides[1], common_sql.LABEL) <= 0.7
+
+
+def test_every_trial_of_the_option_search_keeps_its_rules_and_reproduces_its_metrics(spark, medium, sides):
+    nodes, label, errors = training.search_booster_options(spark, medium).collect(), common_sql.LABEL, []
+    trials = {node.trial: node for node in sorted(nodes, key=lambda node: node.trial)}
+    for number, trial in trials.items():
+        params = replace(training.PENALISED_MODEL, **{name: trial[name] for name in training.BOOSTER_OPTIONS})
+        trees = listed_trees([node for node in nodes if node.trial == number])
+        assert_exact_nodes(trees, sides[0], label, params)
+        assert all(len({node["feature"] for node in tree} - {None}) <= 14 * params.colsample_bytree for tree in trees)
+        assert trial.mae == pytest.approx(fmean(abs(brute_force.predict(trees, row) - row[label]) for row in sides[1]))
+        errors.append(relative_error(trees, sides[1], label))
+    assert list(trials) == list(range(1, 11)) and min(errors) <= 0.7
+    assert [trial for trial in trials.values() if trial.is_best] == [min(trials.values(), key=lambda trial: trial.mape)]
+
+
+def test_retrained_and_explained_models_beat_the_mean_on_held_out_customers(spark, medium, sides):
+    mean = fmean(row[common_sql.LABEL] for row in sides[0])
+    labels = {row["customer_id"]: row[common_sql.LABEL] for row in sides[1]}
+    predicted = dict(training.trained_model_explain(spark, medium).select("customer_id", "prediction").collect())
+    bound = 0.7 * fmean(abs(labels[customer] - mean) for customer in predicted)
+    assert fmean(abs(labels[customer] - value) for customer, value in predicted.items()) <= bound
+    assert all(row.mae <= bound for row in training.retrain_and_promote(spark, medium).collect())
 
 
 def test_the_quick_model_beats_the_mean_on_held_out_customers(spark, medium):

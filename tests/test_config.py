@@ -28,7 +28,7 @@ def test_presets_give_every_feature_a_role(name):
         ("validation_share: 0.2", "validation_share: 20", "between 0 and 1"),
         ("window_days: 1", "window_days: 0", "at least one day"),
         ("refresh_minutes: 60", "refresh_minutes: 0", "at least one minute"),
-        ("numeric_bins: 32", "numeric_bins: 1", "resolution: a split needs"),
+        ("numeric_bins: 256", "numeric_bins: 1", "resolution: a split needs"),
         ("time_column: behavior_updated_at", "time_column: updated_at", "one of the activity's columns"),
     ],
 )

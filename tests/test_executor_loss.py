@@ -4,7 +4,7 @@ from itertools import count
 
 import pytest
 
-from modelmill.models import boosting
+from modelmill.models import boosting, growth
 from modelmill.models.boosting import Booster, BoostParams
 from modelmill.operators.ordered import numbered, running_totals
 from tests.support import in_order, tuples
@@ -36,7 +36,7 @@ def test_a_fit_recovers_its_scores_from_the_last_checkpoint(spark, lose_executor
     monkeypatch.setattr(boosting, "_LEVELS_PER_CACHE", 4)
     monkeypatch.setattr(boosting, "_CACHES_PER_CHECKPOINT", 3)
     rows = spark.range(500).selectExpr("id", "id % 17 as a", "nullif(id % 5, 0) as b", "sin(id % 17) + id % 5 as y")
-    params, passes, choose = BoostParams(max_depth=2, n_estimators=20, subsample=0.7), count(), boosting.best_splits
+    params, passes, choose = BoostParams(max_depth=6, n_estimators=20, subsample=0.7), count(), growth.best_splits
 
     def choose_and_lose(*arguments):
         if next(passes) % 5 == 0:
@@ -45,5 +45,5 @@ def test_a_fit_recovers_its_scores_from_the_last_checkpoint(spark, lose_executor
 
     with Booster(rows, ["id"], "y", ["a", "b"]) as booster:
         undisturbed = booster.fit(params)
-        monkeypatch.setattr(boosting, "best_splits", choose_and_lose)
+        monkeypatch.setattr(growth, "best_splits", choose_and_lose)
         assert booster.fit(params).table == undisturbed.table

@@ -6,12 +6,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from modelmill.cli import main
-from modelmill.models.evaluation import run_metrics
-from modelmill.models.model import Trainer
+from modelmill.functions.dates import moment
+from modelmill.models import forest
+from modelmill.models.boosting import BoostParams
+from modelmill.models.evaluation import compare_versions, run_metrics, validation_curves
 from modelmill.models.search import SearchSpace
 from modelmill.plans import feature, inference, monitoring, promotion, scheduling, training
 from modelmill.plans.loading import TableDefinition, load_table
 from modelmill.plans.project import Project
+from modelmill.plans.retraining import retrain
 from modelmill.plans.runner import run_stages
 from modelmill.queries import common_sql, jobs, jobs_sql, preparation_sql
 from modelmill.queries.common import MODEL, MONITOR, SHOP, TARGET, VIEW
@@ -22,6 +25,7 @@ from modelmill.registry.promotions import default_versions
 from modelmill.registry.store import Registry
 from modelmill.sources.files import Folder
 from modelmill.sources.frames import SchemaError, literal_frame
+from modelmill.sources.store import Store
 from modelmill.sources.tables import Table
 from tests.support import assert_same_rows, in_order, tuples
 
@@ -76,16 +80,15 @@ def test_later_stages_skip_while_their_input_is_missing(project):
 
 def test_a_stopped_search_keeps_its_finished_trials_and_repeats_none(project, monkeypatch):
     feature.run(project)
-    fit, fitted = Trainer.fit, []
+    save, fitted = Registry.save_model, []
 
-    def first_trial_fails_once(trainer, models):
-        for name, model in fit(trainer, models):
-            fitted.append(name)
-            if "trial_1" in name and fitted.count(name) == 1:
-                raise OSError("made-up failure")
-            yield name, model
+    def first_trial_fails_once(registry, model_name, version, model):
+        fitted.append(version)
+        if "trial_1" in version and fitted.count(version) == 1:
+            raise OSError("made-up failure")
+        save(registry, model_name, version, model)
 
-    monkeypatch.setattr(Trainer, "fit", first_trial_fails_once)
+    monkeypatch.setattr(Registry, "save_model", first_trial_fails_once)
     with pytest.raises(training.SearchFailed, match="trial_1"):
         run_stages(project, "training")
     assert (project.registry.runs().count(), project.registry.promotions().count()) == (2, 0)
@@ -105,6 +108,19 @@ def test_a_stopped_search_keeps_its_finished_trials_and_repeats_none(project, mo
         assert model.forest.table.num_rows == int(run.params["n_estimators"]) + 1
 
 
+def test_trained_and_imported_versions_are_all_evaluated_though_they_do_not_fit_together(registered, monkeypatch):
+    registry, trained = registered.registry, training.run(registered).details["versions"].values()
+    sizes = {version: model.forest.size for version, model in registry.stored_models(MODEL.name)}
+    monkeypatch.setattr(forest, "MAX_NODES", max(sizes.values()))
+    rows = training.prepare(registered, registered.dataset.read()).validation
+    found = {row.version_name: row.mae for row in compare_versions(rows, registry.stored_models(MODEL.name), TARGET, []).collect()}
+    curves = sorted(validation_curves(rows, registry.stored_models(MODEL.name), TARGET).collect())
+    assert len(sizes) == 10 and set(found) == set(sizes)
+    assert {row.version_name: row.mae for row in curves} == pytest.approx(found)
+    for run in registry.runs(MODEL.name).where(F.col("version_name").isin(*trained)).collect():
+        assert found[run.version_name] == pytest.approx(run.metrics["mean_absolute_error"])
+
+
 def test_promotion_keeps_history_tags_and_explains(registered):
     registry = registered.registry
     before = tuples(registry.promotions())
@@ -205,6 +221,23 @@ def test_retraining_promotes_the_lower_error_on_shared_rows(spark, awkward, sql)
     assert (old.is_default, new.is_default) == (old.mape <= new.mape, new.mape < old.mape)
 
 
+def test_no_later_snapshot_affects_a_model_of_an_earlier_dataset(spark, project, folder):
+    asof, spoiled = datetime(2024, 5, 1), Project(SHOP, (folder / "sources").path, Store(folder / "other"))
+    label = F.when(F.col("updated_at") > moment(asof), 1e6).otherwise(F.col(TARGET))
+    project.source("customers").write.parquet(f"{spoiled.sources}/customers.parquet")
+    project.source("purchase_behavior").withColumn(TARGET, label).write.parquet(f"{spoiled.sources}/purchase_behavior.parquet")
+    for each in (project, spoiled):
+        feature.backfill(each, {"V_1": asof, "V_2": datetime(2024, 7, 1)})
+        retrain(each, ["V_1", "V_2"], BoostParams(max_depth=2, n_estimators=2))
+
+    def leaves(each, version):
+        trees = each.registry.load_model(MODEL.name, version).forest.table["nodes"].to_pylist()
+        return [node["leaf_value"] for nodes in trees for node in nodes]
+
+    assert leaves(project, "V_1") == pytest.approx(leaves(spoiled, "V_1"))
+    assert leaves(project, "V_2") != pytest.approx(leaves(spoiled, "V_2"))
+
+
 def test_typed_loads_insert_by_position_and_give_reasons(spark, store):
     parents = TableDefinition("parents", "id bigint, name string", text_limits={"name": 2})
     children = TableDefinition("children", "id bigint", parents={"id": "parents"})
