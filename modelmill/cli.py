@@ -11,7 +11,7 @@ from dataclasses import asdict
 
 from modelmill.config import PRESETS, Config, load_config, preset
 from modelmill.functions.dates import as_utc
-from modelmill.plans import promotion, publishing
+from modelmill.plans import daily, promotion, publishing
 from modelmill.plans.project import DONE, Outcome, Project
 from modelmill.plans.refresh import FOLLOWERS
 from modelmill.plans.runner import STAGES, run_stages, stage_range
@@ -25,7 +25,8 @@ def run(project: Project, options: argparse.Namespace) -> dict[str, Outcome]:
 
 
 def follow(project: Project, options: argparse.Namespace) -> dict[str, Outcome]:
-    FOLLOWERS[options.table](project, options.landing, options.once).awaitTermination()
+    feed = {"changes": options.changes} if options.table == "view" else {}
+    FOLLOWERS[options.table](project, options.landing, options.once, **feed).awaitTermination()
     return {"follow": Outcome(DONE, {"table": options.table})}
 
 
@@ -37,7 +38,15 @@ def publish(project: Project, options: argparse.Namespace) -> dict[str, Outcome]
     return {"publish": publishing.publish_views(project, options.database)}
 
 
-COMMANDS = {"run": run, "follow": follow, "promote": promote, "publish": publish}
+def expire(project: Project, _: argparse.Namespace) -> dict[str, Outcome]:
+    return {"expiry": publishing.expire_replaced(project)}
+
+
+def run_daily(project: Project, _: argparse.Namespace) -> dict[str, Outcome]:
+    return daily.run(project)
+
+
+COMMANDS = {"run": run, "daily": run_daily, "follow": follow, "promote": promote, "publish": publish, "expired": expire}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -75,15 +84,19 @@ def _parser() -> argparse.ArgumentParser:
         help=f"STAGE, or FIRST:LAST with either end optional; by default all of {', '.join(STAGES)}",
     )
 
+    commands.add_parser("daily", parents=[shared], help="bring features, predictions and metrics up to the run's time")
+    commands.add_parser("expired", parents=[shared], help="list the replaced data that is beyond its retention")
+
     command = commands.add_parser("follow", parents=[shared], help="keep a table current as new rows land")
     command.add_argument("table", choices=FOLLOWERS, help="view and scores follow activity; the others, predictions")
     command.add_argument("--landing", required=True, help="the folder in which new Parquet files appear")
+    command.add_argument("--changes", help="for the view, the folder in which a feed of profile changes lands")
     command.add_argument("--once", action="store_true", help="take what has landed and stop, as under a scheduler")
 
     command = commands.add_parser("promote", parents=[shared], help="make a version the default, as in a rollback")
     command.add_argument("version", help="the name of a stored version of the configured model")
 
-    command = commands.add_parser("publish", parents=[shared], help="point catalog views at the current results")
+    command = commands.add_parser("publish", parents=[shared], help="give the results catalog views that stay current")
     command.add_argument("database", help="an existing database of the session's catalog")
     return parser
 

@@ -8,7 +8,8 @@ from datetime import datetime
 from functools import cache
 from importlib import resources
 from pathlib import Path
-from typing import Any, get_origin, get_type_hints
+from types import UnionType
+from typing import Any, get_args, get_origin, get_type_hints
 
 import yaml
 
@@ -16,21 +17,61 @@ from modelmill.functions.dates import as_utc
 from modelmill.models.preparation import ModelSpec
 from modelmill.models.search import SearchSpace
 from modelmill.monitoring.spec import MonitorSpec
-from modelmill.operators.feature_view import FeatureView
+from modelmill.operators.feature_view import FeatureView, TableView
 
-PRESETS = ("customer_value", "subscriber_churn")
+PRESETS = ("customer_value", "subscriber_churn", "request_features", "booster_options")
+
+
+@dataclass(frozen=True)
+class Spine:
+    """A source table of keys, and its column with the moments for which features are wanted."""
+
+    table: str
+    time_column: str
+
+
+@dataclass(frozen=True)
+class ViewName:
+    name: str
+    version: str
 
 
 @dataclass(frozen=True)
 class DatasetSpec:
-    """The training dataset's name and the moment it describes; without one, the time of the run."""
+    """The training dataset: the project's view with a row per entity, or the rows of a ``spine`` with stored ``views``.
+
+    Without a spine it describes the scheduled time of the run, or else ``asof``, or else the present.
+    """
 
     name: str
     asof: datetime | None = None
+    spine: Spine | None = None
+    views: Sequence[ViewName] = ()
 
     def __post_init__(self):
         if self.asof is not None:
             object.__setattr__(self, "asof", as_utc(self.asof))
+        if self.views and self.spine is None:
+            raise ValueError("a list of views needs a spine")
+
+
+@dataclass(frozen=True)
+class OutputSpec:
+    """With a ``database``, every output shows there as a view named ``prefix`` plus the output's name.
+
+    The data of an output's last ``keep_replaced`` earlier states is kept for readers that are still at work.
+    """
+
+    database: str | None = None
+    prefix: str = ""
+    keep_replaced: int = 2
+
+    def __post_init__(self):
+        if self.keep_replaced < 0:
+            raise ValueError("keep_replaced must not be negative")
+
+    def views(self, name: str) -> list[str]:
+        return [f"{self.database}.{self.prefix}{name}"] if self.database else []
 
 
 @dataclass(frozen=True)
@@ -40,6 +81,8 @@ class Config:
     model: ModelSpec
     search: SearchSpace
     monitor: MonitorSpec
+    table_views: Sequence[TableView] = ()
+    outputs: OutputSpec = OutputSpec()
 
 
 def load_config(path: str | Path) -> Config:
@@ -52,14 +95,17 @@ def preset(name: str) -> Config:
     return parse_config(_packaged(name))
 
 
-def search_preset(name: str) -> SearchSpace:
-    """A ``search`` section that comes with the package."""
-    return _build(SearchSpace, yaml.safe_load(_packaged(name)), name)
+def parse_config(text: str) -> Config:
+    """Build a configuration from YAML. Unknown and missing settings are errors that name their section.
 
+    With ``extends: <preset>``, the sections that the text leaves out are those of that preset.
+    """
+    return _build(Config, _sections(text), "configuration")
 
-def parse_config(text: str) -> Config:
-    """Build a configuration from YAML. Unknown and missing settings are errors that name their section."""
-    return _build(Config, yaml.safe_load(text), "configuration")
+
+def _sections(text: str) -> Any:
+    own = yaml.safe_load(text)
+    return _sections(_packaged(own.pop("extends"))) | own if isinstance(own, dict) and "extends" in own else own
 
 
 def _packaged(name: str) -> str:
@@ -67,8 +113,12 @@ def _packaged(name: str) -> str:
 
 
 def _build(kind: type, settings: Any, section: str) -> Any:
-    if get_origin(kind) is Sequence and not isinstance(settings, list):
-        raise ValueError(f"{section} must be a list")
+    if get_origin(kind) is UnionType:
+        return None if settings is None else _build(get_args(kind)[0], settings, section)
+    if get_origin(kind) is Sequence:
+        if not isinstance(settings, list):
+            raise ValueError(f"{section} must be a list")
+        return [_build(get_args(kind)[0], item, f"{section}[{index}]") for index, item in enumerate(settings)]
     if not is_dataclass(kind):
         return settings
     if not isinstance(settings, dict):

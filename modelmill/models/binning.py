@@ -8,7 +8,7 @@ from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from modelmill.operators.ordered import running_totals
@@ -41,8 +41,7 @@ class Bins:
     def __init__(self, rows: DataFrame, numeric: Sequence[str], text: Sequence[str], resolution: Resolution):
         self._rows, self._numeric, self._text = rows, list(numeric), list(text)
         lower_edges = _lower_edges(rows, numeric, resolution.numeric_bins) if numeric else {}
-        first = top_per_group(self._categories(), ["column_name"], ["hash"], MAX_HISTOGRAM_CATEGORIES + 1) if text else None
-        found = sorted(first.select("hash", "column_name", "value").collect()) if text else []
+        found = self._first_categories(MAX_HISTOGRAM_CATEGORIES + 1) if text else []
         self._category_of = {row.hash: row.value for row in found}
         hashes = [np.array([row.hash for row in found if row.column_name == name], np.int64) for name in text]
 
@@ -75,6 +74,10 @@ class Bins:
             pa.array(self._categories_with(tested.tolist()), pa.string()).take(places),
         ]
 
+    def _first_categories(self, count: int) -> list[Row]:
+        first = top_per_group(self._categories(), ["column_name"], ["hash"], count)
+        return sorted(first.select("hash", "column_name", "value").collect())
+
     def _categories_with(self, hashes: list[int]) -> list[str | None]:
         """Of a wide input, only the categories that trees test are ever fetched."""
         if unknown := [(value,) for value in hashes if value and value not in self._category_of]:

@@ -113,6 +113,7 @@ class Booster:
         """Fit several named models in the same passes over the rows, and yield each as soon as it is complete."""
         layout, base = self._bins.layout, (new_leaves([1], self.row_count, 0), np.array([self._base_score]))
         small_leaf = min(self.row_count / self._tasks, self._rows_per_subtree_task)
+        plant = partial(GrowingTree, layout=layout, least_gain=self._least_gain, small_leaf=small_leaf)
         seeds = {name: random.Random(params.random_state) for name, params in models.items()}
         grown = {name: [base] for name in models}
         with _ScoredBlocks(self._blocks, models) as scored:
@@ -122,10 +123,7 @@ class Booster:
                     yield name, self._forest(grown.pop(name))
                 if not grown:
                     return
-                trees = {
-                    name: GrowingTree(models[name], seeds[name].getrandbits(64) | 1, layout, self._least_gain, small_leaf)
-                    for name in grown
-                }
+                trees = {name: plant(models[name], seeds[name].getrandbits(64) | 1) for name in grown}
                 while growing := {name: tree for name, tree in trees.items() if tree.needs_histograms}:
                     self._split_large_leaves(scored, growing)
                 self._finish_small_leaves(scored, {name: tree for name, tree in trees.items() if len(tree.set_aside)})

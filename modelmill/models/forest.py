@@ -154,7 +154,8 @@ def load_forests(trees: DataFrame) -> Iterator[tuple[str, Forest]]:
     """Each ``version_name`` in a table of one model's trees with its forest, fetched as many at a time as fit."""
     sizes = trees.groupBy("version_name").agg(F.sum(F.size("nodes.cover"))).collect()
     for versions in groups_that_fit(sorted(sizes), lambda size: size):
-        table = trees.where(F.col("version_name").isin(*versions)).select("version_name", "tree_index", "nodes").toArrow()
+        some = trees.where(F.col("version_name").isin(*versions))
+        table = some.select("version_name", "tree_index", "nodes").toArrow()
         yield from ((version, Forest(table.filter(pc.equal(table["version_name"], version)))) for version in versions)
 
 

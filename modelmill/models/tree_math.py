@@ -1,8 +1,9 @@
 """Vectorised evaluation of decision trees over one Arrow batch. Runs inside tasks.
 
-A tree is a namespace of arrays with one entry per node (``slot``, ``floor``, ``threshold``, ``null_left``, ``question``,
-``children``, ``value``, ``cover``, ``is_leaf``) and its ``depth``; a leaf is its own child. A value goes left if it lies
-from ``floor`` to below ``threshold``. ``matrix`` has one row per slot and one column per input row, with NaN for null.
+A tree is a namespace of its ``depth`` and of arrays with one entry per node: ``slot``, ``floor``, ``threshold``,
+``null_left``, ``question``, ``children``, ``value``, ``cover`` and ``is_leaf``. A leaf is its own child. A value goes
+left if it lies from ``floor`` to below ``threshold``. ``matrix`` has one row per slot and one column per input row,
+with NaN for null.
 """
 
 from functools import cache

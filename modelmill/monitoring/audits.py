@@ -34,17 +34,24 @@ def version_audit(log: DataFrame, promotions: DataFrame, model_name: str, entity
     )
 
 
-def serving_skew(
-    log: DataFrame, snapshots: History, keys: Sequence[str], snapshot_time: str, features: Sequence[str]
+def with_snapshots(
+    log: DataFrame, snapshots: History, keys: Sequence[str], snapshot_time: str, columns: Sequence[str]
 ) -> DataFrame:
-    """Per scoring day and feature, how often the logged input differs from the stored snapshot of the same time."""
-    identity = [*keys, snapshot_time]
+    """Add ``stored``, a struct of ``columns`` from the valid snapshot with exactly the row's keys and time, or null."""
     stored = snapshots.rows.select(
-        *keys, F.col(snapshots.time).alias(snapshot_time), *snapshots.tie_breakers, F.struct(*features).alias("stored")
+        *keys, F.col(snapshots.time).alias(snapshot_time), *snapshots.tie_breakers, F.struct(*columns).alias("stored")
     )
-    served = log.select(F.col("scored_at").cast("date").alias("run_date"), *identity, *features)
     # With the time as part of the key, the point-in-time join picks a snapshot's last correction in the same shuffle.
-    matched = asof_join(served, [History(stored, snapshot_time, snapshots.tie_breakers)], identity, snapshot_time)
+    history = History(stored, snapshot_time, snapshots.tie_breakers)
+    return asof_join(log, [history], [*keys, snapshot_time], snapshot_time).select(*log.columns, "stored")
+
+
+def serving_skew(
+    log: DataFrame, snapshots: History, keys: Sequence[str], snapshot_time: str, features: Sequence[str]
+) -> DataFrame:
+    """Per scoring day and feature, how often the logged input differs from the stored snapshot of the same time."""
+    served = log.select(F.col("scored_at").cast("date").alias("run_date"), *keys, snapshot_time, *features)
+    matched = with_snapshots(served, snapshots, keys, snapshot_time, features)
     match = F.col("stored")
     pairs = {
         name: F.when(match.isNotNull(), F.struct(name, match[name])).cast("struct<served: double, stored: double>")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from modelmill.sources.frames import require_columns
 
 WINDOW = "window_date"
 VERSION = "version_name"
+REGRESSION, CLASSIFICATION = "regression", "classification"
 
 
 @dataclass(frozen=True)
@@ -23,15 +25,22 @@ class MonitorSpec:
     Rows fall into tumbling windows of ``window_days`` by their ``time``, however late they arrive. With
     ``by_version``, each scoring version is measured apart. The ``drift_`` settings ask for a second table that
     compares further columns with the baseline.
+
+    The monitoring stage measures ``prediction`` against ``actual``, or else each of ``predictions`` against the column
+    at the same position in ``actuals``. ``state_partitions`` is for the streaming monitors; see ``Refresh``.
     """
 
     time: str
     ids: Sequence[str]
     actual: str
     prediction: str = "prediction"
+    predictions: Sequence[str] = ()
+    actuals: Sequence[str] = ()
+    task: str = REGRESSION
     segments: Sequence[str] = ()
     window_days: int = 1
     refresh_minutes: int = 60
+    state_partitions: int | None = None
     by_version: bool = True
     prediction_table: str = "predictions"
     baseline_table: str | None = None
@@ -45,13 +54,22 @@ class MonitorSpec:
             raise ValueError("a window lasts at least one day")
         if self.refresh_minutes < 1:
             raise ValueError("refreshes are at least one minute apart")
+        if self.task not in (REGRESSION, CLASSIFICATION):
+            raise ValueError(f"the task is {REGRESSION} or {CLASSIFICATION}, not {self.task}")
+        if len(self.predictions) != len(self.actuals):
+            raise ValueError("predictions and actuals are paired by position, so the lists must be equally long")
+
+    @property
+    def pairs(self) -> list[tuple[str, str]]:
+        """The distinct (prediction, actual) columns that are measured."""
+        return list(dict.fromkeys(zip(self.predictions, self.actuals))) or [(self.prediction, self.actual)]
 
     @property
     def errors(self) -> Errors:
         return Errors(self.actual, self.prediction)
 
     def check(self, rows: DataFrame, owner: str = "the prediction table") -> None:
-        watched = [self.prediction, self.actual, *self.segments, *self.drift_numeric, *self.drift_categorical]
+        watched = [*chain(*self.pairs), *self.segments, *self.drift_numeric, *self.drift_categorical]
         require_columns(rows, [self.time, *self.ids, *watched, *([VERSION] if self.by_version else [])], owner)
 
     def windowed(self, rows: DataFrame) -> DataFrame:

@@ -15,11 +15,11 @@ from modelmill.sources.tables import Table
 def merge_latest(table: Table, rows: DataFrame, keys: Sequence[str], recency: Sequence[str]) -> DataFrame:
     """Keep the newest row per key in ``table``, and return the stored rows of the keys that ``rows`` touch.
 
-    Only those keys are written. Keys must not be null.
+    Only those keys are written, and only their partitions read. Keys must not be null.
     """
     candidates = rows
     if table.exists():
-        touched = table.read().join(rows.select(*keys).distinct(), list(keys), "left_semi")
+        touched = table.read_near(rows).join(rows.select(*keys).distinct(), list(keys), "left_semi")
         candidates = touched.unionByName(rows)
     return table.upsert(latest_per_key(candidates, keys, recency), keys)
 

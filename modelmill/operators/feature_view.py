@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modelmill.functions.dates import moment
@@ -16,6 +16,8 @@ from modelmill.operators.ranking import latest_per_key
 from modelmill.operators.reshape import stacked
 from modelmill.sources.datasets import VERSION_COLUMN
 from modelmill.sources.frames import require_columns
+from modelmill.sources.partitioning import by_key
+from modelmill.sources.store import StoredView
 
 ASOF_COLUMN = "asof_date"
 HAS_ACTIVITY = "has_activity"
@@ -44,13 +46,40 @@ class ViewSource:
         return rows.select(names).toDF(*keys, *self.output_names, *extra)
 
 
+@dataclass(frozen=True)
+class TableView:
+    """A view of the timestamped rows of a single table, whose entities need no profile."""
+
+    name: str
+    version: str
+    entity: str
+    keys: Sequence[str]
+    source: ViewSource
+    time_column: str
+    tie_breakers: Sequence[str] = ()
+
+    def __post_init__(self):
+        if self.time_column not in self.source.output_names:
+            raise ValueError(f"the time column {self.time_column} must be one of the source's columns")
+
+    @property
+    def definition(self) -> StoredView:
+        hidden = [name for name in self.tie_breakers if name not in self.source.output_names]
+        identity = self.name, self.version, self.entity, list(self.keys)
+        return StoredView(*identity, self.time_column, list(self.tie_breakers), hidden)
+
+    def rows(self, source: DataFrame) -> DataFrame:
+        return self.source.select(source, self.keys, self.definition.hidden)
+
+
 @dataclass(frozen=True)
 class FeatureView:
     """The definition of a view.
 
     ``profile`` has one row per entity and ``activity`` any number, stamped in ``time_column``. Of activity rows
     with the same time, the greatest in ``tie_breakers`` is the valid one. ``derive`` names a function, as
-    ``module:function``, that returns the derived columns by name.
+    ``module:function``, that returns the derived columns by name. The stored rows lie in ``buckets`` by key, and a
+    refresh reads only those of the entities that changed.
     """
 
     name: str
@@ -64,12 +93,34 @@ class FeatureView:
     derive: str | None = None
     descriptions: Mapping[str, str] = field(default_factory=dict)
     refresh_minutes: int = 60
+    buckets: int = 8
 
     def __post_init__(self):
         if self.time_column not in self.activity.output_names:
             raise ValueError(f"the time column {self.time_column} must be one of the activity's columns")
         if self.refresh_minutes < 1:
             raise ValueError("refreshes are at least one minute apart")
+        if self.buckets < 1:
+            raise ValueError("a view needs at least one bucket")
+
+    @property
+    def definition(self) -> StoredView:
+        identity = self.name, self.version, self.entity, list(self.keys)
+        return StoredView(*identity, self.time_column, self.recency[1:], [HAS_ACTIVITY, *self._hidden_tie_breakers])
+
+    @property
+    def partitioning(self) -> str:
+        return by_key(self.keys, self.buckets)
+
+    @property
+    def source_time_column(self) -> str:
+        """The time column under the name that it has in the activity table."""
+        return self.activity.columns[self.activity.output_names.index(self.time_column)]
+
+    @property
+    def activity_columns(self) -> list[str]:
+        """All that the view reads of the activity table."""
+        return [*self.keys, *self.activity.columns, *self._hidden_tie_breakers]
 
     @property
     def recency(self) -> list[str]:
@@ -85,6 +136,13 @@ class FeatureView:
         """Only the stored rows that stem from ``activity``."""
         return self._stored_layout(join_many(self._profiles(profiles), self._flagged(activity), self.keys))
 
+    def activity_of(self, stored: DataFrame) -> DataFrame:
+        """The activity rows that stored rows were made from, so that they can be joined to a changed profile."""
+        if overwritten := set(self._derivations()) & set(self.activity.output_names):
+            raise ValueError(f"a view that follows its profiles must not overwrite {', '.join(sorted(overwritten))}")
+        kept = stored.where(HAS_ACTIVITY).select(*self.keys, *self.activity.output_names, *self._hidden_tie_breakers)
+        return kept.toDF(*self.activity_columns)
+
     def features(self, stored: DataFrame) -> DataFrame:
         """Stored rows without the columns that only serve to maintain and snapshot the view."""
         return stored.drop(HAS_ACTIVITY, *self._hidden_tie_breakers)
@@ -141,8 +199,11 @@ class FeatureView:
     def _latest(self, rows: DataFrame, asof: datetime) -> DataFrame:
         return latest_per_key(rows.where(F.col(self.time_column) <= moment(asof)), self.keys, self.recency)
 
+    def _derivations(self) -> dict[str, Column]:
+        return pkgutil.resolve_name(self.derive)() if self.derive else {}
+
     def _derived(self, joined: DataFrame) -> DataFrame:
-        rows = joined.withColumns(pkgutil.resolve_name(self.derive)()) if self.derive else joined
+        rows = joined.withColumns(self._derivations())
         require_columns(rows, self.descriptions, f"feature view {self.name}")
         return rows
 

@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from modelmill.operators.sizing import broadcast_if_small, hot_key_test, is_auto_broadcast
+from modelmill.operators.sizing import broadcast_if_small, hot_key_parts, hot_key_test, is_auto_broadcast
 
 
 def join_null_safe(
@@ -44,13 +44,31 @@ def lookup_join(
 
 def join_many(parents: DataFrame, children: DataFrame, keys: Sequence[str]) -> DataFrame:
     """An inner join in which one parent may own a large share of the children. The parent's columns come first."""
-    return lookup_join(children, parents, keys).select(*parents.columns, *children.drop(*keys).columns)
+    parts = _parts_of_children(parents, children, keys)
+    joined = parents.join(children, list(keys)) if parts is None else _salted(parents, children, keys, parts, "inner")
+    return joined.select(*parents.columns, *children.drop(*keys).columns)
 
 
 def left_join_many(parents: DataFrame, children: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``join_many`` plus the childless parents, found against child keys that are reduced before the shuffle.
+    """``join_many`` plus the childless parents.
 
-    In a plain left join Spark could neither broadcast the parents nor split a skewed partition of the children.
+    In a left join Spark can neither broadcast the parents nor split a skewed partition of the children. So unless the
+    join is salted anyway, the childless are found apart, against child keys that are reduced before the shuffle.
     """
+    parts, columns = _parts_of_children(parents, children, keys), [*parents.columns, *children.drop(*keys).columns]
+    if parts is not None:
+        # A hot key has children, so a copy of its parent that meets none stands for nothing.
+        joined = _salted(parents, children.withColumn("_is_child", F.lit(True)), keys, parts, "left")
+        return joined.where(F.col("_is_child") | (parts == 1)).select(columns)
     childless = parents.join(children.select(*keys).distinct(), list(keys), "left_anti")
-    return join_many(parents, children, keys).unionByName(childless, allowMissingColumns=True)
+    return parents.join(children, list(keys)).select(columns).unionByName(childless, allowMissingColumns=True)
+
+
+def _parts_of_children(parents: DataFrame, children: DataFrame, keys: Sequence[str]) -> Column | None:
+    return None if is_auto_broadcast(parents) else hot_key_parts(children.dropna(subset=list(keys)), keys)
+
+
+def _salted(parents: DataFrame, children: DataFrame, keys: Sequence[str], parts: Column, how: str) -> DataFrame:
+    """Deal a hot key's children to its ``parts`` by input partition, and give each part a copy of the parent."""
+    dealt = children.withColumn("_salt", F.spark_partition_id() % parts)
+    return parents.withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1))).join(dealt, [*keys, "_salt"], how)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -47,22 +49,38 @@ def is_auto_broadcast(rows: DataFrame) -> bool:
 
 
 def hot_key_test(rows: DataFrame, keys: Sequence[str], max_rows_per_key: int | None = None) -> Column | None:
-    """A condition on ``keys`` that holds for the hot keys of ``rows``, or None if there are none.
+    """A condition on ``keys`` that holds for the hot keys of ``rows``, or None if there are none."""
+    parts = _parts_by_hash(rows, keys, max_rows_per_key or MAX_ROWS_PER_KEY)
+    return _key_hash(rows, keys).isin(list(parts)) if parts else None
 
-    A key is hot if it has more than ``max_rows_per_key`` rows and would fill over half an average shuffle
-    partition, so there are fewer than two per partition. Keys are counted in a sample of the key columns.
+
+def hot_key_parts(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """Into how many parts to cut the rows of each key, which is 1 unless it is hot; None if no key is."""
+    parts = _parts_by_hash(rows, keys, MAX_ROWS_PER_KEY)
+    by_hash = F.from_json(F.lit(json.dumps(parts)), "map<string, int>")
+    key_hash = _key_hash(rows, keys)
+    return F.when(key_hash.isin(list(parts)), by_hash[key_hash.cast("string")]).otherwise(1) if parts else None
+
+
+def _parts_by_hash(rows: DataFrame, keys: Sequence[str], limit: int) -> dict[int, int]:
+    """For the hash of each hot key, how many times over it is hot.
+
+    A key is hot if it has more than ``limit`` rows and would fill over half an average shuffle partition, so there
+    are fewer than two per partition. Keys are counted in a sample of the key columns.
     """
-    limit = max_rows_per_key or MAX_ROWS_PER_KEY
     if rows.isStreaming or _estimated_bytes(rows) < limit * _STORED_BYTES_PER_ROW:
-        return None
-    # The casts let the condition select the same keys from a table that holds them in another type.
-    key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
+        return {}
     most = 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sample = rows.select(*keys).sample(min(1.0, _SAMPLED_ROWS_PER_KEY / limit), seed=0).select(key_hash.alias("hash"))
-    counts = dict(sample.rollup("hash").count().orderBy(F.desc("count")).take(most + 1))
+    sample = rows.select(*keys).sample(min(1.0, _SAMPLED_ROWS_PER_KEY / limit), seed=0)
+    hashes = sample.select(_key_hash(rows, keys).alias("hash"))
+    counts = dict(hashes.rollup("hash").count().orderBy(F.desc("count")).take(most + 1))
     enough = max(min(limit, _SAMPLED_ROWS_PER_KEY), counts.pop(None, 0) / most)
-    hot = [found for found, count in counts.items() if count > enough]
-    return key_hash.isin(hot) if hot else None
+    return {found: math.ceil(count / enough) for found, count in counts.items() if count > enough}
+
+
+def _key_hash(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """The casts let it pick the same keys from a table that holds them in another type."""
+    return F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
 
 
 def _estimated_bytes(rows: DataFrame) -> int:

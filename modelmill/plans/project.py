@@ -49,28 +49,34 @@ class Project:
 
     @property
     def view_table(self) -> Table:
-        return self.store.feature_view(self.config.view.name, self.config.view.version)
+        view = self.config.view
+        names = self.config.outputs.views(f"{view.name}__{view.version}")
+        return self.store.feature_view(view.name, view.version, view.partitioning, names)
 
     @property
     def dataset(self) -> Dataset:
-        return self.store.dataset(self.config.dataset.name)
+        return self.store.dataset(self.config.dataset.name, self.config.outputs.views(self.config.dataset.name))
 
     @property
     def predictions(self) -> Table:
-        return self.store.table(self.config.monitor.prediction_table)
+        return self.output(self.config.monitor.prediction_table)
 
     @property
     def baseline(self) -> Table | None:
         name = self.config.monitor.baseline_table
-        return self.store.table(name) if name else None
+        return self.output(name) if name else None
 
     @property
     def metrics(self) -> Table:
-        return self.store.table(self.config.monitor.metrics_table)
+        return self.output(self.config.monitor.metrics_table)
+
+    def output(self, name: str) -> Table:
+        """A table that SQL users can read under its configured name."""
+        return self.store.table(name, None, self.config.outputs.views(name))
 
-    def model_table(self, purpose: str) -> Table:
+    def model_table(self, purpose: str, partitioning: str | None = None) -> Table:
         """A table that belongs to the configured model, so that several projects can share a store."""
-        return self.store.table(f"{self.config.model.name}_{purpose}")
+        return self.store.table(f"{self.config.model.name}_{purpose}", partitioning)
 
     def source(self, name: str) -> DataFrame:
         return read_source(self.spark, self.sources, name)

@@ -2,28 +2,46 @@
 
 from __future__ import annotations
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from modelmill.operators.changes import ChangeFeed
+from modelmill.plans.feature import materialize_view
 from modelmill.plans.project import Project
-from modelmill.streaming import features, monitors, predictions
+from modelmill.sources.frames import literal_frame
+from modelmill.sources.inputs import CATALOG_PREFIX, source_path
+from modelmill.sources.partitioning import by_days
+from modelmill.streaming import monitors, predictions
+from modelmill.streaming.actuals import LateActuals
+from modelmill.streaming.live_view import LiveView
 from modelmill.streaming.sinks import Refresh
 from modelmill.streaming.sources import file_stream
 
 LOG_TABLE, BACKLOG_TABLE = "prediction_log", "scoring_backlog"
-ACCURACY_TABLE, DRIFT_TABLE = "live_accuracy", "live_drift"
+ACCURACY_TABLE, DRIFT_TABLE, SETTLED_TABLE = "live_accuracy", "live_drift", "settled_accuracy"
 
 
-def follow_view(project: Project, landing: str, once: bool = False) -> StreamingQuery:
-    """Add landing activity, which the stored feature view must not hold yet, to that view."""
-    view = project.config.view
-    return features.follow_activity(
-        _landing_activity(project, landing),
-        _refresh(project, f"{view.name}_{view.version}", view.refresh_minutes, once),
-        view=view,
-        profiles=project.source(view.profile.table),
-        table=project.view_table,
-    )
+def follow_view(project: Project, landing: str, once: bool = False, changes: str | None = None) -> StreamingQuery:
+    """Keep the stored view equal to a recompute as activity lands and profiles change.
+
+    ``landing`` may be the activity's own source folder. Profiles change through new files in their source, and through
+    the change feed that lands in ``changes``, which alone can delete them. Without a stored view, the refresh starts
+    from the profiles and no activity.
+    """
+    view, spark, feed = project.config.view, project.spark, ChangeFeed(project.config.view.keys)
+    profiles, activity = project.view_sources()
+    if not project.view_table.exists():
+        materialize_view(project, (profiles, literal_frame(spark, [], activity.schema)))
+    # At equal times a rewritten source row beats the row that it replaces, but not a change from the feed.
+    rewritten = feed.initial_state(_source_stream(project, view.profile.table))
+    rewritten = rewritten.withColumn(feed.sequence, F.lit(-(2**63)))
+    streams = [rewritten, *([file_stream(spark, changes, rewritten.schema)] if changes else [])]
+    live = LiveView(view, feed, project.view_table)
+    refresh = Refresh((live.folder / "progress").qualified(), None if once else f"{view.refresh_minutes} minutes")
+    return live.follow(_landing_activity(project, landing), reduce(DataFrame.union, streams), refresh)
 
 
 def follow_scores(project: Project, landing: str, once: bool = False) -> StreamingQuery:
@@ -35,10 +53,10 @@ def follow_scores(project: Project, landing: str, once: bool = False) -> Streami
         _landing_activity(project, landing),
         _refresh(project, f"{config.model.name}_{LOG_TABLE}", view.refresh_minutes, once),
         config=config,
-        profiles=project.source(view.profile.table),
+        profiles=partial(_current_profiles, project),
         registry=project.registry,
         row_id=view.tie_breakers[0],
-        log=project.model_table(LOG_TABLE),
+        log=project.model_table(LOG_TABLE, by_days(view.time_column)),
         backlog=project.model_table(BACKLOG_TABLE),
     )
 
@@ -69,7 +87,39 @@ def follow_drift(project: Project, landing: str, once: bool = False) -> Streamin
     )
 
 
-FOLLOWERS = {"view": follow_view, "scores": follow_scores, "accuracy": follow_accuracy, "drift": follow_drift}
+def follow_actuals(project: Project, landing: str, once: bool = False) -> StreamingQuery:
+    """Keep the accuracy of the landing predictions current against the actuals that reach the activity's source."""
+    view, spec, table = project.config.view, project.config.monitor, project.model_table(SETTLED_TABLE)
+    return LateActuals(spec, view.tie_breakers, table.folder, table).follow(
+        _landing_predictions(project, landing),
+        _source_stream(project, view.activity.table).withColumnsRenamed(view.activity.rename),
+        _refresh(project, f"{project.config.model.name}_{SETTLED_TABLE}", spec.refresh_minutes, once),
+    )
+
+
+FOLLOWERS = {
+    "view": follow_view,
+    "scores": follow_scores,
+    "accuracy": follow_accuracy,
+    "drift": follow_drift,
+    "actuals": follow_actuals,
+}
+
+
+def _current_profiles(project: Project) -> DataFrame:
+    """The profiles as the view's refresh keeps them, or as their source holds them if the view has none."""
+    view, feed, table = project.config.view, ChangeFeed(project.config.view.keys), project.view_table
+    if table.origin and (state := LiveView(view, feed, table).profiles).exists():
+        return feed.live_rows(state.read())
+    return project.source(view.profile.table)
+
+
+def _source_stream(project: Project, name: str) -> DataFrame:
+    if project.sources.startswith(CATALOG_PREFIX):
+        return project.spark.readStream.table(f"{project.sources.removeprefix(CATALOG_PREFIX)}.{name}")
+    # Spark follows only folders and patterns, and a source may be a single file; so its name becomes a pattern.
+    path = source_path(project.sources, name)
+    return file_stream(project.spark, f"{path[:-1]}[{path[-1]}]", project.source(name).schema)
 
 
 def _landing_activity(project: Project, landing: str) -> DataFrame:
@@ -83,4 +133,5 @@ def _landing_predictions(project: Project, landing: str) -> DataFrame:
 
 
 def _refresh(project: Project, name: str, minutes: int, once: bool) -> Refresh:
-    return Refresh(project.store.stream_checkpoint(name), None if once else f"{minutes} minutes")
+    every = None if once else f"{minutes} minutes"
+    return Refresh(project.store.stream_checkpoint(name), every, project.config.monitor.state_partitions)

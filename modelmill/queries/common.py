@@ -28,9 +28,9 @@ def new_project(spark: SparkSession, data_dir: str, config: Config = SHOP) -> Pr
     return Project(config, data_dir, Store(scratch_folder(spark, "store")))
 
 
-def registered_project(spark: SparkSession, data_dir: str) -> Project:
+def registered_project(spark: SparkSession, data_dir: str, config: Config = SHOP) -> Project:
     """A new project whose registry starts from the run, promotion and tree tables among the sources."""
-    project = new_project(spark, data_dir)
+    project = new_project(spark, data_dir, config)
     project.registry.attach(data_dir)
     return project
 
@@ -54,7 +54,8 @@ def split_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return MODEL.split(dataset_rows(spark, data_dir), KEYS)
 
 
-def total_and_gender(metrics: DataFrame, measures: Sequence[str]) -> DataFrame:
+def total_and_gender(metrics: DataFrame, measures: Sequence[str], leading: Sequence[str] = ()) -> DataFrame:
     """Metrics segmented by gender alone, with a flag for the totals in place of the segment's name."""
     segment, value = map(F.col, SEGMENT_KEYS)
-    return metrics.select(WINDOW, (segment == TOTAL_SEGMENT).alias("is_total"), value.alias("gender"), *measures)
+    is_total = (segment == TOTAL_SEGMENT).alias("is_total")
+    return metrics.select(*leading, WINDOW, is_total, value.alias("gender"), *measures)

@@ -19,7 +19,7 @@ INPUTS = (NUMERIC_INPUTS[0], *TEXT_INPUTS, *NUMERIC_INPUTS[1:])
 LABEL = "monthly_customer_value"
 
 
-def view_of(profiles: str) -> str:
+def view_of(profiles: str, activity: str = "purchase_behavior") -> str:
     """The feature view over a table of profiles, with each row's ``behavior_id``."""
     return f"""
         select *, round(days_since_last_purchase - expected_days_between_purchases) + 0.0
@@ -33,13 +33,17 @@ def view_of(profiles: str) -> str:
                 b.updated_at::date - last_purchase_date as days_since_last_purchase,
                 b.updated_at::date - signup_date as days_since_signup,
                 30 / nullif(purchase_frequency, 0) as expected_days_between_purchases
-            from {profiles} c left join purchase_behavior b on c.customer_id = b.customer_id
+            from {profiles} c left join {activity} b on c.customer_id = b.customer_id
         )"""
 
 
 VIEW_WITH_IDS = view_of("customers")
 VIEW = f"select * exclude (behavior_id) from ({VIEW_WITH_IDS})"
 
+VALID_SNAPSHOTS = """
+    select * from purchase_behavior
+    qualify row_number() over (partition by customer_id, updated_at order by behavior_id desc) = 1"""
+
 
 def dataset_at(day: str) -> str:
     return f"""

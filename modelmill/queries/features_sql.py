@@ -6,9 +6,11 @@ from modelmill.queries.common_sql import (
     LABEL,
     NUMERIC_INPUTS,
     TEXT_INPUTS,
+    VALID_SNAPSHOTS,
     VIEW,
     dataset_at,
     long_form,
+    view_of,
 )
 
 CUSTOMER_FEATURES = VIEW
@@ -76,3 +78,13 @@ MOST_OVERDUE_CUSTOMERS = f"""
         customer_id, days_overdue, last_purchase_date, {LABEL}
     from (select *, days_since_expected_last_purchase_date as days_overdue from ({DATASET}))
     where days_overdue > 0 qualify place <= 10"""
+
+REQUESTS_WITH_FEATURES_AND_PREDICTIONS = f"""
+    select 'V_1' as dataset_version, s.*, v.* exclude (behavior_id, customer_id), scored_at, version_name, prediction
+    from spine_requests s
+    asof left join ({view_of("customers", f"({VALID_SNAPSHOTS})")}) v
+        on s.customer_id = v.customer_id and asof_date >= v.behavior_updated_at
+    asof left join (
+        select * from prediction_log
+        qualify row_number() over (partition by customer_id, scored_at order by prediction_id desc) = 1
+    ) p on s.customer_id = p.customer_id and asof_date >= scored_at"""

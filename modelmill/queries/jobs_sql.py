@@ -8,9 +8,14 @@ from modelmill.queries.common_sql import (
     DATED_LOG,
     DEFAULT_VERSION,
     DIVERGENCES,
+    LABEL,
+    VALID_SNAPSHOTS,
     VIEW,
+    VIEW_WITH_IDS,
     best_runs,
+    dataset_at,
     scored,
+    view_of,
 )
 
 FIRST_DATASET_VERSION = f"select 'V_1' as dataset_version, * from ({DATASET})"
@@ -72,3 +77,48 @@ SCORING_RUNS = f"""
         select version_name, count(*) as n_rows, avg(prediction) as mean_prediction
         from ({scored(VIEW, f"select version_name from ({_DAILY_DEFAULTS})")}) group by all
     ) using (version_name)"""
+
+_SETTLED_LOG = f"""
+    select l.*, b.{LABEL} as settled_value, b.behavior_id, p.prediction as current_prediction
+    from prediction_log l
+    left join ({VALID_SNAPSHOTS}) b on l.customer_id = b.customer_id and l.behavior_updated_at = b.updated_at
+    left join ({scored(f"select distinct * from ({VIEW_WITH_IDS})", DEFAULT_VERSION)}) p using (behavior_id)"""
+
+METRICS_BY_COLUMN_PAIR = f"with settled as materialized ({_SETTLED_LOG}) " + " union all ".join(
+    f"""
+    select '{prediction}' as prediction_column, '{actual}' as actual_column, * from (
+        with prediction_log as (select * replace ({prediction} as prediction, {actual} as {LABEL}) from settled)
+        select * from ({MONITOR_METRICS})
+    )"""
+    for prediction, actual in (("prediction", LABEL), ("current_prediction", "settled_value"))
+)
+
+
+def _daily_writes(day: int) -> str:
+    """What the run on a day of July writes; a run that cannot score writes no predictions and no monitor."""
+    run_at = f"2024-07-{day:02} 06:00:00"
+    view = view_of("customers", f"(select * from purchase_behavior where coalesce(updated_at <= '{run_at}', true))")
+    version = f"select version_name from ({_DAILY_DEFAULTS}) where run_at = '{run_at}'"
+    sizes = "count(*) as n_rows, max(behavior_updated_at)::date as newest_date"
+    return f"""
+        select timestamp '{run_at}' as written_at, * from (
+            with predictions as ({scored(view, version)}),
+            days as (
+                select behavior_updated_at::date as behavior_updated_at, version_name, avg(prediction) as prediction
+                from predictions where behavior_updated_at is not null group by all
+            )
+            select 'view' as table_name, {sizes}, null::varchar as version_name, null::double as mean_prediction
+            from ({view})
+            union all select 'dataset', {sizes}, 'V_{day}', null from ({dataset_at(run_at)})
+            union all select 'predictions', {sizes}, max(version_name), avg(prediction) from predictions
+            union all select 'baseline', {sizes}, max(version_name), avg(prediction) from predictions
+            union all select 'monitor', {sizes}, max(version_name), avg(prediction) from days
+        )"""
+
+
+OUTPUTS_AFTER_EACH_RUN = f"""
+    select run_at, w.* exclude (written_at)
+    from ({_DAILY_DEFAULTS}) join ({" union all ".join(map(_daily_writes, range(1, 6)))}) w on written_at <= run_at
+    where n_rows > 0
+    qualify row_number() over (
+        partition by run_at, table_name order by if(table_name = 'baseline', 1, -1) * epoch(written_at)) = 1"""

@@ -6,12 +6,14 @@ In production the same jobs read ``file_stream`` or any other streaming source.
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from modelmill.functions.dates import moment
 from modelmill.monitoring.spec import split_first_run
 from modelmill.plans.feature import materialize_view
 from modelmill.plans.project import Project
@@ -27,12 +29,16 @@ from modelmill.queries.common import (
     total_and_gender,
 )
 from modelmill.queries.features import PROFILE_CHANGES
+from modelmill.sources.partitioning import by_days
 from modelmill.sources.schemas import SCHEMAS
 from modelmill.streaming import features, monitors, predictions
-from modelmill.streaming.sources import in_any_order, in_time_order, replay
+from modelmill.streaming.actuals import LateActuals
+from modelmill.streaming.live_view import LiveView
+from modelmill.streaming.sources import Feed, in_any_order, in_time_order, replay
 
 BATCHES = 3
 GRACE = "1 day"
+TAKEOVER = datetime(2024, 4, 1)
 
 
 def feature_view_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,14 +52,25 @@ def feature_view_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_view_profile_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature view, kept current as customers are inserted, updated and deleted."""
-    project, feed = new_project(spark, data_dir), PROFILE_CHANGES
+    project = new_project(spark, data_dir)
     materialize_view(project)
-    profiles, activity = project.view_sources()
-    state, table = project.store.table("customers"), project.view_table
-    state.create(feed.initial_state(profiles))
-    job = partial(features.follow_profiles, view=VIEW, feed=feed, state=state, activity=activity, table=table)
-    _backfill(project, "customer_updates", job)
-    return VIEW.features(table.read())
+    no_activity = Feed(project.source("purchase_behavior").limit(0), SCHEMAS["purchase_behavior"], F.lit(0))
+    live = LiveView(VIEW, PROFILE_CHANGES, project.view_table)
+    replay([no_activity, _feed(project, "customer_updates")], live.follow)
+    return VIEW.features(project.view_table.read())
+
+
+def feature_view_live_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The view as the feature stage stored it in April, brought up to date by one refresh that follows both sources."""
+    project = new_project(spark, data_dir)
+    behavior = _feed(project, "purchase_behavior")
+    behavior = behavior._replace(arrival=F.when(F.col("updated_at") < moment(TAKEOVER), -1).otherwise(behavior.arrival))
+    replay(
+        [behavior, _feed(project, "customer_updates")],
+        start=lambda *streams: LiveView(VIEW, PROFILE_CHANGES, project.view_table).follow(*streams),
+        prepare=lambda landed, _: materialize_view(project, (project.source("customers"), landed)),
+    )
+    return VIEW.features(project.view_table.read())
 
 
 def latest_features_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,11 +86,11 @@ def latest_features_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """A log with one prediction per arriving behaviour snapshot, made by the default version."""
     project = registered_project(spark, data_dir)
-    log = project.model_table("prediction_log")
+    log = project.model_table("prediction_log", by_days(VIEW.time_column))
     job = partial(
         predictions.score_arrivals,
         config=SHOP,
-        profiles=project.source("customers"),
+        profiles=partial(project.source, "customers"),
         registry=project.registry,
         row_id="behavior_id",
         log=log,
@@ -86,7 +103,8 @@ def score_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def prediction_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each arriving prediction once, with the status under which it was accepted or quarantined."""
     project = new_project(spark, data_dir)
-    accepted, quarantine = project.predictions, project.model_table("prediction_quarantine")
+    names = MONITOR.prediction_table, f"{MODEL.name}_prediction_quarantine"
+    accepted, quarantine = (project.store.table(name, by_days("scored_at")) for name in names)
     job = partial(
         predictions.ingest_predictions,
         spec=MONITOR,
@@ -107,6 +125,17 @@ def monitor_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return total_and_gender(project.metrics.read(), ["n_rows", *ACCURACY])
 
 
+def monitor_late_actuals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily accuracy by version, restated whenever the snapshot behind a prediction arrives or is corrected."""
+    project = new_project(spark, data_dir)
+    monitor = LateActuals(MONITOR, VIEW.tie_breakers, project.metrics.folder, project.metrics)
+    replay(
+        [_feed(project, "prediction_log"), _feed(project, "purchase_behavior")],
+        lambda log, behavior, refresh: monitor.follow(log, behavior.withColumnsRenamed(VIEW.activity.rename), refresh),
+    )
+    return project.metrics.read()
+
+
 def drift_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily drift of predictions and actuals from a stored baseline, kept current as predictions arrive."""
     project = new_project(spark, data_dir)
@@ -134,10 +163,14 @@ def monitor_closed_windows_stream(spark: SparkSession, data_dir: str) -> DataFra
     project = new_project(spark, data_dir)
     log, ledger = project.source("prediction_log"), project.model_table("window_ledger")
     job = partial(monitors.close_windows, spec=MONITOR, grace=GRACE, ledger=ledger)
-    replay(log, SCHEMAS["prediction_log"], in_time_order(log, "scored_at", BATCHES), job)
+    replay([Feed(log, SCHEMAS["prediction_log"], in_time_order(log, "scored_at", BATCHES))], job)
     return monitors.closed_windows(ledger)
 
 
-def _backfill(project: Project, source: str, job: Callable[..., StreamingQuery]) -> None:
+def _feed(project: Project, source: str) -> Feed:
     history = project.source(source)
-    replay(history, SCHEMAS[source], in_any_order(history.columns[0], BATCHES), job)
+    return Feed(history, SCHEMAS[source], in_any_order(history.columns[0], BATCHES))
+
+
+def _backfill(project: Project, source: str, job: Callable[..., StreamingQuery]) -> None:
+    replay([_feed(project, source)], job)

@@ -1,6 +1,18 @@
 """The results of ``streams`` in DuckDB SQL: what one batch computation over the whole tables gives."""
 
-from modelmill.queries.common_sql import DEFAULT_VERSION, LABEL, VIEW, VIEW_WITH_IDS, best_runs, scored, view_of
+from modelmill.queries.common_sql import (
+    DATED_LOG,
+    DEFAULT_VERSION,
+    ERROR,
+    LABEL,
+    METRICS,
+    VALID_SNAPSHOTS,
+    VIEW,
+    VIEW_WITH_IDS,
+    best_runs,
+    scored,
+    view_of,
+)
 from modelmill.queries.features_sql import CUSTOMER_MERGE
 from modelmill.queries.jobs_sql import ACCURACY_BY_GENDER
 from modelmill.queries.monitoring_sql import NUMERIC_DRIFT
@@ -29,3 +41,14 @@ CURRENT_ACCURACY = ACCURACY_BY_GENDER
 CURRENT_DRIFT = f"select * from ({NUMERIC_DRIFT}) where column_name in ('prediction', '{LABEL}')"
 
 CURRENT_BEST_VERSIONS = f"select * exclude (n_qualified) from ({best_runs()})"
+
+SETTLED_ACCURACY = f"""
+    select window_date, version_name, count(*) as n_rows,
+        count(*) filter (logged is null and {LABEL} is not null) as n_filled,
+        count(*) filter (logged <> {LABEL}) as n_corrected, count({ERROR}) as n_scored, {METRICS}
+    from (
+        select window_date, version_name, prediction, l.{LABEL} as logged,
+            if(behavior_id is null, l.{LABEL}, b.{LABEL}) as {LABEL}
+        from ({DATED_LOG}) l
+        left join ({VALID_SNAPSHOTS}) b on l.customer_id = b.customer_id and behavior_updated_at = updated_at
+    ) group by all"""

@@ -141,11 +141,12 @@ def churn_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def churn_stages_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run every stage with the churn configuration, and return predicted against actual churn by day and segment."""
+    """Run every stage with the churn configuration, and return how well churn was predicted, by day and segment."""
     project = new_project(spark, data_dir, CHURN)
     run_stages(project)
-    rates = [F.col("mean_actual").alias("churn_rate"), F.col("mean_prediction").alias("mean_probability")]
-    return project.metrics.read().select(WINDOW, VERSION, *SEGMENT_KEYS, "n_rows", "n_labelled", *rates, "psi", "js")
+    rates = [F.col("mean_scored_actual").alias("churn_rate"), F.col("mean_scored_prediction").alias("mean_probability")]
+    measures = ["n_rows", "n_labelled", *rates, "roc_auc", "log_loss", "accuracy", "psi", "js"]
+    return project.metrics.read().select(WINDOW, VERSION, *SEGMENT_KEYS, *measures)
 
 
 def _usage_with_profiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from modelmill.config import search_preset
+from modelmill.config import preset
 from modelmill.functions.metrics import METRIC_NAMES
 from modelmill.functions.rules import decode
 from modelmill.models.boosting import Booster, BoostParams
@@ -88,7 +88,7 @@ def gbt_regularized(spark: SparkSession, data_dir: str) -> DataFrame:
 def search_booster_options(spark: SparkSession, data_dir: str) -> DataFrame:
     """Search the leaf size, split gain, L1 penalty and share of inputs; returns the nodes of every stored trial."""
     registry, rows = new_project(spark, data_dir).registry, checkpointed(split_rows(spark, data_dir))
-    trials = search_preset("booster_options").plan(spark, MODEL.name, MODEL.seed)
+    trials = preset("booster_options").search.plan(spark, MODEL.name, MODEL.seed)
     versions = {f"trial_{trial}": params for trial, params in trials.items()}
     with Booster(on_side(rows, TRAIN), KEYS, TARGET, ROLES.numeric, ROLES.text) as booster:
         forests = dict(booster.fit_together(versions))

@@ -28,11 +28,18 @@ def version_number(name: str) -> int:
     return int(match[1])
 
 
+class _Version(Table):
+    def _statement(self, commit) -> str:
+        """A catalog view names the version that it shows, as ``Dataset.read`` does."""
+        version = self.folder.path.rpartition("/")[2]
+        return f"select '{version}' as {VERSION_COLUMN}, * from ({super()._statement(commit)})"
+
+
 class Dataset:
-    """The versions ``V_1``, ``V_2``, ... of one dataset."""
+    """The versions ``V_1``, ``V_2``, ... of one dataset. The catalog ``views`` show the highest."""
 
-    def __init__(self, folder: Folder):
-        self.folder = folder
+    def __init__(self, folder: Folder, views: Sequence[str] = ()):
+        self.folder, self._views = folder, views
 
     def versions(self) -> list[str]:
         """The complete versions, by ascending number."""
@@ -58,7 +65,7 @@ class Dataset:
     def write(self, rows: DataFrame, version: str | None = None) -> str:
         """Store ``rows`` as a new version, by default the next one, and return its name."""
         version = version or self.next_version()
-        self._table(version).create(rows)
+        self._new_table(version).create(rows)
         return version
 
     def write_many(self, rows: DataFrame, versions: Sequence[str]) -> None:
@@ -71,8 +78,12 @@ class Dataset:
         schema = rows.drop(VERSION_COLUMN).schema
         for version in versions:
             partition = shared / f"{VERSION_COLUMN}={version}"
-            self._table(version).adopt(schema, *([partition] if partition.exists() else []))
+            self._new_table(version).adopt(schema, *([partition] if partition.exists() else []))
 
     def _table(self, version: str) -> Table:
         version_number(version)
         return Table(self.folder / version)
+
+    def _new_table(self, version: str) -> Table:
+        is_highest = all(version_number(other) < version_number(version) for other in self.versions())
+        return _Version(self._table(version).folder, views=self._views if is_highest else ())

@@ -13,6 +13,8 @@ from urllib.parse import quote, unquote
 
 from pyspark.sql import SparkSession
 
+_MADE_BY_THIS_PROCESS: set[str] = set()
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -55,15 +57,28 @@ class Folder:
     def make(self) -> None:
         self._file_system.mkdirs(self._location)
 
+    def new_child(self, prefix: str) -> Folder:
+        """A child with a name that was never used, which this process may later remove."""
+        child = self / f"{prefix}{uuid.uuid4().hex}"
+        _MADE_BY_THIS_PROCESS.add(child.qualified())
+        return child
+
+    def remove_if_own(self) -> bool:
+        """Remove this folder if this process made it with ``new_child``, and say whether it did."""
+        if is_own := self.qualified() in _MADE_BY_THIS_PROCESS:
+            self._file_system.delete(self._location, True)
+            _MADE_BY_THIS_PROCESS.discard(self.qualified())
+        return is_own
+
     @contextmanager
     def temporary(self, label: str) -> Iterator[Folder]:
         """Make a new child folder with a unique name, and remove that folder again after the ``with`` block."""
-        made = self / f"{label}-{uuid.uuid4().hex}"
+        made = self.new_child(f"{label}-")
         made.make()
         try:
             yield made
         finally:
-            self._file_system.delete(made._location, True)
+            made.remove_if_own()
 
     def read_json(self, name: str) -> Any:
         stream = self._file_system.open((self / name)._location)

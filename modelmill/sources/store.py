@@ -3,11 +3,27 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import asdict, dataclass
 
 from modelmill.sources.datasets import Dataset
 from modelmill.sources.files import Folder
 from modelmill.sources.tables import Table
 
+_VIEW_DEFINITION = "view.json"
+
+
+@dataclass(frozen=True)
+class StoredView:
+    """What a reader must know to look up a stored view's rows. ``hidden`` columns are not features."""
+
+    name: str
+    version: str
+    entity: str
+    keys: list[str]
+    time_column: str
+    tie_breakers: list[str]
+    hidden: list[str]
+
 
 class Store:
     """Hands out tables, feature views and datasets by name."""
@@ -16,14 +32,32 @@ class Store:
         self.root = root
         self.spark = root.spark
 
-    def table(self, name: str) -> Table:
-        return Table(self.root / "tables" / name)
+    def table(self, name: str, partitioning: str | None = None, views: Sequence[str] = ()) -> Table:
+        return Table(self.root / "tables" / name, partitioning, views)
+
+    def feature_view(
+        self, name: str, version: str, partitioning: str | None = None, views: Sequence[str] = ()
+    ) -> Table:
+        return Table(self.root / "feature_views" / name / version, partitioning, views)
+
+    def register_view(self, view: StoredView) -> None:
+        """Record a view and its entity once. Redefining a version would break its datasets, and fails."""
+        self.register_entity(view.entity, view.keys)
+        folder = self.feature_view(view.name, view.version).folder
+        if not (folder / _VIEW_DEFINITION).exists():
+            folder.create_json(_VIEW_DEFINITION, asdict(view))
+        elif StoredView(**folder.read_json(_VIEW_DEFINITION)) != view:
+            raise ValueError(f"version {view.version} of view {view.name} is registered with another definition")
 
-    def feature_view(self, name: str, version: str) -> Table:
-        return Table(self.root / "feature_views" / name / version)
+    def views(self) -> list[StoredView]:
+        """The registered views whose rows have been stored."""
+        root = self.root / "feature_views"
+        tables = (self.feature_view(name, version) for name in root.names() for version in (root / name).names())
+        stored = (table.folder for table in tables if table.exists() and (table.folder / _VIEW_DEFINITION).exists())
+        return [StoredView(**folder.read_json(_VIEW_DEFINITION)) for folder in stored]
 
-    def dataset(self, name: str) -> Dataset:
-        return Dataset(self.root / "datasets" / name)
+    def dataset(self, name: str, views: Sequence[str] = ()) -> Dataset:
+        return Dataset(self.root / "datasets" / name, views)
 
     def stream_checkpoint(self, name: str) -> str:
         """Where the stream called ``name`` records its progress, spelled the same however the root was given."""

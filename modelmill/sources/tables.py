@@ -2,32 +2,34 @@
 
 Overwriting a Parquet folder in place destroys the old rows before the new ones exist. Here every write goes to a
 new folder and then becomes visible through a small commit file that lists the live folders. A job that stops
-midway leaves the table as it was, and a frame that was read earlier stays valid. Nothing is ever deleted.
+midway leaves the table as it was, and a frame that was read earlier stays valid until its folders expire.
 """
 
 from __future__ import annotations
 
 import dataclasses
-import uuid
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 from functools import partial, reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from modelmill.operators.joins import join_null_safe, lookup_join
 from modelmill.sources.files import Folder
 from modelmill.sources.frames import SchemaError, literal_frame
+from modelmill.sources.partitioning import quoted
 
 # Readers skip the rows that upserts have replaced, so upserts are merged once more than this many have piled up.
 MAX_PENDING_UPSERTS = 12
 # They are merged only with each other until they reach this share of the table's size; then the table is rewritten.
 REWRITE_SHARE = 0.2
 
+_WRITE, _PARTITION = "table_write", "table_partition"
+
 
 class Batch(NamedTuple):
     """Identifies one micro-batch of one stream."""
@@ -50,44 +52,65 @@ class _Commit:
     schema: StructType | None = None
     parts: tuple[_Part, ...] = ()
     last_batches: dict[str, int] = field(default_factory=dict)
+    partitioning: str | None = None
+    origin: str | None = None
+
+    @property
+    def folders(self) -> set[str]:
+        return {name for part in self.parts for name in (part.rows, part.retracted) if name}
 
     def but(self, **changes) -> _Commit:
         return dataclasses.replace(self, **changes)
 
 
 class Table:
-    """A stored table with one writer at a time and any number of readers."""
+    """A stored table with one writer at a time and any number of readers.
 
-    def __init__(self, folder: Folder):
-        self.folder = folder
-        self.spark = folder.spark
+    ``partitioning`` applies whenever the table is written whole; later changes keep to what is stored. The catalog
+    ``views``, and any that ``expose_as`` has added, are pointed at the new rows by every commit.
+    """
+
+    def __init__(self, folder: Folder, partitioning: str | None = None, views: Sequence[str] = ()):
+        self.folder, self.spark = folder, folder.spark
+        self._partitioning, self._views = partitioning, views
         self._commits = folder / "commits"
-        self._seen = _Commit()
+        self._seen = _Commit(partitioning=partitioning)
 
     def exists(self) -> bool:
         """Whether any write has completed. Storage errors are raised, never taken for absence."""
         return self._head().number > 0
 
-    def read(self, empty_schema: StructType | str | None = None, where: Column | None = None) -> DataFrame:
-        """The committed rows, or those of them ``where`` a condition holds.
+    @property
+    def origin(self) -> str | None:
+        """What the last ``replace`` named as the source of its rows."""
+        return self._head().origin
 
-        A missing table is an error, unless ``empty_schema`` says how to read it as empty.
-        """
+    def read(self, empty_schema: StructType | str | None = None) -> DataFrame:
+        """The committed rows. A missing table is an error, unless ``empty_schema`` says how to read it as empty."""
         head = self._head()
         if head.schema is not None:
-            return self._rows(head, where)
+            return self._rows(head)
         if empty_schema is None:
             raise FileNotFoundError(f"no complete table at {self.folder.path}")
         return literal_frame(self.spark, [], empty_schema)
 
-    def replace(self, rows: DataFrame) -> None:
+    def read_near(self, rows: DataFrame) -> DataFrame:
+        """The committed rows of just the partitions that ``rows`` would go to."""
+        head = self._head()
+        if head.partitioning is None or not head.parts:
+            return self.read()
+        return self._rows(head, [value for (value,) in rows.selectExpr(head.partitioning).distinct().collect()])
+
+    def replace(self, rows: DataFrame, origin: str | None = None) -> None:
         """Make ``rows`` the whole table. They may be derived from the table itself."""
-        self._commit(self._head().but(schema=rows.schema, parts=(_Part(self._write(rows)),)))
+        head = self._head().but(schema=rows.schema, partitioning=self._partitioning, origin=origin)
+        self._commit(head.but(parts=(_Part(self._write(rows, head.partitioning)),)))
 
     def create(self, rows: DataFrame) -> None:
         """Write the table for the first time. Raises ``FileExistsError`` if it is already complete."""
         self._refuse_existing()
-        self._commit(_Commit(schema=rows.schema, parts=(_Part(self._write(rows)),)))
+        written = _Part(self._write(rows, self._partitioning))
+        self._commit(_Commit(schema=rows.schema, parts=(written,), partitioning=self._partitioning))
 
     def adopt(self, schema: StructType, *locations: Folder) -> None:
         """Create the table from Parquet data that stays where it is; without locations, it starts empty."""
@@ -97,20 +120,21 @@ class Table:
     def create_empty(self, schema: StructType) -> None:
         """Make the table readable before its first rows arrive. An existing table is left as it is."""
         if not self.exists():
-            self.adopt(schema)
+            self._commit(_Commit(schema=schema, partitioning=self._partitioning))
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add ``rows``, whose columns must match the stored ones by name and type."""
-        head, rows = self._conform(rows)
-        self._commit(head.but(parts=(*head.parts, _Part(self._write(rows)))))
+        head, rows = self._conform(rows, batch)
+        self._commit(head.but(parts=(*head.parts, _Part(self._write(rows, head.partitioning)))))
 
     def unseen(self, rows: DataFrame, key: str) -> DataFrame:
-        """One of ``rows`` for each ``key`` that is not stored yet. Rows with the same key must be copies."""
+        """One of ``rows`` for each ``key`` that is not stored yet.
+
+        Rows with the same key must be copies. They then share a partition, and no other partitions are read.
+        """
         fresh = rows.dropDuplicates([key])
         if self._head().parts:
-            # Ids tend to rise over time, so their range lets Parquet statistics skip most of the table.
-            low, high = rows.agg(F.min(key), F.max(key)).first()
-            fresh = fresh.join(self.read().select(key).where(F.col(key).between(low, high)), key, "left_anti")
+            fresh = fresh.join(self.read_near(rows).select(key), key, "left_anti")
         return fresh.select(rows.columns)
 
     def append_new(self, rows: DataFrame, key: str) -> None:
@@ -123,50 +147,81 @@ class Table:
         """Remove the stored rows whose ``keys`` occur in ``retract`` (by default, in ``rows``), then add ``rows``.
 
         Only the change is written, and it is returned as stored. A null key equals a null key. ``batch`` is
-        recorded in the same commit, for ``has_applied``.
+        recorded in the same commit, for ``has_applied``. A partitioned table's keys must decide the partition.
         """
-        head, rows = self._conform(rows)
-        written = self._write(rows)
+        head, rows = self._conform(rows, batch)
+        written = self._write(rows, head.partitioning)
         part = _Part(written)
         if head.parts:
-            retracted = written if retract is None else self._write(retract.select(*keys).distinct())
+            retracted = written if retract is None else self._write(retract.select(*keys).distinct(), head.partitioning)
             part = _Part(written, list(keys), retracted)
-        applied = {batch.stream: batch.number} if batch else {}
-        head = head.but(parts=(*head.parts, part), last_batches=head.last_batches | applied)
+        head = head.but(parts=(*head.parts, part))
         if sum(bool(pending.keys) for pending in head.parts) > MAX_PENDING_UPSERTS:
             head = head.but(parts=self._compacted(head))
         self._commit(head)
-        return self._scan(head.schema, [written])
+        return self._scan(head, [written])
 
     def has_applied(self, batch: Batch) -> bool:
-        """Whether an upsert has recorded this batch or a later one of its stream."""
+        """Whether a change has recorded this batch or a later one of its stream."""
         return self._head().last_batches.get(batch.stream, -1) >= batch.number
 
     def expose_as(self, view: str) -> None:
-        """Create or replace a catalog view of the current rows. They are copied only if they lie in several folders."""
-        if len(self._head().parts) != 1:
-            self.replace(self.read())
-        location = Folder(self.spark, self._locate(self._head().parts[0].rows)).qualified()
-        name = ".".join(map(_quoted, view.split(".")))
-        self.spark.sql(f"create or replace view {name} as select * from parquet.{_quoted(location)}")
-
-    def superseded(self) -> list[str]:
-        """Data folders that the current commit does not use, for a retention job to remove while no job runs."""
-        live = {name for part in self._head().parts for name in (part.rows, part.retracted)}
-        return [self._locate(name) for name in (self.folder / "data").names() if name not in live]
-
-    def _rows(self, commit: _Commit, where: Column | None = None) -> DataFrame:
+        """Let a catalog view show this table's rows, now and after every later commit. No rows are copied."""
+        (self.folder / "views" / view).make()
+        self._point_views()
+
+    def superseded(self, keep: int = 0) -> list[str]:
+        """The data folders of earlier commits that the last ``keep`` of them do not use, nor the table or a view.
+
+        A write that has not been committed is never listed, so this is safe while a job runs.
+        """
+        latest, views = self._head().number, self.folder / "views"
+        shown = [max((views / view).names(), default=None) for view in views.names()]
+        # A job may have stopped between pointing a view and noting it, so all commits since the note count as shown.
+        oldest = max(1, min([latest - keep, *(int(name.partition(".")[0]) for name in shown if name)]))
+        used = [self._load(_commit_name(number)).folders for number in range(1, latest + 1)]
+        expired = set().union(*used[: oldest - 1]).difference(*used[oldest - 1 :])
+        return [self._locate(name) for name in (self.folder / "data").names() if name in expired]
+
+    def _point_views(self) -> None:
+        head, views = self._head(), self.folder / "views"
+        for view in {*self._views, *views.names()} if head.number else ():
+            name = ".".join(map(quoted, view.split(".")))
+            self.spark.sql(f"create or replace view {name} as {self._statement(head)}")
+            if not (views / view / _commit_name(head.number)).exists():
+                (views / view).create_json(_commit_name(head.number), {})
+
+    def _statement(self, commit: _Commit) -> str:
+        """The same rows as ``_rows``, in SQL that any session can run."""
+        types = {column.name: column.dataType.simpleString() for column in commit.schema}
+
+        def union(folders: Sequence[tuple[int, str]], columns: Sequence[str]) -> str:
+            nulls = (f"cast(null as {types[name]}) as {quoted(name)}" for name in columns)
+            selects = [f"select {', '.join(nulls)}, 0 as _step where false"]
+            for step, name in folders:
+                if (folder := Folder(self.spark, self._locate(name))).size():
+                    listed = ", ".join(map(quoted, columns))
+                    selects.append(f"select {listed}, {step} from parquet.{quoted(folder.qualified())}")
+            return " union all ".join(selects)
+
+        steps = list(enumerate(commit.parts))
+        source = f"({union([(step, part.rows) for step, part in steps], commit.schema.names)}) stored"
+        for keys in {tuple(part.keys) for part in commit.parts if part.keys}:
+            retracted = union([(step, part.retracted) for step, part in steps if tuple(part.keys) == keys], keys)
+            matches = "".join(f" and stored.{quoted(key)} <=> later.{quoted(key)}" for key in keys)
+            source += f" left anti join ({retracted}) later on stored._step < later._step{matches}"
+        return f"select * except (_step) from {source}"
+
+    def _rows(self, commit: _Commit, partitions: Sequence[int | None] | None = None) -> DataFrame:
         """Each upsert opens a generation, and a row is live unless a later generation retracts its keys."""
         generation, stored, retractions = 0, defaultdict(list), defaultdict(list)
         for part in commit.parts:
             if part.keys:
                 generation += 1
-                removed = self._retracted_keys(commit, [part]).withColumn("_retracted_in", F.lit(generation))
-                retractions[tuple(part.keys)].append(removed)
+                removed = self._scan(commit, [part.retracted], partitions).select(*part.keys)
+                retractions[tuple(part.keys)].append(removed.withColumn("_retracted_in", F.lit(generation)))
             stored[generation].append(part.rows)
-        scans = [self._scan(commit.schema, names) for names in stored.values()]
-        if where is not None:
-            scans = [scan.where(where) for scan in scans]
+        scans = [self._scan(commit, names, partitions) for names in stored.values()]
         if not retractions:
             return scans[0] if scans else literal_frame(self.spark, [], commit.schema)
         rows = reduce(DataFrame.union, (scan.withColumn("_added_in", F.lit(n)) for n, scan in zip(stored, scans)))
@@ -175,10 +230,6 @@ class Table:
             rows = lookup_join(rows, reduce(DataFrame.union, removed), keys, "left_anti", join_later)
         return rows.drop("_added_in")
 
-    def _retracted_keys(self, commit: _Commit, upserts: Sequence[_Part]) -> DataFrame:
-        schema = StructType([commit.schema[key] for key in upserts[0].keys])
-        return self._scan(schema, [part.retracted for part in upserts])
-
     def _compacted(self, commit: _Commit) -> tuple[_Part, ...]:
         """Fewer parts with the same live rows. Small changes never cause a large table to be written again."""
         upserts = [part for part in commit.parts if part.keys]
@@ -186,15 +237,18 @@ class Table:
         base, recent = commit.parts[:first], commit.parts[first:]
         same_keys = all(part.keys == upserts[0].keys for part in upserts)
         if not same_keys or self._size(recent) >= REWRITE_SHARE * self._size(base):
-            return (_Part(self._write(self._rows(commit))),)
-        added, removed = self._rows(commit.but(parts=recent)), self._retracted_keys(commit, upserts).distinct()
-        return (*base, _Part(self._write(added), upserts[0].keys, self._write(removed)))
+            return (_Part(self._write(self._rows(commit), commit.partitioning)),)
+        keys, write = upserts[0].keys, partial(self._write, partitioning=commit.partitioning)
+        removed = self._scan(commit, [part.retracted for part in upserts]).select(*keys).distinct()
+        return (*base, _Part(write(self._rows(commit.but(parts=recent))), keys, write(removed)))
 
     def _size(self, parts: Sequence[_Part]) -> int:
         return sum(Folder(self.spark, self._locate(part.rows)).size() for part in parts)
 
-    def _conform(self, rows: DataFrame) -> tuple[_Commit, DataFrame]:
+    def _conform(self, rows: DataFrame, batch: Batch | None) -> tuple[_Commit, DataFrame]:
         head = self._head()
+        if batch:
+            head = head.but(last_batches=head.last_batches | {batch.stream: batch.number})
         if head.schema is None:
             return head.but(schema=rows.schema), rows
         if dict(rows.dtypes) != {column.name: column.dataType.simpleString() for column in head.schema}:
@@ -208,40 +262,46 @@ class Table:
     def _locate(self, name: str) -> str:
         return name if "/" in name else (self.folder / "data" / name).path
 
-    def _scan(self, schema: StructType, names: Sequence[str]) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*map(self._locate, names))
-
-    def _write(self, rows: DataFrame) -> str:
-        name = uuid.uuid4().hex
-        rows.write.parquet(self._locate(name))
-        return name
+    def _scan(self, commit: _Commit, names: Sequence[str], partitions: Sequence[int | None] | None = None) -> DataFrame:
+        if commit.partitioning is None:
+            return self.spark.read.schema(commit.schema).parquet(*map(self._locate, names))
+        layout = StructType(list(commit.schema)).add(_WRITE, "string").add(_PARTITION, "long")
+        reader = self.spark.read.schema(layout).option("basePath", (self.folder / "data").path)
+        rows, partition = reader.parquet(*map(self._locate, names)), F.col(_PARTITION)
+        if partitions is not None:
+            rows = rows.where(partition.isin(list(partitions)) | (partition.isNull() & F.lit(None in partitions)))
+        return rows.drop(_WRITE, _PARTITION)
+
+    def _write(self, rows: DataFrame, partitioning: str | None) -> str:
+        folder = (self.folder / "data").new_child(f"{_WRITE}=")
+        if partitioning is None:
+            rows.write.parquet(folder.path)
+        else:
+            gathered = rows.withColumn(_PARTITION, F.expr(partitioning)).hint("rebalance", _PARTITION)
+            gathered.write.partitionBy(_PARTITION).parquet(folder.path)
+        return folder.path.rpartition("/")[2]
 
     def _head(self) -> _Commit:
         """The latest commit. The log is only listed if the last one seen here has a successor."""
         if self._seen.number and not (self._commits / _commit_name(self._seen.number + 1)).exists():
             return self._seen
         if names := self._commits.names():
-            stored = self._commits.read_json(names[-1])
-            parts = tuple(_Part(**part) for part in stored["parts"])
-            self._seen = _Commit(stored["number"], StructType.fromJson(stored["schema"]), parts, stored["last_batches"])
+            self._seen = self._load(names[-1])
         return self._seen
 
+    def _load(self, name: str) -> _Commit:
+        stored = _Commit(**self._commits.read_json(name))
+        parts = tuple(_Part(**part) for part in stored.parts)
+        return stored.but(schema=StructType.fromJson(stored.schema), parts=parts)
+
     def _commit(self, changed: _Commit) -> None:
         """Publish the successor of the commit that ``changed`` was derived from; fails if another writer has."""
         commit = changed.but(number=changed.number + 1, schema=changed.schema.toNullable())
-        document = {
-            "number": commit.number,
-            "schema": commit.schema.jsonValue(),
-            "parts": [part._asdict() for part in commit.parts],
-            "last_batches": commit.last_batches,
-        }
-        self._commits.create_json(_commit_name(commit.number), document)
+        plain = {"schema": commit.schema.jsonValue(), "parts": [part._asdict() for part in commit.parts]}
+        self._commits.create_json(_commit_name(commit.number), vars(commit) | plain)
         self._seen = commit
+        self._point_views()
 
 
 def _commit_name(number: int) -> str:
     return f"{number:012d}.json"
-
-
-def _quoted(identifier: str) -> str:
-    return "`" + identifier.replace("`", "``") + "`"

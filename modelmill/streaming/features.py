@@ -8,12 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from modelmill.operators.changes import ChangeFeed, merge_latest
 from modelmill.operators.feature_view import HAS_ACTIVITY, FeatureView
-from modelmill.operators.sizing import is_auto_broadcast
 from modelmill.sources.frames import literal_frame
 from modelmill.sources.tables import Batch, Table
-from modelmill.streaming.sinks import Refresh, for_each_batch
+from modelmill.streaming.sinks import Refresh, for_each_batch, upsert_groups
 
 
 def follow_activity(
@@ -21,7 +19,8 @@ def follow_activity(
 ) -> StreamingQuery:
     """Add a view row for each arriving activity row; an entity's empty row goes with its first activity.
 
-    ``profiles`` are fixed while the query runs, and activity of entities that they lack is left out.
+    ``profiles`` are fixed while the query runs, and activity of entities that they lack is left out. The stored
+    view is never read. Where profiles change too, use ``LiveView``.
     """
     if not table.exists():
         table.create(view.rows(profiles, literal_frame(table.spark, [], activity.schema)))
@@ -29,39 +28,19 @@ def follow_activity(
     def apply(arrived: DataFrame, batch: Batch) -> None:
         # Repeated source rows are kept, so only the batch number tells a replayed batch from new rows.
         if not table.has_applied(batch):
-            touched = arrived.select(*view.keys).distinct()
-            empty_rows = table.read(where=~F.col(HAS_ACTIVITY)).join(touched, list(view.keys), "left_semi")
+            empty_rows = arrived.select(*view.keys, F.lit(False).alias(HAS_ACTIVITY))
             table.upsert(view.active_rows(profiles, arrived), [*view.keys, HAS_ACTIVITY], empty_rows, batch)
 
     return for_each_batch(activity, apply, refresh)
 
 
-def follow_profiles(
-    changes: DataFrame,
-    refresh: Refresh,
-    *,
-    view: FeatureView,
-    feed: ChangeFeed,
-    state: Table,
-    activity: DataFrame,
-    table: Table,
-) -> StreamingQuery:
-    """Merge profile changes into ``state``, and rebuild or remove the view rows of the entities that they touch."""
-
-    def apply(arrived: DataFrame, _: Batch) -> None:
-        touched = feed.merge(state, arrived)
-        keys = touched.select(*view.keys)
-        # Narrowing the activity first pays only if it needs no shuffle; otherwise the view's own join does it.
-        relevant = activity.join(keys, list(view.keys), "left_semi") if is_auto_broadcast(keys) else activity
-        table.upsert(view.rows(feed.live_rows(touched), relevant), view.keys, retract=touched)
-
-    return for_each_batch(changes, apply, refresh)
-
-
 def follow_latest(
     rows: DataFrame, refresh: Refresh, *, keys: Sequence[str], recency: Sequence[str], table: Table
 ) -> StreamingQuery:
-    """Keep each key's newest row, however late a correction comes. ``recency`` starts with the time column."""
-    table.create_empty(rows.schema)
-    usable = rows.dropna(subset=[*keys, recency[0]])
-    return for_each_batch(usable, lambda arrived, _: merge_latest(table, arrived, keys, recency), refresh)
+    """Keep each key's newest row, however late a correction comes. ``recency`` starts with the time column.
+
+    The rows to beat are held in streaming state, so the table is only ever written.
+    """
+    newest = F.max_by(F.struct(*rows.columns), F.struct(*recency)).alias("row")
+    latest = rows.dropna(subset=[*keys, recency[0]]).groupBy(*keys).agg(newest).select("row.*")
+    return upsert_groups(latest, table, keys, refresh)

@@ -1,10 +1,12 @@
 """Scoring arriving activity, and taking in predictions, each row exactly once.
 
-Copies are recognised against the stored ids, not in streaming state, so they may arrive any time apart.
+Copies are recognised against the stored ids, not in streaming state, so they may arrive any time apart. Copies
+share their time, so in a table that is partitioned by it, a batch reads the ids of its own days only.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import lru_cache, partial
 
 from pyspark.sql import DataFrame
@@ -15,6 +17,7 @@ from modelmill.config import Config
 from modelmill.functions.numbers import finite
 from modelmill.functions.rules import any_null, first_match
 from modelmill.monitoring.spec import VERSION, MonitorSpec
+from modelmill.operators.joins import lookup_join
 from modelmill.registry.store import Registry
 from modelmill.session import checkpointed
 from modelmill.sources.tables import Batch, Table
@@ -26,7 +29,7 @@ def score_arrivals(
     refresh: Refresh,
     *,
     config: Config,
-    profiles: DataFrame,
+    profiles: Callable[[], DataFrame],
     registry: Registry,
     row_id: str,
     log: Table,
@@ -34,12 +37,14 @@ def score_arrivals(
 ) -> StreamingQuery:
     """Score each activity row with the version that is the default when its batch runs, and append it to ``log``.
 
-    While there is no usable default, rows wait in ``backlog``; the first batch that has one scores them too.
+    ``profiles`` is asked for the current profiles in every batch. Rows wait in ``backlog`` while there is no usable
+    default or their entity has no profile; the first batch that has both scores them too.
     """
     view, spec, prediction = config.view, config.model, config.monitor.prediction
-    logged = [row_id, *view.keys, view.time_column, spec.columns.target]
-    layout = view.active_rows(profiles, activity).select(logged).schema
+    keys, logged = list(view.keys), [row_id, *view.keys, view.time_column, spec.columns.target]
+    layout = view.active_rows(profiles(), activity).select(logged).schema
     log.create_empty(layout.add(VERSION, "string").add(prediction, "double"))
+    backlog.create_empty(activity.schema)
     load_model = lru_cache(maxsize=1)(partial(registry.load_model, spec.name))
 
     def apply(arrived: DataFrame, _: Batch) -> None:
@@ -49,15 +54,15 @@ def score_arrivals(
             load_model.cache_clear()
             backlog.append_new(arrived, row_id)
             return
-        has_backlog = backlog.exists() and not backlog.read().isEmpty()
-        due = arrived.unionByName(backlog.read()) if has_backlog else arrived
-        unscored = checkpointed(log.unseen(due, row_id))
-        features = view.active_rows(profiles, unscored).withColumn(VERSION, F.lit(version))
+        known = profiles()
+        released = lookup_join(backlog.read(), known.select(keys), keys, "left_semi")
+        due = arrived.unionByName(released).withColumn(view.time_column, F.col(view.source_time_column))
+        features = view.active_rows(known, checkpointed(log.unseen(due, row_id))).withColumn(VERSION, F.lit(version))
         log.append(model.predict(features, prediction).select(*logged, VERSION, prediction))
-        if has_backlog:
-            backlog.replace(arrived.where(F.lit(False)))
+        unmatched = lookup_join(arrived, known.select(keys), keys, "left_anti").dropDuplicates([row_id])
+        backlog.upsert(unmatched, [row_id], retract=unmatched.unionByName(released))
 
-    return for_each_batch(activity, apply, refresh)
+    return for_each_batch(activity.dropna(subset=keys), apply, refresh)
 
 
 def ingest_predictions(

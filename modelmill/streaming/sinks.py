@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+import uuid
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from modelmill.sources.frames import literal_frame
@@ -20,45 +20,60 @@ class Refresh:
     With ``every``, such as ``"60 minutes"``, it keeps running. Without, it takes what has arrived and stops, which
     suits a scheduler. Either way, a restart from the same ``checkpoint`` carries on where the last run ended. The
     path also identifies the stream to its tables, so a stream that starts afresh needs a new one.
+
+    A stream with state keeps it in ``state_partitions`` parts, by default one per shuffle partition. The first start
+    fixes that number for good, so choose it for the size that the state will reach.
     """
 
     checkpoint: str
     every: str | None = None
+    state_partitions: int | None = None
 
 
 def for_each_batch(
-    stream: DataFrame, apply: Callable[[DataFrame, Batch], object], refresh: Refresh, output_mode: str = "append"
+    stream: DataFrame,
+    apply: Callable[[DataFrame, Batch], object],
+    refresh: Refresh,
+    output_mode: str = "append",
+    cache: bool = True,
 ) -> StreamingQuery:
-    """Call ``apply`` on every micro-batch. After a failure a batch comes again, so ``apply`` must be idempotent."""
+    """Call ``apply`` on every micro-batch. Turn ``cache`` off if it reads the batch only once.
+
+    After a failure a batch comes again, so ``apply`` must be idempotent.
+    """
     # A batch belongs to the stream's own copy of the session, in which adaptive execution can be off. A union takes
     # the session of its left side, and so gives the caller's settings back.
     in_callers_session = literal_frame(stream.sparkSession, [], stream.schema)
 
     def deliver(rows: DataFrame, number: int) -> None:
-        apply(in_callers_session.union(rows), Batch(refresh.checkpoint, number))
-
+        rows = in_callers_session.union(rows)
+        try:
+            apply(rows.persist() if cache else rows, Batch(refresh.checkpoint, number))
+        finally:
+            rows.unpersist()
+
+    if refresh.state_partitions:
+        stream = _with_shuffle_partitions(stream, refresh.state_partitions)
     trigger = {"processingTime": refresh.every} if refresh.every else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", refresh.checkpoint)
-    with _one_state_store_per_core(stream.sparkSession):
-        return writer.trigger(**trigger).foreachBatch(deliver).start()
+    return writer.trigger(**trigger).foreachBatch(deliver).start()
 
 
 def upsert_groups(aggregate: DataFrame, table: Table, keys: Sequence[str], refresh: Refresh) -> StreamingQuery:
     """Mirror a streaming aggregation in ``table``, writing only the groups that each batch changed."""
     table.create_empty(aggregate.schema)
-    return for_each_batch(aggregate, lambda changed, _: table.upsert(changed, keys), refresh, "update")
-
+    return for_each_batch(aggregate, lambda changed, _: table.upsert(changed, keys), refresh, "update", cache=False)
 
-@contextmanager
-def _one_state_store_per_core(spark: SparkSession) -> Iterator[None]:
-    """A query keeps a state store for each shuffle partition that it starts with, and commits all in every batch.
 
-    The states here are small summaries, so a partition count meant for large batch joins would only add commits.
-    """
-    setting = "spark.sql.shuffle.partitions"
-    usual = spark.conf.get(setting)
-    spark.conf.set(setting, min(int(usual), spark.sparkContext.defaultParallelism))
+def _with_shuffle_partitions(stream: DataFrame, count: int) -> DataFrame:
+    """The same stream in a session of its own, so that the caller's settings stay as they are."""
+    spark, name = stream.sparkSession, f"stream_{uuid.uuid4().hex}"
+    own = spark.newSession()
+    for setting, value in (spark.conf.getAll | {"spark.sql.shuffle.partitions": count}).items():
+        if own.conf.isModifiable(setting):
+            own.conf.set(setting, value)
+    stream.createGlobalTempView(name)
     try:
-        yield
+        return own.readStream.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{name}")
     finally:
-        spark.conf.set(setting, usual)
+        spark.catalog.dropGlobalTempView(name)

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections import defaultdict
+from collections.abc import Callable, Sequence
+from functools import partial, reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,26 +17,60 @@ from modelmill.session import checkpoint_folder
 from modelmill.streaming.sinks import Refresh
 
 
+class Feed(NamedTuple):
+    """Stored ``history`` to be replayed as a stream with a declared ``schema``, a batch per ``arrival`` number."""
+
+    history: DataFrame
+    schema: StructType | str
+    arrival: Column
+
+
 def file_stream(spark: SparkSession, path: str, schema: StructType | str, max_files: int | None = None) -> DataFrame:
     """The rows of the Parquet files that appear anywhere under ``path``, at most ``max_files`` in a batch."""
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
     return (reader.option("maxFilesPerTrigger", max_files) if max_files else reader).parquet(path)
 
 
-def replay(
-    history: DataFrame, schema: StructType | str, arrival: Column, start: Callable[[DataFrame, Refresh], StreamingQuery]
-) -> None:
-    """Backfill a streaming job from stored history: feed it all rows, a batch per ``arrival`` number, and stop it."""
-    spark = history.sparkSession
+def interleaved(**streams: DataFrame) -> DataFrame:
+    """One stream of the rows of several, each as a struct in the column of its stream's name."""
+    wrapped = (rows.select(F.struct("*").alias(name)) for name, rows in streams.items())
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), wrapped)
+
+
+def rows_from(batch: DataFrame, stream: str) -> DataFrame:
+    """The rows that one of the ``interleaved`` streams gave to a batch."""
+    return batch.where(F.col(stream).isNotNull()).select(f"{stream}.*")
+
+
+def replay(feeds: Sequence[Feed], start: Callable[..., StreamingQuery], prepare: Callable | None = None) -> None:
+    """Backfill a streaming job from stored history: feed it all rows, batch by batch, and stop it.
+
+    ``start`` is given a stream per feed and a ``Refresh``. Rows with a negative arrival number have landed before it is
+    called, and ``prepare`` is first given a DataFrame of them per feed.
+    """
+    spark = feeds[0].history.sparkSession
     with checkpoint_folder(spark).temporary("replay") as folder:
-        waiting, landing = folder / "waiting", folder / "landing"
-        history.withColumn("arrival", arrival).write.partitionBy("arrival").parquet(waiting.path)
-        numbers = sorted(int(name.partition("=")[2]) for name in waiting.names() if name.startswith("arrival="))
-        landing.make()
-        query = start(file_stream(spark, landing.path, schema), Refresh((folder / "progress").path, "0 seconds"))
+        landings, moves = [folder / f"landing-{index}" for index in range(len(feeds))], defaultdict(list)
+        for index, (feed, landing) in enumerate(zip(feeds, landings)):
+            waiting = folder / f"waiting-{index}"
+            feed.history.withColumn("arrival", feed.arrival).write.partitionBy("arrival").parquet(waiting.path)
+            landing.make()
+            for number in (int(name.partition("=")[2]) for name in waiting.names() if name.startswith("arrival=")):
+                moves[max(number, -1)].append((waiting / f"arrival={number}", landing / f"batch{number}"))
+
+        def land(number: int) -> None:
+            for source, target in moves.pop(number, ()):
+                source.move_to(target)
+
+        land(-1)
+        places = [(landing.path, feed.schema) for feed, landing in zip(feeds, landings)]
+        if prepare:
+            prepare(*(spark.read.schema(schema).parquet(path, recursiveFileLookup=True) for path, schema in places))
+        streams = (file_stream(spark, path, schema) for path, schema in places)
+        query = start(*streams, Refresh((folder / "progress").path, "0 seconds"))
         try:
-            for number in numbers:
-                (waiting / f"arrival={number}").move_to(landing / f"batch-{number}")
+            for number in sorted(moves):
+                land(number)
                 query.processAllAvailable()
         finally:
             query.stop()

@@ -114,7 +114,8 @@ def test_every_split_is_the_best_possible(booster, rows, params, monkeypatch):
     trees = trees_of(booster.fit(params))
     assert_exact_nodes(trees, rows, "y", params)
     tests = [{"feature": name, "threshold": value, "category": None} for name in "ab" for value in range(-4, 6)]
-    depths = {id(nodes[at]): depth for nodes in trees for row in rows for depth, at in enumerate(brute_force.path(nodes, row))}
+    paths = ([nodes[at] for at in brute_force.path(nodes, row)] for nodes in trees for row in rows)
+    depths = {id(node): depth for path in paths for depth, node in enumerate(path)}
     for node, members in nodes_with_rows(trees, rows, "y"):
         colours = [{"feature": "colour", "category": value} for value in {row["colour"] for row, _ in members} - {None}]
         rivals = (test | {"null_left": side} for test in tests + colours for side in (False, True))
@@ -140,7 +141,11 @@ def test_each_tree_tests_only_its_share_of_the_inputs(booster, rows):
 
 @pytest.mark.parametrize(
     ("module", "limit", "value"),
-    [(growth, "LEVELS_WORTH_A_SHUFFLE", 99), (boosting, "_CELLS_PER_PASS", 1), (binning, "MAX_HISTOGRAM_CATEGORIES", 1)],
+    [
+        (growth, "LEVELS_WORTH_A_SHUFFLE", 99),
+        (boosting, "_CELLS_PER_PASS", 1),
+        (binning, "MAX_HISTOGRAM_CATEGORIES", 1),
+    ],
 )
 def test_the_sizes_that_choose_a_plan_never_change_a_tree(spark, booster, rows, monkeypatch, module, limit, value):
     models = {depth: BoostParams(max_depth=depth, n_estimators=2, subsample=0.8) for depth in (4, 8)}

@@ -29,6 +29,11 @@ def test_presets_give_every_feature_a_role(name):
         ("window_days: 1", "window_days: 0", "at least one day"),
         ("refresh_minutes: 60", "refresh_minutes: 0", "at least one minute"),
         ("numeric_bins: 256", "numeric_bins: 1", "resolution: a split needs"),
+        ("window_days: 1", "predictions: [a, b]\n  actuals: [c]", "equally long"),
+        ("window_days: 1", "task: ranking", "regression or classification"),
+        ("random_state: [42]", "colsample_bytree: [0]", "colsample_bytree, eta"),
+        ("name: customer_training", "name: a\n  views: [{name: b, version: V_1}]", "needs a spine"),
+        ("name: customer_training", "name: a\n  views: [{name: b}]", r"views\[0\]: .*version"),
         ("time_column: behavior_updated_at", "time_column: updated_at", "one of the activity's columns"),
     ],
 )

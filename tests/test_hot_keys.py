@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from modelmill.operators import sizing
 from modelmill.operators.encoding import OneHotEncoder
-from modelmill.operators.joins import join_null_safe, lookup_join
+from modelmill.operators.joins import join_many, join_null_safe, left_join_many, lookup_join
 from modelmill.operators.ordered import preceding
 from modelmill.queries import features, features_sql, streams, streams_sql, subscribers, subscribers_sql
 from tests.support import assert_same_rows, settings, tuples
@@ -51,6 +51,21 @@ def test_a_lookup_leaves_hot_rows_in_their_partitions(sensitive):
     assert sum(sizes.values()) == 1800 and max(sizes.values()) <= 150
 
 
+@pytest.mark.parametrize(("join", "how"), [(join_many, "inner"), (left_join_many, "left")])
+def test_salted_joins_equal_the_plain_ones_and_spread_the_hot_parent(sensitive, join, how):
+    parents, children = sensitive.range(900).selectExpr("int(nullif(id, 7)) as key", "id as own"), skewed(sensitive)
+    joined = join(parents, children, ["key"])
+    assert tuples(joined) == tuples(parents.join(children, ["key"], how))
+    tasks = Counter(task for task, key in joined.select(F.spark_partition_id(), "key").collect() if key == 0)
+    assert len(tasks) >= 3 and max(tasks.values()) <= 300
+
+
+def test_the_view_scans_its_activity_once_despite_a_hot_key(sensitive, awkward, capsys):
+    features.customer_features(sensitive, awkward).explain()
+    plan = capsys.readouterr().out
+    assert "_salt" in plan and plan.count("FileScan") == 2
+
+
 def test_a_lookup_refuses_joins_that_would_repeat_its_unmatched_rows(spark):
     with pytest.raises(ValueError, match="not full"):
         lookup_join(spark.range(1), spark.range(1), ["id"], "full")

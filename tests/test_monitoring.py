@@ -2,6 +2,7 @@ import math
 import random
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
+from dataclasses import replace
 from datetime import date, datetime
 from itertools import pairwise
 
@@ -12,7 +13,7 @@ from modelmill.monitoring.drift import NumericDrift, categorical_drift, monitor_
 from modelmill.monitoring.spec import MonitorSpec
 from modelmill.monitoring.volume import reach, window_volume
 from modelmill.queries import common_sql, monitoring
-from modelmill.sources.frames import literal_frame
+from modelmill.sources.frames import SchemaError, literal_frame
 from tests.support import in_order, tuples
 
 SPEC = MonitorSpec("at", ["id"], "actual", segments=["colour"], by_version=False)
@@ -102,3 +103,15 @@ def test_customer_estimates_are_within_five_percent(spark, medium):
             recent = (ids for other, ids in customers.items() if 0 <= (day - other).days < span)
             exact = len(set().union(*recent) - {None})
             assert abs(estimate - exact) <= max(2, 0.05 * exact)
+
+
+def test_a_classifier_is_measured_on_its_labelled_rows_for_each_pair_of_columns(spark):
+    spec = replace(SPEC, task="classification", predictions=["sharp", "flat"], actuals=["actual"] * 2, segments=[])
+    rows = [(datetime(2024, 3, 1), label, chance, 0.5) for label, chance in ((1, 0.8), (0, 0.4), (None, 0.9), (2, 0.9))]
+    scored = literal_frame(spark, rows, "at timestamp_ntz, actual int, sharp double, flat double")
+    found = monitor_metrics(scored, None, spec)
+    measures = "prediction_column", "n_rows", "n_labelled", "mean_scored_prediction", "roc_auc", "log_loss", "accuracy"
+    expected = [("flat", 4, 2, 0.5, 0.5, math.log(2), 0.5), ("sharp", 4, 2, 0.6, 1.0, -math.log(0.8 * 0.6) / 2, 1.0)]
+    assert tuples(found.select(*measures)) == list(map(pytest.approx, expected)) and "mape" not in found.columns
+    with pytest.raises(SchemaError, match="flat"):
+        spec.check(scored.withColumnRenamed("flat", "id"))

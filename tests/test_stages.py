@@ -6,11 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from modelmill.cli import main
+from modelmill.config import preset
 from modelmill.functions.dates import moment
 from modelmill.models import forest
 from modelmill.models.boosting import BoostParams
 from modelmill.models.evaluation import compare_versions, run_metrics, validation_curves
 from modelmill.models.search import SearchSpace
+from modelmill.operators.stored_views import join_stored_views
 from modelmill.plans import feature, inference, monitoring, promotion, scheduling, training
 from modelmill.plans.loading import TableDefinition, load_table
 from modelmill.plans.project import Project
@@ -45,8 +47,7 @@ def registered(project):
 
 
 def test_the_feature_stage_adds_a_version_on_every_run(project, sql):
-    undated = replace(SHOP, dataset=replace(SHOP.dataset, asof=None))
-    later = replace(project, config=undated, run_at=datetime(2024, 3, 1))
+    later = replace(project, run_at=datetime(2024, 3, 1))
     outcomes = [feature.run(project).details, feature.run(later).details]
     customers = sql("select * from customers").num_rows
     assert [(run["dataset_version"], run["n_rows"]) for run in outcomes] == [("V_1", customers), ("V_2", customers)]
@@ -72,6 +73,24 @@ def test_a_missing_source_column_stops_the_run_before_anything_is_stored(project
     assert project.store.root.names() == []
 
 
+def test_stored_views_are_listed_and_joined_by_name_alone(spark, project):
+    feature.run(replace(project, config=preset("request_features")))
+    store, spine = project.store, project.source("spine_requests")
+    names = [(view.name, view.version) for view in store.views()]
+    assert names == [("customer_features", "V_1"), ("served_predictions", "V_1")]
+    stored = store.dataset("request_features").read().drop("dataset_version")
+    in_other_order = join_stored_views(spine, "asof_date", store, names[::-1])
+    assert_same_rows(in_other_order.select(stored.columns).toArrow(), stored.toArrow())
+    with pytest.raises(ValueError, match="no stored view customer_features V_2"):
+        join_stored_views(spine, "asof_date", store, [("customer_features", "V_2")])
+    with pytest.raises(SchemaError, match="lacks the columns customer_id"):
+        join_stored_views(spine.drop("customer_id"), "asof_date", store, names)
+    with pytest.raises(SchemaError, match="rename the columns age"):
+        join_stored_views(spine.withColumn("age", F.lit(1)), "asof_date", store, names)
+    with pytest.raises(ValueError, match="another definition"):
+        store.register_view(replace(VIEW.definition, time_column="signup_date"))
+
+
 def test_later_stages_skip_while_their_input_is_missing(project):
     outcomes = run_stages(project, "promotion")
     assert {outcome.status for outcome in outcomes.values()} == {"skipped"}
@@ -113,7 +132,8 @@ def test_trained_and_imported_versions_are_all_evaluated_though_they_do_not_fit_
     sizes = {version: model.forest.size for version, model in registry.stored_models(MODEL.name)}
     monkeypatch.setattr(forest, "MAX_NODES", max(sizes.values()))
     rows = training.prepare(registered, registered.dataset.read()).validation
-    found = {row.version_name: row.mae for row in compare_versions(rows, registry.stored_models(MODEL.name), TARGET, []).collect()}
+    compared = compare_versions(rows, registry.stored_models(MODEL.name), TARGET, [])
+    found = dict(compared.select("version_name", "mae").collect())
     curves = sorted(validation_curves(rows, registry.stored_models(MODEL.name), TARGET).collect())
     assert len(sizes) == 10 and set(found) == set(sizes)
     assert {row.version_name: row.mae for row in curves} == pytest.approx(found)
@@ -225,7 +245,8 @@ def test_no_later_snapshot_affects_a_model_of_an_earlier_dataset(spark, project,
     asof, spoiled = datetime(2024, 5, 1), Project(SHOP, (folder / "sources").path, Store(folder / "other"))
     label = F.when(F.col("updated_at") > moment(asof), 1e6).otherwise(F.col(TARGET))
     project.source("customers").write.parquet(f"{spoiled.sources}/customers.parquet")
-    project.source("purchase_behavior").withColumn(TARGET, label).write.parquet(f"{spoiled.sources}/purchase_behavior.parquet")
+    behavior = project.source("purchase_behavior").withColumn(TARGET, label)
+    behavior.write.parquet(f"{spoiled.sources}/purchase_behavior.parquet")
     for each in (project, spoiled):
         feature.backfill(each, {"V_1": asof, "V_2": datetime(2024, 7, 1)})
         retrain(each, ["V_1", "V_2"], BoostParams(max_depth=2, n_estimators=2))

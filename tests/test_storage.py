@@ -1,4 +1,5 @@
 import random
+import re
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -10,6 +11,7 @@ from modelmill.session import checkpoint_folder
 from modelmill.sources import tables
 from modelmill.sources.frames import SchemaError, literal_frame
 from modelmill.sources.inputs import read_source
+from modelmill.sources.partitioning import by_days
 from tests.support import in_order, tuples
 
 
@@ -78,12 +80,30 @@ def test_appends_check_the_schema_and_can_skip_known_ids(spark, store):
         table.append(literal_frame(spark, [(4, 4)], "id int, value int"))
 
 
+def test_a_partitioned_table_reads_only_the_partitions_near_some_rows(spark, store, capsys, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_PENDING_UPSERTS", 1)
+    rows = spark.range(40).selectExpr("id", "date '2024-01-01' + int(nullif(id % 4, 0)) as day")
+    table, some = store.table("log", by_days("day")), rows.where("id < 2")
+    table.append_new(rows.where("id > 0"), "id")
+    assert tuples(table.unseen(some, "id")) == [(0, None)]
+    for _ in range(2):
+        store.table("log").upsert(some, ["id", "day"])
+    assert tuples(table.read()) == tuples(rows) and tuples(table.read_near(some)) == tuples(rows.where("id % 4 < 2"))
+    table.unseen(some, "id").explain(mode="formatted")
+    assert re.search(r"PartitionFilters: .*table_partition#\d+L IN \(.*19724", capsys.readouterr().out)
+
+
+def test_a_folder_that_was_only_named_is_never_removed(folder):
+    (folder / "theirs").make()
+    assert not (folder / "theirs").remove_if_own() and folder.names() == ["theirs"]
+
+
 def test_a_second_writer_is_refused(spark, store, monkeypatch):
     slow, write = store.table("numbers"), tables.Table._write
 
-    def overtaken(rows):
+    def overtaken(*arguments):
         store.table("numbers").replace(spark.range(1))
-        return write(slow, rows)
+        return write(slow, *arguments)
 
     monkeypatch.setattr(slow, "_write", overtaken)
     with pytest.raises(FileExistsError):

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from modelmill.plans.project import Project
 from modelmill.queries import streams, streams_sql
 from modelmill.queries.common import ACCURACY, MONITOR, SHOP, VIEW, total_and_gender
-from modelmill.queries.features import PROFILE_CHANGES
 from modelmill.sources.frames import literal_frame
+from modelmill.sources.partitioning import by_days
 from modelmill.sources.tables import Table
 from modelmill.streaming import features, monitors, predictions
 from modelmill.streaming.sinks import Refresh, for_each_batch
@@ -73,15 +73,41 @@ def test_a_replayed_batch_adds_no_view_rows(project, deliver_with_crash, sql):
     assert_same_rows(VIEW.features(project.view_table.read()).toArrow(), sql(streams_sql.VIEW_AFTER_ACTIVITY))
 
 
-def test_a_crash_between_the_profile_and_the_view_loses_no_change(project, deliver_with_crash, sql):
-    (profiles, activity), state, table = project.view_sources(), project.store.table("profiles"), project.view_table
-    state.create(PROFILE_CHANGES.initial_state(profiles))
-    table.create(VIEW.rows(profiles, activity))
-    job = partial(
-        features.follow_profiles, view=VIEW, feed=PROFILE_CHANGES, state=state, activity=activity, table=table
-    )
-    deliver_with_crash(job, project.source("customer_updates"))
-    assert_same_rows(VIEW.features(table.read()).toArrow(), sql(streams_sql.VIEW_AFTER_PROFILE_CHANGES))
+def test_the_latest_rows_survive_a_stop(project, deliver_with_crash, sql):
+    table = project.store.table("latest")
+    job = partial(features.follow_latest, keys=VIEW.keys, recency=["updated_at", "behavior_id"], table=table)
+    deliver_with_crash(job, project.source("purchase_behavior"))
+    expected = sql(streams_sql.LATEST_BEHAVIOR)
+    assert_same_rows(table.read().select(expected.column_names).toArrow(), expected)
+
+
+def test_the_best_versions_survive_a_stop(project, deliver_with_crash, sql):
+    table = project.store.table("best")
+    job = partial(monitors.follow_best_versions, metric=SHOP.model.metric, mode=SHOP.model.mode, table=table)
+    deliver_with_crash(job, project.source("model_runs"))
+    assert_same_rows(table.read().drop("n_qualified").toArrow(), sql(streams_sql.CURRENT_BEST_VERSIONS))
+
+
+def test_state_partitions_are_a_setting_that_leaves_the_session_alone(spark, folder):
+    seen, setting = [], "spark.sql.shuffle.partitions"
+    spark.range(50).write.parquet((folder / "landing").path)
+    stream = file_stream(spark, (folder / "landing").path, "id long").distinct()
+    refresh = Refresh((folder / "progress").path, state_partitions=11)
+    query = for_each_batch(stream, lambda rows, _: seen.append((rows.count(), spark.conf.get(setting))), refresh)
+    query.awaitTermination()
+    assert seen == [(50, "8")] and sum(map(str.isdigit, (folder / "progress" / "state" / "0").names())) == 11
+
+
+@pytest.mark.parametrize("job", ["activity", "latest"])
+def test_a_batch_reads_nothing_of_the_table_that_it_changes(project, deliver, monkeypatch, job):
+    (profiles, activity), table = project.view_sources(), project.store.table("kept")
+    jobs = {
+        "activity": partial(features.follow_activity, view=VIEW, profiles=profiles, table=table),
+        "latest": partial(features.follow_latest, keys=VIEW.keys, recency=["updated_at"], table=table),
+    }
+    monkeypatch.setattr(Table, "_rows", lambda *_: pytest.fail("the table was read"))
+    for half in halves(activity):
+        deliver(jobs[job], half)
 
 
 def test_a_crash_between_the_two_ingest_tables_neither_loses_nor_doubles(project, deliver_with_crash):
@@ -100,14 +126,30 @@ def test_a_replayed_batch_is_counted_once_by_the_monitor(project, deliver_with_c
 
 def test_rows_wait_for_a_default_version_and_are_then_scored_once(project, deliver, sql):
     (profiles, activity), log, backlog = project.view_sources(), *map(project.store.table, ("log", "backlog"))
-    job = partial(predictions.score_arrivals, config=SHOP, profiles=profiles, registry=project.registry)
+    job = partial(predictions.score_arrivals, config=SHOP, profiles=lambda: profiles, registry=project.registry)
     job = partial(job, row_id="behavior_id", log=log, backlog=backlog)
     first, second = halves(activity)
     deliver(job, first)
     assert log.read().isEmpty()
     project.registry.attach(project.sources)
     deliver(job, second)
-    assert backlog.read().isEmpty()
+    strangers = activity.dropna(subset="customer_id").join(profiles, "customer_id", "left_anti")
+    assert tuples(backlog.read().select("behavior_id")) == tuples(strangers.select("behavior_id").distinct())
+    assert_same_rows(log.read().toArrow(), sql(streams_sql.SCORED_SNAPSHOTS))
+
+
+def test_rows_wait_for_their_profile_and_survive_a_stop(project, deliver_with_crash, sql):
+    (profiles, activity), backlog = project.view_sources(), project.store.table("backlog")
+    log = project.store.table("log", by_days(VIEW.time_column, 30))
+
+    def known():
+        """Half of the customers appear only after the first batch."""
+        is_later = backlog.exists() and not backlog.read().isEmpty()
+        return profiles if is_later else profiles.where("hash(customer_id) > 0")
+
+    project.registry.attach(project.sources)
+    job = partial(predictions.score_arrivals, config=SHOP, profiles=known, registry=project.registry)
+    deliver_with_crash(partial(job, row_id="behavior_id", log=log, backlog=backlog), activity)
     assert_same_rows(log.read().toArrow(), sql(streams_sql.SCORED_SNAPSHOTS))
 
 

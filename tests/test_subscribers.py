@@ -23,13 +23,20 @@ def test_groups_and_folds_are_evenly_crossed(spark, medium):
     assert all(abs(count - expected) <= 4 * math.sqrt(expected) for count in counts.values())
 
 
-def test_the_churn_stages_predict_about_the_actual_rate(spark, medium):
-    totals = subscribers.churn_stages_job(spark, medium).where("segment_column = 'all'")
-    found = totals.selectExpr("sum(n_rows)", "sum(n_rows * mean_probability) / sum(n_rows)").first()
+def test_the_churn_stages_rank_and_predict_about_the_actual_rate(spark, medium):
+    metrics = subscribers.churn_stages_job(spark, medium)
     statement = """
         select count(*), avg(churned) from usage_behavior u join subscribers using (subscriber_id)
         where u.updated_at is not null"""
-    assert tuple(found) == pytest.approx(duckdb_tables(medium).sql(statement).fetchall()[0], abs=0.03)
+    size, rate = duckdb_tables(medium).sql(statement).fetchall()[0]
+    weighted = (F.expr(f"sum(n_labelled * {name}) / sum(n_labelled)") for name in ("mean_probability", "log_loss"))
+    segments = metrics.groupBy("segment_column").agg(F.sum("n_rows"), *weighted, F.avg("roc_auc")).collect()
+    assert sorted(row[0] for row in segments) == ["all", "contract_type", "plan_type"]
+    for _, n_rows, probability, log_loss, area in segments:
+        assert (n_rows, probability) == pytest.approx((size, rate), abs=0.03)
+        # A constant predictor has an area of one half, and at best the entropy of the rate as its loss.
+        assert area > 0.75 and log_loss < -0.8 * (rate * math.log(rate) + (1 - rate) * math.log(1 - rate))
+    assert all(row.psi >= 0 and 0 <= row.js <= 1 and 0 <= (row.accuracy or 0) <= 1 for row in metrics.collect())
 
 
 @pytest.mark.parametrize("query", [subscribers.label_rate, subscribers.churn_tables_load])
