@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -43,6 +44,20 @@ def stored(rows: DataFrame, label: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def bucketed(rows: DataFrame, key: str, label: str) -> DataFrame:
+    """Like ``stored``, in one bucket of ``key`` per shuffle partition, so that a join on it moves only the other side.
+
+    Spark knows buckets only from a catalog. The entry is dropped at once, which leaves the files and the frame intact.
+    """
+    spark, name = rows.sparkSession, f"{label}_{uuid.uuid4().hex}"
+    writer = rows.write.format("parquet").bucketBy(int(spark.conf.get("spark.sql.shuffle.partitions")), key)
+    writer.saveAsTable(name, path=scratch_folder(spark, label).path, compression="zstd")
+    try:
+        return spark.table(name)
+    finally:
+        spark.sql(f"drop table {name}")
+
+
 def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join to a computed ``lookup``: broadcast if it is measured to be small, else shuffled with hot keys split."""
     lookup = checkpointed(lookup)

@@ -4,57 +4,36 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from modelmill.llm.frames import attach, digest, ids_and_texts, stored
+from modelmill.llm.frames import attach, bucketed, digest, ids_and_texts
 
 
 @dataclass(frozen=True)
 class Originals:
-    """``rows`` has each document's ``id`` and ``digest``. ``table`` has a row for each distinct text, with its
-    ``digest``, a unique ``number``, its least ``id`` and how many ``copies`` there are.
+    """``rows`` has each document's ``id`` and ``digest``. ``texts`` has each distinct ``text`` with its ``digest``, a
+    unique ``number``, its least ``id`` and how many ``copies`` there are.
 
-    A text's number is a hash of its digest, so that a scan can label most texts without looking them up. Should two
-    hashes collide, the second text gets another.
+    The texts are shuffled once, with copies merged beforehand, and stored in buckets. They never move again.
     """
 
-    source: DataFrame
     rows: DataFrame
-    table: DataFrame
-    has_repeated_rows: bool
+    texts: DataFrame
 
     @classmethod
     def of(cls, documents: DataFrame, id_column: str, text_column: str) -> Originals:
         source = ids_and_texts(documents, id_column, text_column).withColumn("digest", digest("text"))
-        rows = stored(source.select("id", "digest"), "digests")
-        is_first = F.row_number().over(Window.partitionBy(_usual_number()).orderBy("digest")) == 1
-        table = stored(
-            rows.groupBy("digest", "id")
-            .count()
-            .groupBy("digest")
-            .agg(F.min("id").alias("id"), F.sum("count").alias("copies"), F.max("count").alias("alike"))
-            .withColumn("number", F.when(is_first, _usual_number()).otherwise(F.xxhash64(F.lit(1), "digest"))),
-            "originals",
-        )
-        return cls(source, rows, table.drop("alike"), not table.where("alike > 1").isEmpty())
-
-    def texts(self, wanted: DataFrame | None = None) -> DataFrame:
-        """Each distinct ``text`` once, with its ``number`` and ``copies``.
-
-        With ``wanted``, only the texts whose ``number`` it holds, together with its other columns.
-        """
-        table = self.table.withColumnRenamed("id", "least")
-        if wanted is None:
-            special = table.where((F.col("copies") > 1) | (F.col("number") != _usual_number()))
-            usual = {"number": F.coalesce("number", _usual_number()), "copies": F.coalesce("copies", F.lit(1))}
-            found = attach(self.source, special, ["digest"], "left").withColumns(usual)
-        else:
-            found = attach(self.source, attach(table, wanted, ["number"]), ["digest"])
-        found = found.where("copies = 1 or id <=> least").drop("id", "least", "digest")
-        # Only where ids cannot tell copies apart does it take a shuffle to choose one.
-        return found.dropDuplicates(["number"]) if self.has_repeated_rows else found
-
-
-def _usual_number() -> Column:
-    return F.xxhash64("digest")
+        merged = F.min("id").alias("id"), F.count("*").alias("copies"), F.first("text").alias("text")
+        distinct = source.groupBy("digest").agg(*merged).withColumn("number", F.monotonically_increasing_id())
+        return cls(source.drop("text"), bucketed(distinct, "digest", "originals"))
+
+    @property
+    def table(self) -> DataFrame:
+        """All about each distinct text but the text itself."""
+        return self.texts.drop("text")
+
+    def texts_with(self, facts: DataFrame, how: str = "inner") -> DataFrame:
+        """Bring ``facts``, which name texts by ``number``, to where those texts lie."""
+        by_digest = attach(self.texts.select("number", "digest"), facts, ["number"]).drop("number")
+        return self.texts.join(by_digest.hint("merge"), "digest", how)

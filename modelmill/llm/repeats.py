@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from modelmill.functions.rules import decode
 from modelmill.llm.arrays import (
     Words,
     binary_array,
@@ -46,10 +47,10 @@ _ALL_WORDS = 2**31 - 1
 
 @dataclass(frozen=True)
 class SuffixTrees:
-    """Finds repeats of ``window`` words. A suffix has up to ``symbols`` symbols, and a tree about ``group_size`` leaves."""
+    """Finds repeats of ``window`` words, each spelled in ``symbols``, with trees of about ``group_size`` leaves."""
 
     window: int = 35
-    symbols: int = 4
+    symbols: int = 3
     group_size: int = 8192
 
     @property
@@ -77,37 +78,43 @@ def remove_repeats(
         for batch in text_chunks(batches):
             yield _without_passages(batch, method.window)
 
+    def left_of(marked: DataFrame, key: str) -> DataFrame:
+        rows = marked.select(F.col(key).alias("id"), "text", "starts", "ends")
+        left = rows.mapInArrow(cut, id_and(rows, "n_words long, n_removed long, n_passages long, text string"))
+        return left.withColumnRenamed("id", key)
+
     originals = Originals.of(documents, id_column, text_column)
-    marked = attach(originals.source, repeated_passages(method, originals), ["digest"], "left").drop("digest")
-    left = marked.mapInArrow(cut, id_and(marked, "n_words long, n_removed long, n_passages long, text string"))
-    return left.withColumnRenamed("id", id_column)
+    single = originals.texts_with(repeated_passages(method, originals), "left").where("copies = 1")
+    copied = originals.texts.where("copies > 1").withColumns({"starts": F.lit([0]), "ends": F.lit([_ALL_WORDS])})
+    copies = attach(originals.rows, left_of(copied, "digest"), ["digest"]).drop("digest")
+    return left_of(single, "id").union(copies).withColumnRenamed("id", id_column)
 
 
 def repeated_passages(method: SuffixTrees, originals: Originals) -> DataFrame:
-    """For the ``digest`` of each text with repeats, the word positions where its passages ``starts`` and ``ends``."""
-    suspects = originals.texts(_suspect_windows(method, originals))
-    leaves = _grouped(method, suspects).repartition("group").sortWithinPartitions("group")
+    """For the ``number`` of each text without copies, the ``starts`` and ``ends`` of its repeated passages, in words."""
+    suspects = originals.texts_with(_suspect_windows(method, originals)).drop("digest", "id")
+    group = _group(method)
+    leaves = _with_prefixes(method, suspects).repartition(group).withColumn("group", group).sortWithinPartitions("group")
     repeats = leaves.mapInArrow(partial(_deep_leaves, method), "number long, position int").where("position >= 0")
     positions = repeats.groupBy("number").agg(F.sort_array(F.collect_list("position")).alias("positions"))
 
     def lone(side: int) -> Column:
-        """The positions whose neighbour on one side, if any, is too far off for their windows to touch."""
-        far = F.lit(2 * method.window + 1)
-        return let(
-            F.col("positions"),
-            lambda each: F.filter(each, lambda at, i: F.coalesce(F.abs(F.get(each, i + side) - at), far) > method.window),
-        )
+        """The positions without a neighbour on one side that is near enough for their windows to touch."""
+
+        def among(each):
+            return F.filter(each, lambda at, i: ~(F.abs(F.get(each, i + side) - at) <= method.window).eqNullSafe(True))
+
+        return let(F.col("positions"), among)
 
     ends = F.transform(lone(1), lambda position: position + method.window)
-    passages = positions.select("number", lone(-1).alias("starts"), ends.alias("ends"))
-    single = attach(originals.table, passages, ["number"]).select("digest", "starts", "ends")
-    return single.union(originals.table.where("copies > 1").select("digest", F.lit([0]), F.lit([_ALL_WORDS])))
+    return positions.select("number", lone(-1).alias("starts"), ends.alias("ends"))
 
 
 def _suspect_windows(method: SuffixTrees, originals: Originals) -> DataFrame:
     """For each text's ``number``, the ``stretches`` of windows whose least n-gram is chosen more than once."""
     fields = "number long, gram array<long>, first array<int>, count array<int>"
-    chosen = stored(originals.texts().select("number", "text").mapInArrow(partial(_least_grams, method), fields), "least-grams")
+    texts = originals.texts.select("number", "text")
+    chosen = stored(texts.mapInArrow(partial(_least_grams, method), fields), "least-grams")
     shared = chosen.select(F.explode("gram").alias("gram")).groupBy("gram").count().where("count > 1").select("gram")
     stretches = chosen.select("number", F.inline(F.arrays_zip("gram", "first", "count")))
     suspect = attach(stretches, shared, ["gram"], "left_semi")
@@ -116,7 +123,7 @@ def _suspect_windows(method: SuffixTrees, originals: Originals) -> DataFrame:
 
 def _least_grams(method: SuffixTrees, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut each text's windows into stretches that share one occurrence of their least n-gram."""
-    size = -(-method.window // 4)
+    size = -(-method.window // 3)
     for batch in text_chunks(batches):
         words = Words.of(batch["text"])
         grams, counts = gram_hashes(words.hashes(), range(size)), np.maximum(words.counts - method.window + 1, 0)
@@ -152,24 +159,29 @@ def _suffixes(method: SuffixTrees, suspects: DataFrame, one_in: int = 1) -> Data
     return suspects.mapInArrow(spell, ", ".join(["number long, position int", *(f"{name} long" for name in names)]))
 
 
-def _grouped(method: SuffixTrees, suspects: DataFrame) -> DataFrame:
-    """Give each suffix the ``group`` of its shortest prefix that is not crowded.
+def _with_prefixes(method: SuffixTrees, suspects: DataFrame) -> DataFrame:
+    """Give each suffix the length of its shortest ``prefix`` that is not crowded.
 
-    A sample shows which prefixes are, and so only spreads the work. A prefix that is crowded at full length is itself
-    a deep node: its leaves are ``settled`` as repeats and may go anywhere.
+    A sample shows which prefixes are, and so only spreads the work. A prefix that is crowded at full length is itself a
+    deep node. Its leaves are known to be repeats, and get a length of one more.
     """
-    one_in = max(method.group_size // _SAMPLED_SUFFIXES_PER_GROUP, 1)
-    prefixes = [F.xxhash64(*method.symbol_names[: length + 1]) for length in range(len(method.symbol_names))]
-    sample = _suffixes(method, suspects, one_in).select(F.posexplode(F.array(*prefixes)).alias("length", "group"))
-    sizes = sample.groupBy("length", "group").count()
+    one_in, lengths = max(method.group_size // _SAMPLED_SUFFIXES_PER_GROUP, 1), range(1, len(method.depths))
+    sample = _suffixes(method, suspects, one_in).withColumn("prefix", F.explode(F.lit(list(lengths))))
+    sizes = sample.groupBy("prefix", _group(method).alias("group")).count()
     crowded = checkpointed(sizes.where(F.col("count") > max(method.group_size // one_in, 1)))
 
-    suffixes = _suffixes(method, suspects).withColumn("group", prefixes[0])
-    for length, longer in enumerate([*prefixes[1:], F.xxhash64("number")]):
-        marks = crowded.where(F.col("length") == length).select("group", F.lit(True).alias("settled"))
-        suffixes = attach(suffixes.drop("settled"), marks, ["group"], "left")
-        suffixes = suffixes.withColumn("group", F.when(F.col("settled"), longer).otherwise(F.col("group")))
-    return suffixes.fillna({"settled": False})
+    suffixes = _suffixes(method, suspects).withColumn("prefix", F.lit(1))
+    for length in lengths:
+        marks = crowded.where(F.col("prefix") == length).select("group", F.lit(length + 1).alias("longer"))
+        marked = attach(suffixes.withColumn("group", _group(method)), marks, ["group"], "left")
+        suffixes = marked.withColumn("prefix", F.coalesce("longer", "prefix")).drop("group", "longer")
+    return suffixes
+
+
+def _group(method: SuffixTrees) -> Column:
+    """The hash of a suffix's prefix. Known repeats need no tree, and stay with the others of their text."""
+    prefixes = (F.xxhash64(*method.symbol_names[:length]) for length in range(1, len(method.depths)))
+    return decode(F.col("prefix"), dict(enumerate(prefixes, 1)), F.col("number"))
 
 
 def _deep_leaves(method: SuffixTrees, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -184,7 +196,7 @@ def _deep_leaves(method: SuffixTrees, batches: Iterator[pa.RecordBatch]) -> Iter
         agree = np.logical_and.accumulate([key[leaves[1:]] == key[leaves[:-1]] for key in keys])
         branch_depths = np.array(method.depths)[agree[1:].sum(axis=0)]
         node_sizes = np.diff(np.flatnonzero(np.concatenate([[True], branch_depths < method.window, [True]])))
-        is_repeat = np.repeat(node_sizes > 1, node_sizes) | batch["settled"].to_numpy(zero_copy_only=False)[leaves]
+        is_repeat = np.repeat(node_sizes > 1, node_sizes) | (batch["prefix"].to_numpy()[leaves] == len(keys))
         yield batch.select(["number", "position"]).take(leaves[is_repeat])
 
 

@@ -32,6 +32,7 @@ from modelmill.llm.arrays import (
 )
 from modelmill.llm.chosen_paths import ChosenPaths, candidates
 from modelmill.llm.components import connected_components
+from modelmill.llm.exact_copies import drop_copies
 from modelmill.llm.frames import attach, digest, stored, without
 from modelmill.llm.originals import Originals
 from modelmill.operators.joins import lookup_join
@@ -57,7 +58,7 @@ class SimilarityJoin:
         A class is a connected component and is named by its least id. ``n_links`` counts the other documents that reach
         the threshold, copies included.
         """
-        rows = attach(self.originals.rows, self.members.drop("id"), ["digest"], "left")
+        rows = attach(self.originals.rows, self.members, ["digest"], "left")
         return rows.select(
             F.col("id").alias("doc_id"),
             F.coalesce("class_id", "id").alias("class_id"),
@@ -104,10 +105,10 @@ def similarity_join(
 
     levels = [f"paths{level}" for level in range(method.depth)]
     fields = ", ".join(["set long, size long, sketch binary", *(f"{name} array<long>" for name in levels)])
-    sets = stored(originals.texts().select("number", "text").mapInArrow(sketch, fields), "sketches")
+    sets = stored(originals.texts.select("number", "text").mapInArrow(sketch, fields), "sketches")
 
     wanted = candidates(method, sets).groupBy(F.col("set").alias("number"), "block")
-    wanted = originals.texts(wanted.agg(F.collect_list("other").alias("others")))
+    wanted = originals.texts_with(wanted.agg(F.collect_list("other").alias("others"))).drop("digest", "id")
     tiles = (
         wanted.mapInArrow(with_tokens, wanted.drop("text").withColumn("tokens", F.lit(b"")).schema)
         .withColumn("other", F.explode("others"))
@@ -125,10 +126,10 @@ def drop_near_copies(
 ) -> DataFrame:
     """One row of each class of ``similarity_join``, that with the least id, with all its columns unchanged."""
     members = similarity_join(documents, method, id_column=id_column, text_column=text_column).members
-    keyed = documents.select(digest(text_column).alias("digest"), F.col(id_column).alias("own"), F.struct("*").alias("row"))
-    leaders = attach(keyed, members.where("leads").select("digest", "id"), ["digest"]).where("own <=> id")
-    alone = without(documents, digest(text_column), members.select("digest"))
-    return alone.union(leaders.dropDuplicates(["digest"]).select("row.*"))
+    kept = without(documents, digest(text_column), members.where("not leads").select("digest"))
+    if members.where("leads and copies > 1").isEmpty():
+        return kept
+    return drop_copies(kept, id_column=id_column, text_column=text_column)
 
 
 def shingle_sets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -192,7 +193,7 @@ def _least_connected(is_linked: np.ndarray) -> np.ndarray:
 
 
 def _members(originals: Originals, verified: DataFrame) -> DataFrame:
-    """The texts in classes of two or more rows: ``digest``, least ``id``, the class, and whether the text ``leads`` it."""
+    """The texts in classes of two or more rows: ``digest``, ``copies``, the class, and whether they lead it."""
     roots = connected_components(verified.select("set", "near")).toDF("number", "root")
     linked = verified.groupBy(F.col("set").alias("number")).agg(F.sum("linked_rows").alias("linked_rows"))
     members = checkpointed(
@@ -207,4 +208,4 @@ def _members(originals: Originals, verified: DataFrame) -> DataFrame:
         F.min_by("number", F.struct(F.isnull("id"), "id", "digest")).alias("leader"),
     )
     leads = (F.col("number") == F.col("leader")).alias("leads")
-    return attach(members, classes, ["root"]).select("digest", "id", "class_id", "class_size", "n_links", leads)
+    return attach(members, classes, ["root"]).select("digest", "copies", "class_id", "class_size", "n_links", leads)

@@ -44,8 +44,15 @@ def test_small_groups_and_large_plans_change_nothing(at_scale):
 def test_prefixes_grow_until_every_tree_fits(spark):
     rows = [(number, f"{number} {prose(1, 30)} {prose(number // 2 + 9, 40)}") for number in range(60)]
     method, originals = SuffixTrees(group_size=8), Originals.of(documents(spark, rows), "doc_id", "text")
-    grouped = repeats._grouped(method, originals.texts(repeats._suspect_windows(method, originals)))
-    assert 2 <= max(Counter(tuples(grouped.where("not settled").select("group"))).values()) <= 8
+    suffixes = repeats._with_prefixes(method, originals.texts_with(repeats._suspect_windows(method, originals)))
+    trees = Counter(tuples(suffixes.where("prefix <= 3").select("prefix", repeats._group(method))))
+    assert {prefix for prefix, _ in trees} == {1, 2, 3} and 2 <= max(trees.values()) <= 8
+
+
+def test_texts_are_shuffled_only_once(at_scale):
+    originals = Originals.of(documents(at_scale, ROWS), "doc_id", "text")
+    plan = originals.texts_with(at_scale.range(9).toDF("number"))._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"FileScan parquet \S*text#.*Bucketed: true", plan)
 
 
 def test_no_rows(spark):
