@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from modelmill.llm.arrays import mix, portions, ranges, raw_bytes, whole_groups
+from modelmill.llm.arrays import list_array, mix, portions, ranges, raw_bytes, run_bounds, whole_groups
 from modelmill.llm.frames import attach
 from modelmill.operators.joins import lookup_join
 from modelmill.session import checkpointed, ship_with_tasks
@@ -80,18 +80,13 @@ class ChosenPaths:
 
 
 def candidates(method: ChosenPaths, sets: DataFrame) -> DataFrame:
-    """For each ``set`` with a likely partner: its own ``block``, and a row for each ``other`` block that holds one.
+    """For each ``set`` with a likely partner: its own ``block``, and the ``others`` that hold one.
 
     ``sets`` has ``set``, ``size``, ``sketch`` and the arrays ``paths0``, ``paths1`` and so on. Sets that share a
-    popular token share a few blocks, so a large group of near copies gives a few rows per set, not one per pair.
+    popular token share a few blocks, so a large group of near copies gives a short list per set, not a row per pair.
     """
     leaves = _leaves(method, sets)
-    anchors = leaves.groupBy("set").agg(F.max("root").alias("anchor"))
-    capacity = F.least(F.lit(method.block_sets), method.block_tokens / F.pow(2, F.ceil(F.log2("size"))))
-    blocks = F.ceil(F.col("anchor.members") / capacity)
-    block = F.xxhash64("anchor.bucket", blocks, F.pmod(F.xxhash64("set"), blocks))
-    involved = checkpointed(attach(sets, anchors, ["set"]).select("set", "size", "sketch", block.alias("block")))
-
+    involved = _in_blocks(method, sets, leaves)
     parts = F.ceil(F.col("members") / method.block_sets)
     tiles = (
         lookup_join(leaves.drop("root"), involved, ["set"])
@@ -104,7 +99,19 @@ def candidates(method: ChosenPaths, sets: DataFrame) -> DataFrame:
         )
     )
     compared = tiles.repartition("tile").sortWithinPartitions("tile", "side")
-    return compared.mapInArrow(partial(_brute_force, method), "set long, block long, other long").distinct()
+    found = compared.mapInArrow(partial(_brute_force, method), "set long, block long, others array<long>")
+    return found.groupBy("set", "block").agg(F.array_distinct(F.flatten(F.collect_set("others"))).alias("others"))
+
+
+def _in_blocks(method: ChosenPaths, sets: DataFrame, leaves: DataFrame) -> DataFrame:
+    """The sets that share any leaf. Those of like size with the same most popular root fill as few blocks as can be."""
+    anchors = leaves.groupBy("set").agg(F.max("root")["bucket"].alias("root"))
+    anchor = F.xxhash64("root", F.ceil(F.log2("size"))).alias("anchor")
+    anchored = checkpointed(attach(sets, anchors, ["set"]).select("set", "size", "sketch", anchor))
+    needed = F.ceil(F.greatest(F.count("*") / method.block_sets, F.sum("size") / method.block_tokens)).alias("blocks")
+    crowded = anchored.groupBy("anchor").agg(needed).where("blocks > 1")
+    block = F.xxhash64("anchor", F.pmod(F.xxhash64("set"), "blocks")).alias("block")
+    return attach(anchored, crowded, ["anchor"], "left").select("set", "size", "sketch", block)
 
 
 def _leaves(method: ChosenPaths, sets: DataFrame) -> DataFrame:
@@ -152,4 +159,6 @@ def _brute_force(method: ChosenPaths, batches: Iterator[pa.RecordBatch]) -> Iter
             one, another = left[is_close], right[is_close]
             found.append(np.union1d(one * len(names) + numbers[another], another * len(names) + numbers[one]))
         row, other = np.divmod(np.unique(np.concatenate(found)), len(names))
-        yield pa.record_batch({"set": ids[row], "block": blocks[row], "other": names[other]})
+        lists = run_bounds(row)
+        own = row[lists[:-1]]
+        yield pa.record_batch({"set": ids[own], "block": blocks[own], "others": list_array(names[other], lists)})

@@ -107,8 +107,7 @@ def similarity_join(
     fields = ", ".join(["set long, size long, sketch binary", *(f"{name} array<long>" for name in levels)])
     sets = stored(originals.texts.select("number", "text").mapInArrow(sketch, fields), "sketches")
 
-    wanted = candidates(method, sets).groupBy(F.col("set").alias("number"), "block")
-    wanted = originals.texts_with(wanted.agg(F.collect_list("other").alias("others"))).drop("digest", "id")
+    wanted = originals.texts_with(candidates(method, sets).withColumnRenamed("set", "number")).drop("digest", "id")
     tiles = (
         wanted.mapInArrow(with_tokens, wanted.drop("text").withColumn("tokens", F.lit(b"")).schema)
         .withColumn("other", F.explode("others"))
