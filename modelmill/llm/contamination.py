@@ -157,7 +157,8 @@ class _SeedIndex:
         """The item words that agree inside a good enough window around a hit, each with the number of its hit."""
         window = self.method.window
         offsets = np.arange(1 - window, window)
-        (ours, in_our_text), (theirs, in_their_text) = texts.around(in_text, offsets), self.items.around(in_item, offsets)
+        ours, in_our_text = texts.around(in_text, offsets)
+        theirs, in_their_text = self.items.around(in_item, offsets)
         agree = (ours == theirs) & in_our_text & in_their_text
         so_far = np.pad(np.cumsum(agree, axis=1), ((0, 0), (1, 0)))
         item_words = np.diff(self.items.bounds)[self.items.owner[in_item], None]

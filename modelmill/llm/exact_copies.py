@@ -57,7 +57,8 @@ def drop_copies(
     """The rows that ``copy_groups`` keeps, with all their columns unchanged."""
     others = F.struct(*(rows[index] for index, name in enumerate(rows.columns) if name != text_column))
     kept = _grouped(rows, others, id_column, text_column, normalise, keep_largest, with_text=True).where("kept")
-    return kept.select(*((kept.text if name == text_column else kept.carried[name]).alias(name) for name in rows.columns))
+    columns = (kept.text if name == text_column else kept.carried[name] for name in rows.columns)
+    return kept.select(*columns).toDF(*rows.columns)
 
 
 def _grouped(
@@ -122,9 +123,10 @@ def _in_ranges(rows: DataFrame, content: Column) -> DataFrame:
     steps = F.lit([1 << power for power in reversed(range(len(chosen).bit_length()))])
 
     def binary_search(key):
-        return F.aggregate(
-            steps, F.lit(0), lambda low, step: F.when(F.get(splitters, low + step - 1) <= key, low + step).otherwise(low)
-        )
+        def advance(low, step):
+            return F.when(F.get(splitters, low + step - 1) <= key, low + step).otherwise(low)
+
+        return F.aggregate(steps, F.lit(0), advance)
 
     below, above = (F.get(splitters, F.col("range") + side).startswith(F.col("text_key")) for side in (-1, 0))
     ranged = keyed.withColumn("range", let(F.col("key"), binary_search)).withColumn("at_splitter", below | above)

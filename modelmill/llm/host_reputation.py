@@ -67,7 +67,7 @@ def judge_urls(
     A null or malformed address has an empty host and path and is judged by the overall prior. Outcomes with such an
     address or a null label are ignored. Repeated rows each count, other columns are ignored, and no pages give no rows.
     """
-    parts = pages.select(F.col(id_column).alias("id"), host_of(url_column).alias("host"), path_of(url_column).alias("path"))
+    parts = pages.select(id_column, host_of(url_column), path_of(url_column)).toDF("id", "host", "path")
     posteriors = host_posteriors(parts.select("host"), outcomes, confidence, suffixes)
     reputation = F.when(F.col("bad_share_bound") > max_bad_share, "block").otherwise("allow")
     fitting = [

@@ -3,16 +3,18 @@
     posterior ~ P(text | language) * P(declared language | language) * P(language | host)
 
 The likelihood comes from naive Bayes on byte trigrams. The other factors are learned without labels, from the language
-that each text favours by itself. A host's prior is its own votes, smoothed towards its registered domain's, that towards
-its address suffix's, and that towards the corpus's. No text votes for itself. How often markup tells the truth is
-counted for each declared value, so that a template's default weighs little and a deliberate tag much.
+that each text favours by itself. A host's prior is its own votes, smoothed towards its registered domain's, that
+towards its address suffix's, and that towards the corpus's. No text votes for itself. How often markup tells the truth
+is counted for each declared value, so that a template's default weighs little and a deliberate tag much.
 """
 
 from __future__ import annotations
 
+import operator
 import string
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import zip_longest
 
 import numpy as np
 import pyarrow as pa
@@ -48,6 +50,7 @@ SUFFIXES_OF_LANGUAGE = {
     "zh": "cn tw",
 }
 
+_LEVELS = ("suffix", "domain", "host")
 _BUCKET_BITS = 16
 _BUCKETS = 1 << _BUCKET_BITS
 _LETTERS_ONLY = bytes(byte if byte > 127 or chr(byte) in string.ascii_letters else 32 for byte in range(256))
@@ -96,7 +99,8 @@ class TrigramModel:
                 for language, log_shares in enumerate(shared.value):
                     logs[filled, language] = np.add.reduceat(log_shares.take(buckets), bounds[:-1][filled])
                 lists = list_array(_TRIGRAM_WEIGHT * logs.ravel(), np.arange(len(batch) + 1) * logs.shape[1])
-                yield batch.drop_columns("text").append_column("trigrams", pa.array(np.diff(bounds))).append_column("logs", lists)
+                counted = batch.drop_columns("text").append_column("trigrams", pa.array(np.diff(bounds)))
+                yield counted.append_column("logs", lists)
 
         added = {"trigrams": F.lit(None).cast("long"), "logs": F.lit(None).cast("array<double>")}
         return rows.mapInArrow(weigh, rows.drop("text").withColumns(added).schema)
@@ -147,21 +151,22 @@ def identify_languages(
         (F.nullif(F.array_position(languages, tag), F.lit(0)) - 1).alias("declared"),
     )
     vote = F.when(F.col("trigrams") > 0, _place_of_largest(F.col("logs")))
-    texts = stored(model.with_likelihoods(evidence).withColumns({"vote": vote, **host_levels(F.col("host"))}), "likelihoods")
+    texts = model.with_likelihoods(evidence).withColumns({"vote": vote, **host_levels(F.col("host"))})
+    texts = stored(texts, "likelihoods")
 
-    votes = stored(texts.where("vote is not null").groupBy("host", "domain", "suffix", "declared", "vote").count(), "votes")
+    votes = stored(texts.where("vote is not null").groupBy(*_LEVELS, "declared", "vote").count(), "votes")
     confusion = np.zeros((len(model.languages), len(model.languages) + 1))
     for voted, named, count in votes.groupBy("vote", "declared").sum("count").collect():
         confusion[voted, -1 if named is None else named] = count
 
     prior = _towards_suffix_language(confusion.sum(axis=1) + 1, model.languages, fusion.trust)
-    for level in ("suffix", "domain", "host"):
+    for level, below in zip_longest(_LEVELS, _LEVELS[1:]):
         tallies = votes.groupBy(level, "vote").agg(F.sum("count").alias("count")).groupBy(level)
         tallies = tallies.agg(F.map_from_entries(F.collect_list(F.struct("vote", "count"))), F.sum("count"))
         texts = attach(texts, tallies.toDF(level, f"{level}_votes", f"{level}_total"), [level], "left")
-        prior = _smoothed(prior, level, fusion.smoothing)
+        prior = _smoothed(prior, level, below, fusion.smoothing)
 
-    belief = F.zip_with(prior, _declaration_likelihoods(confusion[:, :-1], fusion), lambda one, other: F.log(one * other))
+    belief = F.zip_with(prior, _declaration_likelihoods(confusion[:, :-1], fusion), lambda a, b: F.log(a * b))
     texts = texts.withColumn("posterior", _normalised(F.zip_with(belief, "logs", lambda before, log: before + log)))
     language = F.when(F.col("trigrams") > 0, F.get(languages, _place_of_largest(F.col("posterior"))))
     return texts.select(
@@ -187,7 +192,7 @@ def keep_languages(
     host_column: str = "source",
     fusion: Fusion = Fusion(),
 ) -> DataFrame:
-    """The documents that are accepted as one of the ``wanted`` languages, or as any, with all their columns unchanged."""
+    """The documents that are accepted as one of the ``wanted`` languages, or as any, with all columns unchanged."""
     key = F.unhex(F.sha2(F.concat(F.sha2(or_empty(text_column), 256), or_empty(host_column)), 256))
     found = identify_languages(documents, model, [key.alias("key")], text=text_column, host=host_column, fusion=fusion)
     is_wanted = F.col("accepted") & F.col("language").isin(list(model.languages if wanted is None else wanted))
@@ -219,27 +224,27 @@ def _towards_suffix_language(votes: np.ndarray, languages: Sequence[str], trust:
     return F.coalesce(*leaning, _doubles(shares))
 
 
-def _smoothed(parent: Column, level: str, smoothing: float) -> Column:
-    """The ``parent`` prior, updated with the votes that this level has beyond the one below it, or beyond the row's own."""
+def _smoothed(parent: Column, level: str, below: str | None, smoothing: float) -> Column:
+    """The ``parent`` prior, updated with this level's votes beyond those of the level below, or the row's own."""
 
     def votes(name, language):
         if name is None:
             return (language == F.col("vote")).cast("int")
         return F.coalesce(F.try_element_at(f"{name}_votes", language), F.lit(0))
 
-    below = {"suffix": "domain", "domain": "host", "host": None}[level]
+    def updated(share, language):
+        return F.coalesce((votes(level, language) - votes(below, language) + smoothing * share) / total, share)
+
     total = F.col(f"{level}_total") - (F.col(f"{below}_total") if below else 1) + smoothing
-    return F.transform(
-        parent,
-        lambda share, language: F.coalesce((votes(level, language) - votes(below, language) + smoothing * share) / total, share),
-    )
+    return F.transform(parent, updated)
 
 
 def _declaration_likelihoods(counts: np.ndarray, fusion: Fusion) -> Column:
     """By language, the probability of the row's declaration, from ``counts[favoured by the text, declared]``."""
     expected = fusion.trust * np.eye(len(counts)) + (1 - fusion.trust) / len(counts)
     shares = (counts + fusion.smoothing * expected) / (counts.sum(axis=1, keepdims=True) + fusion.smoothing)
-    return F.coalesce(F.get(F.array(*map(_doubles, shares.T)), F.col("declared").cast("int")), _doubles(np.ones(len(counts))))
+    by_declaration = F.array(*map(_doubles, shares.T))
+    return F.coalesce(F.get(by_declaration, F.col("declared").cast("int")), _doubles(np.ones(len(counts))))
 
 
 def _doubles(values: np.ndarray) -> Column:
@@ -247,8 +252,8 @@ def _doubles(values: np.ndarray) -> Column:
 
 
 def _normalised(logs: Column) -> Column:
-    def scaled(values, by, operation):
-        return let(values, lambda each: let(by(each), lambda scale: F.transform(each, lambda one: operation(one, scale))))
+    def relative(values, summary, operation):
+        return let(values, lambda each: let(summary(each), lambda by: F.transform(each, lambda x: operation(x, by))))
 
-    odds = scaled(logs, F.array_max, lambda log, largest: F.exp(log - largest))
-    return scaled(odds, lambda each: F.aggregate(each, F.lit(0.0), lambda total, one: total + one), lambda one, total: one / total)
+    odds = relative(logs, F.array_max, lambda log, largest: F.exp(log - largest))
+    return relative(odds, lambda each: F.aggregate(each, F.lit(0.0), lambda a, b: a + b), operator.truediv)

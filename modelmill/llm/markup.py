@@ -132,8 +132,8 @@ def _described(attributes: str) -> tuple[frozenset[str], bool]:
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
     labels = " ".join(values.get(name, "") for name in ("class", "id", "role", "itemprop")).split()
     named = ({word.lower() for word in _NAME_WORD.findall(label)} for label in labels)
-    is_hidden = "hidden" in values or values.get("aria-hidden") == "true" or _HIDING_STYLE.search(values.get("style", ""))
-    return frozenset().union(*(words for words in named if not words & REMARK_WORDS)), bool(is_hidden)
+    hidings = "hidden" in values, values.get("aria-hidden") == "true", _HIDING_STYLE.search(values.get("style", ""))
+    return frozenset().union(*(words for words in named if not words & REMARK_WORDS)), any(hidings)
 
 
 def _inside(parent: Place, name: str, description: tuple[frozenset[str], bool], position: int, depth: int) -> Place:

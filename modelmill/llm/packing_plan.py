@@ -74,7 +74,7 @@ def linear_groups(counts: Mapping[int, int], groups: int) -> list[Counter]:
 def best_configurations(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> list[tuple[np.ndarray, int]]:
     """Ways to fill a sequence, as a count per size, and how often to use each, rounded down.
 
-    This is the revised simplex method, with a knapsack search for configurations worth adding (Gilmore and Gomory, 1961).
+    This is the revised simplex method, with a knapsack search for better configurations (Gilmore and Gomory, 1961).
     """
     basis = np.diag(capacity // sizes)
     inverse = np.diag(1 / np.diag(basis))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,10 +40,12 @@ def redacted(text: Column, spans: Column) -> Column:
             marked = F.concat(between(position, span.start), F.lit("["), F.upper(span.kind), F.lit("]"))
             return F.when(span.start >= position, marked)
 
-        return F.concat(F.array_join(F.transform(ordered, up_to), ""), between(F.array_max(reached), F.size(characters)))
+        rest = between(F.array_max(reached), F.size(characters))
+        return F.concat(F.array_join(F.transform(ordered, up_to), ""), rest)
 
     def redact(ordered):
-        changed = let(running(ordered.end, F.greatest), lambda ends: let(F.split(text, ""), lambda each: replace(ordered, ends, each)))
+        reached = running(ordered.end, F.greatest)
+        changed = let(reached, lambda ends: let(F.split(text, ""), lambda each: replace(ordered, ends, each)))
         return F.when(F.size(ordered) > 0, changed).otherwise(text)
 
     return let(spans, redact)
@@ -57,24 +59,23 @@ def listed(spans: Column) -> Column:
 def _uncovered(spans: Column) -> Column:
     """With longer and certain spans sorted first, a span is covered if an earlier one reaches as far."""
 
-    def sort_key(span):
-        return F.struct(span.start.alias("start"), (-span.end).alias("short"), (~span.certain).alias("doubtful"), span.kind.alias("kind"))
-
     def keep(ordered):
-        return let(
-            running(ordered.short, F.least),
-            lambda longest: F.filter(ordered, lambda span, i: ~span.doubtful | (i == 0) | (span.short < F.get(longest, i - 1))),
-        )
+        def among(reached):
+            return F.filter(ordered, lambda span, i: span.certain | (i == 0) | (span.end > F.get(reached, i - 1)))
 
-    return let(F.sort_array(F.transform(spans, sort_key)), keep)
+        return let(running(ordered.end, F.greatest), among)
 
+    return let(_sorted(spans, lambda span: (span.start, -span.end, ~span.certain, span.kind)), keep)
 
-def _in_order(spans: Column) -> Column:
-    def sort_key(span):
-        return F.struct(*(span[name].alias(name) for name in ("start", "kind", "short", "doubtful")))
 
+def _in_order(spans: Column) -> Column:
     def named(span):
-        kind = F.get(F.lit(list(KINDS)), span.kind)
-        return F.struct(kind.alias("kind"), span.start.alias("start"), (-span.short).alias("end"), (~span.doubtful).alias("certain"))
+        kind = F.get(F.lit(list(KINDS)), span.kind).alias("kind")
+        return F.struct(kind, *(span[name].alias(name) for name in ("start", "end", "certain")))
+
+    return F.transform(_sorted(spans, lambda span: (span.start, span.kind)), named)
+
 
-    return F.transform(F.sort_array(F.transform(spans, sort_key)), named)
+def _sorted(spans: Column, key: Callable[[Column], Sequence[Column]]) -> Column:
+    keyed = F.transform(spans, lambda span: F.struct(F.struct(*key(span)).alias("key"), span.alias("span")))
+    return F.sort_array(keyed)["span"]

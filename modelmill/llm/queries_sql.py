@@ -29,8 +29,11 @@ from texts left join edges using (row)
 group by row, doc_id
 """
 
+# DuckDB has no crc32 of its own; the connection must provide one.
 WORD_COUNT_SCORES = f"""
-with texts as (select doc_id, {_LOWERED.format("text")} as text, crc32(doc_id::varchar) % 7 = 2 as held_out from documents),
+with texts as (
+    select doc_id, {_LOWERED.format("text")} as text, crc32(doc_id::varchar) % 7 = 2 as held_out from documents
+),
 tokens as (select doc_id, held_out, unnest({_WORDS} || [' ']) as token from texts),
 counts as (select token, count(*) as n from tokens where not held_out group by token)
 select doc_id, held_out, count(*) as n_tokens, count(n) as n_known,

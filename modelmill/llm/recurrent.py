@@ -132,7 +132,7 @@ class Network:
         candidate = np.tanh(driven[2 * size :] + gates[size:] * recalled)
         return before + gates[:size] * (candidate - before), gates, recalled, candidate
 
-    def _predict(self, layers: _Layers, states: np.ndarray, targets: np.ndarray, slopes: _Layers | None = None) -> tuple:
+    def _predict(self, layers: _Layers, states: np.ndarray, targets: np.ndarray, slopes: _Layers | None = None):
         """Each target's log probability. Given ``slopes``, fills in the outputs' and returns the states' gradient."""
         classes = np.where(targets < self.rare, targets // self.class_size, targets - self.rare + self.classes)
         bounds = bounds_of(np.bincount(classes, minlength=self.classes)[: self.classes])

@@ -91,10 +91,11 @@ def remove_repeats(
 
 
 def repeated_passages(method: SuffixTrees, originals: Originals) -> DataFrame:
-    """For the ``number`` of each text without copies, the ``starts`` and ``ends`` of its repeated passages, in words."""
+    """For the ``number`` of each text without copies, the ``starts`` and ``ends`` of its repeats, in words."""
     suspects = originals.texts_with(_suspect_windows(method, originals)).drop("digest", "id")
     group = _group(method)
-    leaves = _with_prefixes(method, suspects).repartition(group).withColumn("group", group).sortWithinPartitions("group")
+    dealt = _with_prefixes(method, suspects).repartition(group)
+    leaves = dealt.withColumn("group", group).sortWithinPartitions("group")
     repeats = leaves.mapInArrow(partial(_deep_leaves, method), "number long, position int").where("position >= 0")
     positions = repeats.groupBy("number").agg(F.sort_array(F.collect_list("position")).alias("positions"))
 

@@ -1,8 +1,8 @@
 """A self-join of documents on the Jaccard similarity of their word n-grams.
 
 Copies of a text become one set. ``ChosenPaths`` finds the sets that are likely to be close, and only their n-grams are
-fetched, to be intersected exactly, one pair of blocks at a time. Links are kept as a list per set and pair of blocks, so
-thousands of near copies never become millions of rows. N-grams are told apart by 64-bit hashes.
+fetched, to be intersected exactly, one pair of blocks at a time. Links are kept as a list per set and pair of blocks,
+so thousands of near copies never become millions of rows. N-grams are told apart by 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -97,7 +97,8 @@ def similarity_join(
             sampled, rows = method.sample_tokens(tokens, bounds), np.arange(len(batch) + 1)
             sketches = binary_array(sampled.astype(np.uint8).ravel(), rows * method.samples)
             paths = [list_array(level.T.ravel(), rows * method.runs) for level in method.paths(sampled).T]
-            yield pa.record_batch([batch["number"], np.diff(bounds), sketches, *paths], ["set", "size", "sketch", *levels])
+            columns = [batch["number"], np.diff(bounds), sketches, *paths]
+            yield pa.record_batch(columns, ["set", "size", "sketch", *levels])
 
     def with_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_chunks(batches):

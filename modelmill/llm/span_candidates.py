@@ -26,7 +26,8 @@ CUES = {
     "payment": "card visa mastercard amex credit iban account karte konto carte compte tarjeta cuenta",
     "phone": "phone tel call mobile cell fax whatsapp handy téléphone móvil",
     "identity": "ssn social tax passport",
-    "harmless": "order invoice isbn serial version build release ref sku part tracking commit checksum section total price",
+    "commerce": "order invoice isbn serial ref sku part tracking total price",
+    "software": "version build release commit checksum section",
 }
 
 
@@ -40,7 +41,8 @@ def _passes_luhn(value: Column) -> Column:
             F.split(F.reverse(digits), ""),
             lambda digit, place: F.when(place % 2 == 1, F.translate(digit, "123456789", "246813579")).otherwise(digit),
         )
-        return F.length(digits).between(12, 19) & (F.aggregate(weighted, F.lit(0), lambda a, b: a + F.ascii(b) - 48) % 10 == 0)
+        total = F.aggregate(weighted, F.lit(0), lambda so_far, digit: so_far + F.ascii(digit) - ord("0"))
+        return F.length(digits).between(12, 19) & (total % 10 == 0)
 
     return let(_digits(value), check)
 
@@ -51,7 +53,8 @@ def _passes_mod_97(value: Column) -> Column:
         return F.when(code < 65, remainder * 10 + code - 48).otherwise(remainder * 100 + code - 55) % 97
 
     rotated = F.regexp_replace(F.replace(value, F.lit(" ")), "^(.{4})(.*)", "$2$1")
-    return value.rlike(r"^[A-Z]{2}[0-9]{2}[A-Z0-9 ]{11,40}\z") & (F.aggregate(F.split(rotated, ""), F.lit(0), step) == 1)
+    remainder = F.aggregate(F.split(rotated, ""), F.lit(0), step)
+    return value.rlike(r"^[A-Z]{2}[0-9]{2}[A-Z0-9 ]{11,40}\z") & (remainder == 1)
 
 
 def _has_octets(value: Column) -> Column:
@@ -87,7 +90,7 @@ GENERATORS = (
         needs=r"[\[(][aA][tT][\])]",
     ),
     Generator("ip", r"(?<![\w:])[0-9A-Fa-f]{1,4}+(?::[0-9A-Fa-f]{0,4}+){2,7}(?![\w:])"),
-    Generator("card", r"(?<![\w.])(?:[0-9]{13,19}+|[0-9]{4}(?:[ .-][0-9]{4}){3}|[0-9]{4}[ .-][0-9]{6}[ .-][0-9]{5})(?!\w)"),
+    Generator("card", r"(?<![\w.])(?:\d{13,19}+|\d{4}(?:[ .-]\d{4}){3}|\d{4}[ .-]\d{6}[ .-]\d{5})(?!\w)"),
     Generator("phone", r"(?<![\w+])(?:\+?1[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-]?)[0-9]{3}[ .-]?[0-9]{4}(?!\w)"),
     Generator("phone", r"(?<![\w.+-])0[0-9]{1,4}+(?:[ ./-][0-9]{2,8}+){1,4}(?!\w)"),
     Generator("national_id", r"(?<![\w-])[0-9]{3}[ -]?[0-9]{2}[ -]?[0-9]{4}(?![\w-])"),
@@ -105,15 +108,16 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
         return F.aggregate(strides, whole, widen)
 
     def widen(so_far, stride):
-        return F.transform(so_far, lambda own, i: F.when(i < stride, own).otherwise(combine(F.get(so_far, i - stride), own)))
+        return F.transform(so_far, lambda own, i: F.coalesce(combine(F.get(so_far, i - stride), own), own))
 
     return let(values, scan)
 
 
 def candidates(text: Column) -> Column:
-    """An array of all proposals: ``kind``, ``generator``, ``start``, ``end``, ``certain``, ``value``, ``before``, ``after``.
+    """An array of all proposals, which may overlap if their generators differ.
 
-    Positions count code points from 0, and the end is exclusive. Proposals of different generators may overlap.
+    Each has its ``kind``, ``generator``, ``start``, ``end``, ``value``, the text ``before`` and ``after``, and whether
+    it is ``certain``. Positions count code points from 0, and the end is exclusive.
     """
     found = []
     for needs in dict.fromkeys(generator.needs for generator in GENERATORS):

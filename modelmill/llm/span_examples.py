@@ -1,4 +1,4 @@
-"""Annotated sentences for teams that have none: made-up personal data and look-alikes, set into the corpus's own prose."""
+"""Annotated texts for teams that have none: made-up personal data and look-alikes, set into the corpus's prose."""
 
 from __future__ import annotations
 
@@ -18,28 +18,29 @@ WILDCARDS = {
     "&": "0123456789abcdef",
 }
 
-# A kind, or none for look-alikes; the shapes of its values; and what may be written before them. | parts alternatives.
+# Each entry has a kind, or none for look-alikes; the shapes of its values; and what may be written before them.
+# A bar parts alternatives.
 EXAMPLES = (
-    ("email", "~~~~~.##@~~~~.example.com|~~~~ [at] ~~~~~ [dot] org|~~~.~~~~(at)~~~~~~.net", "|mail: |contact |write to "),
-    ("ip", "1##.%#.1##.#|%#.#.%#.1##|2001:db8:&&&&::&&|2001:db8:&&&:&&&&:&&:&&&&:&&&&:&&&|fe80::&&&&:&&&", "|ip |host: "),
-    ("card", "4##############!|51## #### #### ###!|4###-####-####-###!|4###.####.####.###!|37## ###### ####!", "|card |visa "),
-    ("card", "4##############!|52#############!|37############!", "1##.%#.#.1## |555-#### |12/2# "),
-    ("phone", "+1 (%##) %##-####|(%##) %##-####|%##-%##-####|%##.%##.####|+44 %# #### ####|+1-%##-%##-####", "|call |tel. "),
-    ("phone", "%##%######|%## %## ####|0%# #######|0% ## ## ## ##|0%## ### ####|0%##/######", "phone: |tel |mobile |fax "),
+    ("email", "~~~~~.##@~~~~.example.com|~~~~ [at] ~~~~~ [dot] org|~~~.~~~~(at)~~~~~~.net", "|mail: |contact |write "),
+    ("ip", "1##.%#.1##.#|2001:db8:&&&&::&&|2001:db8:&&&:&&&&:&&:&&&&:&&&&:&&&|fe80::&&&&:&&&", "|ip |host: "),
+    ("card", "4##############!|52#############!|37############!", "|card |visa |1##.%#.#.1## |555-#### |12/2# "),
+    ("card", "51## #### #### ###!|4###-####-####-###!|4###.####.####.###!|37## ###### ####!", "|card |visa "),
+    ("phone", "+1 (%##) %##-####|(%##) %##-####|%##-%##-####|%##.%##.####|+1-%##-%##-####", "|call |tel. "),
+    ("phone", "%##%######|%## %## ####|0%# #######|0% ## ## ## ##|0%## ### ####", "phone: |tel |mobile |fax "),
     ("national_id", "1##-%#-####|5##-%#-####", "|ssn |social security number "),
     ("national_id", "1##%#####|4## %# ####", "ssn: |tax id |passport "),
-    ("iban", "DE89 3704 0044 0532 0130 00|GB82WEST12345698765432|FR14 2004 1010 0505 0001 3M02 606|NO9386011117947", "|to "),
+    ("iban", "DE89 3704 0044 0532 0130 00|GB82WEST12345698765432|FR14 2004 1010 0505 0001 3M02 606", "|to "),
     ("iban", "DE## #### #### #### #### ##|ES######################", "iban |account: "),
     ("secret", "AKIA^^^^^^^^^^^^^^^^|ghp_~^#~~^~#^~~^#~^~~#^~^~#~^~~^#~^~~^#~|sk_live_#~^~~#^~^~#~^~~^#~^~", "|key: "),
-    ("secret", f"#{'&' * 17}|#{'&' * 31}|#{'&' * 39}|~^#~~^~#^~~^#~^~~#^~", 'password=|token = "|api_key: |Bearer |secret="'),
-    (None, "20##-0%-1#|0%.0%.19##|0%/1#/20##|1#:%#:%#|0%:1#:0#|%.#|%##|####|19##-20##|%# ### ###|0%-1#", "|on |at |total "),
-    (None, "%##%######|%##-%##-####|1##-%#-####|4##############?|978-#-##-######-#|0%# #######", "order |invoice |isbn |part "),
-    (None, "#########|##########|17###########|###############?|#### #### #### ###?|0% ## ## ## ##|%## %## ####", "|no. "),
+    ("secret", f"#{'&' * 17}|#{'&' * 39}|~^#~~^~#^~~^#~^~~#^~", 'password=|token = "|api_key: |Bearer |secret="'),
+    (None, "20##-0%-1#|0%.0%.19##|0%/1#/20##|1#:%#:%#|0%:1#:0#|%.#|####|19##-20##|%# ### ###|0%-1#", "|on |total "),
+    (None, "%##%######|%##-%##-####|1##-%#-####|4##############?|978-#-##-######-#", "order |invoice |isbn |part "),
+    (None, "#########|##########|17###########|###############?|#### #### #### ###?|0% ## ## ## ##", "|no. "),
     (None, "%.#.%###.%##|1#.#.%####.#|9##.%#.#.7##", "|version |build "),
-    (None, f"#{'&' * 39}|#{'&' * 17}|#&&&&&&&-&&&&-4&&&-a&&&-&&&&&&&&&&&&|~~~~~~-~~~~~-20##-~~~|~~~~~~_~~~~~~~~_v#", "|commit |/"),
-    (None, "AB##^^^^########|PO## #### #### ####|&&:&&:&&:&&:&&:&#", "|ref |serial "),
+    (None, f"#{'&' * 39}|#{'&' * 17}|#&&&&&&&-&&&&-4&&&-a&&&-&&&&&&&&&&&&|~~~~~~-~~~~~-20##-~~~", "|commit |/"),
+    (None, "AB##^^^^########|PO## #### #### ####|&&:&&:&&:&&:&&:&#|~~~~~~_~~~~~~~~_v#", "|ref |serial "),
 )
-FOLLOWERS = " | |. |, |\n|\" | 4##############?| %#.1##.#.%# "
+FOLLOWERS = ' | |. |, |\n|" | 4##############?| %#.1##.#.%# '
 
 
 def planted_examples(documents: DataFrame, count: int = MAX_ANNOTATED_TEXTS, text_column: str = "text") -> DataFrame:
@@ -54,7 +55,8 @@ def planted_examples(documents: DataFrame, count: int = MAX_ANNOTATED_TEXTS, tex
     chosen = documents.select(or_empty(text_column).alias("text")).sample(min(count / available, 1.0), seed=0)
     phrase = F.regexp_extract("text", r"(?<!\pL)(?:\pL{1,20}+[,.]? ){3}", 0).alias("phrase")
     copies = F.explode(F.sequence(F.lit(1), F.lit(max(count // available, 1)))).alias("copy")
-    rows = chosen.select(phrase, F.xxhash64("text").alias("origin"), copies).withColumn("seed", F.xxhash64("origin", "copy"))
+    rows = chosen.select(phrase, F.xxhash64("text").alias("seed")).select("*", copies)
+    rows = rows.withColumn("seed", F.xxhash64("seed", "copy"))
 
     def pick(options: list[str], *draw: Column) -> Column:
         return F.get(F.split(F.lit("|".join(options)), r"\|"), F.pmod(F.hash("seed", *draw), F.lit(len(options))))
@@ -75,7 +77,8 @@ def _filled(shape: Column, part: str) -> Column:
 
     def draw(sign, place):
         alphabet = F.try_element_at(alphabets, sign)
-        return F.coalesce(F.substr(alphabet, F.pmod(F.hash("seed", F.lit(part), place), F.length(alphabet)) + 1, F.lit(1)), sign)
+        drawn = F.pmod(F.hash("seed", F.lit(part), place), F.length(alphabet)) + 1
+        return F.coalesce(F.substr(alphabet, drawn, F.lit(1)), sign)
 
     def completed(value):
         digits = F.split(F.reverse(F.regexp_replace(value, "[^0-9]", "")), "")

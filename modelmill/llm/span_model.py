@@ -54,17 +54,10 @@ class SpanModel:
     ) -> SpanModel:
         """Learn from up to ``max_texts`` rows, chosen by hash, of ``text`` and its true ``spans`` (kind, start, end).
 
-        A quarter of the texts is held back to calibrate by Platt's method, and to give each kind the lowest threshold, not
-        under one half, that reaches ``precision``. A kind that never does, or has no examples, is never selected.
+        A quarter of the texts is held back to calibrate by Platt's method, and to give each kind the lowest threshold,
+        not under one half, that reaches ``precision``. A kind that never does, or has no examples, is never selected.
         """
-        texts = annotated.select(or_empty("text").alias("text"), "spans").withColumn("lot", F.xxhash64("text"))
-        texts = checkpointed(texts.orderBy("lot").limit(max_texts).repartition(texts.sparkSession.sparkContext.defaultParallelism))
-        span = F.col("span")
-        kind = F.get(F.lit(list(KINDS)), span.kind)
-        is_true = F.exists("spans", lambda true: (true.kind == kind) & (true.start == span.start) & (true.end == span.end))
-        described = texts.withColumn("span", F.explode_outer(candidates(F.col("text")))).where(~span.certain)
-        is_held = F.col("lot") % _CALIBRATION_ONE_IN == 0
-        counted = sorted(described.groupBy(features(span), span.kind, is_true.eqNullSafe(True), is_held).count().collect())
+        counted = sorted(_counted_descriptions(annotated, max_texts).collect())
         if not counted:
             return cls((), 0.0, 0.0, (np.inf,) * len(KINDS))
 
@@ -83,7 +76,8 @@ class SpanModel:
 
     def probability(self, candidate: Column) -> Column:
         def margin(inputs):
-            return F.aggregate(F.array(*(_walk(tree, inputs) for tree in (*self.trees, 0.0))), F.lit(0.0), lambda a, b: a + b)
+            outputs = F.array(*(_walk(tree, inputs) for tree in (*self.trees, 0.0)))
+            return F.aggregate(outputs, F.lit(0.0), lambda total, output: total + output)
 
         return 1 / (1 + F.exp(-self.slope * let(features(candidate), margin) - self.intercept))
 
@@ -91,6 +85,18 @@ class SpanModel:
         return self.probability(candidate) >= F.get(F.lit(list(self.thresholds)), candidate["kind"])
 
 
+def _counted_descriptions(annotated: DataFrame, max_texts: int) -> DataFrame:
+    """How many uncertain proposals there are by features, kind, truth and whether they are held back."""
+    texts = annotated.select(or_empty("text").alias("text"), "spans").withColumn("lot", F.xxhash64("text"))
+    cores = texts.sparkSession.sparkContext.defaultParallelism
+    texts, span = checkpointed(texts.orderBy("lot").limit(max_texts).repartition(cores)), F.col("span")
+    kind = F.get(F.lit(list(KINDS)), span.kind)
+    is_true = F.exists("spans", lambda true: (true.kind == kind) & (true.start == span.start) & (true.end == span.end))
+    proposals = texts.withColumn("span", F.explode_outer(candidates(F.col("text")))).where(~span.certain)
+    is_held = F.col("lot") % _CALIBRATION_ONE_IN == 0
+    return proposals.groupBy(features(span), span.kind, is_true.eqNullSafe(True), is_held).count()
+
+
 def _walk(node: Split | float, inputs: Column) -> Column:
     if not isinstance(node, Split):
         return F.lit(node)

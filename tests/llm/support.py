@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from modelmill.sources.frames import literal_frame
 
 # Names that the operators use for their own working and result columns.
-CLASHING = "id key row digest number count set size range run host rule verdict kept keep_id score spans language".split()
+CLASHING = "id key row digest number count set size range run host rule verdict kept keep_id score spans".split()
 
 
 def prose(seed: int, words: int, vocabulary: int = 5000) -> str:

@@ -22,13 +22,14 @@ def test_the_gradient_equals_finite_differences():
     generator, weights = np.random.default_rng(1), random_weights()
     window = *generator.integers(0, TINY.end + 1, (2, 6, 4)), generator.normal(0, 0.5, (TINY.hidden, 4))
     steps = 1e-6 * np.eye(len(weights))
-    numeric = [(TINY.gradient(weights + step, *window)[0] - TINY.gradient(weights - step, *window)[0]) for step in steps]
+    numeric = [TINY.gradient(weights + step, *window)[0] - TINY.gradient(weights - step, *window)[0] for step in steps]
     assert TINY.gradient(weights, *window)[1] == pytest.approx(np.array(numeric) / 2e-6, abs=1e-6)
 
 
 def test_the_next_tokens_probabilities_sum_to_one():
     texts = [[2, 0, 5], *([2, 0, 5, token] for token in range(TINY.end + 1))]
-    start, *continued = TINY.log_probabilities(random_weights(), np.concatenate(texts), bounds_of(list(map(len, texts))))
+    bounds = bounds_of(list(map(len, texts)))
+    start, *continued = TINY.log_probabilities(random_weights(), np.concatenate(texts), bounds)
     assert np.exp(np.array(continued) - start).sum() == pytest.approx(1)
 
 

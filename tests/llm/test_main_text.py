@@ -51,8 +51,9 @@ def test_broken_markup_takes_linear_time(trap):
 
 def test_odd_rows(spark):
     long = "".join(f"<p>{prose(number, 20)}</p>" for number in range(5000))
-    rows = [(1, None, None), (2, "u", ""), (None, "u", "<nav>menu</nav>"), (3, "u", "Hi"), (3, "u", "Hi"), (4, "u", long)]
-    pages = with_clashes(literal_frame(spark, rows, "page_id long, url string, html string").selectExpr("*", "1 as text"))
+    rows = [(1, None, None), (2, "u", ""), (None, "u", "<nav>menu</nav>"), *[(3, "u", "Hi")] * 2, (4, "u", long)]
+    pages = literal_frame(spark, rows, "page_id long, url string, html string")
+    pages = with_clashes(pages.selectExpr("*", "1 as text"))
     texts = ["", "", "", "Hi", "Hi", "\n".join(prose(number, 20) for number in range(5000))]
     assert tuples(extract_pages(pages)) == in_order((*row[:2], text) for row, text in zip(rows, texts))
     assert tuples(extract_pages(pages.limit(0))) == []

@@ -39,7 +39,7 @@ def model(spark, corpus):
 
 
 def test_certain_spans_equal_plain_regular_expressions(spark, model):
-    parts = ["a@b.c", "@", "x_y", ".", "+1", "(234)", "567-8901", " ", "-", "1.2.3", "0255", "256", "4111111111111111", "😀é"]
+    parts = [" ", *"a@b.c @ x_y . +1 (234) 567-8901 - 1.2.3 0255 256 4111111111111111 😀é".split()]
     generator = random.Random(0)
     rows = [(number, "".join(generator.choices(parts, k=25))) for number in range(400)]
     found = find_personal_data(documents(spark, rows), model).collect()
@@ -75,7 +75,8 @@ def test_held_out_examples_are_found(spark, model):
 
 def test_odd_rows_and_texts_that_trap_regular_expressions(spark, model):
     traps = ["a" * 200_000 + "@", "7" * 200_000, "1 " * 100_000, "+1" + "(" * 100_000, "x@" + "a." * 100_000]
-    rows = [(1, None), (2, ""), (None, "a@b.c"), (3, "a@b.c"), (3, "a@b.c"), (4, "é a@b.c " * 20_000), *enumerate(traps, 5)]
+    rows = [(1, None), (2, ""), (None, "a@b.c"), (3, "a@b.c"), (3, "a@b.c"), (4, "é a@b.c " * 20_000)]
+    rows += enumerate(traps, 5)
     found = find_personal_data(documents(spark, rows), model)
     expected = [(own, len(strict_spans(text)) if own is None or own < 5 else int(own == 9)) for own, text in rows]
     assert tuples(found.selectExpr("doc_id", "size(spans)")) == in_order(expected)
@@ -86,7 +87,8 @@ def test_odd_rows_and_texts_that_trap_regular_expressions(spark, model):
 def test_no_rows_and_a_model_without_examples(spark):
     untaught = SpanModel.fit(planted_examples(documents(spark, [])))
     assert tuples(find_personal_data(documents(spark, []), untaught)) == []
-    assert find_personal_data(documents(spark, [(1, "a@b.c 415-555-0123")]), untaught).first()[2] == "[EMAIL] 415-555-0123"
+    found = find_personal_data(documents(spark, [(1, "a@b.c 415-555-0123")]), untaught)
+    assert found.first().redacted == "[EMAIL] 415-555-0123"
 
 
 def test_the_query_equals_plain_regular_expressions(spark, corpus, corpus_sql):

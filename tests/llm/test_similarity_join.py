@@ -55,7 +55,8 @@ def test_the_recall_that_is_asked_for_is_reached_at_the_threshold(spark):
     texts = [prose(number, 104) for number in range(300)]
     rows = [*enumerate(texts), *enumerate((" ".join(text.split()[:84]) for text in texts), 1000)]
     assert ChosenPaths(recall=0.9).runs < ChosenPaths().runs
-    assert similarity_join(documents(spark, rows), ChosenPaths(recall=0.9, depth=3, small_bucket=1)).links().count() > 260
+    method = ChosenPaths(recall=0.9, depth=3, small_bucket=1)
+    assert similarity_join(documents(spark, rows), method).links().count() > 260
 
 
 def test_one_whole_row_of_each_class_stays(spark):
