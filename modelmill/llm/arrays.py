@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +14,8 @@ from modelmill.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+Item = TypeVar("Item")
+
 # For each byte value, whether it belongs to a word.
 NOT_SPACE = bytes(byte not in b" \t\n\v\f\r" for byte in range(256))
 ALPHANUMERIC = bytes(byte > 127 or chr(byte).isalnum() for byte in range(256))
@@ -71,7 +74,7 @@ def raw_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def binary_array(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """One binary value for each stretch of ``values``."""
-    buffers = [None, pa.py_buffer(bounds.astype(np.int64) * values.itemsize), pa.py_buffer(np.ascontiguousarray(values))]
+    buffers = [None, *map(pa.py_buffer, (bounds.astype(np.int64) * values.itemsize, np.ascontiguousarray(values)))]
     return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).cast(pa.binary())
 
 
@@ -87,6 +90,18 @@ def text_chunks(batches: Iterable[pa.RecordBatch], size: int = 1 << 19) -> Itera
             yield batch[part]
 
 
+def gathered(items: Iterable[Item], size_of: Callable[[Item], int], budget: int) -> Iterator[list[Item]]:
+    """Consecutive items in lists that just reach ``budget``, but for the last."""
+    waiting, size = [], 0
+    for item in items:
+        waiting.append(item)
+        if (size := size + size_of(item)) >= budget:
+            yield waiting
+            waiting, size = [], 0
+    if waiting:
+        yield waiting
+
+
 def whole_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
     """Recut batches that are sorted by ``keys`` so that no group is split. Yields each with its groups' bounds."""
 

@@ -5,13 +5,24 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelmill.operators.joins import lookup_join
 from modelmill.operators.sizing import is_small
 from modelmill.session import checkpointed, scratch_folder
 
+_BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "8m"
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Send texts to Python in batches of a few megabytes, unless the session has chosen a size itself.
+
+    A batch is held several times over, outside the JVM's heap, and ten thousand documents make a large one.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+
 
 def or_empty(text: str | Column) -> Column:
     return F.coalesce(text, F.lit(""))
@@ -33,7 +44,7 @@ def digest(text: str | Column) -> Column:
 
 
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with ``value`` computed once. The optimizer would otherwise copy it into every loop over an array."""
+    """``use(value)`` with ``value`` computed once. The optimizer would otherwise copy it into loops over arrays."""
     return F.transform(F.array(value), lambda bound: use(bound))[0]
 
 

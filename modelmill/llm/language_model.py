@@ -24,7 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from modelmill.llm.arrays import Words, bounds_of, list_array, owners, text_chunks
+from modelmill.llm.arrays import Words, bounds_of, gathered, list_array, owners, text_chunks
 from modelmill.llm.frames import id_and, ids_and_texts, or_empty, stored
 from modelmill.llm.recurrent import Learner, Network
 from modelmill.operators.joins import lookup_join
@@ -35,8 +35,7 @@ ship_with_tasks(__name__)
 # Tasks get the counts of this many words, at 16 bytes each. All rarer words are looked up by a join.
 COMMON_WORDS = 1 << 18
 
-_BYTES_PER_STREAM = 24 << 20
-_WORDS_PER_TALLY = 4 << 20
+_TOKENS_AT_ONCE = 3 << 20
 _MODELS_PER_AVERAGE = 32
 
 
@@ -53,7 +52,7 @@ class Schedule:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``counts`` has every training ``word`` with its ``count``; ``common`` holds the first of them in falling order."""
+    """``counts`` has every training ``word`` with its ``count``; ``common`` holds the commonest, in falling order."""
 
     network: Network
     weights: np.ndarray
@@ -75,7 +74,8 @@ class LanguageModel:
     ) -> LanguageModel:
         """Learn from all ``documents``. Tokens are words between white space, with A to Z lowered, and then one end.
 
-        A null text is empty and repeated rows each count. With no documents, the end and an unseen word are equally likely.
+        A null text is empty and repeated rows each count. With no documents, the end and an unseen word are equally
+        likely.
         """
         texts = documents.select(or_empty(text_column).alias("text"))
         tallies = texts.mapInArrow(_tally_words, "word long, count long")
@@ -103,8 +103,8 @@ class LanguageModel:
         repeated rows are scored like any other, other columns are ignored, and no documents give no rows.
         """
         texts = ids_and_texts(documents, id_column, text_column)
-        fields = "n_words long, n_common long, common_logs double, network_score double, n_rare long, rare_logs double"
-        scored = texts.mapInArrow(self._scorer(), id_and(texts, f"{fields}, others array<long>"))
+        fields = "n_words long, n_common long, common_logs double, n_rare long, rare_logs double, others array<long>"
+        scored = texts.mapInArrow(self._scorer(), id_and(texts, f"{fields}, network_score double"))
         scored = stored(scored.withColumn("row", F.monotonically_increasing_id()), "network-scores")
         others = (
             lookup_join(scored.select("row", F.explode("others").alias("word")), self.counts, ["word"])
@@ -134,12 +134,13 @@ class LanguageModel:
             weights, common = shared.value
             ranks = pd.Index(common["word"].to_numpy())
             logs = np.append(np.log10(common["count"].to_numpy() + 1.0), 0)
-            for batch in text_chunks(batches, _BYTES_PER_STREAM):
-                streams, sums = zip(*(_summed(chunk["text"], ranks, logs, network) for chunk in text_chunks([batch])))
+            chunks = (_summed(chunk, ranks, logs, network) for chunk in text_chunks(batches))
+            for some in gathered(chunks, lambda chunk: len(chunk[0]), _TOKENS_AT_ONCE):
+                streams, sums = zip(*some)
                 sums = pa.concat_batches(sums)
                 bounds = bounds_of(sums["n_words"].to_numpy() + 1)
                 found = network.log_probabilities(weights, np.concatenate(streams), bounds) / math.log(10)
-                yield sums.add_column(3, "network_score", pa.array(found)).add_column(0, "id", batch["id"])
+                yield sums.append_column("network_score", pa.array(found))
 
         return score
 
@@ -155,13 +156,16 @@ def _stream(ranks: np.ndarray, bounds: np.ndarray, network: Network) -> np.ndarr
     return np.insert(tokens, bounds[1:], network.end)
 
 
-def _summed(texts: pa.Array, common: pd.Index, logs: np.ndarray, network: Network) -> tuple[np.ndarray, pa.RecordBatch]:
+def _summed(
+    texts: pa.RecordBatch, common: pd.Index, logs: np.ndarray, network: Network
+) -> tuple[np.ndarray, pa.RecordBatch]:
     """The texts' tokens; and for each text, the sums over its common words and the list of its other words."""
-    hashes, bounds = _hashed_words(texts)
+    hashes, bounds = _hashed_words(texts["text"])
     ranks, owner = common.get_indexer(hashes), owners(np.diff(bounds))
     others, middling = np.flatnonzero(ranks < 0), np.flatnonzero(ranks >= network.rare)
     other_bounds = np.searchsorted(others, bounds)
     sums = {
+        "id": texts["id"],
         "n_words": np.diff(bounds),
         "n_common": np.diff(bounds - other_bounds),
         "common_logs": np.bincount(owner, logs[ranks], len(texts)).astype(float),
@@ -173,17 +177,9 @@ def _summed(texts: pa.Array, common: pd.Index, logs: np.ndarray, network: Networ
 
 
 def _tally_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def tally(parts):
-        return pa.record_batch(list(np.unique(np.concatenate(parts), return_counts=True)), ["word", "count"])
-
-    waiting = []
-    for chunk in text_chunks(batches):
-        waiting.append(_hashed_words(chunk["text"])[0])
-        if sum(map(len, waiting)) > _WORDS_PER_TALLY:
-            yield tally(waiting)
-            waiting = []
-    if waiting:
-        yield tally(waiting)
+    chunks = (_hashed_words(chunk["text"])[0] for chunk in text_chunks(batches))
+    for some in gathered(chunks, len, _TOKENS_AT_ONCE):
+        yield pa.record_batch(list(np.unique(np.concatenate(some), return_counts=True)), ["word", "count"])
 
 
 def _commonest(counts: DataFrame, limit: int) -> tuple[pa.Table, int, int]:
@@ -201,13 +197,14 @@ def _commonest(counts: DataFrame, limit: int) -> tuple[pa.Table, int, int]:
 
 def _round(texts: DataFrame, learner: Learner, common: np.ndarray) -> np.ndarray:
     """Let a copy of ``learner`` read each partition, and average their weights by the tokens that they saw."""
-    vocabulary = common[: learner.network.rare]
+    network = learner.network
+    vocabulary = common[: network.rare]
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ranks, seen = pd.Index(vocabulary), 0
-        for batch in text_chunks(batches, _BYTES_PER_STREAM):
-            chunks = (_hashed_words(chunk["text"]) for chunk in text_chunks([batch]))
-            stream = np.concatenate([_stream(ranks.get_indexer(hashes), bounds, learner.network) for hashes, bounds in chunks])
+        chunks = (_hashed_words(chunk["text"]) for chunk in text_chunks(batches))
+        streams = (_stream(ranks.get_indexer(words), bounds, network) for words, bounds in chunks)
+        for stream in map(np.concatenate, gathered(streams, len, _TOKENS_AT_ONCE)):
             learner.learn(stream)
             seen += len(stream)
         if seen:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from modelmill.llm.addresses import host_of, path_of
 from modelmill.llm.contamination import find_contamination
 from modelmill.llm.exact_copies import copy_groups
-from modelmill.llm.frames import attach, or_empty
+from modelmill.llm.frames import attach, or_empty, prefer_small_batches
 from modelmill.llm.host_reputation import Rule, judge_urls
 from modelmill.llm.language_id import TrigramModel, declared_language, identify_languages
 from modelmill.llm.language_model import LanguageModel
@@ -35,7 +35,7 @@ URL_RULES = (
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely every document is to a model of six sevenths of them, beside the score by word counts alone."""
-    documents = read_source(spark, data_dir, "documents")
+    documents = _source(spark, data_dir, "documents")
     is_held_out = (F.crc32(F.col("doc_id").cast("string")) % 7).eqNullSafe(2)
     model = LanguageModel.fit(documents.where(~is_held_out))
     return model.score(spread(documents)).select(
@@ -52,7 +52,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """The personal data in every document: all spans, and the counts and checksum of those that their format proves."""
-    documents = read_source(spark, data_dir, "documents")
+    documents = _source(spark, data_dir, "documents")
     found = find_personal_data(spread(documents), SpanModel.fit(planted_examples(documents)))
     certain = F.filter("spans", lambda span: span.certain)
     counts = (
@@ -65,7 +65,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every piece of every document goes in the training sequences."""
-    return packing_manifest(read_source(spark, data_dir, "documents"))
+    return packing_manifest(_source(spark, data_dir, "documents"))
 
 
 def packing_manifest(documents: DataFrame) -> DataFrame:
@@ -79,34 +79,35 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A page brings its markup's declaration and its address. A document has only its source, which stands for the host.
     """
-    documents, pages = (spread(read_source(spark, data_dir, name)) for name in ("documents", "pages"))
+    documents, pages = (spread(_source(spark, data_dir, name)) for name in ("documents", "pages"))
     of_pages = pages.select("page_id", main_text("html"), host_of("url"), declared_language("html"))
     texts = documents.select("doc_id", "text", F.col("source").alias("host")).unionByName(
         of_pages.toDF("page_id", "text", "host", "declared"), allowMissingColumns=True
     )
-    return identify_languages(texts, TrigramModel.fit(documents), ["doc_id", "page_id"], host="host", declared="declared")
+    model = TrigramModel.fit(documents)
+    return identify_languages(texts, model, ["doc_id", "page_id"], host="host", declared="declared")
 
 
 def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of every page, and its length."""
-    articles = extract_pages(spread(read_source(spark, data_dir, "pages")))
+    articles = extract_pages(spread(_source(spark, data_dir, "pages")))
     return articles.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's class of near copies, and how many documents it is linked to."""
-    return similarity_join(spread(read_source(spark, data_dir, "documents"))).classes()
+    return similarity_join(spread(_source(spark, data_dir, "documents"))).classes()
 
 
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the one that stays for it: of identical texts, that with the largest id."""
     checksum = F.sha2(or_empty("text"), 256).alias("text_sha256")
-    return copy_groups(read_source(spark, data_dir, "documents"), [checksum], keep_largest=True)
+    return copy_groups(_source(spark, data_dir, "documents"), [checksum], keep_largest=True)
 
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document lie in repeated passages, and the checksum of what is left."""
-    left = remove_repeats(spread(read_source(spark, data_dir, "documents")))
+    left = remove_repeats(spread(_source(spark, data_dir, "documents")))
     return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"), "n_passages")
 
 
@@ -115,14 +116,19 @@ def url_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A page shows the document whose id is the last number in its path, and is bad if that was labelled poor or toxic.
     """
-    pages = read_source(spark, data_dir, "pages")
+    pages = _source(spark, data_dir, "pages")
     shown = F.regexp_extract(path_of("url"), r"(?<![0-9])([0-9]++)[^0-9]*+\z", 1).try_cast("long")
     is_bad = F.max((F.col("quality") == 0) | (F.col("toxic") == 1))
-    verdicts = read_source(spark, data_dir, "labels").groupBy("doc_id").agg(is_bad.alias("bad"))
+    verdicts = _source(spark, data_dir, "labels").groupBy("doc_id").agg(is_bad.alias("bad"))
     return judge_urls(pages, attach(pages.select("url", shown.alias("doc_id")), verdicts, ["doc_id"]), URL_RULES)
 
 
 def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents that hold a passage of the benchmark, once for each item that they overlap."""
-    documents = spread(read_source(spark, data_dir, "documents"))
-    return find_contamination(documents, read_source(spark, data_dir, "benchmark"))
+    documents = spread(_source(spark, data_dir, "documents"))
+    return find_contamination(documents, _source(spark, data_dir, "benchmark"))
+
+
+def _source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    prefer_small_batches(spark)
+    return read_source(spark, data_dir, name)

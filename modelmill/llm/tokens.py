@@ -10,6 +10,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
@@ -19,7 +20,7 @@ from modelmill.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-_BYTES_PER_BATCH, _BYTES_PER_RESULT, _BYTES_PER_CALL = 12 << 20, 1 << 19, 1 << 11
+_BYTES_PER_BATCH, _BYTES_PER_CALL, _REMEMBERED_BYTES = 2 << 20, 1 << 11, 8 << 20
 
 _LETTER, _SIGN, _SPACE, _BREAK, _OTHER = range(5)
 _KINDS = {_LETTER: string.ascii_letters, _SIGN: string.digits + string.punctuation, _SPACE: " ", _BREAK: "\t\n\r"}
@@ -57,8 +58,8 @@ def token_pieces(
         encoder = None
         for batch in text_chunks(batches, _BYTES_PER_BATCH):
             encoder = encoder or Encoder(definition.value)
-            for part, ids, bounds in encoder.encode(batch["text"]):
-                yield _pieces(batch["id"][part], np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1, capacity)
+            ids, bounds = encoder.encode(batch["text"])
+            yield _pieces(batch["id"], np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1, capacity)
 
     texts = ids_and_texts(documents, id_column, text_column)
     pieces = texts.mapInArrow(cut, id_and(texts, "piece int, start long, length long, ids binary"))
@@ -82,7 +83,7 @@ def _pieces(documents: pa.Array, ids: np.ndarray, totals: np.ndarray, capacity:
 
 
 class Encoder:
-    """Gives exactly a tokenizer's ids, but asks it only once for each distinct word of a batch.
+    """Gives exactly a tokenizer's ids, but asks it only once for each distinct word, as far as a bounded memory allows.
 
     That is safe for byte-level tokenizers, which split a text into words before they merge bytes. Any other tokenizer
     is given whole texts.
@@ -97,19 +98,31 @@ class Encoder:
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int32)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        self._forget()
 
-    def encode(self, texts: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
-        """For a few texts at a time: which they are, their ids in a row, and the bounds of each text in them."""
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and the bounds of each text in them."""
         data, offsets = raw_bytes(texts)
         cuts = _word_bounds(data, offsets) if self._is_byte_level else offsets
         words = binary_array(data, cuts).dictionary_encode()
-        ids, bounds = self._word_ids(words.dictionary.cast(pa.string()))
-        first_words = np.searchsorted(cuts, offsets)
-        for part in portions(np.diff(offsets), _BYTES_PER_RESULT):
-            firsts = first_words[part.start : part.stop + 1]
-            entries = words.indices.to_numpy()[firsts[0] : firsts[-1]]
-            counts = bounds[entries + 1] - bounds[entries]
-            yield part, ids[ranges(bounds[entries], counts)], bounds_of(counts)[firsts - firsts[0]]
+        entries = self._entries(words.dictionary.cast(pa.string()))[words.indices.to_numpy()]
+        counts = np.diff(self._bounds)[entries]
+        return self._ids[ranges(self._bounds[entries], counts)], bounds_of(counts)[np.searchsorted(cuts, offsets)]
+
+    def _entries(self, words: pa.Array) -> np.ndarray:
+        """The places of distinct ``words`` among the remembered ones, after tokenising those that are new."""
+        if self._words.nbytes > _REMEMBERED_BYTES:
+            self._forget()
+        entries = np.array(pc.index_in(words, self._words).fill_null(-1))
+        new = words.filter(entries < 0)
+        entries[entries < 0] = len(self._words) + np.arange(len(new))
+        ids, bounds = self._word_ids(new)
+        self._bounds = np.concatenate([self._bounds, len(self._ids) + bounds[1:]])
+        self._words, self._ids = pa.concat_arrays([self._words, new]), np.concatenate([self._ids, ids])
+        return entries
+
+    def _forget(self) -> None:
+        self._words, self._ids, self._bounds = pa.array([], pa.string()), np.empty(0, "<u4"), np.zeros(1, np.int64)
 
     def _word_ids(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``words`` in a row, and the bounds of each word in them."""

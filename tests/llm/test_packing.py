@@ -44,7 +44,11 @@ def count_gapless(places, capacity):
 
 def planned_sequences(counts, capacity, groups, small_share):
     plan = plan_packing(counts, capacity, groups, small_share)
-    places = [(p.sequence + n // p.each, p.offset + n % p.each * p.length, p.length) for p in plan for n in range(p.count)]
+    places = [
+        (sequence + rank // each, offset + rank % each * length, length)
+        for length, count, sequence, each, offset in plan
+        for rank in range(count)
+    ]
     assert Counter(length for *_, length in places) == counts
     return count_gapless(places, capacity)
 
@@ -53,7 +57,7 @@ def planned_sequences(counts, capacity, groups, small_share):
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join), min_size=1, max_size=8))
 @settings(deadline=None, database=None, max_examples=400)
 def test_encoding_each_word_once_gives_the_tokenizers_own_ids(name, texts):
-    ((_, ids, bounds),) = tokenizers_of(name)[1].encode(pa.array(texts))
+    ids, bounds = tokenizers_of(name)[1].encode(pa.array(texts))
     assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == [plain_ids(text, name) for text in texts]
 
 
