@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from modelmill.llm.contamination import drop_contaminated
 from modelmill.llm.exact_copies import drop_copies
-from modelmill.llm.frames import stored
+from modelmill.llm.frames import prefer_small_batches, stored
 from modelmill.llm.language_id import TrigramModel, keep_languages
 from modelmill.llm.queries import packing_manifest
 from modelmill.llm.similarity_join import drop_near_copies
@@ -23,6 +23,7 @@ def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     Texts that are null, without letters, in an unknown script or too ambiguous go. A null ``lang`` or ``source`` is no
     reason to, and repeated rows share their fate.
     """
+    prefer_small_batches(spark)
     return keep_languages(docs, TrigramModel.fit(read_source(spark, sf_dir, "documents")))
 
 
@@ -33,16 +34,19 @@ def distinct_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def dissimilar_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each group of near copies, that with the least id. Null and blank texts are one group."""
+    prefer_small_batches(spark)
     return drop_near_copies(docs)
 
 
 def uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that overlap no item of the benchmark. Null and empty texts stay."""
+    prefer_small_batches(spark)
     return drop_contaminated(docs, read_source(spark, sf_dir, "benchmark"))
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row for each piece of each document, with its place in a training sequence. A null text is one end token."""
+    prefer_small_batches(spark)
     return packing_manifest(docs)
 
 
