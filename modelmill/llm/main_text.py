@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modelmill.llm.frames import or_empty
-from modelmill.llm.markup import PAGE, Box, Line, text_lines
+from modelmill.llm.markup import FURNITURE_WORDS, Box, Line, text_lines
 from modelmill.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -25,7 +25,8 @@ _LINK_SHARE_OF_MENUS = 0.7
 _LINKS_IN_A_MENU_BAR = 3
 # Markup that calls less of the text than this the content, and no headline, is describing a teaser.
 _CREDIBLE_CONTENT_SHARE = 0.1
-_HEADLINE_ADVANTAGE = 4
+_HEADLINE_ADVANTAGE, _FIRST_SURGE_ADVANTAGE = 3, 2
+_WRAPPER_WORDS = frozenset("ads menu nav side sidebar widget".split())
 
 
 class _Hill(NamedTuple):
@@ -48,31 +49,55 @@ class LineBlocks:
     surge: int = 120
 
     def extract(self, html: str) -> str:
-        lines = _declared_content(text_lines(html))
+        kept = self._article(text_lines(html))
+        if not kept and "<h1" in html.lower():
+            # A wrapper of the whole page may be named after the furniture that it also holds.
+            kept = self._article(text_lines(html, FURNITURE_WORDS - _WRAPPER_WORDS))
+            if not (kept and kept[0].place.in_headline and sum(map(_length, kept)) >= self.surge):
+                return ""
+        return "\n".join(line.text for line in kept)
+
+    def _article(self, lines: list[Line]) -> list[Line]:
+        lines = _declared_content(lines)
         hills, dived = self._hills(lines)
         if not hills:
-            return ""
-        main = max(hills, key=lambda hill: hill.mass * (_HEADLINE_ADVANTAGE if _has_headline(lines, hill) else 1))
-        box = _box(lines[main.first])
-        ends = [main.first, main.last]
+            return []
+        main = self._main_hill(lines, hills)
+        home, ends = _home(lines[main.first]), [main.first, main.last]
         for hill in hills:
             # An article resumes after a dive within a container of its own, or by a surge in one of the same kind.
-            own = _box(lines[hill.first])
-            if (own == box != PAGE) or (own.kind == box.kind and hill.peak >= self.surge):
+            own = _home(lines[hill.first])
+            if (own is home and home.parent) or (own.kind == home.kind and hill.peak >= self.surge):
                 ends += hill.first, hill.last
         if lines[main.first].place.rank == 3:
-            ends += (index for index, line in enumerate(lines) if _box(line) == box)
-        first, last = min(ends), max(ends)
-        if first and lines[first - 1].place.in_headline:
-            first -= 1
-        kept = (lines[index] for index in range(first, last + 1) if index not in dived)
-        return "\n".join(line.text for line in kept if _length(line) or line.links < _LINKS_IN_A_MENU_BAR)
+            ends += (index for index, line in enumerate(lines) if _home(line) is home)
+
+        # Short lines at either end that sit in wrappers unlike the longest line's were swept in by the window.
+        usual = max(lines[main.first : main.last + 1], key=_length).place.box.kind
+        fitting = [
+            index
+            for index, line in enumerate(lines[min(ends) : max(ends) + 1], min(ends))
+            if line.place.box.kind in (usual, _home(line).kind) or line.place.rank or _length(line) >= self.surge
+        ]
+        first = fitting[0] - (fitting[0] > 0 and lines[fitting[0] - 1].place.in_headline)
+        between = (lines[index] for index in range(first, fitting[-1] + 1) if index not in dived)
+        return [line for line in between if _length(line) or line.links < _LINKS_IN_A_MENU_BAR]
+
+    def _main_hill(self, lines: list[Line], hills: list[_Hill]) -> _Hill:
+        """The heaviest, counting for more a hill under the headline and the first that surges over several lines."""
+        leading = next((hill for hill in hills if hill.peak >= self.surge and hill.first < hill.last), None)
+
+        def weight(hill: _Hill) -> int:
+            has_headline = any(line.place.in_headline for line in lines[max(hill.first - 1, 0) : hill.last])
+            return hill.mass * _HEADLINE_ADVANTAGE**has_headline * _FIRST_SURGE_ADVANTAGE ** (hill is leading)
+
+        return max(hills, key=weight)
 
     def _hills(self, lines: list[Line]) -> tuple[list[_Hill], set[int]]:
         """The stretches between dives, and the lines that cause a dive by being nothing but links."""
         column = []
         for index, line in enumerate(lines):
-            if index and _box(line) != _box(lines[index - 1]):
+            if index and _home(line) is not _home(lines[index - 1]):
                 column += [None] * self.window
             column.append(index)
         column += [None] * self.window
@@ -131,13 +156,8 @@ def _words(line: Line) -> list[str]:
     return [word for word in line.text.split() if any(map(str.isalnum, word))] if line.links else [line.text]
 
 
-def _box(line: Line) -> Box:
-    """A container that holds text directly stands for a paragraph of the container around it."""
-    return line.place.box if line.place.in_paragraph or line.place.rank > 1 else line.place.outer_box
-
-
-def _has_headline(lines: list[Line], hill: _Hill) -> bool:
-    return any(line.place.in_headline for line in lines[max(hill.first - 1, 0) : hill.last])
+def _home(line: Line) -> Box:
+    return line.place.box if line.place.rank > 1 else line.place.box.home
 
 
 def _declared_content(lines: list[Line]) -> list[Line]:

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from functools import cache
+from dataclasses import dataclass
+from functools import cache, cached_property
 from html import unescape
 from typing import NamedTuple
 
@@ -46,33 +47,42 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
-class Box(NamedTuple):
-    """A container: where it opens, and its ``kind``, which is the same for its like-named siblings."""
+@dataclass(eq=False)
+class Box:
+    """A container. Its ``kind`` is that of its like-named siblings, and it counts its ``lines`` up to two."""
 
-    position: int
-    kind: tuple
+    kind: tuple = ()
+    parent: Box | None = None
+    lines: int = 0
 
+    def count_line(self) -> None:
+        box = self
+        while box and box.lines < 2:
+            box.lines, box = box.lines + 1, box.parent
 
-PAGE = Box(-1, ())
+    @cached_property
+    def home(self) -> Box:
+        """The nearest container of several lines. One that wraps a single line is just a paragraph of that."""
+        box = self
+        while box.parent and box.lines < 2:
+            box = box.parent
+        return box
 
 
 class Place(NamedTuple):
     """What an element and its ancestors say about the text inside it.
 
-    ``box`` and ``outer_box`` are the two nearest containers. ``rank`` is how clearly the text is declared to be
-    content: 3 in an article, 2 in the main part, 1 by a name, else 0.
+    ``rank`` is how clearly that is declared to be content: 3 in an article, 2 in the main part, 1 by a name, else 0.
     """
 
-    name: str = ""
-    box: Box = PAGE
-    outer_box: Box = PAGE
+    name: str
+    box: Box
     rank: int = 0
     in_furniture: bool = False
     in_form: bool = False
     in_header: bool = False
     in_headline: bool = False
     in_link: bool = False
-    in_paragraph: bool = False
 
     @property
     def is_shown(self) -> bool:
@@ -87,15 +97,16 @@ class Line(NamedTuple):
     place: Place
 
 
-def text_lines(html: str) -> list[Line]:
+def text_lines(html: str, furniture_words: frozenset[str] = FURNITURE_WORDS) -> list[Line]:
     """The blocks of ``html`` that hold text, without code, hidden elements, forms and declared furniture."""
-    lines, pieces, stack, open_count = [], [], [Place()], Counter()
+    lines, pieces, stack, open_count = [], [], [Place("", Box())], Counter()
     describe = cache(_described)
 
     def end_line():
         if text := " ".join("".join(piece for piece, _ in pieces).split()):
             linked = [len(piece.strip()) for piece, place in pieces if place.in_link]
             lines.append(Line(text, sum(linked), len(linked), pieces[0][1]))
+            lines[-1].place.box.count_line()
         pieces.clear()
 
     def add_text(text):
@@ -120,7 +131,9 @@ def text_lines(html: str) -> list[Line]:
                 close("p")
             if name in ENDED_BY_SIBLING and stack[-1].name == name:
                 close(name)
-            stack.append(_inside(stack[-1], name, describe(tag["attributes"]), position, len(stack)))
+            words, is_hidden = describe("" if name in ("html", "body") else tag["attributes"])
+            is_furniture = is_hidden or name in FURNITURE or (name != "main" and not words.isdisjoint(furniture_words))
+            stack.append(_inside(stack[-1], name, words, is_furniture, len(stack)))
             open_count[name] += 1
     add_text(html[position:])
     end_line()
@@ -136,20 +149,16 @@ def _described(attributes: str) -> tuple[frozenset[str], bool]:
     return frozenset().union(*(words for words in named if not words & REMARK_WORDS)), any(hidings)
 
 
-def _inside(parent: Place, name: str, description: tuple[frozenset[str], bool], position: int, depth: int) -> Place:
-    words, is_hidden = (frozenset(), False) if name in ("html", "body") else description
+def _inside(parent: Place, name: str, words: frozenset[str], is_furniture: bool, depth: int) -> Place:
     rank = {"article": 3, "main": 2}.get(name) or int(name in CONTAINERS and bool(words & CONTENT_WORDS))
-    is_furniture = is_hidden or name in FURNITURE or (name != "main" and bool(words & FURNITURE_WORDS))
     is_box = name in CONTAINERS and (parent.rank < 2 or rank > parent.rank)
     return Place(
         name,
-        box=Box(position, (name, words, depth)) if is_box else parent.box,
-        outer_box=parent.box if is_box else parent.outer_box,
+        box=Box((name, words, depth), parent.box) if is_box else parent.box,
         rank=max(rank, parent.rank),
         in_furniture=is_furniture or (parent.in_furniture and name != "main"),
         in_form=name == "form" or (parent.in_form and not rank),
         in_header=name == "header" or "header" in words or (parent.in_header and rank < 2),
         in_headline=parent.in_headline or name == "h1",
         in_link=name == "a" or (parent.in_link and name != "p"),
-        in_paragraph=name not in CONTAINERS and (parent.in_paragraph or name in BLOCKS),
     )

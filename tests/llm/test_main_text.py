@@ -23,6 +23,10 @@ LAYOUTS = {
         <div class="post"><h1>Title</h1><div>{BODY}</div></div><div class="reader-comments"><p>{CHATTER}</div></div>""",
     "unnamed": f"""<div><ul>{LINKS}</ul></div><div>We ship worldwide</div><div class="c1"><h1>Title</h1>{BODY}</div>
         <div><div><p>{CHATTER}</p></div></div><div><p>All rights reserved</p></div>""",
+    "wrapped lines": "<div>We ship worldwide</div><div><h1>Title</h1>"
+    + "".join(f'<div class="{"x" * number}"><p>{line}</div>' for number, line in enumerate(ARTICLE.split("\n")[1:-1]))
+    + "<p>End.</div><div><p>All rights reserved</p></div>",
+    "misnamed wrapper": f'<div class="sidebar-left"><div><h1>Title</h1>{BODY}</div><p id="comments">{CHATTER}</div>',
     "table": f"<table><tr><td>{LINKS}</td><td><h1>Title</h1>{BODY}</td><td>Buy now</td></tr></table>",
     "flat": f"<a href=a>Home</a> | <a href=b>News</a> | <a href=c>Shop</a><h1>Title</h1>{BODY}{LINKS}<p>Imprint</p>",
     "in a form": f"<form><input name=q><div>Search</div><article><h1>Title</h1>{BODY}</article></form>",
@@ -36,6 +40,11 @@ def test_the_article_is_found_in_any_layout(layout):
     assert LineBlocks().extract(LAYOUTS[layout]) == ARTICLE
 
 
+def test_a_single_paragraph_among_unnamed_furniture_and_a_page_of_furniture_alone():
+    assert LineBlocks().extract(f"<div id=a>Sale!</div><div id=b><p>{FIRST}</p></div><div id=c>2024</div>") == FIRST
+    assert LineBlocks().extract(f'<div class="header"><h1>Site</h1></div><div class="sidebar">{CHATTER}</div>') == ""
+
+
 def test_markup_references_and_white_space():
     page = """<title>no</title><script>if (a < b) write("</p>")</script><style>p {}</style><!-- <p>no</p> -->
         <p title="a > b">Fish &amp;amp; <b>ch</b>ips\n\t &#233;&nbsp; 1 < 2 &lt;p&gt; <a href=x>see</a><br>more"""
