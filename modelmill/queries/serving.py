@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from modelmill.functions.dates import moment
 from modelmill.models.evaluation import head_to_head, lift_table
-from modelmill.models.explanations import importance, main_reasons, spot_check
+from modelmill.models.explanations import importance, main_reasons, spot_check, spot_check_rows
 from modelmill.models.model import Model
 from modelmill.monitoring.spec import VERSION, split_first_run
 from modelmill.operators.split import TRAIN, on_side
@@ -58,7 +58,7 @@ def explain_training_head(spark: SparkSession, data_dir: str) -> DataFrame:
     if model is None:
         schema = "row_index int, customer_id bigint, version_name string, feature string, shap_value double"
         return literal_frame(spark, [], schema)
-    values = spot_check(model, dataset_rows(spark, data_dir), MODEL, KEYS)
+    values = spot_check(model, spot_check_rows(dataset_rows(spark, data_dir), MODEL, KEYS), MODEL, KEYS)
     return values.select("row_index", *KEYS, F.lit(version).alias(VERSION), "feature", "shap_value")
 
 

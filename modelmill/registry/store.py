@@ -25,7 +25,7 @@ from modelmill.sources.tables import Table
 LIVE_TAG = "live_model_version"
 
 _RUNS, _PROMOTIONS, _TREES, _TAGS = "model_runs", "model_promotions", "model_trees", "model_tags"
-_VERSION_PREFIX = "version-"
+_MODEL_PREFIX, _VERSION_PREFIX = "model-", "version-"
 _SCHEMAS = SCHEMAS | {_TAGS: "model_name string, tag_name string, version_name string"}
 
 
@@ -96,6 +96,10 @@ class Registry:
         forests = dict(load_forests(self.imported_trees(model_name).where(F.col("version_name") == version)))
         return Model(forests[version]) if forests else None
 
+    def trained_models(self) -> list[str]:
+        """The names of the models of which some version was trained here."""
+        return [name.removeprefix(_MODEL_PREFIX) for name in (self.folder / "models").names()]
+
     def stored_models(self, model_name: str) -> Iterator[tuple[str, Model]]:
         """Every version that has a model, trained here or imported, loaded only as it is needed."""
         folders = self._model_folder(model_name).names()
@@ -149,5 +153,5 @@ class Registry:
         return rows if model_name is None else rows.where(F.col("model_name") == model_name)
 
     def _model_folder(self, model_name: str, version: str | None = None) -> Folder:
-        folder = self.folder / "models" / f"model-{model_name}"
+        folder = self.folder / "models" / f"{_MODEL_PREFIX}{model_name}"
         return folder if version is None else folder / f"{_VERSION_PREFIX}{version}"

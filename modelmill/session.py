@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import atexit
 import pickle
+import shutil
 import sys
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +33,8 @@ DEFAULT_SETTINGS = {
 # acknowledgement. Socket paths must be short, which a cluster's container folders often are not.
 LOCAL_SETTINGS = {"spark.python.unix.domain.socket.enabled": "true", "spark.python.unix.domain.socket.dir": "/tmp"}
 
+_SCRATCH_SCOPE: ContextVar[Folder | None] = ContextVar("scratch_scope", default=None)
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings. Without ``master``, spark-submit's choice applies."""
@@ -50,6 +56,7 @@ def checkpoint_folder(spark: SparkSession) -> Folder:
             if not _is_local(context.master):
                 raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
             location = tempfile.mkdtemp(prefix="modelmill-")
+            atexit.register(shutil.rmtree, location, ignore_errors=True)
         context.setCheckpointDir(location)
     return Folder(spark, context.getCheckpointDir())
 
@@ -62,7 +69,18 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 def scratch_folder(spark: SparkSession, label: str) -> Folder:
     """An unused folder on shared storage, for results that only this application needs."""
-    return checkpoint_folder(spark) / f"{label}-{uuid.uuid4().hex}"
+    return (_SCRATCH_SCOPE.get() or checkpoint_folder(spark)) / f"{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders that this thread makes in the ``with`` block at its end."""
+    with checkpoint_folder(spark).temporary("scratch") as folder:
+        outer = _SCRATCH_SCOPE.set(folder)
+        try:
+            yield
+        finally:
+            _SCRATCH_SCOPE.reset(outer)
 
 
 def run_concurrently(spark: SparkSession, work: Callable, items: Sequence) -> list:

@@ -134,7 +134,9 @@ class Table:
         """
         fresh = rows.dropDuplicates([key])
         if self._head().parts:
-            fresh = fresh.join(self.read_near(rows).select(key), key, "left_anti")
+            # Ids tend to rise over time, so their range lets Parquet statistics skip still more.
+            low, high = rows.agg(F.min(key), F.max(key)).first()
+            fresh = fresh.join(self.read_near(rows).select(key).where(F.col(key).between(low, high)), key, "left_anti")
         return fresh.select(rows.columns)
 
     def append_new(self, rows: DataFrame, key: str) -> None:
