@@ -10,11 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from modelmill.llm.contamination import drop_contaminated
 from modelmill.llm.exact_copies import drop_copies
-from modelmill.llm.frames import prefer_small_batches, stored
+from modelmill.llm.frames import prefer_small_batches
 from modelmill.llm.language_id import TrigramModel, keep_languages
 from modelmill.llm.queries import packing_manifest
 from modelmill.llm.similarity_join import drop_near_copies
+from modelmill.session import scratch_folder, scratch_scope
+from modelmill.sources.files import Folder
 from modelmill.sources.inputs import read_source
+from modelmill.sources.tables import Table
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,9 +62,17 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the ``documents`` table. Each result is written as Parquet and read by the next stage."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to the ``documents`` table. Each result is written as Parquet and read by the next stage.
+
+    The results go to a new scratch folder, or to ``output``, where a stopped run resumes after its last complete stage.
+    """
+    folder = Folder(spark, output) if output else scratch_folder(spark, "pipeline")
     docs = read_source(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name)
+        result = Table(folder / name)
+        if not result.exists():
+            with scratch_scope(spark):
+                result.create(stage(spark, docs, sf_dir))
+        docs = result.read()
     return docs
