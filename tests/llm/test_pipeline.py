@@ -1,4 +1,5 @@
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
 from modelmill.llm.frames import stored
@@ -31,9 +32,14 @@ def test_an_empty_table_passes_every_stage(spark, small):
     assert docs.isEmpty() and "sequence_id" in docs.columns
 
 
-def test_the_whole_run_packs_distinct_clean_documents(spark, corpus, corpus_sql):
+def test_the_whole_run_packs_distinct_clean_documents_and_can_resume(spark, corpus, corpus_sql, folder, monkeypatch):
     texts = dict(zip(*corpus_sql("select doc_id, text from documents").to_pydict().values()))
     items = corpus_sql("select text from benchmark where text is not null")["text"].to_pylist()
     clean = {text for text in texts.values() if text and not any(item in text for item in items)}
-    kept = [texts[row.doc_id] for row in corpus_pipeline.run(spark, corpus).where("piece = 0").collect()]
+    *early, last = corpus_pipeline.STAGES
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [*early, (last[0], lambda *_: 1 / 0)])
+    with pytest.raises(ZeroDivisionError):
+        corpus_pipeline.run(spark, corpus, folder.path)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [*((name, None) for name, _ in early), last])
+    kept = [texts[row.doc_id] for row in corpus_pipeline.run(spark, corpus, folder.path).where("piece = 0").collect()]
     assert len(set(kept)) == len(kept) > 0.95 * len(clean) and set(kept) <= clean
