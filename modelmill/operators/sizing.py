@@ -20,6 +20,7 @@ MAX_ROWS_PER_KEY = 250_000
 # The sample holds this many rows of such a key, which tells its size to within about five percent.
 _SAMPLED_ROWS_PER_KEY = 400
 _STORED_BYTES_PER_ROW = 16
+_SMALLEST_SPLIT_BYTES = 4 << 20
 
 
 def fits_broadcast(row_count: int, value_bytes: int) -> bool:
@@ -48,6 +49,12 @@ def is_auto_broadcast(rows: DataFrame) -> bool:
     return _estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def spread(scan: DataFrame) -> DataFrame:
+    """Give every core a share of a source that is too small to have a split for each. Larger ones are not shuffled."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if _estimated_bytes(scan) < cores * _SMALLEST_SPLIT_BYTES else scan
+
+
 def hot_key_test(rows: DataFrame, keys: Sequence[str], max_rows_per_key: int | None = None) -> Column | None:
     """A condition on ``keys`` that holds for the hot keys of ``rows``, or None if there are none."""
     parts = _parts_by_hash(rows, keys, max_rows_per_key or MAX_ROWS_PER_KEY)

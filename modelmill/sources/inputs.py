@@ -16,9 +16,3 @@ def read_source(spark: SparkSession, location: str, name: str) -> DataFrame:
     if location.startswith(CATALOG_PREFIX):
         return spark.table(f"{location.removeprefix(CATALOG_PREFIX)}.{name}")
     return spark.read.parquet(source_path(location, name))
-
-
-def spread(scan: DataFrame) -> DataFrame:
-    """Give every core a share of a source that has fewer splits than cores. Larger sources are not shuffled."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() * 2 <= cores else scan

@@ -80,7 +80,7 @@ def test_oversized_and_circular_trees_are_refused(spark, small, monkeypatch):
         as_forest([[{"feature": "a", "threshold": 1, "left_child": 0, "right_child": 0, "cover": 1}]])
     monkeypatch.setattr(forests, "MAX_NODES", 10)
     with pytest.raises(ValueError, match="too many"):
-        forests.load_forests(read_source(spark, small, "model_trees"))
+        dict(forests.load_forests(read_source(spark, small, "model_trees")))
 
 
 @pytest.fixture(scope="module")
