@@ -4,6 +4,10 @@ A run samples one token from every set, such that two sets draw the same token w
 similarity, and splits the sets by it. Buckets that are still large are split again on a fresh sample. Small buckets,
 and those that stay together to the full depth, are compared by brute force on their sketches. The runs are independent,
 so their number follows from the recall that is wanted, and they all share the same shuffles.
+
+A crowd can stay together because its sets are near copies, or because every sample happened to fall in a passage that
+they share. The first happens to a set in many runs and the second in few, so a set is compared with crowds only if it
+ends in several. That can cost only a pair that met in fewer runs than that, which the number of runs allows for.
 """
 
 from __future__ import annotations
@@ -11,8 +15,8 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
-from itertools import accumulate
+from functools import cached_property, partial, reduce
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +39,8 @@ class ChosenPaths:
     """Finds a pair of ``threshold`` similarity with probability ``recall`` or more, and closer pairs more surely.
 
     Buckets of over ``small_bucket`` sets are split, to at most ``depth`` levels. Whatever is compared at once is cut
-    into blocks of about ``block_sets`` sets and ``block_tokens`` tokens.
+    into blocks of about ``block_sets`` sets and ``block_tokens`` tokens. A bucket of several blocks is a crowd, and
+    keeps only the sets that end in ``crowded_runs`` of them.
     """
 
     threshold: float = 0.8
@@ -44,16 +49,18 @@ class ChosenPaths:
     small_bucket: int = 32
     block_sets: int = 512
     block_tokens: int = 1 << 19
+    crowded_runs: int = 3
 
     def __post_init__(self):
         if not (0 < self.threshold <= 1 and 0 < self.recall < 1):
             raise ValueError("the threshold must lie in (0, 1] and the recall in (0, 1)")
 
-    @property
+    @cached_property
     def runs(self) -> int:
-        """Enough that parting ways in every run uses up nine tenths of the allowed misses."""
-        parting = max(1 - self.threshold**self.depth, 1e-9)
-        return math.ceil(math.log(0.9 * (1 - self.recall)) / math.log(parting))
+        """Enough that staying together in too few of them uses up nine tenths of the allowed misses."""
+        together, too_few = self.threshold**self.depth, self.crowded_runs - 1
+        enough = (runs for runs in count(too_few + 1) if _at_most(runs, together)[too_few] <= 0.9 * (1 - self.recall))
+        return next(enough)
 
     @property
     def samples(self) -> int:
@@ -62,21 +69,24 @@ class ChosenPaths:
     @property
     def least_agreement(self) -> int:
         """In how many samples two sketches must agree; falling short uses up the last tenth of the allowed misses."""
-        count, share = self.samples, self.threshold
-        log_ways = np.cumsum([0, *(math.log((count - hits) / (hits + 1)) for hits in range(count))])
-        hits = np.arange(count + 1)
-        chances = np.exp(log_ways + hits * math.log(share) + (count - hits) * math.log(max(1 - share, 1e-300)))
-        return sum(total <= 0.1 * (1 - self.recall) for total in accumulate(chances.tolist()))
+        return int(np.sum(_at_most(self.samples, self.threshold) <= 0.1 * (1 - self.recall)))
 
     def sample_tokens(self, tokens: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """For each set, none of them empty, its least token under each of ``samples`` scramblings."""
         multipliers = mix(np.arange(1, self.samples + 1, dtype=np.uint64)) | 1
         return mix(np.stack([np.minimum.reduceat(tokens * each, bounds[:-1]) for each in multipliers], axis=1))
 
-    def paths(self, sampled: np.ndarray) -> np.ndarray:
-        """The bucket of each set in each run at each level: a hash of the tokens sampled on the way there."""
-        by_run = sampled[:, : self.runs * self.depth].reshape(len(sampled), self.runs, self.depth)
-        return np.cumsum(by_run, axis=2).view(np.int64)
+    def paths(self, sampled: np.ndarray) -> list[np.ndarray]:
+        """For each level, every set's sampled token in every run. Within a bucket, half a hash tells tokens apart."""
+        first, *deeper = np.split(sampled[:, : self.runs * self.depth], self.depth, axis=1)
+        return [first.astype(np.int64), *(tokens.astype(np.int32) for tokens in deeper)]
+
+
+def _at_most(trials: int, chance: float) -> np.ndarray:
+    """For each number of successes, the binomial probability of no more than that."""
+    hits = np.arange(trials + 1)
+    log_ways = np.cumsum(np.log([1, *((trials - hits[:-1]) / hits[1:])]))
+    return np.cumsum(np.exp(log_ways + hits * math.log(chance) + (trials - hits) * math.log(max(1 - chance, 1e-300))))
 
 
 def candidates(method: ChosenPaths, sets: DataFrame) -> DataFrame:
@@ -85,7 +95,7 @@ def candidates(method: ChosenPaths, sets: DataFrame) -> DataFrame:
     ``sets`` has ``set``, ``size``, ``sketch`` and the arrays ``paths0``, ``paths1`` and so on. Sets that share a
     popular token share a few blocks, so a large group of near copies gives a short list per set, not a row per pair.
     """
-    leaves = _leaves(method, sets)
+    leaves = _without_bystanders(method, _leaves(method, sets))
     involved = _in_blocks(method, sets, leaves)
     parts = F.ceil(F.col("members") / method.block_sets)
     tiles = (
@@ -118,8 +128,7 @@ def _leaves(method: ChosenPaths, sets: DataFrame) -> DataFrame:
     """Each set in every ``bucket`` of two or more ``members`` that is split no further, with that run's ``root``."""
     rows, leaves = sets.select("set", F.posexplode("paths0").alias("run", "bucket")), []
     for level in range(1, method.depth + 1):
-        sizes = rows.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
-        rows = attach(rows, sizes, ["bucket"])
+        rows = _in_company(rows)
         rows = checkpointed(rows.withColumn("root", F.struct("members", "bucket")) if level == 1 else rows)
         is_split = (F.col("members") > method.small_bucket) & F.lit(level < method.depth)
         leaves.append(rows.where(~is_split).select("set", "bucket", "members", "root"))
@@ -128,7 +137,7 @@ def _leaves(method: ChosenPaths, sets: DataFrame) -> DataFrame:
             break
         if level == 1:
             rows = _with_deeper_paths(method, rows, sets)
-        rows = rows.withColumn("bucket", F.col(f"paths{level}")).drop(f"paths{level}")
+        rows = rows.withColumn("bucket", F.xxhash64("bucket", f"paths{level}")).drop(f"paths{level}")
     return reduce(DataFrame.union, leaves)
 
 
@@ -136,7 +145,22 @@ def _with_deeper_paths(method: ChosenPaths, rows: DataFrame, sets: DataFrame) ->
     """Most sets are alone after the first split, so the rest of a path is fetched only for those that go on."""
     going_on = rows.groupBy("set").agg(F.collect_list(F.struct("run", "root")).alias("runs"))
     deeper = [F.get(f"paths{level}", "run").alias(f"paths{level}") for level in range(1, method.depth)]
-    return checkpointed(attach(sets, going_on, ["set"]).select("*", F.inline("runs")).select("set", "root", *deeper))
+    by_run = attach(sets, going_on, ["set"]).select("*", F.inline("runs"))
+    return checkpointed(by_run.select("set", "root", "root.bucket", *deeper))
+
+
+def _without_bystanders(method: ChosenPaths, leaves: DataFrame) -> DataFrame:
+    is_crowd = F.col("members") > method.block_sets
+    if leaves.where(is_crowd).isEmpty():
+        return leaves
+    regulars = leaves.where(is_crowd).groupBy("set").count().where(F.col("count") >= method.crowded_runs)
+    staying = attach(leaves.where(is_crowd).drop("members"), regulars.select("set"), ["set"], "left_semi")
+    return leaves.where(~is_crowd).unionByName(_in_company(staying))
+
+
+def _in_company(rows: DataFrame) -> DataFrame:
+    """The rows that are not alone in their ``bucket``, with its number of ``members``."""
+    return attach(rows, rows.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1"), ["bucket"])
 
 
 def _brute_force(method: ChosenPaths, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -20,7 +20,8 @@ from modelmill.llm.similarity_join import similarity_join
 from modelmill.llm.span_examples import planted_examples
 from modelmill.llm.span_model import SpanModel
 from modelmill.llm.tokens import token_pieces, tokenizer_file
-from modelmill.sources.inputs import read_source, spread
+from modelmill.operators.sizing import spread
+from modelmill.sources.inputs import read_source
 
 TOKENIZER, SEQUENCE_TOKENS, END_OF_DOCUMENT = "byte_bpe_50k.json", 2048, 0
 

@@ -96,7 +96,7 @@ def similarity_join(
             tokens, bounds = shingle_sets(batch["text"], words)
             sampled, rows = method.sample_tokens(tokens, bounds), np.arange(len(batch) + 1)
             sketches = binary_array(sampled.astype(np.uint8).ravel(), rows * method.samples)
-            paths = [list_array(level.T.ravel(), rows * method.runs) for level in method.paths(sampled).T]
+            paths = [list_array(level.ravel(), rows * method.runs) for level in method.paths(sampled)]
             columns = [batch["number"], np.diff(bounds), sketches, *paths]
             yield pa.record_batch(columns, ["set", "size", "sketch", *levels])
 
@@ -105,7 +105,8 @@ def similarity_join(
             yield batch.drop_columns("text").append_column("tokens", binary_array(*shingle_sets(batch["text"], words)))
 
     levels = [f"paths{level}" for level in range(method.depth)]
-    fields = ", ".join(["set long, size long, sketch binary", *(f"{name} array<long>" for name in levels)])
+    deeper = (f"{name} array<int>" for name in levels[1:])
+    fields = ", ".join(["set long, size long, sketch binary, paths0 array<long>", *deeper])
     sets = stored(originals.texts.select("number", "text").mapInArrow(sketch, fields), "sketches")
 
     wanted = originals.texts_with(candidates(method, sets).withColumnRenamed("set", "number")).drop("digest", "id")

@@ -3,7 +3,7 @@ from itertools import combinations
 
 import pytest
 
-from modelmill.llm import queries
+from modelmill.llm import chosen_paths, queries
 from modelmill.llm.chosen_paths import ChosenPaths
 from modelmill.llm.components import connected_components
 from modelmill.llm.similarity_join import drop_near_copies, similarity_join
@@ -59,6 +59,22 @@ def test_the_recall_that_is_asked_for_is_reached_at_the_threshold(spark):
     assert similarity_join(documents(spark, rows), method).links().count() > 260
 
 
+def test_sets_that_only_share_a_passage_leave_its_crowds_and_keep_their_own_links(spark, monkeypatch):
+    rows = [(number, f"{prose(0, 44)} {prose(number, 60)}") for number in range(1, 3000)]
+    rows += [(-number, altered(text, [70])) for number, text in rows[:50]]
+    pairs, thin = [], chosen_paths._without_bystanders
+
+    def counted(method, leaves):
+        thinned = thin(method, leaves)
+        pairs.extend(each.where("members > 16").groupBy().sum("members").first()[0] or 0 for each in (leaves, thinned))
+        return thinned
+
+    monkeypatch.setattr(chosen_paths, "_without_bystanders", counted)
+    links = similarity_join(documents(spark, rows), ChosenPaths(small_bucket=16, block_sets=16)).links()
+    assert tuples(links.drop("similarity")) == in_order((-number, number) for number in range(1, 51))
+    assert pairs[1] < pairs[0] / 20
+
+
 def test_one_whole_row_of_each_class_stays(spark):
     rows = documents(spark, ROWS[210:])
     kept = drop_near_copies(rows)
