@@ -53,3 +53,18 @@ class Errors:
 
     def bias(self) -> Column:
         return F.avg(self.signed).alias("bias")
+
+
+class ClassErrors(Errors):
+    """Compares probabilities with labels. A row is scored if its label is 0 or 1 and its probability finite."""
+
+    @property
+    def signed(self) -> Column:
+        return F.when(F.col(self.actual).isin(0, 1), super().signed)
+
+    def metrics(self) -> list[Column]:
+        """``log_loss``, and the ``accuracy`` of calling a row positive above one half."""
+        is_right = (F.col(self.prediction) > 0.5) == (F.col(self.actual) == 1)
+        surprise = -F.log(F.greatest(1 - self.absolute, F.lit(SMALLEST_DIVISOR)))
+        measures = {"log_loss": surprise, "accuracy": is_right.cast("double")}
+        return [F.avg(F.when(self.signed.isNotNull(), value)).alias(name) for name, value in measures.items()]

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from modelmill.functions.dates import moment, window_start
-from modelmill.functions.metrics import Errors
+from modelmill.functions.metrics import ClassErrors, Errors
 from modelmill.sources.frames import require_columns
 
 WINDOW = "window_date"
@@ -66,7 +66,7 @@ class MonitorSpec:
 
     @property
     def errors(self) -> Errors:
-        return Errors(self.actual, self.prediction)
+        return (ClassErrors if self.task == CLASSIFICATION else Errors)(self.actual, self.prediction)
 
     def check(self, rows: DataFrame, owner: str = "the prediction table") -> None:
         watched = [*chain(*self.pairs), *self.segments, *self.drift_numeric, *self.drift_categorical]

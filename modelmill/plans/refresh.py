@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,10 +38,12 @@ def follow_view(project: Project, landing: str, once: bool = False, changes: str
     # At equal times a rewritten source row beats the row that it replaces, but not a change from the feed.
     rewritten = feed.initial_state(_source_stream(project, view.profile.table))
     rewritten = rewritten.withColumn(feed.sequence, F.lit(-(2**63)))
-    streams = [rewritten, *([file_stream(spark, changes, rewritten.schema)] if changes else [])]
     live = LiveView(view, feed, project.view_table)
+    # A stream cannot gain a source on a restart, so an empty folder stands in until there is a feed.
+    (no_feed := live.folder / "no_changes").make()
+    changed = rewritten.union(file_stream(spark, changes or no_feed.path, rewritten.schema))
     refresh = Refresh((live.folder / "progress").qualified(), None if once else f"{view.refresh_minutes} minutes")
-    return live.follow(_landing_activity(project, landing), reduce(DataFrame.union, streams), refresh)
+    return live.follow(_landing_activity(project, landing), changed, refresh)
 
 
 def follow_scores(project: Project, landing: str, once: bool = False) -> StreamingQuery:

@@ -8,6 +8,7 @@ midway leaves the table as it was, and a frame that was read earlier stays valid
 from __future__ import annotations
 
 import dataclasses
+import logging
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass, field
@@ -30,6 +31,8 @@ REWRITE_SHARE = 0.2
 
 _WRITE, _PARTITION = "table_write", "table_partition"
 
+_log = logging.getLogger(__name__)
+
 
 class Batch(NamedTuple):
     """Identifies one micro-batch of one stream."""
@@ -125,7 +128,7 @@ class Table:
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add ``rows``, whose columns must match the stored ones by name and type."""
         head, rows = self._conform(rows, batch)
-        self._commit(head.but(parts=(*head.parts, _Part(self._write(rows, head.partitioning)))))
+        self._commit(self._with_part(head, _Part(self._write(rows, head.partitioning))))
 
     def unseen(self, rows: DataFrame, key: str) -> DataFrame:
         """One of ``rows`` for each ``key`` that is not stored yet.
@@ -157,7 +160,7 @@ class Table:
         if head.parts:
             retracted = written if retract is None else self._write(retract.select(*keys).distinct(), head.partitioning)
             part = _Part(written, list(keys), retracted)
-        head = head.but(parts=(*head.parts, part))
+        head = self._with_part(head, part)
         if sum(bool(pending.keys) for pending in head.parts) > MAX_PENDING_UPSERTS:
             head = head.but(parts=self._compacted(head))
         self._commit(head)
@@ -169,8 +172,7 @@ class Table:
 
     def expose_as(self, view: str) -> None:
         """Let a catalog view show this table's rows, now and after every later commit. No rows are copied."""
-        (self.folder / "views" / view).make()
-        self._point_views()
+        self._point(view)
 
     def superseded(self, keep: int = 0) -> list[str]:
         """The data folders of earlier commits that the last ``keep`` of them do not use, nor the table or a view.
@@ -186,12 +188,18 @@ class Table:
         return [self._locate(name) for name in (self.folder / "data").names() if name in expired]
 
     def _point_views(self) -> None:
-        head, views = self._head(), self.folder / "views"
-        for view in {*self._views, *views.names()} if head.number else ():
-            name = ".".join(map(quoted, view.split(".")))
-            self.spark.sql(f"create or replace view {name} as {self._statement(head)}")
-            if not (views / view / _commit_name(head.number)).exists():
-                (views / view).create_json(_commit_name(head.number), {})
+        for view in {*self._views, *(self.folder / "views").names()}:
+            database = view.rpartition(".")[0]
+            if view in self._views or not database or self.spark.catalog.databaseExists(database):
+                self._point(view)
+            else:
+                _log.warning("this session's catalog lacks %s, so the view %s keeps its earlier rows", database, view)
+
+    def _point(self, view: str) -> None:
+        head, notes = self._head(), self.folder / "views" / view
+        self.spark.sql(f"create or replace view {'.'.join(map(quoted, view.split('.')))} as {self._statement(head)}")
+        if not (notes / _commit_name(head.number)).exists():
+            notes.create_json(_commit_name(head.number), {})
 
     def _statement(self, commit: _Commit) -> str:
         """The same rows as ``_rows``, in SQL that any session can run."""
@@ -232,6 +240,11 @@ class Table:
             rows = lookup_join(rows, reduce(DataFrame.union, removed), keys, "left_anti", join_later)
         return rows.drop("_added_in")
 
+    def _with_part(self, commit: _Commit, part: _Part) -> _Commit:
+        """A change without any files is left out, so that idle batches do not slow down readers."""
+        folders = (Folder(self.spark, self._locate(name)) for name in {part.rows, part.retracted} - {None})
+        return commit.but(parts=(*commit.parts, part)) if any(map(Folder.size, folders)) else commit
+
     def _compacted(self, commit: _Commit) -> tuple[_Part, ...]:
         """Fewer parts with the same live rows. Small changes never cause a large table to be written again."""
         upserts = [part for part in commit.parts if part.keys]

@@ -36,7 +36,8 @@ class LiveView:
     def follow(self, activity: DataFrame, changes: DataFrame, refresh: Refresh) -> StreamingQuery:
         """Follow a file stream of activity and a stream of profile changes.
 
-        The activity may include the very files that the view was computed from; their rows are not added again.
+        The activity may include the very files that the view was computed from; their rows are not added again. Its
+        files must only ever be added, not rewritten.
         """
         view, spark, origin = self._view, self._table.spark, Origin.of(self._table)
         self._take_over(origin, activity, changes)
@@ -61,7 +62,7 @@ class LiveView:
         if not self.waiting.exists():
             held = rows_of_files(spark, origin.activity_files, activity.schema).select(self._view.activity_columns)
             held = held.dropna(subset=keys).where(origin.is_in_time(self._view.source_time_column))
-            self.waiting.create(lookup_join(held, self.profiles.read().select(keys), keys, "left_anti"))
+            self.waiting.create(lookup_join(held, self._table.read().select(keys).distinct(), keys, "left_anti"))
 
     def _apply(self, arrived: DataFrame, changes: DataFrame, batch: Batch) -> None:
         """Rows are added to one table before they leave the other, so that a batch can stop anywhere and run again."""

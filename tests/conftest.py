@@ -52,6 +52,20 @@ def scattered(spark):
         yield spark
 
 
+@pytest.fixture
+def lose_executor(spark):
+    """Drops all shuffle output and all cached partitions."""
+    context = spark.sparkContext._jsc
+    environment = context.sc().env()
+
+    def lose():
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        for cached in list(context.getPersistentRDDs().keys()):
+            environment.blockManager().master().removeRdd(cached, True)
+
+    return lose
+
+
 @pytest.fixture
 def folder(spark, tmp_path):
     return Folder(spark, str(tmp_path))

@@ -2,28 +2,12 @@
 
 from itertools import count
 
-import pytest
-
 from modelmill.models import boosting, growth
 from modelmill.models.boosting import Booster, BoostParams
 from modelmill.operators.ordered import numbered, running_totals
 from tests.support import in_order, tuples
 
 
-@pytest.fixture
-def lose_executor(spark):
-    """Drops all shuffle output and all cached partitions."""
-    context = spark.sparkContext._jsc
-    environment = context.sc().env()
-
-    def lose():
-        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-        for cached in list(context.getPersistentRDDs().keys()):
-            environment.blockManager().master().removeRdd(cached, True)
-
-    return lose
-
-
 def test_positions_and_running_totals_keep_their_slices(scattered, lose_executor):
     positions = numbered(scattered.range(3000).repartition(5), ["id"], "n")
     lose_executor()

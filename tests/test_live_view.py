@@ -81,6 +81,16 @@ def test_a_refresh_takes_over_and_follows_late_profiles_changes_and_a_new_featur
     assert_equals_recompute(project)
 
 
+def test_the_profile_source_may_be_rewritten_and_a_feed_added_later(spark, awkward, project, land):
+    for name in ("customers", "purchase_behavior", "customer_updates"):
+        land(name, 0)
+    feature.run(project)
+    read_source(spark, awkward, "customers").write.mode("overwrite").parquet(f"{project.sources}/customers.parquet")
+    refresh.follow_view(project, f"{project.sources}/purchase_behavior.parquet", once=True).awaitTermination()
+    follow(project)
+    assert_equals_recompute(project)
+
+
 def test_a_batch_can_stop_after_any_of_its_commits(project, land, stop_after):
     for name in ("customers", "purchase_behavior", "customer_updates"):
         land(name, 0)

@@ -8,6 +8,7 @@ from itertools import pairwise
 
 import pytest
 
+from modelmill.monitoring.accuracy import segment_accuracy
 from modelmill.monitoring.distance import distribution_distances
 from modelmill.monitoring.drift import NumericDrift, categorical_drift, monitor_metrics
 from modelmill.monitoring.spec import MonitorSpec
@@ -113,5 +114,7 @@ def test_a_classifier_is_measured_on_its_labelled_rows_for_each_pair_of_columns(
     measures = "prediction_column", "n_rows", "n_labelled", "mean_scored_prediction", "roc_auc", "log_loss", "accuracy"
     expected = [("flat", 4, 2, 0.5, 0.5, math.log(2), 0.5), ("sharp", 4, 2, 0.6, 1.0, -math.log(0.8 * 0.6) / 2, 1.0)]
     assert tuples(found.select(*measures)) == list(map(pytest.approx, expected)) and "mape" not in found.columns
+    streamable = segment_accuracy(scored, replace(spec, prediction="sharp")).select("n_scored", "log_loss", "accuracy")
+    assert tuples(streamable) == [pytest.approx((2, *expected[1][-2:]))]
     with pytest.raises(SchemaError, match="flat"):
         spec.check(scored.withColumnRenamed("flat", "id"))
