@@ -183,21 +183,19 @@ class Learner:
         shape = lanes, -(-len(tokens) // lanes)
         inputs, targets = (np.resize(stream, shape).T for stream in (np.roll(tokens, 1), tokens))
         state = np.zeros((self.network.hidden, lanes), self.weights.dtype)
-        # Fewer lanes give noisier gradients, which call for shorter steps.
-        rate = self.rate * math.sqrt(lanes / self.MAX_LANES)
         for start in range(0, len(inputs), self.window):
             some = [stream[start : start + self.window].astype(np.intp, order="C") for stream in (inputs, targets)]
             _, gradient, state = self.network.gradient(self.weights, *some, state)
-            self._update(gradient, rate)
+            self._update(gradient)
 
-    def _update(self, gradient: np.ndarray, rate: float) -> None:
+    def _update(self, gradient: np.ndarray) -> None:
         self._updates += 1
         # The offset keeps the moments of idle weights from decaying into slow subnormal numbers.
         gradient += 1e-12
         self._mean += 0.1 * (gradient - self._mean)
         self._square += 0.01 * (gradient * gradient - self._square)
         unbiased = math.sqrt(1 - 0.99**self._updates) / (1 - 0.9**self._updates)
-        self.weights -= rate * unbiased * self._mean / (np.sqrt(self._square) + 1e-3)
+        self.weights -= self.rate * unbiased * self._mean / (np.sqrt(self._square) + 1e-3)
 
 
 def _log_softmax(scores: np.ndarray, targets: np.ndarray, differentiate: bool) -> np.ndarray:
