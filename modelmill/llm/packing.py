@@ -6,12 +6,13 @@ of length goes, so one range shuffle that numbers the pieces packs the whole cor
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from modelmill.llm.packing_plan import plan_packing
+from modelmill.llm.packing_plan import plan_packing, plan_size
 from modelmill.operators.ordered import numbered
 from modelmill.session import checkpointed
 from modelmill.sources.frames import literal_frame
@@ -20,14 +21,20 @@ _PLAN = "first long, length long, count long, sequence long, each long, offset l
 
 
 def pack(
-    pieces: DataFrame, capacity: int, *, id_column: str = "doc_id", groups: int = 512, small_share: float = 0.25
+    pieces: DataFrame,
+    capacity: int,
+    *,
+    id_column: str = "doc_id",
+    groups: int = 512,
+    small_shares: Sequence[float] = (1 / 4, 1 / 3),
 ) -> DataFrame:
     """Add ``sequence_id`` and the ``offset`` there to ``pieces``, which need an id and a ``length``.
 
-    Offsets run from 0 without gaps. More ``groups`` waste less room in rounding and take longer to plan; pieces up to
-    ``small_share`` of the capacity are placed by best fit alone. Equal lengths are placed in order of id, nulls first,
-    and repeated rows each get a place. Earlier columns of the two new names are replaced, and no pieces give no rows.
-    A length that is null or not between 1 and ``capacity`` is an error.
+    Offsets run from 0 without gaps. More ``groups`` waste less room in rounding and take longer to plan. Pieces up to
+    some share of the capacity are small; of the ``small_shares``, the one that needs the fewest sequences is used.
+
+    Equal lengths are placed in order of id, nulls first, and repeated rows each get a place. Earlier columns of the two
+    new names are replaced, and no pieces give no rows. A length that is null or not from 1 to ``capacity`` is an error.
     """
     keys = F.col("length").cast("long"), F.col(id_column).alias("id"), F.monotonically_increasing_id().alias("serial")
     rows = checkpointed(pieces.drop("sequence_id", "offset").select(*keys, F.struct("*").alias("row")))
@@ -35,7 +42,7 @@ def pack(
     if None in counts:
         raise ValueError(f"{counts[None]} pieces have no length between 1 and {capacity}")
 
-    placements = sorted(plan_packing(counts, capacity, groups, small_share))
+    placements = sorted(min((plan_packing(counts, capacity, groups, share) for share in small_shares), key=plan_size))
     firsts = accumulate((placement.count for placement in placements), initial=1)
     plan = literal_frame(pieces.sparkSession, [(first, *rest) for first, rest in zip(firsts, placements)], _PLAN)
     return (

@@ -59,6 +59,11 @@ def plan_packing(counts: Mapping[int, int], capacity: int, groups: int, small_sh
     return placements + _best_fit(rest, sorted([*opened, unopened]), capacity)
 
 
+def plan_size(placements: list[Placement]) -> int:
+    """The number of sequences that a plan fills."""
+    return sum(placement.count // placement.each for placement in placements if placement.offset == 0)
+
+
 def linear_groups(counts: Mapping[int, int], groups: int) -> list[Counter]:
     """The pieces from longest to shortest in groups of equal cardinality. Groups that round to one size are merged."""
     lengths = sorted(counts, reverse=True)

@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 from modelmill.llm import queries
 from modelmill.llm.packing import pack, sequences
-from modelmill.llm.packing_plan import linear_groups, plan_packing
+from modelmill.llm.packing_plan import linear_groups, plan_packing, plan_size
 from modelmill.llm.tokens import Encoder, token_pieces, tokenizer_file
 from tests.llm.support import documents, prose, with_clashes
 from tests.support import tuples
@@ -50,7 +50,8 @@ def planned_sequences(counts, capacity, groups, small_share):
         for rank in range(count)
     ]
     assert Counter(length for *_, length in places) == counts
-    return count_gapless(places, capacity)
+    assert count_gapless(places, capacity) == plan_size(plan)
+    return plan_size(plan)
 
 
 @pytest.mark.parametrize("name", [queries.TOKENIZER, "word_bpe_49k.json"])
