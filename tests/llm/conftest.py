@@ -7,6 +7,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from modelmill.llm import frames
 from modelmill.operators import sizing
 
 TABLES = ("documents", "pages", "labels", "benchmark")
@@ -36,8 +37,14 @@ def corpus_sql(corpus):
 
 
 @pytest.fixture
-def at_scale(scattered, monkeypatch):
-    """Take the plans of a large corpus: nothing is small enough to broadcast, and a few rows make a key hot."""
-    monkeypatch.setattr(sizing, "MAX_BROADCAST_BYTES", -1)
+def at_scale(scattered, lose_executor, monkeypatch):
+    """As on a large cluster: nothing fits a broadcast, keys are hot, and executors are lost between steps."""
+
+    def lose_and_measure(rows):
+        lose_executor()
+        return sizing.is_small(rows)
+
+    monkeypatch.setattr(frames, "is_small", lose_and_measure)
     monkeypatch.setattr(sizing, "MAX_ROWS_PER_KEY", 20)
+    monkeypatch.setattr(sizing, "MAX_BROADCAST_BYTES", -1)
     return scattered

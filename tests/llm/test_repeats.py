@@ -36,7 +36,7 @@ def test_removal_equals_brute_force(spark, method):
     assert tuples(remove_repeats(documents(spark, ROWS), method)) == brute_force(ROWS, method.window)
 
 
-def test_small_groups_and_large_plans_change_nothing(at_scale):
+def test_small_groups_large_plans_and_lost_executors_change_nothing(at_scale):
     rows = list(dict(ROWS).items())
     assert tuples(remove_repeats(documents(at_scale, rows), SuffixTrees(group_size=8))) == brute_force(rows, 35)
 
