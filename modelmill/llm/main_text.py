@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modelmill.llm.frames import or_empty
-from modelmill.llm.markup import FURNITURE_WORDS, Box, Line, text_lines
+from modelmill.llm.markup import BY_NAME, FURNITURE_WORDS, IN_ARTICLE, IN_MAIN, Box, Line, text_lines
 from modelmill.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -65,11 +65,12 @@ class LineBlocks:
         main = self._main_hill(lines, hills)
         home, ends = _home(lines[main.first]), [main.first, main.last]
         for hill in hills:
-            # An article resumes after a dive within a container of its own, or by a surge in one of the same kind.
+            # An article resumes after a dive within a container of its own, or by a surge in a related one.
             own = _home(lines[hill.first])
-            if (own is home and home.parent) or (own.kind == home.kind and hill.peak >= self.surge):
+            is_related = own.kind == home.kind or own.whole is home or own is home.whole
+            if (own is home and home.parent) or (is_related and hill.peak >= self.surge):
                 ends += hill.first, hill.last
-        if lines[main.first].place.rank == 3:
+        if lines[main.first].place.rank == IN_ARTICLE:
             ends += (index for index, line in enumerate(lines) if _home(line) is home)
 
         # Short lines at either end that sit in wrappers unlike the longest line's were swept in by the window.
@@ -157,13 +158,13 @@ def _words(line: Line) -> list[str]:
 
 
 def _home(line: Line) -> Box:
-    return line.place.box if line.place.rank > 1 else line.place.box.home
+    return line.place.box if line.place.rank == IN_ARTICLE else line.place.box.home
 
 
 def _declared_content(lines: list[Line]) -> list[Line]:
     """Narrow the page to what its markup most clearly, and credibly, calls the content."""
     enough = _CREDIBLE_CONTENT_SHARE * sum(map(_length, lines))
-    for rank in (3, 2, 1):
+    for rank in (IN_ARTICLE, IN_MAIN, BY_NAME):
         inside = [line for line in lines if line.place.rank >= rank]
         if sum(map(_length, inside)) > enough or (len(inside) > 1 and any(line.place.in_headline for line in inside)):
             return inside

@@ -25,14 +25,17 @@ ENDED_BY_SIBLING = frozenset("a dd dt li td th tr".split())
 
 # Words in class names, ids and roles that mark page furniture, and words that turn such a name into a mere remark.
 FURNITURE_WORDS = frozenset(
-    """ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies copyright dialog disclaimer discussion foot footer gdpr login
-    masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo related replies reply
-    search share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
+    """ad ads adsbygoogle advert alert announcement aside banner breadcrumb comment complementary consent contentinfo
+    cookie copyright dialog disclaimer discussion feedback foot footer gdpr legal login masthead menu modal nav navbar
+    navigation newsletter notice notification overlay pager pagination paywall popular popup promo recommended related
+    replies reply respond responses search share sharing side sidebar signup social sponsor subscribe toolbar topbar
+    trending widget""".split()
 )
 REMARK_WORDS = frozenset("category has no open tag with without".split())
 CONTENT_WORDS = frozenset("article content entry main post story".split())
 
+BY_NAME, IN_MAIN, IN_ARTICLE = 1, 2, 3
+
 _TAG = re.compile(
     r"""<!--.*?(?:-->|\Z)
       | <(script|style|title|textarea|noscript|iframe)(?=[\s>]).*?(?:</\1\s*>|\Z)
@@ -42,6 +45,7 @@ _TAG = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_STEM = re.compile("advert|breadcrumb|comment(?!ar)|cookie|footer|menu|sidebar|sponsor")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Python refuses to convert numbers of thousands of digits; eight are enough to be out of range.
 _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
@@ -68,11 +72,16 @@ class Box:
             box = box.parent
         return box
 
+    @property
+    def whole(self) -> Box:
+        """A section is part of the container around it."""
+        return self.parent if self.kind[:1] == ("section",) else self
+
 
 class Place(NamedTuple):
     """What an element and its ancestors say about the text inside it.
 
-    ``rank`` is how clearly that is declared to be content: 3 in an article, 2 in the main part, 1 by a name, else 0.
+    ``rank`` is how clearly that is declared to be content, or 0 if it is not.
     """
 
     name: str
@@ -86,7 +95,7 @@ class Place(NamedTuple):
 
     @property
     def is_shown(self) -> bool:
-        is_header = self.in_header and not (self.in_headline and self.rank > 1)
+        is_header = self.in_header and not (self.in_headline and self.rank >= IN_MAIN)
         return not (self.in_furniture or self.in_form or is_header)
 
 
@@ -144,21 +153,22 @@ def _described(attributes: str) -> tuple[frozenset[str], bool]:
     """The words in an element's classes, id and role, and whether it is hidden."""
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
     labels = " ".join(values.get(name, "") for name in ("class", "id", "role", "itemprop")).split()
-    named = ({word.lower() for word in _NAME_WORD.findall(label)} for label in labels)
+    named = ({*map(str.lower, _NAME_WORD.findall(label)), *_STEM.findall(label.lower())} for label in labels)
     hidings = "hidden" in values, values.get("aria-hidden") == "true", _HIDING_STYLE.search(values.get("style", ""))
     return frozenset().union(*(words for words in named if not words & REMARK_WORDS)), any(hidings)
 
 
 def _inside(parent: Place, name: str, words: frozenset[str], is_furniture: bool, depth: int) -> Place:
-    rank = {"article": 3, "main": 2}.get(name) or int(name in CONTAINERS and bool(words & CONTENT_WORDS))
-    is_box = name in CONTAINERS and (parent.rank < 2 or rank > parent.rank)
+    is_named = name in CONTAINERS and not words.isdisjoint(CONTENT_WORDS)
+    rank = {"article": IN_ARTICLE, "main": IN_MAIN}.get(name, BY_NAME if is_named else 0)
+    is_box = name in CONTAINERS and parent.rank < IN_ARTICLE
     return Place(
         name,
         box=Box((name, words, depth), parent.box) if is_box else parent.box,
         rank=max(rank, parent.rank),
         in_furniture=is_furniture or (parent.in_furniture and name != "main"),
         in_form=name == "form" or (parent.in_form and not rank),
-        in_header=name == "header" or "header" in words or (parent.in_header and rank < 2),
+        in_header=name == "header" or "header" in words or (parent.in_header and rank < IN_MAIN),
         in_headline=parent.in_headline or name == "h1",
         in_link=name == "a" or (parent.in_link and name != "p"),
     )

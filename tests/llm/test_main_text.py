@@ -3,6 +3,8 @@ import re
 import time
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from modelmill.llm import queries
 from modelmill.llm.main_text import LineBlocks, extract_pages
@@ -27,6 +29,8 @@ LAYOUTS = {
     + "".join(f'<div class="{"x" * number}"><p>{line}</div>' for number, line in enumerate(ARTICLE.split("\n")[1:-1]))
     + "<p>End.</div><div><p>All rights reserved</p></div>",
     "misnamed wrapper": f'<div class="sidebar-left"><div><h1>Title</h1>{BODY}</div><p id="comments">{CHATTER}</div>',
+    "sections": f"<main><div><h1>Title</h1>{BODY.replace('<h2>', '<section><h2>')}</section></div>"
+    + f"<div><div><b>Kim</b><p>{CHATTER}</div></div><ol class=commentlist><li>{CHATTER}</ol></main>",
     "table": f"<table><tr><td>{LINKS}</td><td><h1>Title</h1>{BODY}</td><td>Buy now</td></tr></table>",
     "flat": f"<a href=a>Home</a> | <a href=b>News</a> | <a href=c>Shop</a><h1>Title</h1>{BODY}{LINKS}<p>Imprint</p>",
     "in a form": f"<form><input name=q><div>Search</div><article><h1>Title</h1>{BODY}</article></form>",
@@ -34,6 +38,9 @@ LAYOUTS = {
     + BODY.replace("<h2>", f'<div class="ad"><div>{CHATTER}</div></div><p hidden>no</p><ul>{LINKS}</ul><h2>'),
 }
 
+TAGS = "a article br div form h1 header li main nav p section td".split()
+SOUP = [*(f"<{slash}{tag}>" for tag in TAGS for slash in ("", "/")), "<div class=menu>", "<", "|", " ", "x", FIRST]
+
 
 @pytest.mark.parametrize("layout", LAYOUTS)
 def test_the_article_is_found_in_any_layout(layout):
@@ -58,6 +65,13 @@ def test_broken_markup_takes_linear_time(trap):
     assert time.process_time() - started < 10
 
 
+@given(st.lists(st.sampled_from(SOUP), max_size=40).map("".join))
+@settings(deadline=None, database=None, max_examples=2000)
+def test_any_soup_of_tags_gives_trimmed_lines(page):
+    text = LineBlocks().extract(page)
+    assert not text or all(line and line == " ".join(line.split()) for line in text.split("\n"))
+
+
 def test_odd_rows(spark):
     long = "".join(f"<p>{prose(number, 20)}</p>" for number in range(5000))
     rows = [(1, None, None), (2, "u", ""), (None, "u", "<nav>menu</nav>"), *[(3, "u", "Hi")] * 2, (4, "u", long)]
