@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from modelmill.functions.metrics import Errors
-from modelmill.monitoring.spec import WINDOW, MonitorSpec
+from modelmill.monitoring.spec import PAIR_KEYS, WINDOW, MonitorSpec
 from modelmill.operators.joins import join_null_safe
 from modelmill.operators.quantiles import SKETCH_ACCURACY
 from modelmill.operators.ranking import top_distinct_per_group
@@ -25,6 +26,13 @@ def segment_accuracy(rows: DataFrame, spec: MonitorSpec) -> DataFrame:
     return accuracy(by_segment(spec.windowed(rows), spec.segments), spec.errors, [WINDOW, *SEGMENT_KEYS])
 
 
+def pair_accuracy(rows: DataFrame, spec: MonitorSpec) -> DataFrame:
+    """``segment_accuracy`` for each of the monitor's pairs of columns, all in one aggregation."""
+    paired = by_segment(spec.by_pair(spec.windowed(rows)), spec.segments)
+    errors = replace(spec.errors, actual="_actual", prediction="_prediction")
+    return accuracy(paired, errors, [*PAIR_KEYS, WINDOW, *SEGMENT_KEYS])
+
+
 def trailing_error(rows: DataFrame, baseline: DataFrame, spec: MonitorSpec, segment: str, days: int) -> DataFrame:
     """Each segment's error over the last ``days`` calendar days, beside its error in the baseline.
 

@@ -4,17 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import chain
+from itertools import chain, starmap
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modelmill.functions.dates import moment, window_start
 from modelmill.functions.metrics import ClassErrors, Errors
+from modelmill.functions.numbers import finite
 from modelmill.sources.frames import require_columns
 
 WINDOW = "window_date"
 VERSION = "version_name"
+PAIR_KEYS = ("prediction_column", "actual_column")
 REGRESSION, CLASSIFICATION = "regression", "classification"
 
 
@@ -26,8 +28,8 @@ class MonitorSpec:
     ``by_version``, each scoring version is measured apart. The ``drift_`` settings ask for a second table that
     compares further columns with the baseline.
 
-    The monitoring stage measures ``prediction`` against ``actual``, or else each of ``predictions`` against the column
-    at the same position in ``actuals``. ``state_partitions`` is for the streaming monitors; see ``Refresh``.
+    A monitor measures ``prediction`` against ``actual``, or else each of ``predictions`` against the column at the same
+    position in ``actuals``. ``state_partitions`` is for the streaming monitors; see ``Refresh``.
     """
 
     time: str
@@ -77,6 +79,22 @@ class MonitorSpec:
         time = F.col(self.time)
         return rows.where(time.isNotNull()).withColumn(WINDOW, window_start(time, self.window_days))
 
+    def by_pair(self, rows: DataFrame) -> DataFrame:
+        """Repeat each row for every pair, with the pair's names and its usable ``_prediction`` and ``_actual``.
+
+        Values that are not finite become null, and a classifier's only actuals are 0 and 1.
+        """
+
+        def entry(prediction: str, actual: str) -> Column:
+            value = finite(F.col(actual).cast("double"))
+            return F.struct(
+                *(F.lit(name).alias(key) for key, name in zip(PAIR_KEYS, (prediction, actual))),
+                finite(F.col(prediction).cast("double")).alias("_prediction"),
+                (F.when(value.isin(0.0, 1.0), value) if self.task == CLASSIFICATION else value).alias("_actual"),
+            )
+
+        return rows.select("*", F.inline(F.array(*starmap(entry, self.pairs))))
+
 
 def split_first_run(log: DataFrame, run_time: str = "scored_at") -> tuple[DataFrame, DataFrame]:
     """The rows of the earliest scoring run, which serve as the baseline, and all others.

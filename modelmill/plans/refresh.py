@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -84,7 +85,7 @@ def follow_drift(project: Project, landing: str, once: bool = False) -> Streamin
         _refresh(project, f"{project.config.model.name}_{DRIFT_TABLE}", spec.refresh_minutes, once),
         spec=spec,
         baseline=project.baseline.read(),
-        columns=[spec.prediction, spec.actual, *spec.drift_numeric],
+        columns=list(dict.fromkeys(chain(*spec.pairs, spec.drift_numeric))),
         table=project.model_table(DRIFT_TABLE),
     )
 

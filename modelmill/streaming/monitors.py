@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from modelmill.functions.dates import utc_date, utc_instant
-from modelmill.monitoring.accuracy import segment_accuracy
+from modelmill.monitoring.accuracy import pair_accuracy, segment_accuracy
 from modelmill.monitoring.drift import NumericDrift
-from modelmill.monitoring.spec import WINDOW, MonitorSpec
+from modelmill.monitoring.spec import PAIR_KEYS, WINDOW, MonitorSpec
 from modelmill.operators.reshape import SEGMENT_KEYS
 from modelmill.registry.runs import best_versions
 from modelmill.sources.tables import Batch, Table
@@ -28,7 +28,9 @@ _LEDGER = (
 
 
 def follow_accuracy(predictions: DataFrame, refresh: Refresh, *, spec: MonitorSpec, table: Table) -> StreamingQuery:
-    """Keep accuracy per window and segment current."""
+    """Keep accuracy per window and segment current. With lists of columns, each row also names its pair."""
+    if spec.predictions:
+        return upsert_groups(pair_accuracy(predictions, spec), table, [*PAIR_KEYS, WINDOW, *SEGMENT_KEYS], refresh)
     return upsert_groups(segment_accuracy(predictions, spec), table, [WINDOW, *SEGMENT_KEYS], refresh)
 
 

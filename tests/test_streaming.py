@@ -1,5 +1,6 @@
 """Streams that are stopped, fail after writing, and are restarted must end where one batch computation does."""
 
+from dataclasses import replace
 from datetime import date, datetime
 from functools import partial
 
@@ -7,7 +8,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from modelmill.monitoring.accuracy import segment_accuracy
+from modelmill.monitoring.spec import PAIR_KEYS
+from modelmill.plans import inference
 from modelmill.plans.project import Project
+from modelmill.plans.refresh import ACCURACY_TABLE, DRIFT_TABLE, FOLLOWERS
 from modelmill.queries import streams, streams_sql
 from modelmill.queries.common import ACCURACY, MONITOR, SHOP, VIEW, total_and_gender
 from modelmill.sources.frames import literal_frame
@@ -124,6 +129,25 @@ def test_a_replayed_batch_is_counted_once_by_the_monitor(project, deliver_with_c
     assert_same_rows(found.toArrow(), sql(streams_sql.CURRENT_ACCURACY))
 
 
+def test_live_monitors_measure_every_listed_pair(awkward, store, folder):
+    lists = {"predictions": ["prediction", "avg_order_value"], "actuals": [MONITOR.actual, "age"]}
+    project = Project(replace(SHOP, monitor=replace(MONITOR, **lists)), awkward, store)
+    log, landing = project.source("prediction_log"), (folder / "landing").path
+    inference.publish(project, log)
+    for part in halves(log):
+        part.write.mode("append").parquet(landing)
+        for name in ("accuracy", "drift"):
+            FOLLOWERS[name](project, landing, once=True).awaitTermination()
+
+    found = project.model_table(ACCURACY_TABLE).read()
+    for prediction, actual in zip(*lists.values()):
+        of_pair = found.where((found.prediction_column == prediction) & (found.actual_column == actual))
+        alone = segment_accuracy(log, replace(MONITOR, prediction=prediction, actual=actual))
+        assert_same_rows(of_pair.drop(*PAIR_KEYS).toArrow(), alone.toArrow())
+    watched = {row.column_name for row in project.model_table(DRIFT_TABLE).read().collect()}
+    assert watched == {*lists["predictions"], *lists["actuals"]}
+
+
 def test_rows_wait_for_a_default_version_and_are_then_scored_once(project, deliver, sql):
     (profiles, activity), log, backlog = project.view_sources(), *map(project.store.table, ("log", "backlog"))
     job = partial(predictions.score_arrivals, config=SHOP, profiles=lambda: profiles, registry=project.registry)
