@@ -54,11 +54,10 @@ def drop_copies(
     normalise: Callable[[Column], Column] | None = None,
     keep_largest: bool = False,
 ) -> DataFrame:
-    """The rows that ``copy_groups`` keeps, with all their columns unchanged."""
-    others = F.struct(*(rows[index] for index, name in enumerate(rows.columns) if name != text_column))
+    """The rows that ``copy_groups`` keeps, with all their columns unchanged, whatever their names."""
+    others = F.struct("*").withField(text_column, F.lit(None).cast("string"))
     kept = _grouped(rows, others, id_column, text_column, normalise, keep_largest, with_text=True).where("kept")
-    columns = (kept.text if name == text_column else kept.carried[name] for name in rows.columns)
-    return kept.select(*columns).toDF(*rows.columns)
+    return kept.select(kept.carried.withField(text_column, kept.text).alias("row")).select("row.*")
 
 
 def _grouped(

@@ -1,5 +1,6 @@
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from modelmill.llm.frames import stored
@@ -25,6 +26,16 @@ def test_each_stage_drops_its_own_cases_and_nothing_else(spark, small):
     assert {row.doc_id for row in corpus_pipeline.packed(spark, docs, small).collect()} == {1, 4, None}
 
 
+def test_extra_columns_may_have_any_name(spark, small):
+    names = ["meta.title", "back`tick", "ID", "carried", "two words"]
+    docs = literal_frame(spark, [(1, "the and of the", None, None, 14)] * 2, SCHEMA)
+    docs = source = docs.withColumns({name: F.lit(name) for name in names})
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stored(stage(spark, docs, small), name)
+    assert docs.dtypes == source.dtypes and tuples(docs) == tuples(source)[:1]
+    assert corpus_pipeline.packed(spark, docs, small).count() == 1
+
+
 def test_an_empty_table_passes_every_stage(spark, small):
     docs = literal_frame(spark, [], SCHEMA)
     for name, stage in corpus_pipeline.STAGES:
