@@ -17,11 +17,12 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modelmill.llm.arrays import ALPHANUMERIC, Words, gram_hashes, owners, portions, ranges, run_bounds, text_chunks
-from modelmill.llm.frames import digest, id_and, ids_and_texts, without
+from modelmill.llm.frames import digest, id_and, ids_and_texts, or_empty, without
 from modelmill.session import checkpointed, ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -67,30 +68,51 @@ def find_contamination(
     overlaps. Clean documents have no row, and null or empty texts are clean. Null ids pass through, repeated rows each
     give their rows, texts are read whole, other columns are ignored, and an empty table on either side gives no rows.
     """
-    texts, items = ids_and_texts(documents, id_column, text_column), ids_and_texts(benchmark, "item_id", "text")
-    item_type = items.schema["id"].dataType.simpleString()
-    schema = id_and(texts, f"item_id {item_type}, matched_words long, item_words long")
-    blocks = (items.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 0) // block_bytes + 1
-    items = items.distinct()
-
-    found = []
-    for block in range(blocks):
-        some = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(blocks)) == block).toArrow()
-        shared = texts.sparkSession.sparkContext.broadcast(some)
-        found.append(checkpointed(texts.mapInArrow(_scanner(shared, method), schema)))
-        shared.unpersist()
-    return reduce(DataFrame.union, found).withColumnRenamed("id", id_column)
+    found = _overlaps(ids_and_texts(documents, id_column, text_column), _blocks(benchmark, block_bytes), method)
+    return found.withColumnRenamed("id", id_column)
 
 
 def drop_contaminated(
-    documents: DataFrame, benchmark: DataFrame, method: SpacedSeeds = SpacedSeeds(), *, text_column: str = "text"
+    documents: DataFrame,
+    benchmark: DataFrame,
+    method: SpacedSeeds = SpacedSeeds(),
+    *,
+    text_column: str = "text",
+    block_bytes: int = BENCHMARK_BYTES_PER_BLOCK,
 ) -> DataFrame:
-    """The documents that overlap no item, with all their columns unchanged."""
-    by_content = documents.select(digest(text_column).alias("doc_id"), F.col(text_column).alias("text"))
-    return without(documents, digest(text_column), find_contamination(by_content, benchmark, method).select("doc_id"))
+    """The documents in which ``find_contamination`` finds nothing, with all their columns unchanged.
+
+    The benchmark's last block, which is usually its only one, filters the rows where they are read. Only what any
+    other blocks find is dropped by a join, so that a task never holds more than one index.
+    """
+    *others, last = _blocks(benchmark, block_bytes)
+    if others:
+        by_content = documents.select(digest(text_column).alias("id"), or_empty(text_column).alias("text"))
+        documents = without(documents, digest(text_column), _overlaps(by_content, others, method).select("id"))
+    return documents.where(_is_clean(or_empty(text_column), _shared(last), method))
+
 
+def _blocks(benchmark: DataFrame, block_bytes: int) -> list[DataFrame]:
+    """The distinct items, dealt into one or more parts of about ``block_bytes`` at most."""
+    items = ids_and_texts(benchmark, "item_id", "text")
+    count = (items.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 0) // block_bytes + 1
+    return [items.where(F.pmod(F.xxhash64("id", "text"), F.lit(count)) == block).distinct() for block in range(count)]
 
-def _scanner(items, method: SpacedSeeds):
+
+def _shared(block: DataFrame) -> Broadcast:
+    return block.sparkSession.sparkContext.broadcast(block.toArrow())
+
+
+def _overlaps(texts: DataFrame, blocks: list[DataFrame], method: SpacedSeeds) -> DataFrame:
+    item_type, found = blocks[0].schema["id"].dataType.simpleString(), []
+    schema = id_and(texts, f"item_id {item_type}, matched_words long, item_words long")
+    for items in map(_shared, blocks):
+        found.append(checkpointed(texts.mapInArrow(_scanner(items, method), schema)))
+        items.unpersist()
+    return reduce(DataFrame.union, found)
+
+
+def _scanner(items: Broadcast, method: SpacedSeeds):
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = _SeedIndex(_Tokens.of(items.value["text"].combine_chunks()), method)
         item_ids = items.value["id"].combine_chunks()
@@ -102,6 +124,16 @@ def _scanner(items, method: SpacedSeeds):
     return scan
 
 
+def _is_clean(text: Column, items: Broadcast, method: SpacedSeeds) -> Column:
+    def judge(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        index = _SeedIndex(_Tokens.of(items.value["text"].combine_chunks()), method)
+        for batch in text_chunks(pa.record_batch({"text": texts}) for texts in batches):
+            overlapping, _, _ = index.overlaps(_Tokens.of(batch["text"]))
+            yield pa.array(np.bincount(overlapping, minlength=len(batch)) == 0)
+
+    return F.arrow_udf(judge, "boolean")(text)
+
+
 @dataclass(frozen=True)
 class _Tokens:
     """The hashed words of some texts in a row, the text that owns each, and the bounds of each text."""

@@ -31,3 +31,7 @@ def with_clashes(rows):
 def documents(spark, rows):
     """Rows of (doc_id, text) over a few partitions, with extra columns that clash with the operators' own."""
     return with_clashes(literal_frame(spark, rows, "doc_id long, text string").repartition(3))
+
+
+def plan_of(rows) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()

@@ -6,7 +6,8 @@ import pytest
 
 from modelmill.llm import queries
 from modelmill.llm.contamination import SpacedSeeds, drop_contaminated, find_contamination
-from tests.llm.support import altered, documents, prose
+from modelmill.llm.frames import stored
+from tests.llm.support import altered, documents, plan_of, prose
 from tests.support import in_order, tuples
 
 # A made-up benchmark.
@@ -57,15 +58,26 @@ def test_overlaps_equal_brute_force(spark, block_bytes):
     assert {row[0] for row in found} == {None, 5, 6, 8, 9, 13, 14}
 
 
-def test_clean_rows_stay_whole(spark):
+@pytest.mark.parametrize("block_bytes", [1 << 20, 250])
+def test_clean_rows_stay_whole(spark, block_bytes):
     rows = documents(spark, ROWS)
-    kept = drop_contaminated(rows, benchmark(spark, ITEMS))
+    kept = drop_contaminated(rows, benchmark(spark, ITEMS), block_bytes=block_bytes)
     assert tuples(kept) == tuples(rows.where("doc_id in (1, 2, 3, 4, 7, 10, 11, 12)"))
 
 
+def test_rows_are_dropped_in_one_scan_without_a_join(at_scale):
+    many = [*ROWS, *((number, prose(number, 40_000)) for number in range(20, 32))]
+    rows = stored(documents(at_scale, many), "documents")
+    kept = drop_contaminated(rows, benchmark(at_scale, ITEMS))
+    assert "Join" not in plan_of(kept) and "Exchange" not in plan_of(kept) and plan_of(kept).count("FileScan") == 1
+    assert tuples(kept) == tuples(rows.where("doc_id in (1, 2, 3, 4, 7, 10, 11, 12) or doc_id >= 20"))
+
+
 @pytest.mark.parametrize(("rows", "items"), [([], ITEMS), (ROWS, [])])
 def test_an_empty_side(spark, rows, items):
-    assert tuples(find_contamination(documents(spark, rows), benchmark(spark, items))) == []
+    rows, items = documents(spark, rows), benchmark(spark, items)
+    assert tuples(find_contamination(rows, items)) == []
+    assert tuples(drop_contaminated(rows, items)) == tuples(rows)
 
 
 def test_the_query_equals_brute_force(spark, corpus, corpus_sql):
