@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from modelmill.llm.frames import attach, bucketed, digest, ids_and_texts
+from modelmill.llm.frames import attach, bucketed, digest, or_empty
 
 
 @dataclass(frozen=True)
@@ -15,18 +15,27 @@ class Originals:
     """``rows`` has each document's ``id`` and ``digest``. ``texts`` has each distinct ``text`` with its ``digest``, a
     unique ``number``, its least ``id`` and how many ``copies`` there are.
 
-    The texts are shuffled once, with copies merged beforehand, and stored in buckets. They never move again.
+    The texts are shuffled once, with copies merged beforehand, and stored in ``buckets``. They never move again.
     """
 
     rows: DataFrame
-    texts: DataFrame
+    buckets: DataFrame
 
     @classmethod
-    def of(cls, documents: DataFrame, id_column: str, text_column: str) -> Originals:
-        source = ids_and_texts(documents, id_column, text_column).withColumn("digest", digest("text"))
-        merged = F.min("id").alias("id"), F.count("*").alias("copies"), F.first("text").alias("text")
+    def of(cls, documents: DataFrame, id_column: str, text_column: str, carry: Column | None = None) -> Originals:
+        """With ``carry``, the buckets also hold its value in each text's row of least id, as ``carried``."""
+        columns = [F.col(id_column).alias("id"), or_empty(text_column).alias("text")]
+        merged = [F.min("id").alias("id"), F.count("*").alias("copies"), F.first("text").alias("text")]
+        if carry is not None:
+            columns.append(carry.alias("carried"))
+            merged.append(F.min_by("carried", F.struct(F.isnull("id"), "id")).alias("carried"))
+        source = documents.select(columns).withColumn("digest", digest("text"))
         distinct = source.groupBy("digest").agg(*merged).withColumn("number", F.monotonically_increasing_id())
-        return cls(source.drop("text"), bucketed(distinct, "digest", "originals"))
+        return cls(source.select("id", "digest"), bucketed(distinct, "digest", "originals"))
+
+    @property
+    def texts(self) -> DataFrame:
+        return self.buckets.drop("carried")
 
     @property
     def table(self) -> DataFrame:

@@ -32,8 +32,7 @@ from modelmill.llm.arrays import (
 )
 from modelmill.llm.chosen_paths import ChosenPaths, candidates
 from modelmill.llm.components import connected_components
-from modelmill.llm.exact_copies import drop_copies
-from modelmill.llm.frames import attach, digest, stored, without
+from modelmill.llm.frames import attach, stored
 from modelmill.llm.originals import Originals
 from modelmill.operators.joins import lookup_join
 from modelmill.session import checkpointed, ship_with_tasks
@@ -89,8 +88,32 @@ def similarity_join(
     and to nothing else. Null ids and repeated rows count like any other, other columns are ignored, and no documents
     give no rows.
     """
-    originals = Originals.of(documents, id_column, text_column)
+    return _joined(Originals.of(documents, id_column, text_column), method, words)
 
+
+def drop_near_copies(
+    documents: DataFrame,
+    method: ChosenPaths = ChosenPaths(),
+    *,
+    words: int = 5,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+) -> DataFrame:
+    """One row of each class of ``similarity_join``, that with the least id, with all its columns unchanged.
+
+    A row's other columns go along with its text into the join's buckets, and the result is read from there. So however
+    many rows are dropped, no text is shuffled a second time.
+    """
+    # The carried text is cut to nothing, which still tells a null from an empty one.
+    hollow = F.struct("*").withField(text_column, F.left(text_column, F.lit(0)))
+    originals = Originals.of(documents, id_column, text_column, hollow)
+    dropped = _joined(originals, method, words).members.where("not leads").select("digest")
+    kept = originals.buckets.join(dropped.hint("shuffle_hash"), "digest", "left_anti")
+    whole = F.col("carried").withField(text_column, F.concat(f"carried.{text_column}", "text"))
+    return kept.select(whole.alias("row")).select("row.*")
+
+
+def _joined(originals: Originals, method: ChosenPaths, words: int) -> SimilarityJoin:
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_chunks(batches, 1 << 18):
             tokens, bounds = shingle_sets(batch["text"], words)
@@ -122,17 +145,6 @@ def similarity_join(
     return SimilarityJoin(originals, verified, _members(originals, verified))
 
 
-def drop_near_copies(
-    documents: DataFrame, method: ChosenPaths = ChosenPaths(), *, id_column: str = "doc_id", text_column: str = "text"
-) -> DataFrame:
-    """One row of each class of ``similarity_join``, that with the least id, with all its columns unchanged."""
-    members = similarity_join(documents, method, id_column=id_column, text_column=text_column).members
-    kept = without(documents, digest(text_column), members.where("not leads").select("digest"))
-    if members.where("leads and copies > 1").isEmpty():
-        return kept
-    return drop_copies(kept, id_column=id_column, text_column=text_column)
-
-
 def shingle_sets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct hashed n-grams of each text in a row, and the bounds of each text in them."""
     split = Words.of(texts)

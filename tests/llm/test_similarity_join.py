@@ -8,7 +8,7 @@ from modelmill.llm.chosen_paths import ChosenPaths
 from modelmill.llm.components import connected_components
 from modelmill.llm.similarity_join import drop_near_copies, similarity_join
 from modelmill.sources.frames import literal_frame
-from tests.llm.support import altered, documents, prose
+from tests.llm.support import altered, documents, plan_of, prose
 from tests.support import in_order, tuples
 
 BASE, LONG = prose(1, 150), prose(2, 40_000)
@@ -82,6 +82,15 @@ def test_one_whole_row_of_each_class_stays(spark):
     assert tuples(kept) == tuples(rows.where("doc_id in (1, 4, 6, 7, 9, 10) or doc_id is null").distinct())
 
 
+@pytest.mark.parametrize(("first", "second"), [(None, ""), ("", None)])
+def test_kept_rows_are_read_from_their_buckets_with_their_own_columns(scattered, first, second):
+    rows = [(1, first, "a"), (2, second, "b"), (None, BASE, "c"), (5, BASE, "d"), (4, BASE, None)]
+    rows += [(6, altered(BASE, [9]), "e")]
+    kept = drop_near_copies(literal_frame(scattered, rows, "doc_id long, text string, carried string"))
+    assert plan_of(kept).count("Exchange hashpartitioning") == 1 and "Bucketed: true" in plan_of(kept)
+    assert tuples(kept) == [rows[0], rows[4]]
+
+
 def test_components_of_long_chains(spark):
     order = random.Random(0).sample(range(200), 200)
     edges = [*zip(order[:119], order[1:120]), *zip(order[120:], order[121:]), (500, 500)]
