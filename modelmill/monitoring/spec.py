@@ -29,7 +29,8 @@ class MonitorSpec:
     compares further columns with the baseline.
 
     A monitor measures ``prediction`` against ``actual``, or else each of ``predictions`` against the column at the same
-    position in ``actuals``. ``state_partitions`` is for the streaming monitors; see ``Refresh``.
+    position in ``actuals``. Only the streams for late actuals and closed windows take no such lists.
+    ``state_partitions`` is for the streaming monitors; see ``Refresh``.
     """
 
     time: str
