@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,8 +28,7 @@ def segment_accuracy(rows: DataFrame, spec: MonitorSpec) -> DataFrame:
 def pair_accuracy(rows: DataFrame, spec: MonitorSpec) -> DataFrame:
     """``segment_accuracy`` for each of the monitor's pairs of columns, all in one aggregation."""
     paired = by_segment(spec.by_pair(spec.windowed(rows)), spec.segments)
-    errors = replace(spec.errors, actual="_actual", prediction="_prediction")
-    return accuracy(paired, errors, [*PAIR_KEYS, WINDOW, *SEGMENT_KEYS])
+    return accuracy(paired, spec.pair_errors, [*PAIR_KEYS, WINDOW, *SEGMENT_KEYS])
 
 
 def trailing_error(rows: DataFrame, baseline: DataFrame, spec: MonitorSpec, segment: str, days: int) -> DataFrame:

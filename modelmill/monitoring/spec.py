@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import chain, starmap
 
 from pyspark.sql import Column, DataFrame
@@ -29,7 +29,7 @@ class MonitorSpec:
     compares further columns with the baseline.
 
     A monitor measures ``prediction`` against ``actual``, or else each of ``predictions`` against the column at the same
-    position in ``actuals``. Only the streams for late actuals and closed windows take no such lists.
+    position in ``actuals``. Only the stream for late actuals takes no such lists.
     ``state_partitions`` is for the streaming monitors; see ``Refresh``.
     """
 
@@ -71,6 +71,11 @@ class MonitorSpec:
     def errors(self) -> Errors:
         return (ClassErrors if self.task == CLASSIFICATION else Errors)(self.actual, self.prediction)
 
+    @property
+    def pair_errors(self) -> Errors:
+        """The ``errors`` of rows that ``by_pair`` has repeated."""
+        return replace(self.errors, actual="_actual", prediction="_prediction")
+
     def check(self, rows: DataFrame, owner: str = "the prediction table") -> None:
         watched = [*chain(*self.pairs), *self.segments, *self.drift_numeric, *self.drift_categorical]
         require_columns(rows, [self.time, *self.ids, *watched, *([VERSION] if self.by_version else [])], owner)

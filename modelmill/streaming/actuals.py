@@ -7,12 +7,12 @@ the time that a prediction and its snapshot share, and a batch reads and rewrite
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from modelmill.functions.metrics import Errors
 from modelmill.monitoring.spec import VERSION, WINDOW, MonitorSpec
 from modelmill.operators.changes import merge_latest
 from modelmill.operators.joins import lookup_join
@@ -31,7 +31,7 @@ class LateActuals:
     """Under ``folder`` lie the valid ``actuals``, and the ``predictions`` with both their logged and settled actual.
 
     A snapshot settles the predictions with its ids and time; of several, the greatest in ``tie_breakers`` is valid,
-    even if its actual is null. Without a snapshot, the logged actual stands.
+    even if its actual is null. Without a snapshot, the logged actual stands. The metrics are those of the spec's task.
     """
 
     def __init__(self, spec: MonitorSpec, tie_breakers: Sequence[str], folder: Folder, metrics: Table):
@@ -69,7 +69,7 @@ class LateActuals:
         self._metrics.upsert(accuracy.join(windows, WINDOW, "left_semi"), [WINDOW])
 
     def _accuracy(self, settled: DataFrame) -> DataFrame:
-        errors, logged = Errors(SETTLED, self._spec.prediction), F.col(self._spec.actual)
+        errors, logged = replace(self._spec.errors, actual=SETTLED), F.col(self._spec.actual)
         n_rows, n_scored = errors.counts()
         n_filled = F.count_if(logged.isNull() & F.isnotnull(SETTLED)).alias("n_filled")
         n_corrected = F.count_if(logged != F.col(SETTLED)).alias("n_corrected")

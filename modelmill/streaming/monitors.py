@@ -18,14 +18,9 @@ from modelmill.monitoring.drift import NumericDrift
 from modelmill.monitoring.spec import PAIR_KEYS, WINDOW, MonitorSpec
 from modelmill.operators.reshape import SEGMENT_KEYS
 from modelmill.registry.runs import best_versions
-from modelmill.sources.tables import Batch, Table
+from modelmill.sources.tables import Table
 from modelmill.streaming.sinks import Refresh, for_each_batch, upsert_groups
 
-_LEDGER = (
-    "window_date date, n_arrived bigint, "
-    "final struct<n_rows: bigint, n_scored: bigint, mae: double, mape: double, r2: double>"
-)
-
 
 def follow_accuracy(predictions: DataFrame, refresh: Refresh, *, spec: MonitorSpec, table: Table) -> StreamingQuery:
     """Keep accuracy per window and segment current. With lists of columns, each row also names its pair."""
@@ -59,22 +54,28 @@ def close_windows(
     """Write each window's accuracy once, when the newest time seen is ``grace`` past its end, and drop its state.
 
     The watermark discards rows of closed windows without saying which. So every row also bypasses the aggregation,
-    and the ledger counts the arrivals per window in the same commit. Read it with ``closed_windows``.
+    and the ledger counts the arrivals per window in the same commit. Read it with ``closed_windows``. With lists of
+    columns, each row also names its pair.
     """
+    errors, pair = spec.errors, ()
+    if spec.predictions:
+        predictions, errors, pair = spec.by_pair(predictions), spec.pair_errors, PAIR_KEYS
     timed = spec.windowed(predictions).withColumn("_instant", utc_instant(F.col(spec.time)))
     closed = (
         timed.withWatermark("_instant", grace)
-        .groupBy(F.window("_instant", f"{spec.window_days} days"))
-        .agg(F.struct(*spec.errors.counts(), *spec.errors.metrics()).alias("final"))
-        .select(utc_date(F.col("window.start")).alias(WINDOW), "final")
+        .groupBy(*pair, F.window("_instant", f"{spec.window_days} days"))
+        .agg(F.struct(*errors.counts(), *errors.metrics()).alias("final"))
+        .select(*pair, utc_date(F.col("window.start")).alias(WINDOW), "final")
     )
 
-    def apply(events: DataFrame, batch: Batch) -> None:
+    def entries(events: DataFrame, batch: int) -> DataFrame:
         arrived = F.count_if(F.col("final").isNull()).alias("n_arrived")
-        entries = events.groupBy(WINDOW).agg(arrived, F.first("final", ignorenulls=True).alias("final"))
-        ledger.upsert(entries.withColumn("batch", F.lit(batch.number).cast("bigint")), ["batch"])
+        summed = events.groupBy(*pair, WINDOW).agg(arrived, F.first("final", ignorenulls=True).alias("final"))
+        return summed.withColumn("batch", F.lit(batch).cast("bigint"))
 
-    return for_each_batch(closed.unionByName(timed.select(WINDOW), allowMissingColumns=True), apply, refresh)
+    both = closed.unionByName(timed.select(*pair, WINDOW), allowMissingColumns=True)
+    ledger.create_empty(entries(both, 0).schema)
+    return for_each_batch(both, lambda events, batch: ledger.upsert(entries(events, batch.number), ["batch"]), refresh)
 
 
 def closed_windows(ledger: Table) -> DataFrame:
@@ -82,13 +83,14 @@ def closed_windows(ledger: Table) -> DataFrame:
 
     Windows close in order, so one that was never written but precedes a written one got only late rows.
     """
-    entries = ledger.read(empty_schema=_LEDGER)
+    entries = ledger.read()
+    keys = [name for name in (*PAIR_KEYS, WINDOW) if name in entries.columns]
     last_closed = entries.where(F.col("final").isNotNull()).agg(F.max(WINDOW)).scalar()
     windows = (
         entries.where(F.col(WINDOW) <= last_closed)
-        .groupBy(WINDOW)
+        .groupBy(keys)
         .agg(F.sum("n_arrived").alias("n_arrived"), F.first("final", ignorenulls=True).alias("final"))
-        .select(WINDOW, "final.*", "n_arrived")
+        .select(*keys, "final.*", "n_arrived")
         .fillna(0, ["n_rows", "n_scored"])
     )
     return windows.withColumn("n_late", F.col("n_arrived") - F.col("n_rows")).drop("n_arrived")

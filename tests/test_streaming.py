@@ -1,5 +1,6 @@
 """Streams that are stopped, fail after writing, and are restarted must end where one batch computation does."""
 
+import math
 from dataclasses import replace
 from datetime import date, datetime
 from functools import partial
@@ -9,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from modelmill.monitoring.accuracy import segment_accuracy
-from modelmill.monitoring.spec import PAIR_KEYS
+from modelmill.monitoring.spec import CLASSIFICATION, PAIR_KEYS, MonitorSpec
 from modelmill.plans import inference
 from modelmill.plans.project import Project
 from modelmill.plans.refresh import ACCURACY_TABLE, DRIFT_TABLE, FOLLOWERS
@@ -19,6 +20,7 @@ from modelmill.sources.frames import literal_frame
 from modelmill.sources.partitioning import by_days
 from modelmill.sources.tables import Table
 from modelmill.streaming import features, monitors, predictions
+from modelmill.streaming.actuals import LateActuals
 from modelmill.streaming.sinks import Refresh, for_each_batch
 from modelmill.streaming.sources import file_stream
 from tests.support import assert_same_rows, tuples
@@ -192,6 +194,32 @@ def test_a_window_closes_once_after_its_grace_and_late_rows_are_counted(spark, s
     assert arrive((5, 9, 50), (2, 0, 50)) == [(date(2024, 3, 2), 0, None, 1), (date(2024, 3, 5), 2, 2.0, 1)]
 
 
+def test_windows_close_for_each_pair_of_a_classifiers_columns(spark, store, deliver):
+    spec = MonitorSpec("at", [], "left", predictions=["old", "new"], actuals=["left"] * 2, task=CLASSIFICATION)
+    ledger, schema = store.table("ledger"), "at timestamp_ntz, left long, old double, new double"
+    job = partial(monitors.close_windows, spec=spec, grace="1 day", ledger=ledger)
+
+    def arrive(*days):
+        deliver(job, literal_frame(spark, [(datetime(2024, 3, day), 1, 0.25, 0.75) for day in days], schema))
+        return tuples(monitors.closed_windows(ledger).select(*PAIR_KEYS, "n_rows", "accuracy", "n_late"))
+
+    assert arrive() == []
+    assert arrive(5, 5, 7) == [("new", "left", 2, 1.0, 0), ("old", "left", 2, 0.0, 0)]
+    assert arrive(5) == [("new", "left", 2, 1.0, 1), ("old", "left", 2, 0.0, 1)]
+
+
+def test_late_labels_restate_a_classifiers_own_metrics(spark, folder, store, deliver):
+    spec, metrics = MonitorSpec("at", ["id"], "left", task=CLASSIFICATION, by_version=False), store.table("metrics")
+    at, schema = datetime(2024, 3, 5), "id long, at timestamp_ntz, left long"
+    log = literal_frame(spark, [(own, at, None, 0.8) for own in range(4)], f"{schema}, prediction double")
+    log.write.parquet((folder / "log").path)
+    logged = file_stream(spark, (folder / "log").path, log.schema)
+    job = partial(LateActuals(spec, [], metrics.folder, metrics).follow, logged)
+    deliver(job, literal_frame(spark, [(0, at, 1), (1, at, 0), (2, at, 7)], schema))
+    (found,) = tuples(metrics.read().select("n_rows", "n_scored", "accuracy", "log_loss"))
+    assert found == pytest.approx((4, 2, 0.5, -math.log(0.8 * 0.2) / 2))
+
+
 def test_closed_days_account_for_all_their_rows(spark, awkward, sql):
     closed = streams.monitor_closed_windows_stream(spark, awkward).collect()
     days = {row.window_date: row.n_rows + row.n_late for row in closed}
