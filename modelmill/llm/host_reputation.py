@@ -29,7 +29,7 @@ _LEAST_SPREAD, _MOST_SPREAD, _UNKNOWN_SPREAD = 0.001, 0.5, 0.1
 
 @dataclass(frozen=True)
 class Rule:
-    """Fits ``host`` and all its subdomains, where the address's path starts with ``path``."""
+    """Fits ``host``, in any case of A to Z, and all its subdomains, where the address's path starts with ``path``."""
 
     verdict: str
     host: str
@@ -44,7 +44,8 @@ class Rule:
         return self.host + self.path
 
     def fits(self, host: Column, path: Column) -> Column:
-        return ((host == self.host) | host.endswith(f".{self.host}")) & path.startswith(self.path)
+        own = self.host.encode().lower().decode()
+        return ((host == own) | host.endswith(f".{own}")) & path.startswith(self.path)
 
 
 def judge_urls(

@@ -44,6 +44,11 @@ def test_ties_block_and_repeated_rows_stay(spark):
         Rule("deny", "a.com")
 
 
+def test_a_rules_host_ignores_case_and_its_path_does_not(spark):
+    rows = judged(spark, ["http://www.a.com/Ads", "http://a.com/ads"], rules=[Rule("block", "A.Com", "/Ads")])
+    assert [row.verdict for row in rows] == ["block", "allow"]
+
+
 def test_hosts_borrow_from_their_domain_and_suffix(at_scale):
     records = [(f"h{n}.good{n % 8}.com", 30, n % 4) for n in range(40)] + [("unlucky.good1.com", 1, 1)]
     records += [(f"h{n}.farm.com", 30, 29) for n in range(8)] + [("huge.good2.com", 3000, 3000)]
