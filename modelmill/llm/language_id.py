@@ -26,6 +26,7 @@ from modelmill.llm.addresses import host_levels
 from modelmill.llm.arrays import list_array, raw_bytes, text_chunks
 from modelmill.llm.frames import attach, let, or_empty, stored, without
 from modelmill.session import ship_with_tasks
+from modelmill.sources.files import Folder
 
 ship_with_tasks(__name__)
 
@@ -88,6 +89,18 @@ class TrigramModel:
         shares = (1 - _NOISE) * counts / np.maximum(counts.sum(axis=1, keepdims=True), 1) + _NOISE / _BUCKETS
         return cls((*languages, UNDETERMINED), np.log(shares).astype(np.float32))
 
+    def save(self, folder: Folder) -> None:
+        """Store the model in a new ``folder``. The languages are written last, so half a model never loads."""
+        rows = pa.table({"position": np.arange(len(self.languages)), "log_shares": list(self.log_shares)})
+        folder.spark.createDataFrame(rows).write.parquet((folder / "shares").path)
+        folder.create_json("model.json", {"languages": self.languages})
+
+    @classmethod
+    def load(cls, folder: Folder) -> TrigramModel:
+        languages = tuple(folder.read_json("model.json")["languages"])
+        rows = folder.spark.read.parquet((folder / "shares").path).toArrow().sort_by("position")
+        return cls(languages, np.stack(rows["log_shares"].to_numpy()))
+
     def with_likelihoods(self, rows: DataFrame) -> DataFrame:
         """Replace the ``text`` column by its number of ``trigrams`` and the ``logs`` of its likelihood by language."""
         shared = rows.sparkSession.sparkContext.broadcast(self.log_shares)

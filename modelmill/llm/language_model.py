@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from itertools import accumulate
 
 import numpy as np
@@ -29,6 +29,7 @@ from modelmill.llm.frames import id_and, ids_and_texts, or_empty, stored
 from modelmill.llm.recurrent import Learner, Network
 from modelmill.operators.joins import lookup_join
 from modelmill.session import ship_with_tasks
+from modelmill.sources.files import Folder
 
 ship_with_tasks(__name__)
 
@@ -95,6 +96,19 @@ class LanguageModel:
             weights = _round(texts.where(lot.between(low, low + share - 1)), learner, common["word"].to_numpy())
         return cls(network, weights, counts, common, ends, words + ends, distinct + bool(ends))
 
+    def save(self, folder: Folder) -> None:
+        """Store the model in a new ``folder``. The weights are written last, so half a model never loads."""
+        self.counts.write.parquet((folder / "counts").path)
+        sizes = {"network": asdict(self.network), "documents": self.documents, "common_words": len(self.common)}
+        folder.create_json("model.json", sizes | {"weights": self.weights.tolist()})
+
+    @classmethod
+    def load(cls, folder: Folder) -> LanguageModel:
+        saved, counts = folder.read_json("model.json"), folder.spark.read.parquet((folder / "counts").path)
+        common, words, distinct = _commonest(counts, saved["common_words"])
+        weights, ends = np.array(saved["weights"], np.float32), saved["documents"]
+        return cls(Network(**saved["network"]), weights, counts, common, ends, words + ends, distinct + bool(ends))
+
     def score(self, documents: DataFrame, *, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
         """One row per document: its id, ``n_tokens``, ``n_known``, ``base_score``, ``score`` and ``perplexity``.
 

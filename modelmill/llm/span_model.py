@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from modelmill.llm.frames import let, or_empty
 from modelmill.llm.span_candidates import KINDS, candidates, features
 from modelmill.session import checkpointed
+from modelmill.sources.files import Folder
 
 MAX_ANNOTATED_TEXTS = 12_000
 
@@ -74,6 +75,15 @@ class SpanModel:
         thresholds = (_threshold(chances[some], labels[some], weights[some], precision) for some in by_kind)
         return cls(tuple(forest), slope, intercept, tuple(thresholds))
 
+    def save(self, folder: Folder) -> None:
+        """Store the model in a new ``folder``. It holds only numbers, and none of the annotated texts."""
+        folder.create_json("model.json", vars(self))
+
+    @classmethod
+    def load(cls, folder: Folder) -> SpanModel:
+        saved = folder.read_json("model.json")
+        return cls(tuple(map(_tree, saved["trees"])), saved["slope"], saved["intercept"], tuple(saved["thresholds"]))
+
     def probability(self, candidate: Column) -> Column:
         def margin(inputs):
             outputs = F.array(*(_walk(tree, inputs) for tree in (*self.trees, 0.0)))
@@ -97,6 +107,13 @@ def _counted_descriptions(annotated: DataFrame, max_texts: int) -> DataFrame:
     return proposals.groupBy(features(span), span.kind, is_true.eqNullSafe(True), is_held).count()
 
 
+def _tree(saved: list | float) -> Split | float:
+    if not isinstance(saved, list):
+        return saved
+    feature, limit, low, high = saved
+    return Split(feature, limit, _tree(low), _tree(high))
+
+
 def _walk(node: Split | float, inputs: Column) -> Column:
     if not isinstance(node, Split):
         return F.lit(node)

@@ -63,6 +63,13 @@ def test_no_rows_no_labels_and_too_many(spark, model, monkeypatch):
         TrigramModel.fit(spark.range(9).selectExpr("'a' as text", "id as lang"))
 
 
+def test_a_saved_model_is_the_same(model, folder):
+    model.save(folder)
+    loaded = TrigramModel.load(folder)
+    assert loaded.languages == model.languages and loaded.log_shares.shape == model.log_shares.shape
+    assert loaded.log_shares.tobytes() == model.log_shares.tobytes()
+
+
 def test_declarations_in_markup(spark):
     pages = {
         "<!doctype html><HTML class=a LANG='de-AT'>": "de",

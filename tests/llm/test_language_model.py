@@ -8,6 +8,7 @@ from modelmill.llm import language_model, queries, queries_sql, recurrent
 from modelmill.llm.arrays import bounds_of
 from modelmill.llm.language_model import LanguageModel
 from modelmill.llm.recurrent import Network
+from modelmill.session import scratch_scope
 from tests.llm.support import documents, prose
 from tests.support import assert_same_rows, tuples
 
@@ -70,6 +71,16 @@ def test_odd_rows_and_words_that_are_looked_up_by_a_join(at_scale):
     assert sum(10**score for score in scores) == pytest.approx(expected, rel=1e-4)
 
 
+@pytest.mark.parametrize("rows", [[], [(1, prose(1, 500, 40)), (2, None)]])
+def test_a_saved_model_scores_alike_once_its_scratch_folders_are_gone(spark, folder, rows):
+    probe = documents(spark, [(1, prose(2, 100, 60))])
+    with scratch_scope(spark):
+        model = LanguageModel.fit(documents(spark, rows), TINY, common_words=10)
+        model.save(folder)
+        expected = model.score(probe).first()
+    assert tuple(LanguageModel.load(folder).score(probe).first()) == pytest.approx(tuple(expected), rel=1e-12)
+
+
 def test_no_rows(spark):
     model = LanguageModel.fit(documents(spark, []), TINY)
     assert tuples(model.score(documents(spark, []))) == []

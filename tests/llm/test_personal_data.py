@@ -84,6 +84,13 @@ def test_odd_rows_and_texts_that_trap_regular_expressions(spark, model):
     assert not re.search("Python|Arrow|Pandas", found._jdf.queryExecution().executedPlan().toString())
 
 
+def test_a_saved_model_is_the_same_and_is_never_overwritten(model, folder):
+    model.save(folder)
+    assert repr(SpanModel.load(folder)) == repr(model)
+    with pytest.raises(FileExistsError):
+        model.save(folder)
+
+
 def test_no_rows_and_a_model_without_examples(spark):
     untaught = SpanModel.fit(planted_examples(documents(spark, [])))
     assert tuples(find_personal_data(documents(spark, []), untaught)) == []
