@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Every stage takes a session, the documents that the stage before it kept, and the source folder. All but the last return
-some of those rows with every column unchanged, whatever extra columns there are. An empty table stays empty.
+some of those rows with every column unchanged, whatever extra columns there are. An empty table stays empty. Texts are
+read whole however long they are, and a null in any column but ``text`` is never a reason to drop a row.
 """
 
 from __future__ import annotations
@@ -31,24 +32,34 @@ def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each text, that with the largest id. A null text equals an empty one."""
+    """Keep one row of each text, that with the largest id.
+
+    A null text equals an empty one. A null id loses to any other, and of repeated rows one stays.
+    """
     return drop_copies(docs, keep_largest=True)
 
 
 def dissimilar_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of near copies, that with the least id. Null and blank texts are one group."""
+    """Keep one row of each group of near copies, that with the least id.
+
+    Null and blank texts are one group. A null id loses to any other, and of rows that tie or repeat one stays.
+    """
     prefer_small_batches(spark)
     return drop_near_copies(docs)
 
 
 def uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that overlap no item of the benchmark. Null and empty texts stay."""
+    """Keep the documents that overlap no item of the benchmark. Null and empty texts stay; copies fare alike."""
     prefer_small_batches(spark)
     return drop_contaminated(docs, read_source(spark, sf_dir, "benchmark"))
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row for each piece of each document, with its place in a training sequence. A null text is one end token."""
+    """One row for each piece of each document, with its place in a training sequence.
+
+    A null or empty text is one end token. Repeated rows are each packed, pieces of equal length are placed in order of
+    id, and extra columns are ignored.
+    """
     prefer_small_batches(spark)
     return packing_manifest(docs)
 
