@@ -162,6 +162,15 @@ def test_long_models_share_their_passes_and_need_fewer_than_levels(booster):
     assert booster.passes - before <= 2 * 4
 
 
+def test_a_lopsided_tree_takes_one_pass_and_one_shuffle(spark):
+    rows = spark.range(40).selectExpr("id", "id as a", "if(id < 32, 0d, pow(4, id - 32)) as y")
+    params = BoostParams(max_depth=8, eta=1, n_estimators=1, reg_lambda=0)
+    with Booster(rows, ["id"], "y", ["a"]) as booster:
+        trees = trees_of(booster.fit(params))
+    assert (booster.passes, len(trees[1])) == (2, 17)
+    assert_exact_nodes(trees, [row.asDict() for row in rows.collect()], "y", params)
+
+
 def test_the_rarest_of_a_thousand_categories_is_learned(spark):
     rows = spark.range(3000).selectExpr("id", "string(if(id = 0, -1, id % 999)) as kind", "if(id = 0, 100d, 0d) as y")
     with Booster(rows, ["id"], "y", [], ["kind"]) as booster:
