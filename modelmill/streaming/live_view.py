@@ -48,11 +48,12 @@ class LiveView:
         def apply(rows: DataFrame, batch: Batch) -> None:
             if self._table.origin != self._origin:
                 raise RuntimeError(f"the view {view.name} was computed anew; start its refresh again")
-            arrived = rows_from(rows, "activity").dropna(subset=list(view.keys)).join(held_files, is_held, "left_anti")
-            self._apply(arrived.drop("_file"), rows_from(rows, "change"), batch)
+            self._apply(rows_from(rows, "activity"), rows_from(rows, "change"), batch)
 
         labelled = activity.select(*view.activity_columns, file_identity("_metadata.file_path").alias("_file"))
-        return for_each_batch(interleaved(activity=labelled, change=changes), apply, refresh)
+        # A batch is cached and read many times, so the held rows and every row's file name are dropped before that.
+        arrived = labelled.dropna(subset=list(view.keys)).join(held_files, is_held, "left_anti").drop("_file")
+        return for_each_batch(interleaved(activity=arrived, change=changes), apply, refresh)
 
     def _take_over(self, origin: Origin, activity: DataFrame, changes: DataFrame) -> None:
         spark, keys = self._table.spark, list(self._view.keys)

@@ -18,6 +18,7 @@ from modelmill.queries.features import PROFILE_CHANGES
 from modelmill.sources.inputs import read_source
 from modelmill.sources.schemas import SCHEMAS
 from modelmill.sources.tables import Table
+from modelmill.streaming import live_view
 from modelmill.streaming.actuals import LateActuals
 from modelmill.streaming.sinks import Refresh
 from modelmill.streaming.sources import file_stream
@@ -119,6 +120,24 @@ def test_a_change_to_one_customer_reads_one_bucket(spark, awkward, project, land
     assert reads and all(buckets is not None and len(buckets) <= 1 for buckets in reads)
 
 
+def test_a_cached_batch_holds_neither_file_names_nor_rows_of_the_view(project, land, monkeypatch):
+    land("customers", 0)
+    land("purchase_behavior", 0)
+    land("customer_updates")
+    feature.materialize_view(project)
+    held = project.source("purchase_behavior").dropna(subset="customer_id").count()
+    land("purchase_behavior", 1)
+    batches, start = [], live_view.for_each_batch
+
+    def note(rows, _):
+        batches.append(live_view.rows_from(rows, "activity").toArrow())
+
+    monkeypatch.setattr(live_view, "for_each_batch", lambda stream, _, progress: start(stream, note, progress))
+    follow(project)
+    assert all(batch.column_names == VIEW.activity_columns for batch in batches)
+    assert sum(map(len, batches)) == project.source("purchase_behavior").dropna(subset="customer_id").count() - held
+
+
 def test_a_running_refresh_stops_when_its_view_is_computed_anew(project, land, monkeypatch):
     land("customers", 0)
     land("purchase_behavior", 0)
