@@ -8,20 +8,24 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from modelmill.functions.rules import any_null
 from modelmill.operators.ranking import latest_per_key
+from modelmill.session import checkpointed
 from modelmill.sources.tables import Table
 
 
 def merge_latest(table: Table, rows: DataFrame, keys: Sequence[str], recency: Sequence[str]) -> DataFrame:
     """Keep the newest row per key in ``table``, and return the stored rows of the keys that ``rows`` touch.
 
-    Only those keys are written, and only their partitions read. Keys must not be null.
+    Only those keys are written, and only their partitions read. Keys must not be null. New keys are not retracted,
+    since every later read would have to shuffle the table to join it with them.
     """
-    candidates = rows
-    if table.exists():
-        touched = table.read_near(rows).join(rows.select(*keys).distinct(), list(keys), "left_semi")
-        candidates = touched.unionByName(rows)
-    return table.upsert(latest_per_key(candidates, keys, recency), keys)
+    if not table.exists():
+        return table.upsert(latest_per_key(rows, keys, recency), keys)
+    stored = checkpointed(table.read_near(rows).join(rows.select(*keys).distinct(), list(keys), "left_semi"))
+    # The join finds no null key, which would otherwise gain a row with every merge.
+    replaced = stored.select(*keys).union(rows.where(any_null(keys)).select(*keys))
+    return table.upsert(latest_per_key(stored.unionByName(rows), keys, recency), keys, retract=replaced)
 
 
 @dataclass(frozen=True)

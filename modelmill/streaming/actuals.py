@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from modelmill.monitoring.spec import VERSION, WINDOW, MonitorSpec
 from modelmill.operators.changes import merge_latest
 from modelmill.operators.joins import lookup_join
+from modelmill.session import checkpointed
 from modelmill.sources.files import Folder
 from modelmill.sources.partitioning import by_days
 from modelmill.sources.tables import Batch, Table
@@ -59,11 +60,13 @@ class LateActuals:
         touched = restated.union(logged.select(identity))
         # Repeated log rows all count, so only the batch number tells a replayed batch from new rows.
         if not self.predictions.has_applied(batch):
-            earlier = lookup_join(self.predictions.read_near(restated), restated, identity, "left_semi").drop(SETTLED)
+            stored = self.predictions.read_near(restated).drop(SETTLED)
+            # Most snapshots settle no stored prediction, so only the keys of these rows are retracted.
+            earlier = checkpointed(lookup_join(stored, restated, identity, "left_semi"))
             valid = self.actuals.read_near(touched).select(*identity, F.struct(SETTLED).alias("_valid"))
             matched = lookup_join(earlier.unionByName(logged), valid, identity, "left")
             actual = F.when(F.isnull("_valid"), F.col(spec.actual)).otherwise(F.col("_valid")[SETTLED])
-            self.predictions.upsert(matched.withColumn(SETTLED, actual).drop("_valid"), identity, restated, batch)
+            self.predictions.upsert(matched.withColumn(SETTLED, actual).drop("_valid"), identity, earlier, batch)
         windows = spec.windowed(touched).select(WINDOW).distinct()
         accuracy = self._accuracy(self.predictions.read_near(touched.dropna(subset=spec.time)))
         self._metrics.upsert(accuracy.join(windows, WINDOW, "left_semi"), [WINDOW])
