daily_outputs_job: stop rereading rows that a run already has

Symptom: Each daily run scanned the activity history three times for a day's rows, copied the whole view, and read its predictions back to count them.
Evidence: At ten times sf0.1, five runs over 2.2 million activity rows read 139.5 million rows and wrote 667 MB; updating the view on days two to five took 100 JVM CPU seconds.
Fix: New activity is found once. View rows with activity are stored apart from the others and stay in place between periodic merges. Scoring takes its count and mean during the write.
Effect: at 1 GB of input CPU 1930 -> 2642 s, shuffle 2.72 -> 2.72 GB, spill 0.00 -> 0.20 GB, read 17.03 -> 13.82 GB, longest task 14 -> 40 s, peak JVM execution memory of a task 839 -> 906 MB; at 6 GB of input CPU 10964 -> 8712 s, shuffle 16.32 -> 16.35 GB, spill 26.31 -> 9.64 GB, read 102.39 -> 82.89 GB, longest task 37 -> 37 s, peak JVM execution memory of a task 940 -> 940 MB; with hot keys, at 1 GB of input CPU 2605 -> 1970 s, shuffle 2.69 -> 2.69 GB, spill 0.00 -> 0.00 GB, read 16.58 -> 13.40 GB, longest task 28 -> 22 s, peak JVM execution memory of a task 906 -> 906 MB.

@@ -120,6 +120,23 @@ class Table:
         head = self._head().but(schema=rows.schema, partitioning=self._partitioning, origin=origin)
         self._commit(head.but(parts=(_Part(self._write(rows, head.partitioning, gather)),)))
 
+    def replace_unless(self, flag: str, rows: DataFrame, origin: str) -> None:
+        """Like ``replace``, but the stored rows whose ``flag`` is true stay. A table must always use the same flag.
+
+        Flagged rows are written apart from the others, so the next such call keeps their folders and copies nothing.
+        The table is written whole only after another kind of write, or once many folders have piled up.
+        """
+        head, rows = self._conform(rows, None)
+        is_flagged, kept = F.col(flag).eqNullSafe(True), head.parts[:-1]
+        flagged = rows.where(is_flagged)
+        if head.partitioning:
+            flagged = gathered(flagged, head.partitioning)
+        if not (self.is_as_replaced and 0 < len(kept) <= MAX_PENDING_UPSERTS):
+            kept, flagged = (), self._rows(head).where(is_flagged).union(flagged)
+        added = _Part(self._write(flagged, head.partitioning, gather=False))
+        others = _Part(self._write(rows.where(~is_flagged), head.partitioning))
+        self._commit(head.but(parts=(*kept, added, others), origin=origin))
+
     def create(self, rows: DataFrame) -> None:
         """Write the table for the first time. Raises ``FileExistsError`` if it is already complete."""
         self._refuse_existing()

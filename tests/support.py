@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+from collections.abc import Callable
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -39,6 +40,17 @@ def settings(spark, values: dict[str, str]):
             spark.conf.set(name, value)
 
 
+def rows_read(spark, work: Callable[[], object]) -> int:
+    """How many rows the tasks of ``work`` read from files, checkpoints and caches."""
+    context = spark.sparkContext._jsc.sc()
+    first = context.dagScheduler().numTotalJobs()
+    work()
+    context.listenerBus().waitUntilEmpty()
+    jobs = map(spark.sparkContext.statusTracker().getJobInfo, range(first, context.dagScheduler().numTotalJobs()))
+    stages = {stage for job in jobs for stage in job.stageIds}
+    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
 def tuples(rows) -> list[tuple]:
     """A DataFrame's rows in a fixed order."""
     return in_order(map(tuple, rows.collect()))

@@ -4,15 +4,19 @@ from dataclasses import replace
 from datetime import datetime
 
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from modelmill.operators.feature_view import FeatureView
 from modelmill.plans.feature import materialize_view
+from modelmill.plans.inference import score_view
 from modelmill.plans.project import Project
-from modelmill.queries.common import SHOP, VIEW
+from modelmill.queries.common import SHOP, VIEW, registered_project
+from modelmill.sources import tables
 from modelmill.sources.frames import literal_frame
 from modelmill.sources.schemas import SCHEMAS
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, rows_read, tuples
 
 
 def test_only_new_activity_is_joined_until_something_else_changes(spark, store, tmp_path, monkeypatch):
@@ -44,3 +48,49 @@ def test_only_new_activity_is_joined_until_something_else_changes(spark, store,
     assert recomputes(4)
     project.view_table.append(project.view_table.read())
     assert recomputes(5) and recomputes(1)
+
+
+def test_a_daily_run_scans_the_activity_once_and_does_not_copy_the_view(spark, awkward, store):
+    days = [Project(SHOP, awkward, store, datetime(2024, 7, day)) for day in (1, 2, 3)]
+    for day in days[:2]:
+        materialize_view(day)
+    files = set(days[0].view_table.read().inputFiles())
+    profiles, activity = days[0].view_sources()
+    assert rows_read(spark, lambda: materialize_view(days[2])) < 1.5 * activity.count()
+    stored = days[2].view_table.read()
+    assert files & set(stored.inputFiles())
+    expected = VIEW.rows(profiles, activity.where("updated_at is null or updated_at <= '2024-07-03'"))
+    assert_same_rows(stored.toArrow(), expected.toArrow())
+
+
+def test_flagged_rows_stay_through_merges_and_other_writes(spark, store, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_PENDING_UPSERTS", 2)
+    table, schema = store.table("flagged", "id % 2", ["flagged_rows"]), "id int, stays boolean"
+    table.replace(literal_frame(spark, [(0, True), (0, False)], schema), "start")
+    lasting, folders = [(0, True)], []
+    steps = [(1, True), (1, True), (1, None)], [], [(None, True), (2, False)], [(3, True)], [(4, False)]
+    for step, rows in enumerate(steps):
+        if step == 4:
+            table.append(literal_frame(spark, [(9, True), (9, False)], schema))
+            lasting.append((9, True))
+        table.replace_unless("stays", literal_frame(spark, rows, schema), f"step {step}")
+        expected = tuples(literal_frame(spark, lasting + rows, schema))
+        assert tuples(table.read()) == tuples(spark.table("flagged_rows")) == expected
+        lasting += [row for row in rows if row[1]]
+        folders.append(len(table._head().parts))
+    spark.sql("drop view flagged_rows")
+    assert folders == [2, 3, 4, 2, 2]
+    assert len(table.superseded()) == len((table.folder / "data").names()) - 2
+
+
+@pytest.mark.parametrize("customers", ["true", "false"])
+def test_scoring_reports_its_figures_without_reading_the_predictions(spark, awkward, customers):
+    project, outcomes = registered_project(spark, awkward), []
+    profiles, activity = project.view_sources()
+    materialize_view(project, (profiles.where(customers), activity))
+    name, registry = SHOP.model.name, project.registry
+    for_model = rows_read(spark, lambda: registry.load_model(name, registry.default_version(name)))
+    read = rows_read(spark, lambda: outcomes.append(score_view(project).details))
+    n_rows, mean = project.predictions.read().agg(F.count("*"), F.avg("prediction")).first()
+    assert (outcomes[0]["n_rows"], outcomes[0]["mean_prediction"]) == pytest.approx((n_rows, mean))
+    assert read == for_model + n_rows
