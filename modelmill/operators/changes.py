@@ -13,16 +13,28 @@ from modelmill.operators.ranking import latest_per_key
 from modelmill.session import checkpointed
 from modelmill.sources.tables import Table
 
+IS_CHANGED = "_is_changed"
 
-def merge_latest(table: Table, rows: DataFrame, keys: Sequence[str], recency: Sequence[str]) -> DataFrame:
+
+def touched_keys(batch: DataFrame, changes: str, others: str, keys: Sequence[str]) -> DataFrame:
+    """Each key in a batch of two interleaved streams once, and in ``IS_CHANGED`` whether ``changes`` gave it a row."""
+    either = (F.coalesce(F.col(changes)[key], F.col(others)[key]).alias(key) for key in keys)
+    return batch.groupBy(*either).agg(F.bool_or(F.isnotnull(changes)).alias(IS_CHANGED))
+
+
+def merge_latest(
+    table: Table, rows: DataFrame, keys: Sequence[str], recency: Sequence[str], stored: DataFrame | None = None
+) -> DataFrame:
     """Keep the newest row per key in ``table``, and return the stored rows of the keys that ``rows`` touch.
 
     Only those keys are written, and only their partitions read. Keys must not be null. New keys are not retracted,
-    since every later read would have to shuffle the table to join it with them.
+    since every later read would have to shuffle the table to join it with them. A caller that already has the
+    ``stored`` rows of exactly those keys can pass them, and the table is then not read at all.
     """
     if not table.exists():
         return table.upsert(latest_per_key(rows, keys, recency), keys)
-    stored = checkpointed(table.read_near(rows).join(rows.select(*keys).distinct(), list(keys), "left_semi"))
+    if stored is None:
+        stored = checkpointed(table.read_near(rows).join(rows.select(*keys).distinct(), list(keys), "left_semi"))
     # The join finds no null key, which would otherwise gain a row with every merge.
     replaced = stored.select(*keys).union(rows.where(any_null(keys)).select(*keys))
     return table.upsert(latest_per_key(stored.unionByName(rows), keys, recency), keys, retract=replaced)
@@ -49,9 +61,9 @@ class ChangeFeed:
         """Every state that each key has had."""
         return self.initial_state(rows).unionByName(changes)
 
-    def merge(self, table: Table, changes: DataFrame) -> DataFrame:
+    def merge(self, table: Table, changes: DataFrame, stored: DataFrame | None = None) -> DataFrame:
         """Apply inserts, updates and deletions to a stored state, and return the state of the touched keys."""
-        return merge_latest(table, changes, self.keys, [self.time, self.sequence])
+        return merge_latest(table, changes, self.keys, [self.time, self.sequence], stored)
 
     def live_rows(self, state: DataFrame) -> DataFrame:
         """The rows that are not deleted, in the table's original layout."""

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from modelmill.operators.changes import ChangeFeed
+from modelmill.functions.rules import any_null
+from modelmill.operators.changes import IS_CHANGED, ChangeFeed, touched_keys
 from modelmill.operators.feature_view import HAS_ACTIVITY, FeatureView
 from modelmill.operators.joins import lookup_join
 from modelmill.operators.sizing import broadcast_if_small
@@ -48,7 +49,7 @@ class LiveView:
         def apply(rows: DataFrame, batch: Batch) -> None:
             if self._table.origin != self._origin:
                 raise RuntimeError(f"the view {view.name} was computed anew; start its refresh again")
-            self._apply(rows_from(rows, "activity"), rows_from(rows, "change"), batch)
+            self._apply(rows, batch)
 
         labelled = activity.select(*view.activity_columns, file_identity("_metadata.file_path").alias("_file"))
         # A batch is cached and read many times, so the held rows and every row's file name are dropped before that.
@@ -65,20 +66,32 @@ class LiveView:
             held = held.dropna(subset=keys).where(origin.is_in_time(self._view.source_time_column))
             self.waiting.create(lookup_join(held, self._table.read().select(keys).distinct(), keys, "left_anti"))
 
-    def _apply(self, arrived: DataFrame, changes: DataFrame, batch: Batch) -> None:
+    def _apply(self, rows: DataFrame, batch: Batch) -> None:
         """Rows are added to one table before they leave the other, so that a batch can stop anywhere and run again."""
         view, feed, keys = self._view, self._feed, list(self._view.keys)
-        states = feed.merge(self.profiles, changes)
+        touched, states, unchanged = self._merge_profiles(rows)
         changed, returned = states.select(keys), feed.live_rows(states).select(keys)
-        released = lookup_join(self.waiting.read_near(returned), returned, keys, "left_semi")
+        released = checkpointed(lookup_join(self.waiting.read_near(returned), returned, keys, "left_semi"))
         if not self._table.has_applied(batch):
-            touched = checkpointed(changed.union(arrived.select(keys)).distinct())
-            profiles = checkpointed(feed.live_rows(self.profiles.read_near(touched)).join(touched, keys, "left_semi"))
+            profiles = feed.live_rows(unchanged.unionByName(states.where(~any_null(keys))))
             shown = lookup_join(view.activity_of(self._table.read_near(changed)), changed, keys, "left_semi")
-            moving = checkpointed(shown.union(arrived))
+            moving = checkpointed(shown.union(rows_from(rows, "activity")))
             if not self.waiting.has_applied(batch):
                 self.waiting.append(lookup_join(moving, profiles.select(keys), keys, "left_anti"), batch)
             stale = touched.withColumn(HAS_ACTIVITY, F.lit(False)).union(changed.withColumn(HAS_ACTIVITY, F.lit(True)))
             self._table.upsert(view.rows(profiles, moving.union(released)), [*keys, HAS_ACTIVITY], stale, batch)
         if not released.isEmpty():
             self.waiting.upsert(released.limit(0), keys, retract=released)
+
+    def _merge_profiles(self, rows: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """Store the changes. Returns the batch's keys, the states of those with changes, and those of the others.
+
+        One read of the stored profiles serves both the merge and the arriving activity.
+        """
+        keys = list(self._view.keys)
+        touched = touched_keys(rows, "change", "activity", keys)
+        near = self.profiles.read_near(touched)
+        found = checkpointed(touched.join(near.withColumn("_is_stored", F.lit(True)), keys, "left"))
+        stored, is_changed = found.where("_is_stored"), F.col(IS_CHANGED)
+        replaced, unchanged = (stored.where(side).select(near.columns) for side in (is_changed, ~is_changed))
+        return found.select(keys), self._feed.merge(self.profiles, rows_from(rows, "change"), replaced), unchanged
