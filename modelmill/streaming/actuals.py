monitor_late_actuals_stream: read the actuals once per batch

Symptom: Every batch read the stored actuals twice, and scanned the snapshots that it had just merged up to five more times for their keys and days.
Evidence: At ten times sf0.1, 3.2 million input rows led to 29.1 million rows read, in 100 scans and 146 stages.
Fix: A batch's windows are found once. One lookup of its keys serves both the merge and the new predictions, and one join settles old and new predictions. The notes also cover the two commits before this one.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1009 -> 946 s, shuffle 3.96 -> 3.34 GB, spill 0.00 -> 0.00 GB, read 17.86 -> 12.99 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 604 -> 436 MB; at 6 GB of input CPU 4024 -> 3420 s, shuffle 30.44 -> 23.36 GB, spill 0.00 -> 0.00 GB, read 108.83 -> 78.65 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 872 -> 537 MB; with hot keys, at 1 GB of input CPU 1034 -> 954 s, shuffle 3.77 -> 3.18 GB, spill 0.00 -> 0.00 GB, read 17.82 -> 12.94 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 604 -> 369 MB.

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from modelmill.monitoring.spec import VERSION, WINDOW, MonitorSpec
-from modelmill.operators.changes import merge_latest
+from modelmill.operators.changes import IS_CHANGED, merge_latest, touched_keys
 from modelmill.operators.joins import lookup_join
 from modelmill.session import checkpointed
 from modelmill.sources.files import Folder
@@ -54,23 +54,33 @@ class LateActuals:
         return for_each_batch(both, self._apply, refresh)
 
     def _apply(self, rows: DataFrame, batch: Batch) -> None:
-        spec, identity, logged = self._spec, self._identity, rows_from(rows, "logged")
-        recency = [*self._tie_breakers, SETTLED]
-        restated = merge_latest(self.actuals, rows_from(rows, "known"), identity, recency).select(identity)
-        touched = restated.union(logged.select(identity))
+        spec, identity, known = self._spec, self._identity, rows_from(rows, "known")
+        touched = touched_keys(rows, "known", "logged", identity)
+        windows = checkpointed(spec.windowed(touched).select(WINDOW).distinct())
+        # A partition holds whole windows, so their first days find the same partitions as all of the batch's times.
+        periods = windows.withColumnRenamed(WINDOW, spec.time)
+        # One read of the stored actuals serves both the merge and the arriving predictions.
+        found = checkpointed(self.actuals.read_near(periods).join(touched, identity))
+        replaced, unchanged = found.where(IS_CHANGED).drop(IS_CHANGED), found.where(~F.col(IS_CHANGED))
+        restated = merge_latest(self.actuals, known, identity, [*self._tie_breakers, SETTLED], replaced)
         # Repeated log rows all count, so only the batch number tells a replayed batch from new rows.
         if not self.predictions.has_applied(batch):
-            stored = self.predictions.read_near(restated).drop(SETTLED)
-            # Most snapshots settle no stored prediction, so only the keys of these rows are retracted.
-            earlier = checkpointed(lookup_join(stored, restated, identity, "left_semi"))
-            valid = self.actuals.read_near(touched).select(*identity, F.struct(SETTLED).alias("_valid"))
-            matched = lookup_join(earlier.unionByName(logged), valid, identity, "left")
-            actual = F.when(F.isnull("_valid"), F.col(spec.actual)).otherwise(F.col("_valid")[SETTLED])
-            self.predictions.upsert(matched.withColumn(SETTLED, actual).drop("_valid"), identity, earlier, batch)
-        windows = spec.windowed(touched).select(WINDOW).distinct()
-        accuracy = self._accuracy(self.predictions.read_near(touched.dropna(subset=spec.time)))
+            valid = restated.withColumn(IS_CHANGED, F.lit(True)).unionByName(unchanged)
+            self._settle(self.predictions.read_near(known), rows_from(rows, "logged"), valid, batch)
+        accuracy = self._accuracy(self.predictions.read_near(periods))
         self._metrics.upsert(accuracy.join(windows, WINDOW, "left_semi"), [WINDOW])
 
+    def _settle(self, stored: DataFrame, logged: DataFrame, valid: DataFrame, batch: Batch) -> None:
+        """In one join, settle the ``logged`` predictions and those ``stored`` ones whose snapshot is in the batch."""
+        identity, is_new = self._identity, F.col("_is_new")
+        earlier = stored.drop(SETTLED).withColumn("_is_new", F.lit(False))
+        candidates = earlier.unionByName(logged.withColumn("_is_new", F.lit(True)))
+        matched = lookup_join(candidates, valid.select(*identity, SETTLED, IS_CHANGED), identity, "left")
+        actual = F.when(F.isnull(IS_CHANGED), F.col(self._spec.actual)).otherwise(F.col(SETTLED))
+        settled = checkpointed(matched.where(is_new | F.col(IS_CHANGED)).withColumn(SETTLED, actual).drop(IS_CHANGED))
+        # Most snapshots settle no stored prediction, so only the keys of restated rows are retracted.
+        self.predictions.upsert(settled.drop("_is_new"), identity, settled.where(~is_new), batch)
+
     def _accuracy(self, settled: DataFrame) -> DataFrame:
         errors, logged = replace(self._spec.errors, actual=SETTLED), F.col(self._spec.actual)
         n_rows, n_scored = errors.counts()

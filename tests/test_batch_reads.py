@@ -6,6 +6,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql.types import StructType
 
+from modelmill.monitoring.spec import MonitorSpec
 from modelmill.operators.feature_view import FeatureView
 from modelmill.plans.feature import materialize_view
 from modelmill.plans.project import Project
@@ -14,6 +15,7 @@ from modelmill.queries.features import PROFILE_CHANGES
 from modelmill.sources.frames import literal_frame
 from modelmill.sources.schemas import SCHEMAS
 from modelmill.sources.tables import Table
+from modelmill.streaming.actuals import SETTLED, LateActuals
 from modelmill.streaming.live_view import LiveView
 from modelmill.streaming.sources import Feed, replay
 from tests.support import in_order, tuples
@@ -66,3 +68,27 @@ def test_a_live_view_reads_profiles_and_waiting_rows_once_per_batch(spark, folde
     assert tuples(project.view_table.read().select("customer_id", "age", "behavior_id")) == in_order(expected)
     assert (reads["profiles"], reads["waiting"]) == (2, 2)
     assert not [file for file in joined_files if "/waiting/" in file]
+
+
+@pytest.mark.parametrize("window_days", [1, 3])
+def test_late_actuals_are_read_once_per_batch(spark, store, reads, window_days):
+    july, old = datetime(2024, 7, 3, 23), datetime(1969, 12, 31, 12)
+    layout, names = "id int, at timestamp_ntz, y double", ["id", "at", "y"]
+    log = [(0, 1, july, None), (0, 1, july, None), (0, 2, july, 2.0), (0, None, july, 3.0), (0, 1, None, 4.0)]
+    log += [(1, 3, old, 1.0), (1, 2, july, 2.0), (2, 1, None, 4.0)]
+    snapshots = [(0, 1, july, 5.0, 5), (0, 2, july, 6.0, 1), (0, 3, old, 7.0, 2), (0, None, july, 9.0, 3)]
+    snapshots += [(1, 1, july, 9.0, 4), (1, 2, july, None, 6), (1, 2, july, None, 6), (2, 1, None, 9.0, 7)]
+    metrics, spec = store.table("metrics"), MonitorSpec("at", ["id"], "y", window_days=window_days, by_version=False)
+    monitor = LateActuals(spec, ["number"], metrics.folder, metrics)
+    replay(
+        [
+            feed(spark, f"{layout}, prediction double", [*names, "prediction"], [(*row, 1.0) for row in log]),
+            feed(spark, f"{layout}, number int", [*names, "number"], snapshots),
+        ],
+        monitor.follow,
+    )
+    expected = [*[(1, 5.0), (1, 4.0), (2, None)] * 2, (None, 3.0), (3, 7.0)]
+    assert tuples(monitor.predictions.read().select("id", SETTLED)) == in_order(expected)
+    counts = metrics.read().select("n_rows", "n_filled", "n_corrected", "n_scored")
+    assert tuples(counts) == [(1, 0, 1, 1), (5, 2, 0, 3)]
+    assert reads["actuals"] <= 3
